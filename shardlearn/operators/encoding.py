@@ -1,6 +1,7 @@
 """The steps that turn columns into feature vectors. Vectors are sparse: see ``sparse_vector``."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql.types import ArrayType, StructType
 from shardlearn.functions.vectors import array_if, sparse_vector
 from shardlearn.operators.vocabulary import Vocabulary
 
+_NO_SLOT = -1
+
 
 def index_categories(
     df: DataFrame, columns: Sequence[str], vocabulary: Vocabulary, key: Sequence[str]
@@ -57,23 +60,37 @@ def standard_scale(df: DataFrame, deviations: Mapping[str, float | None], suffix
     )
 
 
-def assemble_features(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
-    """Add one sparse vector that joins numbers, arrays and sparse vectors in the order given."""
-    schema, offset, all_indices, all_values = df.schema, F.lit(0), [], []
+def assemble_features(
+    df: DataFrame, columns: Sequence[str], indexed: Mapping[str, int] | None = None, output: str = "features"
+) -> DataFrame:
+    """Add one sparse vector that joins numbers, arrays and sparse vectors in the order given.
+
+    A column named in ``indexed`` holds the index of one of that many values, and is one-hot
+    encoded on the way. Numbers and indexes need no lambdas and so stay in generated code.
+    """
+    schema, indexed = df.schema, indexed or {}
+    offset, slots, values = F.lit(0), [], []
     for column in columns:
-        size, indices, values = _entries(F.col(column), schema[column].dataType, offset)
-        all_indices.append(indices)
-        all_values.append(values)
-        offset = offset + size
-    return df.withColumn(output, sparse_vector(offset, F.concat(*all_indices), F.concat(*all_values)))
-
-
-def _entries(part: Column, data_type, offset: Column) -> tuple[Column | int, Column, Column]:
-    """The width of one part of a vector, and its non-zero slots and values."""
-    if isinstance(data_type, StructType):
-        return part["size"], F.transform(part["indices"], lambda slot: slot + offset), part["values"]
-    if isinstance(data_type, ArrayType):
-        slots = F.transform(part, lambda value, slot: F.when(value != 0, slot + offset))
-        return F.size(part), F.array_compact(slots), F.filter(part.cast("array<double>"), lambda value: value != 0)
-    is_set = part != 0
-    return 1, array_if(is_set, offset), array_if(is_set, part.cast("double"))
+        part, kind = F.col(column), schema[column].dataType
+        if isinstance(kind, StructType):
+            width = part["size"]
+            slots.append(F.transform(part["indices"], partial(_slot, offset, F.lit(1))))
+            values.append(part["values"])
+        elif isinstance(kind, ArrayType):
+            width = F.size(part)
+            slots.append(F.transform(part, partial(_slot, offset)))
+            values.append(F.array_compact(part).cast("array<double>"))
+        else:
+            width, place, value = 1, F.lit(0), part
+            if column in indexed:
+                width, place = indicator_width(indexed[column]), part.cast("int")
+                value = (part < width).cast("int")
+            slots.append(F.array(_slot(offset, value, place)))
+            values.append(F.array(F.coalesce(value.cast("double"), F.lit(0.0))))
+        offset = offset + width
+    non_zero = F.array_remove(F.concat(*slots), _NO_SLOT), F.array_remove(F.concat(*values), 0.0)
+    return df.withColumn(output, sparse_vector(offset, *non_zero))
+
+
+def _slot(offset: Column, value: Column, place: Column) -> Column:
+    return F.when(value != 0, offset + place).otherwise(_NO_SLOT)

@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.operators.columns import is_complete
-from shardlearn.operators.encoding import (
-    assemble_features,
-    index_categories,
-    index_label,
-    indicator_width,
-    one_hot_encode,
-    standard_scale,
-)
+from shardlearn.operators.encoding import assemble_features, index_categories, index_label, indicator_width, standard_scale
 from shardlearn.operators.profiling import KURTOSIS_BOUNDS, is_heavy_tailed, kurtosis_profile
 from shardlearn.operators.vocabulary import Vocabulary
 from shardlearn.sources.local import local_table
@@ -85,17 +78,14 @@ class FeatureEncoderModel(Model):
         self.width = len(roles.numeric) + sum(map(indicator_width, self.category_sizes.values()))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        roles, present = self.roles, dataset.columns
-        key = self.key_of(dataset)
-        indexes = [f"{column}_index" for column in roles.categorical]
-        indicators = [f"{column}_class_vec" for column in roles.categorical]
+        roles, key = self.roles, self.key_of(dataset)
+        indexed = {f"{column}_index": size for column, size in self.category_sizes.items()}
         scaled = [f"{column}_scaled" for column in self.divisors]
-
         encoded = index_categories(dataset, roles.categorical, self.vocabulary, key)
-        encoded = standard_scale(one_hot_encode(encoded, self.category_sizes), self.divisors, "_scaled")
-        encoded = assemble_features(encoded, [*scaled, *indicators, *self.plain])
-        encoded = self._handle_invalid_rows(encoded).drop(*indexes, *indicators, *scaled)
-        return index_label(encoded, roles.label, self.vocabulary, key) if roles.label in present else encoded
+        encoded = standard_scale(encoded, self.divisors, "_scaled")
+        encoded = assemble_features(encoded, [*scaled, *indexed, *self.plain], indexed)
+        encoded = self._handle_invalid_rows(encoded).drop(*indexed, *scaled)
+        return index_label(encoded, roles.label, self.vocabulary, key) if roles.label in dataset.columns else encoded
 
     def key_of(self, dataset: DataFrame) -> list[str]:
         """Columns that spread a table's rows evenly: its key, or its inputs if it has another key."""
@@ -113,7 +103,7 @@ class FeatureEncoderModel(Model):
         return encoded.withColumns({"features": features, **flags})
 
     def layout(self) -> DataFrame:
-        """What each slot holds, as ``(slot, column_name, kind, category, divisor)``."""
+        """What each slot holds: ``(slot, column_name, kind, category, divisor)``; empty if fitted on no rows."""
         spark = self.vocabulary.table.sparkSession
         first_plain = self.width - len(self.plain)
         numerics = [
@@ -131,7 +121,8 @@ class FeatureEncoderModel(Model):
             .selectExpr("start + category_index AS slot", "column_name", "'indicator' AS kind", "category")
         )
         schema = "slot bigint, column_name string, kind string, category string, divisor double"
-        return local_table(spark, numerics, schema).unionByName(indicators, allowMissingColumns=True)
+        numeric_slots = local_table(spark, numerics if any(self.vocabulary.sizes.values()) else [], schema)
+        return numeric_slots.unionByName(indicators, allowMissingColumns=True)
 
     def save(self, path: str) -> None:
         """Write the encoder. Its settings ride in the vocabulary's table, so both change at once."""

@@ -48,7 +48,9 @@ def confusion_counts(
     df: DataFrame, by: Sequence[str] = (), label: str = "label", prediction: str = "prediction"
 ) -> DataFrame:
     """``n`` for each label and prediction that occur together."""
-    return df.dropna(subset=[label, prediction]).groupBy(*by, label, prediction).agg(F.count("*").alias("n"))
+    # Nulls are dropped after counting: a filter on the prediction would make Spark score twice.
+    n = F.count(F.col(label) == F.col(prediction))
+    return df.groupBy(*by, label, prediction).agg(n.alias("n")).where(F.col("n") > 0)
 
 
 def class_metrics(
@@ -114,8 +116,8 @@ def split_report(predictions: DataFrame, n_classes: int, splits: Sequence[str] =
         (F.col("id") % n_classes).alias("prediction"),
         F.lit(0).alias("n"),
     )
-    rows = predictions.select("split", "label_index", "prediction", F.lit(1).alias("n")).dropna()
-    cells = rows.unionByName(empty_cells).groupBy("split", "label_index", "prediction").agg(F.sum("n").alias("n"))
+    counted = confusion_counts(predictions, ["split"], "label_index")
+    cells = counted.unionByName(empty_cells).groupBy("split", "label_index", "prediction").agg(F.sum("n").alias("n"))
 
     def share(part: Column, whole: Column) -> Column:
         split = Window.partitionBy("split")

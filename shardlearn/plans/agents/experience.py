@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.operators import episodes, replay
 from shardlearn.operators.profiling import approx_quantiles, feature_dimension
 from shardlearn.operators.transitions import STEP_KEY, is_usable, pair_steps, shape_terminal_reward, usable_transitions
@@ -16,12 +17,14 @@ def step_index(steps: DataFrame) -> DataFrame:
     return episodes.index_words(episodes.step_words(steps))
 
 
+@job
 def state_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the state width of each agent's log, which sizes its network's input, and flag ragged logs."""
     steps = read_table(spark, data_dir, "agent_steps").select(*STEP_KEY, F.array_size("state").alias("width"))
     return feature_dimension(steps.distinct(), F.col("width"), ["agent_id"]).withColumnRenamed("n_rows", "n_steps")
 
 
+@job
 def build_transitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut each agent's log into episodes and pair every state with the one that follows it.
 
@@ -33,23 +36,27 @@ def build_transitions(spark: SparkSession, data_dir: str, out_dir: str | None =
     return accepted(publish_with_quarantine(table, f"{output_folder(spark, out_dir)}/transitions"))
 
 
+@job
 def terminal_reward_shaping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the reward of every stored transition that ends an episode with the fixed penalty."""
     transitions = usable_transitions(read_table(spark, data_dir, "replay_transitions"))
     return shape_terminal_reward(transitions).select(*STEP_KEY, "done", "reward")
 
 
+@job
 def replay_window(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build each agent's replay memory of its newest 2,000 transitions. Writes ``memories``, with states."""
     memories = replay.replay_window(read_table(spark, data_dir, "agent_steps"))
     return publish(memories, f"{output_folder(spark, out_dir)}/memories").drop("state", "next_state")
 
 
+@job
 def replay_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one training batch from each agent's stored replay memory."""
     return replay.sample_replay(read_table(spark, data_dir, "replay_transitions").where(is_usable(POLE_BALANCING)))
 
 
+@job
 def replay_batches_by_episode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw every episode's training batch from the memory as it stood when that episode ended.
 
@@ -61,18 +68,21 @@ def replay_batches_by_episode(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("agent_id", "episode", "draw", "memory_size", "seq", "recency")
 
 
+@job
 def epsilon_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the exploration rate in force in each episode of each agent, finished or not."""
     schedule = episodes.epsilon_schedule(step_index(read_table(spark, data_dir, "agent_steps")))
     return schedule.select("agent_id", "episode", "replays_before", "epsilon")
 
 
+@job
 def episode_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the score, which is the number of steps survived, and exploration rate of every finished episode."""
     schedule = episodes.epsilon_schedule(step_index(read_table(spark, data_dir, "agent_steps")))
     return schedule.where("finished").select("agent_id", "episode", "score", "last_seq", "epsilon")
 
 
+@job
 def approx_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 10th, 50th and 90th percentile of all agents' scores in each checkpoint interval."""
     index = episodes.index_words(episodes.episode_words(read_table(spark, data_dir, "agent_steps")))

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.operators.agent_learning import LEG_EPISODES, WARM_START_SCHEMA, AgentLearners, warm_start
 from shardlearn.operators.episodes import episode_table, index_words, paired_step_words, transition_numbers
 from shardlearn.operators.qvalues import fit_q_network, greedy_action
@@ -26,6 +27,7 @@ from shardlearn.sources.tables import read_table
 FULL_BATCH_ADAM = replace(Q_NETWORK, batch_size=None, precision="float64")
 
 
+@job
 def q_learning_job(
     spark: SparkSession,
     data_dir: str,
@@ -52,6 +54,7 @@ def q_learning_job(
     return publish(report.select(*columns), f"{out_dir}/report")
 
 
+@job
 def q_learning_warm_start(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: AgentSettings = POLE_BALANCING
 ) -> DataFrame:
@@ -65,6 +68,7 @@ def q_learning_warm_start(
     return store.write(warm_start(memories, checkpoints, settings), store.next_batch()).drop("params")
 
 
+@job
 def checkpoint_load_latest(spark: SparkSession, data_dir: str, episode: int | None = None) -> DataFrame:
     """Load each agent's newest undamaged checkpoint, or that of a named episode, as a table of weights."""
     sizes = POLE_BALANCING.sizes
@@ -72,6 +76,7 @@ def checkpoint_load_latest(spark: SparkSession, data_dir: str, episode: int | No
     return explode_weights(chosen, sizes).select("agent_id", "layer", "param", "pos", "episode", "value")
 
 
+@job
 def fitted_q_iteration(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TrainingSpec = FULL_BATCH_ADAM
 ) -> DataFrame:
@@ -87,6 +92,7 @@ def fitted_q_iteration(
     return run.history.where(F.col("n_train") > 0).selectExpr("epoch AS round", "train_loss AS loss", "train_q AS mean_q")
 
 
+@job
 def shared_q_network_fit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TrainingSpec = Q_NETWORK
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.functions.vectors import argmax
 from shardlearn.kernels.network import Network
 from shardlearn.operators import qvalues
@@ -28,6 +29,7 @@ def control_network(spark: SparkSession, data_dir: str) -> Network:
     return read_saved_network(spark, data_dir, "control")
 
 
+@job
 def greedy_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the Q-values and the best action of every logged state under the shared network."""
     steps = distinct_states(read_table(spark, data_dir, "agent_steps"))
@@ -35,6 +37,7 @@ def greedy_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return valued.selectExpr(*STEP_KEY, "q[0] AS q0", "q[1] AS q1", "greedy_action")
 
 
+@job
 def epsilon_greedy_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose an action for every logged state: at random with its episode's epsilon, otherwise the best."""
     log = read_table(spark, data_dir, "agent_steps")
@@ -43,6 +46,7 @@ def epsilon_greedy_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.select(*STEP_KEY, "epsilon", "greedy_action", "explored", "chosen_action")
 
 
+@job
 def bellman_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the Q-learning target of every stored transition."""
     transitions = usable_transitions(read_table(spark, data_dir, "replay_transitions"))
@@ -50,6 +54,7 @@ def bellman_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.select(*STEP_KEY, "best_next_q", "target")
 
 
+@job
 def q_target_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a Q-network's regression table. Writes ``targets``: each state with its target vector."""
     transitions = usable_transitions(read_table(spark, data_dir, "replay_transitions"))
@@ -58,6 +63,7 @@ def q_target_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return stored.selectExpr(*STEP_KEY, "action", "targets[0] AS target0", "targets[1] AS target1")
 
 
+@job
 def agent_policy_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each agent's log through its newest checkpoint and see how often that policy acts the same."""
     log = read_table(spark, data_dir, "agent_steps").where(has_known_action(POLE_BALANCING))
@@ -72,6 +78,7 @@ def agent_policy_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def checkpoint_bellman_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each sound checkpoint by its error on the transitions logged until the agent's next one."""
     name = ["agent_id", "saved_at", "episode"]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.operators import sampling
 from shardlearn.operators.encoding import fit_deviations, index_categories, index_label, one_hot_encode, standard_scale
 from shardlearn.operators.features import FeatureEncoder, FeatureEncoderModel, feature_pipeline
@@ -19,12 +20,14 @@ from shardlearn.sources.storage import accepted, output_folder, publish, publish
 from shardlearn.sources.tables import read_table
 
 
+@job
 def category_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number the values of every categorical column by frequency. Writes ``vocabulary``."""
     vocabulary = Vocabulary.fit(read_table(spark, data_dir, "bank_contacts"), CONTACT_ROLES.categorical)
     return vocabulary.save(f"{output_folder(spark, out_dir)}/vocabulary")
 
 
+@job
 def one_hot_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index and one-hot encode every categorical column of every record.
 
@@ -44,6 +47,7 @@ def one_hot_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+@job
 def label_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each record's label into its class number, and that number back into the label."""
     key, label = CONTACT_ROLES.key, CONTACT_ROLES.label
@@ -53,17 +57,20 @@ def label_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.decode(numbered, label, "label_index", label, key)
 
 
+@job
 def standard_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale every numeric column to unit standard deviation without centring it."""
     numerics = read_table(spark, data_dir, "bank_contacts").select("id", *CONTACT_ROLES.numeric)
     return standard_scale(numerics, fit_deviations(numerics, CONTACT_ROLES.numeric))
 
 
+@job
 def feature_slot_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what each position of the feature vector holds, for encoders fitted on all complete records."""
     return FeatureEncoder(CONTACT_ROLES).fit(complete_contacts(spark, data_dir)).layout()
 
 
+@job
 def deposit_feature_table_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
@@ -81,6 +88,7 @@ def deposit_feature_table_job(
     return slots.select(*EXPORT_ROLES.key, "slot", "id", "value", "label_index")
 
 
+@job
 def prospect_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode the newest version of each prospect with encoders fitted on the labelled records.
 
@@ -96,6 +104,7 @@ def prospect_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _non_zero_slots(accepted(stored)).select("id", "slot", "value")
 
 
+@job
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the prospects with each category value that the fitted encoders would refuse."""
     columns = CONTACT_ROLES.categorical
@@ -105,11 +114,13 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return unseen.withColumnRenamed("n", "n_prospects")
 
 
+@job
 def shuffled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every record its position in a repeatable random order of the whole table."""
     return sampling.shuffle_rows(read_table(spark, data_dir, "bank_contacts").select("id"), ["id"])
 
 
+@job
 def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the records 80/20, the same way on every run. Writes ``splits``, a folder for each."""
     records = sampling.train_test_split(read_table(spark, data_dir, "bank_contacts"), ["id"])

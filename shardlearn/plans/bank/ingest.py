@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.operators.csv_records import infer_column_types
 from shardlearn.plans.bank.records import export_lines, export_schema, parse_exports
 from shardlearn.sources.storage import output_folder, publish_with_quarantine
 
 
+@job
 def csv_typed_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
@@ -21,6 +23,7 @@ def csv_typed_ingest(
     return stored.select("file_id", "line_no", F.col("reason").isNull().alias("is_record"), *export_schema().names)
 
 
+@job
 def csv_schema_inference(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Infer each export's column types from all its values, so that a file that breaks the schema stands out."""
     return infer_column_types(export_lines(spark, data_dir, csv_dir), export_schema().names)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.kernels.network import parameter_count
 from shardlearn.operators import profiling
 from shardlearn.operators.columns import drop_columns, preview, select_by_type
@@ -15,26 +16,31 @@ def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_columns(read_table(spark, data_dir, "bank_contacts"), CALENDAR_COLUMNS)
 
 
+@job
 def record_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five records with the smallest ids as they go into feature preparation."""
     return preview(_contacts(spark, data_dir), CONTACT_ROLES.key)
 
 
+@job
 def integer_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the candidates for scaling: the 32-bit integer columns, chosen from the schema."""
     return select_by_type(_contacts(spark, data_dir), ["int"], exclude=CONTACT_ROLES.key)
 
 
+@job
 def kurtosis_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how heavy the tails of each numeric column are."""
     return profiling.kurtosis_profile(_contacts(spark, data_dir), CONTACT_ROLES.numeric).drop("stddev")
 
 
+@job
 def features_to_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the numeric columns whose kurtosis is outside the bounds, and number them in table order."""
     return profiling.select_features_to_scale(_contacts(spark, data_dir), exclude=CONTACT_ROLES.key)
 
 
+@job
 def network_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the class count, input width and parameter count of the deposit network without fitting it."""
     roles = CONTACT_ROLES
@@ -49,12 +55,14 @@ def network_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every column, to foresee class counts and one-hot widths."""
     contacts = read_table(spark, data_dir, "bank_contacts")
     return profiling.approx_cardinality(contacts, contacts.columns)
 
 
+@job
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and outer percentiles of each numeric column."""
     quantiles = profiling.approx_quantiles(_contacts(spark, data_dir), CONTACT_ROLES.numeric, [1, 25, 50, 75, 99])

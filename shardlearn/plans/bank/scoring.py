@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.functions.losses import binary_cross_entropy
 from shardlearn.functions.vectors import argmax
 from shardlearn.kernels.network import Network
@@ -66,6 +67,7 @@ class SavedDepositModel:
         )
 
 
+@job
 def deposit_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the newest version of each prospect and keep a table of current predictions.
 
@@ -92,6 +94,7 @@ def deposit_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return predictions.drop("updated_at", "model")
 
 
+@job
 def deposit_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the saved model's confusion counts, accuracy, precision, recall and loss on the labelled records."""
     model = SavedDepositModel.load(spark, data_dir)

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.kernels.training import Classification
 from shardlearn.operators.classifiers import NetworkClassifier, fit_score_report, fit_tabular_classifier
 from shardlearn.operators.features import FeatureEncoderModel, feature_pipeline
@@ -31,6 +32,7 @@ FULL_BATCH_DESCENT = replace(
 )
 
 
+@job
 def deposit_classifier_job(
     spark: SparkSession,
     data_dir: str,
@@ -56,6 +58,7 @@ def deposit_classifier_job(
     return publish(report, f"{out_dir}/report").drop("precision_class1")
 
 
+@job
 def deposit_fit_predict(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TrainingSpec = TABULAR_CLASSIFIER
 ) -> DataFrame:
@@ -69,6 +72,7 @@ def deposit_fit_predict(
     return model.transform(spread(records, "id")).select("id", "split", "deposit", "prediction", "score")
 
 
+@job
 def deposit_training_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TrainingSpec = TABULAR_CLASSIFIER
 ) -> DataFrame:
@@ -85,6 +89,7 @@ def deposit_training_history(
     )
 
 
+@job
 def deposit_gradient_descent(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TrainingSpec = FULL_BATCH_DESCENT
 ) -> DataFrame:

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.functions.vectors import flatten_tensor, one_hot_label, rescale_tensor
 from shardlearn.operators.images import image_defect, labeled_examples, pack_images
 from shardlearn.operators.profiling import dataset_shape
@@ -60,6 +61,7 @@ def _judge_pairs(images: DataFrame, data_dir: str) -> DataFrame:
     return paired.withColumn("reason", F.coalesce("reason", unpaired)).drop("has_label")
 
 
+@job
 def image_shape_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every image against the shape and pixel range that the network needs.
 
@@ -82,6 +84,7 @@ def image_shape_validation(spark: SparkSession, data_dir: str, out_dir: str | No
     return stored.select("image_id", "n_rows", "n_values", F.coalesce(reason, F.lit("ok")).alias("verdict"))
 
 
+@job
 def image_label_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each image with its label by id and show what is left without a partner."""
     images = read_table(spark, data_dir, "digit_images").select("image_id", "split", F.lit(True).alias("has_image"))
@@ -95,6 +98,7 @@ def image_label_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("image_id", "split", F.col("label").cast("bigint"), status.alias("status"))
 
 
+@job
 def digit_dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the images, usable labels and classes in each split. No pixels are read."""
     images, labels = (read_table(spark, data_dir, name) for name in ("digit_images", "digit_labels"))
@@ -102,6 +106,7 @@ def digit_dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset_shape(pairs, ["split"], F.col("label")).withColumnRenamed("n_rows", "n_images")
 
 
+@job
 def digit_example_table_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw images and labels into normalised vectors with one-hot targets, for any trainer to read.
 
@@ -129,12 +134,14 @@ def _training_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "digit_images").where(F.col("split") == "train").select("image_id")
 
 
+@job
 def validation_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which tenth of the training images the digit classifier holds out for validation."""
     ids = validation_split(_training_ids(spark, data_dir), ["image_id"], ARRAY_CLASSIFIER.validation_fraction)
     return ids.select("image_id", F.when(F.col("held_out"), "validation").otherwise("fit").alias("role"))
 
 
+@job
 def minibatch_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the training images to two workers and cut each share into fresh batches for every epoch."""
     spec, ids = ARRAY_CLASSIFIER, _training_ids(spark, data_dir)

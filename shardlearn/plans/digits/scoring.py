@@ -6,6 +6,7 @@ Images are scored before they meet their labels, so only scores are shuffled and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.functions.draws import uniform
 from shardlearn.functions.losses import categorical_cross_entropy
 from shardlearn.operators.images import pack_images
@@ -37,6 +38,7 @@ def _scored_examples(spark: SparkSession, data_dir: str, chance: float = 1.0) ->
     return with_digit_labels(scored, data_dir)
 
 
+@job
 def digit_class_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every well-formed image a score for each digit. Writes ``scores``, with the rest quarantined."""
     images = pack_images(read_table(spark, data_dir, "digit_images").select("image_id", "pixels"), IMAGE_SHAPE)
@@ -49,17 +51,20 @@ def digit_class_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+@job
 def digit_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the saved network's loss and accuracy on the train and test examples."""
     return quality_by_split(_scored_examples(spark, data_dir))
 
 
+@job
 def digit_confusion_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which digits the saved network confuses: a row per split and digit, a column per prediction."""
     table = crosstab(_scored_examples(spark, data_dir), range(N_DIGITS), by=["split"])
     return table.withColumn("label", F.col("label").cast("bigint"))
 
 
+@job
 def sampled_digit_accuracy(spark: SparkSession, data_dir: str, chance: float = 0.1) -> DataFrame:
     """Estimate the saved network's accuracy by scoring only a random share of the examples."""
     n_sampled, n_correct = F.count("prediction"), F.count_if(F.col("label") == F.col("prediction"))

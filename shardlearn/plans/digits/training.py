@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.kernels.network import Network, seeded_rng
 from shardlearn.kernels.training import Classification
 from shardlearn.operators.async_training import train_asynchronously
@@ -36,6 +37,7 @@ def _fit(examples: DataFrame, spec: TrainingSpec, **options) -> NetworkModel:
     return fit_array_classifier(training, ["image_id"], spec, width=N_PIXELS, n_classes=N_DIGITS, **options)
 
 
+@job
 def digit_classifier_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TrainingSpec = ARRAY_CLASSIFIER
 ) -> DataFrame:
@@ -58,6 +60,7 @@ def digit_classifier_job(
     return predictions.selectExpr("image_id", "bigint(label) AS label", "prediction", "scores[label] AS label_score")
 
 
+@job
 def digit_training_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TrainingSpec = ARRAY_CLASSIFIER
 ) -> DataFrame:
@@ -84,6 +87,7 @@ def digit_training_restart(
     return straight.unionByName(history("restarted", spec.epochs))
 
 
+@job
 def digit_model_averaging(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TrainingSpec = SITE_AVERAGING
 ) -> DataFrame:
@@ -100,6 +104,7 @@ def digit_model_averaging(
     return run.history.selectExpr("epoch", "validation_loss AS test_loss", "validation_accuracy AS test_accuracy")
 
 
+@job
 def digit_async_training(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TrainingSpec = ARRAY_CLASSIFIER
 ) -> DataFrame:

@@ -7,6 +7,7 @@ Repeated rows count once; they are found after each row has been reduced to a fe
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.functions.vectors import argmax, is_valid_vector
 from shardlearn.operators import metrics
 from shardlearn.sources.tables import read_table
@@ -31,6 +32,7 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select(*RUN_AND_SPLIT, "example_id", F.col("label").cast("bigint"), prediction).distinct()
 
 
+@job
 def predicted_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each logged score vector into its winning class and score; null if the vector is invalid."""
     valid, scores = has_valid_scores(), F.col("scores")
@@ -44,22 +46,26 @@ def predicted_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def loss_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the categorical, binary and squared loss of each run and split."""
     gradable = read_table(spark, data_dir, "score_log").where(is_gradable())
     return metrics.evaluate_loss(gradable, by=RUN_AND_SPLIT, once_per=["example_id"])
 
 
+@job
 def accuracy_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the share of right predictions of each run and split, and count the rows left ungraded."""
     return metrics.accuracy(_predictions(spark, data_dir), RUN_AND_SPLIT)
 
 
+@job
 def class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute precision and recall of every class for each run and split."""
     return metrics.class_metrics(_predictions(spark, data_dir), RUN_AND_SPLIT)
 
 
+@job
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count true against predicted classes for each run and split, with empty cells as zero."""
     return metrics.confusion_matrix(_predictions(spark, data_dir), RUN_AND_SPLIT)

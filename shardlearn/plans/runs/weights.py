@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.operators.ordering import newest
 from shardlearn.operators.weights import explode_weights, merge_weights, sound_uploads
 from shardlearn.settings import POLE_BALANCING
@@ -27,12 +28,14 @@ def _merged_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_weights(counted, ["run_id", "epoch"]).withColumn("epoch", F.col("epoch").cast("bigint"))
 
 
+@job
 def merge_worker_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the weights that a run's workers sent after an epoch, weighted by the rows each trained on."""
     merged = by_position(_merged_models(spark, data_dir))
     return merged.select("run_id", "epoch", "pos", "value", "n_workers", "total_rows")
 
 
+@job
 def checkpoint_save(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each run's merged weights at every fiftieth epoch in ``checkpoints``, and read the store back."""
     path = f"{output_folder(spark, out_dir)}/checkpoints"

@@ -1,7 +1,7 @@
 """Parquet tables that take appends or upserts in numbered batches, each exactly once.
 
-A batch that has been committed is never written again, so a stream may replay it safely. Writing
-a batch costs only its own rows: upserts are resolved when the table is read.
+A batch that is written again replaces itself, so a stream may replay it safely. Writing a batch
+costs only its own rows: upserts are resolved when the table is read.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardlearn.sources.local import local_table
-from shardlearn.sources.storage import committed_versions, numbered_tables, publish
+from shardlearn.sources.storage import numbered_tables, publish
 
 
 class AppendTable:
@@ -24,12 +24,8 @@ class AppendTable:
         return max(self._folders("batch"), default=-1) + 1
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store one batch unless it is already there; returns the batch as stored."""
-        path = f"{self.path}/batch={batch}"
-        versions = committed_versions(self.spark, path)
-        if versions:
-            return self.spark.read.schema(self.schema).parquet(versions[-1])
-        return publish(rows, path, self.partition_by)
+        """Store one batch, in place of any earlier attempt at it; returns the batch as stored."""
+        return publish(rows, f"{self.path}/batch={batch}", self.partition_by)
 
     def read(self) -> DataFrame:
         """The table's content."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.operators.agent_learning import AgentLearners
 from shardlearn.operators.episodes import episode_table, index_words, to_words, transition_numbers, word_block
 from shardlearn.operators.ordering import with_preceding
@@ -28,6 +29,7 @@ _COUNTED = ("terminal", "transition")
 _SPAN_SHIFT = 16
 
 
+@job
 def stream_transitions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def stream_transitions(
     return table.read()
 
 
+@job
 def stream_replay_memory(
     spark: SparkSession,
     data_dir: str,
@@ -55,6 +58,7 @@ def stream_replay_memory(
     return table.read().drop("state", "next_state")
 
 
+@job
 def stream_episode_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
@@ -93,6 +97,7 @@ def _join_edges(edges: DataFrame, batch: int) -> DataFrame:
     return joined.where("due").drop("run", "due")
 
 
+@job
 def stream_q_learning(
     spark: SparkSession,
     data_dir: str,

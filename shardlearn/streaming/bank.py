@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.operators.columns import is_complete
 from shardlearn.operators.profiling import is_heavy_tailed, kurtosis_profile
 from shardlearn.plans.bank.records import CONTACT_ROLES, LABELED_COLUMNS, newest_prospects, parse_exports
@@ -16,6 +17,7 @@ LINES_SCHEMA = f"{SCHEMAS['bank_csv_lines']}, {SCHEMAS['bank_contacts']}, reason
 _TALLIES_SCHEMA = "file_id bigint, n_lines bigint, n_records bigint, n_rejected bigint, n_complete bigint"
 
 
+@job
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
@@ -48,6 +50,7 @@ def stream_csv_ingest(
     return per_batch.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in per_batch.columns[1:]))
 
 
+@job
 def stream_feature_statistics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
@@ -63,6 +66,7 @@ def stream_feature_statistics(
     return table.read()
 
 
+@job
 def stream_prospect_scoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.operators.metrics import confusion_counts
 from shardlearn.operators.scoring import predict_class, predict_scores
 from shardlearn.plans.digits.examples import is_digit, packed_candidates
@@ -14,6 +15,7 @@ from shardlearn.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 _CELLS_SCHEMA = "split string, label bigint, prediction bigint, n bigint"
 
 
+@job
 def stream_digit_evaluation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:

@@ -97,7 +97,7 @@ def pair_arriving_steps(steps: DataFrame, settings: AgentSettings = POLE_BALANCI
         successors = {name: following[source][due] for name, source in zip(next_states, states, strict=True)}
         yield pd.DataFrame({"agent_id": key[0], "block": key[1], **_fields(held[due]), **successors})
 
-    schema = flat.withColumns(dict(zip(next_states, map(F.col, states), strict=True))).schema
+    schema = flat.withColumns(dict(zip(next_states, map(F.col, states), strict=True))).schema.toNullable()
     paired = flat.groupBy("agent_id", "block").applyInPandasWithState(
         pair, schema, "seen binary, waiting binary", "append", "NoTimeout"
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.catalog import job
 from shardlearn.functions.losses import categorical_cross_entropy
 from shardlearn.functions.vectors import argmax
 from shardlearn.operators.ordering import newest
@@ -18,6 +19,7 @@ _METRICS_SCHEMA = "run_id bigint, split string, n bigint, accuracy double, loss
 _MODELS_SCHEMA = "run_id bigint, epoch bigint, n_workers bigint, params array<double>"
 
 
+@job
 def stream_run_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def stream_run_metrics(
     return table.read()
 
 
+@job
 def stream_weight_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
