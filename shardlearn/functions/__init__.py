@@ -1 +1 @@
-"""Column expressions. Everything here is evaluated inside the JVM."""
+"""Functions from Columns to Columns."""

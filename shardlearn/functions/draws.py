@@ -4,9 +4,12 @@ Unlike ``rand()`` they ignore row order and partitioning, so a rerun or a retrie
 same values. Different purposes give independent draws for the same key.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shardlearn.kernels.arrow import to_lists, to_matrix
+
 
 def random_bits(seed: int, purpose: str, *key: Column | str) -> Column:
     """64 random bits."""
@@ -26,15 +29,16 @@ def random_below(limit: Column | int, seed: int, purpose: str, *key: Column | st
 def distinct_draws(n: int, population: Column, bits: Column) -> Column:
     """``n`` different integers below ``population``, uniformly drawn and in random order.
 
-    Floyd's algorithm (Bentley and Floyd 1987) takes ``n`` steps however large the population is.
+    Draw ``i`` picks among the ``population - i`` values that are left, so the cost does not grow
+    with the population. NumPy then steps over the values taken, which is slow in SQL lambdas.
     """
 
-    def take(taken: Column, top: Column) -> Column:
-        pick = F.pmod(F.xxhash64(bits, top), top + 1)
-        return F.array_append(taken, F.when(F.array_contains(taken, pick), top).otherwise(pick))
+    @F.arrow_udf("array<bigint>")
+    def without_replacement(choices: pa.Array) -> pa.Array:
+        picks = to_matrix(choices, n, "int64").T.copy()
+        for earlier in reversed(range(n - 1)):
+            picks[earlier + 1 :] += picks[earlier + 1 :] >= picks[earlier]
+        return to_lists(picks.T)
 
-    population = population.cast("bigint")
-    tops = F.sequence(population - n, population - 1)
-    drawn = F.aggregate(tops, F.array().cast("array<bigint>"), take)
-    tickets = F.transform(drawn, lambda pick: F.struct(F.xxhash64(pick, bits), pick.alias("pick")))
-    return F.sort_array(tickets)["pick"]
+    numbers = F.sequence(F.lit(0), F.lit(n - 1))
+    return without_replacement(F.transform(numbers, lambda draw: F.pmod(F.xxhash64(bits, draw), population - draw)))

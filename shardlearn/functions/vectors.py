@@ -67,6 +67,11 @@ def array_if(condition: Column, element: Column) -> Column:
     return F.when(condition, F.array(element)).otherwise(F.array())
 
 
+def empty_if_null(vector: Column) -> Column:
+    """The array, or an empty one. Spark takes quadratic time to send a run of null arrays to Python."""
+    return F.coalesce(vector, F.array())
+
+
 def to_dense(vector: Column) -> Column:
     """A sparse vector as ``array<double>``, for example to feed ``array_to_vector``."""
     entries = F.map_from_arrays(vector["indices"], vector["values"])

@@ -4,7 +4,6 @@ An agent's updates depend on one another, but those of different agents do not.
 agents' networks turns one tiny update each into a few array operations for all of them.
 """
 
-from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shardlearn.kernels.arrow import to_matrix
-from shardlearn.kernels.network import adam_schedule, adam_update, layer_views
+from shardlearn.kernels.network import ADAM_DECAYS, adam_schedule, adam_update, layer_views
 from shardlearn.settings import AgentSettings
 
 # How many agents are stacked, and how many of their updates are prepared, at a time.
@@ -21,19 +20,29 @@ _STRETCH = 128
 
 
 class Experience:
-    """Transitions as arrays. ``states`` pairs each state with the next, both followed by a 1 for the bias."""
+    """Transitions as arrays. ``states`` has the state and the next as two columns, over a 1 for the bias."""
 
     def __init__(self, rows: pa.RecordBatch, settings: AgentSettings, dtype: str):
-        width, n_actions = settings.state_width, settings.n_actions
-        self.states = np.ones((len(rows), 2, width + 1), dtype)
-        self.states[:, 0, :-1] = to_matrix(rows["state"], width)
-        self.states[:, 1, :-1] = to_matrix(pc.coalesce(rows["next_state"], rows["state"]), width)
-        self.rewards = rows["reward"].to_numpy().astype(dtype)[:, None, None]
-        self.discounts = (settings.gamma * ~rows["done"].to_numpy(False)).astype(dtype)[:, None, None]
-        taken = rows["action"].to_numpy()[:, None, None] == np.arange(n_actions)
-        self.emphasis = (taken * 2 / n_actions).astype(dtype)
+        width = settings.state_width
+        self.states = np.ones((len(rows), width + 1, 2), dtype)
+        self.states[:, :-1, 0] = to_matrix(rows["state"], width)
+        self.states[:, :-1, 1] = to_matrix(pc.coalesce(rows["next_state"], rows["state"]), width)
+        self.actions, self.rewards = rows["action"].to_numpy(), rows["reward"].to_numpy()
+        self.discounts = settings.gamma * ~rows["done"].to_numpy(False)
         self.losses = np.zeros(len(rows))
 
+    def slope_maps(self, rows: np.ndarray, n_actions: int) -> np.ndarray:
+        """Per transition, the matrix that maps ``[Q-values, best next value, 1]`` to the slope of its loss.
+
+        Q-values and slopes alternate between state and next state. Only one slope is not zero.
+        """
+        maps = np.zeros((*rows.shape, 2 * n_actions, 2 * n_actions + 2), self.states.dtype)
+        each, taken, scale = np.indices(rows.shape, sparse=True), 2 * self.actions[rows], 2 / n_actions
+        maps[*each, taken, taken] = scale
+        maps[*each, taken, -2] = -scale * self.discounts[rows]
+        maps[*each, taken, -1] = -scale * self.rewards[rows]
+        return maps
+
 
 def learn_in_order(
     states: np.ndarray, experience: Experience, starts: np.ndarray, ends: np.ndarray, settings: AgentSettings
@@ -49,52 +58,58 @@ def learn_in_order(
         parts = [part.copy() for part in np.split(states[stack, :-1], 3, axis=1)]
         lengths, done_before = counts[stack], states[stack, -1].astype(np.float64)
         for first, last in pairwise(np.union1d(lengths, np.arange(0, lengths.max(initial=0), _STRETCH))):
-            active, turns = np.count_nonzero(lengths >= last), np.arange(first, last)[:, None]
-            schedule = adam_schedule(settings.rate, (done_before[:active] + turns + 1)[..., None])
-            rows = starts[stack[:active]] + turns
-            _update_stack([part[:active] for part in parts], settings.sizes, experience, rows, schedule)
+            n_active, turns = np.count_nonzero(lengths >= last), np.arange(first, last)[:, None]
+            # A lone agent drops the stacking axis, which lets NumPy take its fastest paths.
+            active = slice(n_active) if n_active > 1 else 0
+            numbers = (done_before + turns + 1)[:, active, None]
+            _update([part[active] for part in parts], experience, (starts[stack] + turns)[:, active], numbers, settings)
         states[stack] = np.column_stack([*parts, done_before + lengths])
     return states
 
 
-def _update_stack(
-    parts: list[np.ndarray], sizes: Sequence[int], experience: Experience, rows: np.ndarray, schedule: tuple
+def _update(
+    parts: list[np.ndarray], experience: Experience, rows: np.ndarray, numbers: np.ndarray, settings: AgentSettings
 ) -> None:
-    """Apply the transitions ``rows[turn, agent]`` to stacked parameters and moments, turn by turn."""
-    params, mean, square = parts
-    n_agents, dtype, gradient = len(params), params.dtype, np.empty_like(params)
+    """Apply the transitions ``rows[turn]`` to parameters and moments, as updates ``numbers[turn]``.
+
+    The loop's cost is its number of NumPy calls, so every buffer and view is made beforehand.
+    """
+    (params, mean, square), sizes, n_actions = parts, settings.sizes, settings.n_actions
+    stack, dtype, gradient = params.shape[:-1], params.dtype, np.empty_like(params)
+    product = np.matmul if stack else np.ndarray.dot
     layers, gradients = layer_views(params, sizes), layer_views(gradient, sizes)
-    hidden = [np.ones((n_agents, 2, size + 1), dtype) for size in sizes[1:-1]]
-    forward = [(layer, values, values[..., :-1]) for layer, values in zip(layers, hidden, strict=False)]
-    backward = [
-        (values[:, :1].mT, values[:, :1, :-1], layer[:, :-1].mT, layer_gradient)
-        for values, layer, layer_gradient in zip(hidden, layers[1:], gradients[1:], strict=True)
-    ][::-1]
-    q = np.empty((n_agents, 2, sizes[-1]), dtype)
-    q_now, q_next = q[:, :1], q[:, 1:]
-    inputs, errors = experience.states[rows], experience.emphasis[rows]
-    turns = zip(
-        inputs,
-        inputs[:, :, 0, :, None],
-        experience.rewards[rows],
-        experience.discounts[rows],
-        errors,
-        *(part.astype(dtype) for part in schedule),
-        strict=True,
-    )
-    for values, state_column, reward, discount, slope, step_size, guard in turns:
-        for layer, with_bias, units in forward:
-            np.matmul(values, layer, out=units)
-            values = np.maximum(with_bias, 0, out=with_bias)
-        np.matmul(values, layers[-1], out=q)
-        slope *= q_now - (reward + discount * np.maximum.reduce(q_next, axis=2, keepdims=True))
-        for column, units, transposed, layer_gradient in backward:
-            np.multiply(column, slope, out=layer_gradient)
-            slope = slope @ transposed
+    forward, backward = [], []
+    for size, layer, next_layer, next_gradient in zip(sizes[1:], layers, layers[1:], gradients[1:], strict=False):
+        values, slopes = np.ones((*stack, size + 1, 2), dtype), np.empty((*stack, size, 2), dtype)
+        forward.append((layer.mT, values[..., :-1, :], values))
+        backward.insert(0, (values, next_gradient, next_layer[..., :-1, :], values[..., :-1, :], slopes))
+    terms = np.ones((*stack, 2 * n_actions + 2, 1), dtype)
+    output_layer, q, best_next = layers[-1].mT, terms[..., :-2, :].reshape(*stack, n_actions, 2), terms[..., -2, :]
+    first_next, *other_next = (q[..., action % n_actions, 1:] for action in range(max(n_actions, 2)))
+    errors = np.empty((*rows.shape, n_actions, 2), dtype)
+    zero, *decays = (np.array(constant, dtype) for constant in (0, *ADAM_DECAYS))
+    schedule = (part.astype(dtype) for part in adam_schedule(settings.rate, numbers))
+    maps, flat_errors = experience.slope_maps(rows, n_actions), errors.reshape(*rows.shape, -1, 1)
+
+    for inputs, slope_map, slope, flat_slope, step_size, guard in zip(
+        experience.states[rows], maps, errors, flat_errors, *schedule, strict=True
+    ):
+        below, best = inputs, first_next
+        for weights, units, values in forward:
+            product(weights, below, units)
+            below = np.maximum(values, zero, out=values)
+        product(output_layer, below, q)
+        for other in other_next:
+            best = np.maximum(best, other, out=best_next)
+        product(slope_map, terms, flat_slope)
+        for values, layer_gradient, weights, units, slopes in backward:
+            product(values, slope.mT, layer_gradient)
+            slope = product(weights, slope, slopes)
             slope *= np.sign(units)
-        np.multiply(state_column, slope, out=gradients[0])
-        adam_update(params, mean, square, gradient, step_size, guard)
+        product(inputs, slope.mT, gradients[0])
+        adam_update(params, mean, square, gradient, step_size, guard, decays)
+
     # The moments of dead units decay into subnormal numbers, which are slow and move no weight.
     for moment in (mean, square):
         moment[np.abs(moment) < 1e-30] = 0
-    experience.losses[rows] = np.square(errors, dtype=np.float64).sum(axis=(2, 3)) * sizes[-1] / 4
+    experience.losses[rows] = np.square(errors, dtype=np.float64).sum(axis=(-2, -1)) * n_actions / 4

@@ -141,24 +141,23 @@ def seeded_rng(*key: int) -> np.random.Generator:
 
 
 def adam_schedule(rate: float, update_number):
-    """The step size and guard of the n-th update, with both bias corrections folded in."""
-    first, second = ADAM_DECAYS
-    root = (1 - second**update_number) ** 0.5
-    return rate * root / (1 - first**update_number), ADAM_GUARD * root
+    """The step size and guard of the n-th update.
+
+    Both moments are kept as plain decayed sums; their scaling and bias correction are folded in here.
+    """
+    first, second = ((1 - decay) / (1 - decay**update_number) for decay in ADAM_DECAYS)
+    return rate * first / second**0.5, ADAM_GUARD / second**0.5
 
 
-def adam_update(params, mean, square, gradient, step_size, guard) -> None:
+def adam_update(params, mean, square, gradient, step_size, guard, decays=ADAM_DECAYS) -> None:
     """Move ``params`` and both moments in place. ``gradient`` is used up as scratch space."""
-    first, second = ADAM_DECAYS
-    gradient *= 1 - first
-    mean *= first
+    mean *= decays[0]
     mean += gradient
     gradient *= gradient
-    gradient *= (1 - second) / (1 - first) ** 2
-    square *= second
+    square *= decays[1]
     square += gradient
-    np.sqrt(square, out=gradient)
+    np.sqrt(square, gradient)
     gradient += guard
-    np.divide(mean, gradient, out=gradient)
+    np.divide(mean, gradient, gradient)
     gradient *= step_size
     params -= gradient

@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.functions.vectors import empty_if_null
 from shardlearn.kernels.agents import Experience, learn_in_order
 from shardlearn.kernels.arrow import run_starts, to_lists, to_matrix, whole_groups
 from shardlearn.kernels.network import Network, parameter_count, seeded_rng
 from shardlearn.kernels.training import QRegression, initial_state, measure
 from shardlearn.operators.episodes import epsilon_after
-from shardlearn.operators.ordering import newest, slice_count
-from shardlearn.operators.partitioning import join_by_block
+from shardlearn.operators.ordering import newest
+from shardlearn.operators.partitioning import join_by_block, join_expanded, shuffle_width
 from shardlearn.operators.replay import episode_draws
 from shardlearn.operators.transitions import EXPERIENCE
 from shardlearn.settings import POLE_BALANCING, AgentSettings
@@ -74,7 +75,7 @@ class AgentLearners:
             stored = materialize(self._saved(self._progress.read()).join(last_learned, ["agent_id", "episode"]))
         legs = sorted(number for (number,) in pending.select(leg).distinct().collect())
 
-        drawn = episode_draws(pending, self.settings).join(transitions, ["agent_id", "ordinal"])
+        drawn = join_expanded(transitions, episode_draws(pending, self.settings), ["agent_id", "ordinal"])
         idle = pending.where(F.col("transition_count") <= self.settings.replay_size)
         work = drawn.select("agent_id", "episode", "draw", *EXPERIENCE)
         work = work.unionByName(idle.select("agent_id", "episode"), allowMissingColumns=True).withColumn("leg", leg)
@@ -131,16 +132,22 @@ def _by_agent(
         for agents in whole_groups(batches, "agent_id", _GATHER_ROWS):
             yield from learn(agents, settings)
 
-    # A fixed number of partitions, since Spark would merge them by size although they are costly.
-    arranged = rows.repartition(slice_count(rows.sparkSession), "agent_id").sortWithinPartitions("agent_id", *order)
-    return arranged.mapInArrow(run, schema)
+    arranged = rows.repartition(shuffle_width(rows.sparkSession), "agent_id").sortWithinPartitions("agent_id", *order)
+    rare = {name: empty_if_null(F.col(name)) for name in ("params", "optimizer") if name in rows.columns}
+    return arranged.withColumns(rare).mapInArrow(run, schema)
+
+
+def _split_saved(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The rows that have ``params``, and the others."""
+    is_saved = rows["params"].value_lengths().to_numpy() > 0
+    return rows.filter(is_saved), rows.filter(~is_saved)
 
 
 def _replay(rows: pa.RecordBatch, settings: AgentSettings) -> Iterator[pa.RecordBatch]:
     """Learn from the drawn batches; a row with ``params`` is the state from which its agent goes on."""
     n_params, resumed = parameter_count(settings.sizes), {}
     if "params" in rows.schema.names:
-        saved, rows = rows.filter(rows["params"].is_valid()), rows.filter(rows["params"].is_null())
+        saved, rows = _split_saved(rows)
         parts = [to_matrix(saved["params"], n_params), to_matrix(saved["optimizer"], 2 * n_params + 1)]
         resumed = dict(zip(saved["agent_id"].to_pylist(), np.hstack(parts, dtype="float32"), strict=True))
     if not len(rows):
@@ -186,7 +193,7 @@ def _replay(rows: pa.RecordBatch, settings: AgentSettings) -> Iterator[pa.Record
 def _pass_over_memories(rows: pa.RecordBatch, settings: AgentSettings) -> Iterator[pa.RecordBatch]:
     """Learn from each memory that comes with a checkpoint, which is the row with ``params``."""
     n_params, objective = parameter_count(settings.sizes), QRegression(settings.gamma)
-    saved, memories = rows.filter(rows["params"].is_valid()), rows.filter(rows["params"].is_null())
+    saved, memories = _split_saved(rows)
     owners, agents = memories["agent_id"].to_numpy(), saved["agent_id"].to_numpy()
     starts, ends = np.searchsorted(owners, agents, "left"), np.searchsorted(owners, agents, "right")
     remembers = ends > starts

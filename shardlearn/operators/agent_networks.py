@@ -13,12 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardlearn.functions.vectors import empty_if_null
 from shardlearn.kernels.arrow import run_starts, to_lists, to_matrix
 from shardlearn.kernels.network import Network, parameter_count
 from shardlearn.operators.ordering import sorted_slices
 from shardlearn.operators.partitioning import per_block
 from shardlearn.settings import POLE_BALANCING, AgentSettings
 
+# The columns that name a checkpoint among those of its agent.
+_NAME = ("episode", "saved_at")
+
 # An agent's network is copied once for each block of 262,144 consecutive steps.
 _BLOCK_SHIFT = 18
 
@@ -77,7 +81,8 @@ def q_as_of(transitions: DataFrame, checkpoints: DataFrame, settings: AgentSetti
 
 
 def _as_networks(checkpoints: DataFrame) -> DataFrame:
-    return checkpoints.select("agent_id", F.struct("agent_id", "episode", "saved_at", "params").alias("network"))
+    network = F.struct(F.col("agent_id").alias("owner"), *_NAME, "params")
+    return checkpoints.select("agent_id", network.alias("network"))
 
 
 def _score_timeline(
@@ -88,26 +93,24 @@ def _score_timeline(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = []
         for batch in batches:
-            networks = pa.concat_arrays([*carried, batch["network"].drop_null()])
+            has_network = batch["params"].value_lengths().to_numpy() > 0
+            networks = pa.concat_batches([*carried, batch.filter(has_network)])
             if not len(networks):
                 continue
-            in_force = np.cumsum(batch["network"].is_valid().to_numpy(False)) + len(carried) - 1
-            owners = networks.field("agent_id").to_numpy()[in_force]
-            is_step = batch["state"].is_valid().to_numpy(False)
-            scored = is_step & (in_force >= 0) & (owners == batch["agent_id"].to_numpy())
-            rows, in_force = batch.drop_columns("network").filter(scored), in_force[scored]
-            params = to_matrix(networks.field("params"), parameter_count(sizes))
-            result = rows.select(list(keep))
-            for name in ("episode", "saved_at"):
-                result = result.append_column(name, networks.field(name).take(in_force))
+            in_force = np.cumsum(has_network) + len(carried) - 1
+            is_own = (in_force >= 0) & (networks["owner"].to_numpy()[in_force] == batch["agent_id"].to_numpy())
+            scored = is_own & batch["state"].is_valid().to_numpy(False)
+            rows, in_force = batch.filter(scored), in_force[scored]
+            params = to_matrix(networks["params"], parameter_count(sizes))
+            result = {name: rows[name] for name in keep} | {name: networks[name].take(in_force) for name in _NAME}
             for name, source in outputs.items():
                 inputs, values = to_matrix(rows[source], sizes[0]), np.empty((len(rows), sizes[-1]))
                 for start, end in pairwise([*run_starts(in_force), len(rows)]):
                     values[start:end] = Network(sizes, "linear", params[in_force[start]]).predict(inputs[start:end])
-                result = result.append_column(name, to_lists(values))
-            carried = [networks.slice(len(networks) - 1)]
-            yield result
+                result[name] = to_lists(values)
+            carried = [networks[-1:]]
+            yield pa.record_batch(result)
 
+    flat = timeline.select(*keep, *outputs.values(), "network.*").withColumn("params", empty_if_null(F.col("params")))
     new_columns = (F.lit(None).cast("array<double>").alias(name) for name in outputs)
-    schema = timeline.select(*keep, "network.episode", "network.saved_at", *new_columns).schema
-    return timeline.select(*keep, *outputs.values(), "network").mapInArrow(score, schema)
+    return flat.mapInArrow(score, flat.select(*keep, *_NAME, *new_columns).schema)

@@ -71,8 +71,9 @@ def infer_column_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         .join(headers, ["file_id", "line"], "left_anti")
     )
     widest = F.coalesce(F.max("type"), F.lit(INFERRED_TYPES.index("string")))
+    # The outer explode keeps Spark from inferring a filter that would parse every line again.
     return (
-        patterns.select("file_id", "count", F.posexplode("types").alias("field_no", "type"))
+        patterns.select("file_id", "count", F.posexplode_outer("types").alias("field_no", "type"))
         .groupBy("file_id", "field_no")
         .agg(
             F.get(F.lit(list(names)), F.col("field_no")).alias("column_name"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,6 @@ from pyspark.sql.types import ArrayType, StructType
 from shardlearn.functions.vectors import array_if, sparse_vector
 from shardlearn.operators.vocabulary import Vocabulary
 
-_NO_SLOT = -1
-
 
 def index_categories(
     df: DataFrame, columns: Sequence[str], vocabulary: Vocabulary, key: Sequence[str]
@@ -66,31 +65,48 @@ def assemble_features(
     """Add one sparse vector that joins numbers, arrays and sparse vectors in the order given.
 
     A column named in ``indexed`` holds the index of one of that many values, and is one-hot
-    encoded on the way. Numbers and indexes need no lambdas and so stay in generated code.
+    encoded on the way, without a vector of its own.
     """
     schema, indexed = df.schema, indexed or {}
-    offset, slots, values = F.lit(0), [], []
-    for column in columns:
-        part, kind = F.col(column), schema[column].dataType
-        if isinstance(kind, StructType):
-            width = part["size"]
-            slots.append(F.transform(part["indices"], partial(_slot, offset, F.lit(1))))
-            values.append(part["values"])
-        elif isinstance(kind, ArrayType):
-            width = F.size(part)
-            slots.append(F.transform(part, partial(_slot, offset)))
-            values.append(F.array_compact(part).cast("array<double>"))
+    offset, slots, values = 0, [], []
+    for are_vectors, names in groupby(columns, lambda name: isinstance(schema[name].dataType, ArrayType | StructType)):
+        if are_vectors:
+            for name in names:
+                width, places, amounts = _vector_entries(F.col(name), schema[name].dataType)
+                slots.append(F.zip_with(amounts, places, partial(_slot, offset)))
+                values.append(F.transform(amounts, _non_zero))
+                offset += width
         else:
-            width, place, value = 1, F.lit(0), part
-            if column in indexed:
-                width, place = indicator_width(indexed[column]), part.cast("int")
-                value = (part < width).cast("int")
-            slots.append(F.array(_slot(offset, value, place)))
-            values.append(F.array(F.coalesce(value.cast("double"), F.lit(0.0))))
-        offset = offset + width
-    non_zero = F.array_remove(F.concat(*slots), _NO_SLOT), F.array_remove(F.concat(*values), 0.0)
-    return df.withColumn(output, sparse_vector(offset, *non_zero))
-
-
-def _slot(offset: Column, value: Column, place: Column) -> Column:
-    return F.when(value != 0, offset + place).otherwise(_NO_SLOT)
+            entries = []
+            for name in names:
+                width, place, amount = _scalar_entry(F.col(name), indexed.get(name))
+                entries.append((_slot(offset, amount, place), _non_zero(amount)))
+                offset += width
+            slots.append(F.array(*(slot for slot, _ in entries)))
+            values.append(F.array(*(value for _, value in entries)))
+    # array_compact also keeps this out of whole-stage code, where a wide table would outgrow the JIT compiler.
+    vector = sparse_vector(F.lit(offset), F.array_compact(F.concat(*slots)), F.array_compact(F.concat(*values)))
+    return df.withColumn(output, vector)
+
+
+def _vector_entries(vector: Column, kind: ArrayType | StructType) -> tuple[Column, Column, Column]:
+    """A vector's width, and the places and values that it lists."""
+    if isinstance(kind, StructType):
+        return vector["size"], vector["indices"], vector["values"]
+    return F.size(vector), F.transform(vector, lambda _, place: place), vector
+
+
+def _scalar_entry(scalar: Column, n_values: int | None) -> tuple[int, Column | int, Column]:
+    """The width, place and value of a number, or of the indicator for an index among ``n_values``."""
+    if n_values is None:
+        return 1, 0, scalar
+    width = indicator_width(n_values)
+    return width, scalar.cast("int"), (scalar < width).cast("int")
+
+
+def _slot(offset: Column | int, value: Column, place: Column | int) -> Column:
+    return F.when(value != 0, offset + place)
+
+
+def _non_zero(value: Column) -> Column:
+    return F.when(value != 0, value.cast("double"))

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from shardlearn.functions import bitmaps
 from shardlearn.functions.bitmaps import WORD_SHIFT, WORD_SIZE
 from shardlearn.operators.ordering import with_preceding
+from shardlearn.operators.partitioning import shuffle_width
 from shardlearn.operators.transitions import has_valid_state, is_sound_step, is_terminal
 from shardlearn.settings import POLE_BALANCING, AgentSettings
+from shardlearn.sources.storage import materialize
 
 # A window covers one block of 16,384 words, which is about a million steps.
 _BLOCK_SHIFT = 14
@@ -65,8 +67,10 @@ def word_block() -> Column:
 
 
 def _along_the_log(words: DataFrame, **running) -> DataFrame:
+    """Add running values to words. Fresh words are stored first, so the log is read only once."""
     if "block" not in words.columns:
-        words = words.withColumn("block", word_block())
+        words = materialize(words).withColumn("block", word_block())
+        running["n_partitions"] = shuffle_width(words.sparkSession)
     return with_preceding(words, ["agent_id"], "block", ["word"], **running)
 
 

@@ -6,10 +6,11 @@ order into blocks, work inside each block, and pass only one summary row per blo
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardlearn.functions.draws import random_bits
+from shardlearn.operators.partitioning import shuffle_width
 from shardlearn.sources.storage import materialize
 
 # Tables with one row per slice are broadcast or pass through one task, so slices are limited.
@@ -27,11 +28,13 @@ def with_preceding(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     descending: bool = False,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Add, under the given names, sums and maxima over the earlier rows of each group of ``keys``.
 
     Rows are ordered by ``block`` and then by ``order``; neither keys nor blocks may be null.
-    Without earlier rows a sum is 0 and a maximum null. The rows are shuffled once, by block.
+    Without earlier rows a sum is 0 and a maximum null. The rows are shuffled once, by block, into
+    ``n_partitions`` or as many as Spark sees fit. ``df`` is read twice, so it should be cheap.
     """
     sums, maxima = sums or {}, maxima or {}
     aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
@@ -43,7 +46,8 @@ def with_preceding(
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
     earlier_rows, earlier_blocks = earlier([*keys, block], order), earlier(keys, [block])
-    inside = df.withColumns({name: of(values[name]).over(earlier_rows) for name, of in aggregates.items()})
+    rows = df.repartition(n_partitions, *keys, block) if n_partitions else df
+    inside = rows.withColumns({name: of(values[name]).over(earlier_rows) for name, of in aggregates.items()})
     per_block = df.groupBy(*keys, block).agg(*(of(values[name]).alias(name) for name, of in aggregates.items()))
     carried = {name: f"_carried_{name}" for name in aggregates}
     carries = (of(name).over(earlier_blocks).alias(carried[name]) for name, of in aggregates.items())
@@ -53,11 +57,6 @@ def with_preceding(
     return joined.withColumns(totals).drop(*carried.values())
 
 
-def slice_count(spark: SparkSession) -> int:
-    """Into how many slices a total order is cut: the session's shuffle width, within the limit."""
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-
-
 def with_random_position(
     df: DataFrame, keys: Sequence[str], identity: Sequence[str], seed: int, purpose: str
 ) -> DataFrame:
@@ -67,7 +66,7 @@ def with_random_position(
     needs no sampling pass and does not depend on the number of blocks.
     """
     ticket = random_bits(seed, purpose, *keys, *identity)
-    block_bits = slice_count(df.sparkSession).bit_length() + 3
+    block_bits = min(shuffle_width(df.sparkSession), MAX_SLICES).bit_length() + 3
     drawn = df.withColumns({"_ticket": ticket, "_block": F.shiftright(ticket, 64 - block_bits)})
     placed = with_preceding(drawn, keys, "_block", ["_ticket", *identity], sums={"position": F.lit(1)})
     return placed.select(*df.columns, "position")
@@ -79,7 +78,7 @@ def sorted_slices(df: DataFrame, order: Sequence[Column | str], at_most: int = M
     Use it where the order has no natural blocks. Spark samples the boundaries anew on each
     evaluation, so the result is materialized and every reader sees the same slices.
     """
-    n_slices = min(slice_count(df.sparkSession), at_most)
+    n_slices = min(shuffle_width(df.sparkSession), at_most, MAX_SLICES)
     ordered = df.repartitionByRange(n_slices, *order).sortWithinPartitions(*order)
     offset = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_NUMBER_BITS) - 1)
     return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_offset": offset}))

@@ -1,6 +1,19 @@
 """Spreading work that would otherwise fall on few tasks."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The partition count for work that costs more than its bytes suggest, which Spark must not merge.
+
+    It is the session's ``spark.sql.shuffle.partitions``, or the cores of a single machine that sets none.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if spark.conf.get(setting, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(setting))
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
@@ -22,3 +35,8 @@ def join_by_block(df: DataFrame, per_key: DataFrame, key: str, block: Column, ho
     """Join ``df`` to a table with one row per key, salted by ``block`` so that no key is hot."""
     salted = df.withColumn("_block", block)
     return salted.join(per_block(df, per_key, key, block), [key, "_block"], how).drop("_block")
+
+
+def join_expanded(df: DataFrame, expanded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join to rows that came out of an explode, which Spark would mistake for few and broadcast."""
+    return df.join(expanded.hint("merge"), list(keys))

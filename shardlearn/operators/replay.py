@@ -4,11 +4,12 @@ A batch is drawn as positions in the memory and then joined to the transitions a
 so no memory is ever copied per episode.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.functions.draws import distinct_draws, random_bits
 from shardlearn.operators.episodes import newest_transitions, step_words, to_words
+from shardlearn.operators.partitioning import join_expanded
 from shardlearn.operators.transitions import STEP_KEY, shape_terminal_reward, transitions_of
 from shardlearn.settings import POLE_BALANCING, AgentSettings
 
@@ -16,14 +17,15 @@ from shardlearn.settings import POLE_BALANCING, AgentSettings
 def replay_window(steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
     """Each agent's memory: its newest transitions, with their ``recency`` and shaped rewards."""
     remembered = newest_transitions(step_words(steps, settings), settings.memory_capacity)
-    return shape_terminal_reward(remembered.join(transitions_of(steps, settings), STEP_KEY), settings)
+    return shape_terminal_reward(join_expanded(transitions_of(steps, settings), remembered, STEP_KEY), settings)
 
 
-def _drawn_recencies(settings: AgentSettings, *key: str) -> Column:
-    """The positions of one batch; null unless the memory holds more than a batch."""
+def _draw_batches(memories: DataFrame, settings: AgentSettings, *key: str) -> DataFrame:
+    """A row per ``draw`` with the drawn ``recency``, for each memory that holds more than a batch."""
     size = F.col("memory_size")
-    draws = distinct_draws(settings.replay_size, size, random_bits(settings.seed, "replay", *key))
-    return F.when(size > settings.replay_size, draws)
+    recencies = distinct_draws(settings.replay_size, size, random_bits(settings.seed, "replay", *key))
+    draws = memories.where(size > settings.replay_size).select("*", F.posexplode(recencies).alias("draw", "recency"))
+    return draws.withColumn("draw", F.col("draw").cast("bigint"))
 
 
 def sample_replay(transitions: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
@@ -35,9 +37,8 @@ def sample_replay(transitions: DataFrame, settings: AgentSettings = POLE_BALANCI
     memories = remembered.groupBy("agent_id").agg(
         F.count("*").alias("memory_size"), F.sort_array(F.collect_list("seq"), asc=False).alias("newest_first")
     )
-    draws = memories.select("*", F.posexplode(_drawn_recencies(settings, "agent_id")).alias("draw", "recency"))
-    seq = F.get("newest_first", F.col("recency").cast("int"))
-    return draws.select("agent_id", F.col("draw").cast("bigint"), "memory_size", seq.alias("seq"), "recency")
+    seq = F.get("newest_first", F.col("recency").cast("int")).alias("seq")
+    return _draw_batches(memories, settings, "agent_id").select("agent_id", "draw", "memory_size", seq, "recency")
 
 
 def with_memory_size(episodes: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
@@ -47,12 +48,6 @@ def with_memory_size(episodes: DataFrame, settings: AgentSettings = POLE_BALANCI
 
 def episode_draws(episodes: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
     """The batch after each finished episode, naming transitions by ``recency`` and ``ordinal``."""
-    draws = F.posexplode(_drawn_recencies(settings, "agent_id", "episode")).alias("draw", "recency")
-    return (
-        with_memory_size(episodes, settings)
-        .select("agent_id", "episode", "memory_size", "transition_count", draws)
-        .withColumns(
-            {"draw": F.col("draw").cast("bigint"), "ordinal": F.col("transition_count") - 1 - F.col("recency")}
-        )
-        .drop("transition_count")
-    )
+    draws = _draw_batches(with_memory_size(episodes, settings), settings, "agent_id", "episode")
+    ordinal = F.col("transition_count") - 1 - F.col("recency")
+    return draws.select("agent_id", "episode", "draw", "memory_size", "recency", ordinal.alias("ordinal"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.functions.draws import random_below, random_bits
 from shardlearn.kernels.arrow import rebatch, runs
-from shardlearn.operators.ordering import slice_count
+from shardlearn.operators.partitioning import shuffle_width
 from shardlearn.operators.sampling import assign_shards, validation_split
 from shardlearn.settings import TrainingSpec
 
@@ -62,7 +62,7 @@ def given_shards(examples: DataFrame, shard: str, order: str) -> DataFrame:
     Rows that are ``held_out`` are only measured, so they are scattered instead of adding to the
     work of a large shard. A task streams through its shards and never holds one whole.
     """
-    n_tasks = slice_count(examples.sparkSession)
+    n_tasks = shuffle_width(examples.sparkSession)
     scattered = random_below(4 * n_tasks, 0, "scatter", order)
     return (
         examples.withColumn("shard", F.when(F.col("held_out"), scattered).otherwise(F.col(shard)))

@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from shardlearn.catalog import job
 from shardlearn.operators import episodes, replay
+from shardlearn.operators.partitioning import join_expanded
 from shardlearn.operators.profiling import approx_quantiles, feature_dimension
-from shardlearn.operators.transitions import STEP_KEY, is_usable, pair_steps, shape_terminal_reward, usable_transitions
+from shardlearn.operators.transitions import (
+    EXPERIENCE,
+    STEP_KEY,
+    is_usable,
+    pair_steps,
+    shape_terminal_reward,
+    usable_transitions,
+)
 from shardlearn.settings import POLE_BALANCING
 from shardlearn.sources.storage import accepted, output_folder, publish, publish_with_quarantine
 from shardlearn.sources.tables import read_table
@@ -32,7 +40,7 @@ def build_transitions(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     steps = read_table(spark, data_dir, "agent_steps")
     numbered = episodes.step_numbers(episodes.index_words(episodes.episode_words(steps)))
-    table = numbered.join(pair_steps(steps), STEP_KEY)
+    table = join_expanded(pair_steps(steps), numbered, STEP_KEY).select(*numbered.columns, *EXPERIENCE, "reason")
     return accepted(publish_with_quarantine(table, f"{output_folder(spark, out_dir)}/transitions"))
 
 
@@ -47,7 +55,8 @@ def terminal_reward_shaping(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_window(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build each agent's replay memory of its newest 2,000 transitions. Writes ``memories``, with states."""
     memories = replay.replay_window(read_table(spark, data_dir, "agent_steps"))
-    return publish(memories, f"{output_folder(spark, out_dir)}/memories").drop("state", "next_state")
+    stored = publish(memories, f"{output_folder(spark, out_dir)}/memories")
+    return stored.select(*STEP_KEY, "recency", "action", "reward", "done")
 
 
 @job
@@ -64,7 +73,7 @@ def replay_batches_by_episode(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     index = step_index(read_table(spark, data_dir, "agent_steps"))
     draws = replay.episode_draws(episodes.episode_table(index).where("finished"))
-    drawn = draws.join(episodes.transition_numbers(index), ["agent_id", "ordinal"])
+    drawn = join_expanded(draws, episodes.transition_numbers(index), ["agent_id", "ordinal"])
     return drawn.select("agent_id", "episode", "draw", "memory_size", "seq", "recency")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shardlearn.catalog import job
 from shardlearn.operators.agent_learning import LEG_EPISODES, WARM_START_SCHEMA, AgentLearners, warm_start
 from shardlearn.operators.episodes import episode_table, index_words, paired_step_words, transition_numbers
+from shardlearn.operators.partitioning import join_expanded
 from shardlearn.operators.qvalues import fit_q_network, greedy_action
 from shardlearn.operators.replay import replay_window, with_memory_size
 from shardlearn.operators.transitions import (
@@ -46,7 +47,7 @@ def q_learning_job(
     steps = publish_with_quarantine(paired, f"{out_dir}/transitions")
     index = materialize(index_words(paired_step_words(steps)))
     episodes = materialize(episode_table(index).where("finished"))
-    transitions = shape_terminal_reward(accepted(steps), settings).join(transition_numbers(index), STEP_KEY)
+    transitions = join_expanded(shape_terminal_reward(accepted(steps), settings), transition_numbers(index), STEP_KEY)
     learners = AgentLearners(spark, f"{out_dir}/progress", settings, leg_episodes)
     learners.learn(episodes, transitions)
     report = with_memory_size(episodes, settings).join(learners.report(), ["agent_id", "episode"])

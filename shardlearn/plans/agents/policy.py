@@ -9,6 +9,7 @@ from shardlearn.kernels.network import Network
 from shardlearn.operators import qvalues
 from shardlearn.operators.agent_networks import q_as_of, q_under_own_network
 from shardlearn.operators.episodes import step_epsilons
+from shardlearn.operators.partitioning import join_expanded
 from shardlearn.operators.transitions import (
     STEP_KEY,
     distinct_states,
@@ -41,7 +42,7 @@ def greedy_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def epsilon_greedy_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose an action for every logged state: at random with its episode's epsilon, otherwise the best."""
     log = read_table(spark, data_dir, "agent_steps")
-    steps = distinct_states(log).join(step_epsilons(step_index(log)), STEP_KEY)
+    steps = join_expanded(distinct_states(log), step_epsilons(step_index(log)), STEP_KEY)
     chosen = qvalues.epsilon_greedy(steps, control_network(spark, data_dir))
     return chosen.select(*STEP_KEY, "epsilon", "greedy_action", "explored", "chosen_action")
 

@@ -7,9 +7,9 @@ from shardlearn.catalog import job
 from shardlearn.operators.agent_learning import AgentLearners
 from shardlearn.operators.episodes import episode_table, index_words, to_words, transition_numbers, word_block
 from shardlearn.operators.ordering import with_preceding
-from shardlearn.operators.partitioning import join_by_block
+from shardlearn.operators.partitioning import join_by_block, join_expanded
 from shardlearn.operators.replay import with_memory_size
-from shardlearn.operators.transitions import EXPERIENCE, EXPERIENCE_SCHEMA, STEP_KEY, shape_terminal_reward
+from shardlearn.operators.transitions import EXPERIENCE_SCHEMA, STEP_KEY, shape_terminal_reward
 from shardlearn.settings import POLE_BALANCING, AgentSettings
 from shardlearn.sources.incremental import AppendTable, UpsertTable
 from shardlearn.sources.storage import materialize, output_folder
@@ -129,8 +129,9 @@ def stream_q_learning(
         )
         totals = counters.write(totals, number)
         finished = episode_table(index).where("finished").select("agent_id", "episode", "last_seq", "transition_count")
-        numbered = arrived.join(transition_numbers(index), STEP_KEY).select("agent_id", "ordinal", *EXPERIENCE)
-        pool = numbered.unionByName(memories.read(before=number, matching=totals.select("agent_id")))
+        numbered = join_expanded(arrived, transition_numbers(index), STEP_KEY)
+        earlier = memories.read(before=number, matching=totals.select("agent_id"))
+        pool = numbered.select(*earlier.columns).unionByName(earlier)
         learners.learn(episodes.write(finished, number), pool)
         aged = join_by_block(pool, totals, "agent_id", F.shiftright("ordinal", _SPAN_SHIFT))
         remembered = aged.where(F.col("ordinal") >= F.col("transition_total") - settings.memory_capacity)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shardlearn.operators.partitioning import shuffle_width
 from shardlearn.sources.tables import stream_table
 
 # State without a watermark must be able to outgrow the heap. A session's own choices win.
@@ -61,9 +62,10 @@ def run_stream(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A starting query copies the session's settings, so these need to hold only that long."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": shuffle_width(spark)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
