@@ -22,9 +22,9 @@ _STRETCH = 128
 class Experience:
     """Transitions as arrays. ``states`` has the state and the next as two columns, over a 1 for the bias."""
 
-    def __init__(self, rows: pa.RecordBatch, settings: AgentSettings, dtype: str):
+    def __init__(self, rows: pa.RecordBatch, settings: AgentSettings):
         width = settings.state_width
-        self.states = np.ones((len(rows), width + 1, 2), dtype)
+        self.states = np.ones((len(rows), width + 1, 2))
         self.states[:, :-1, 0] = to_matrix(rows["state"], width)
         self.states[:, :-1, 1] = to_matrix(pc.coalesce(rows["next_state"], rows["state"]), width)
         self.actions, self.rewards = rows["action"].to_numpy(), rows["reward"].to_numpy()
@@ -36,7 +36,7 @@ class Experience:
 
         Q-values and slopes alternate between state and next state. Only one slope is not zero.
         """
-        maps = np.zeros((*rows.shape, 2 * n_actions, 2 * n_actions + 2), self.states.dtype)
+        maps = np.zeros((*rows.shape, 2 * n_actions, 2 * n_actions + 2))
         each, taken, scale = np.indices(rows.shape, sparse=True), 2 * self.actions[rows], 2 / n_actions
         maps[*each, taken, taken] = scale
         maps[*each, taken, -2] = -scale * self.discounts[rows]
@@ -56,7 +56,7 @@ def learn_in_order(
     longest_first = np.argsort(-counts, kind="stable")
     for stack in np.split(longest_first, range(_STACK_SIZE, len(counts), _STACK_SIZE)):
         parts = [part.copy() for part in np.split(states[stack, :-1], 3, axis=1)]
-        lengths, done_before = counts[stack], states[stack, -1].astype(np.float64)
+        lengths, done_before = counts[stack], states[stack, -1]
         for first, last in pairwise(np.union1d(lengths, np.arange(0, lengths.max(initial=0), _STRETCH))):
             n_active, turns = np.count_nonzero(lengths >= last), np.arange(first, last)[:, None]
             # A lone agent drops the stacking axis, which lets NumPy take its fastest paths.
@@ -75,24 +75,23 @@ def _update(
     The loop's cost is its number of NumPy calls, so every buffer and view is made beforehand.
     """
     (params, mean, square), sizes, n_actions = parts, settings.sizes, settings.n_actions
-    stack, dtype, gradient = params.shape[:-1], params.dtype, np.empty_like(params)
+    stack, gradient = params.shape[:-1], np.empty_like(params)
     product = np.matmul if stack else np.ndarray.dot
     layers, gradients = layer_views(params, sizes), layer_views(gradient, sizes)
     forward, backward = [], []
     for size, layer, next_layer, next_gradient in zip(sizes[1:], layers, layers[1:], gradients[1:], strict=False):
-        values, slopes = np.ones((*stack, size + 1, 2), dtype), np.empty((*stack, size, 2), dtype)
+        values, slopes = np.ones((*stack, size + 1, 2)), np.empty((*stack, size, 2))
         forward.append((layer.mT, values[..., :-1, :], values))
         backward.insert(0, (values, next_gradient, next_layer[..., :-1, :], values[..., :-1, :], slopes))
-    terms = np.ones((*stack, 2 * n_actions + 2, 1), dtype)
+    terms = np.ones((*stack, 2 * n_actions + 2, 1))
     output_layer, q, best_next = layers[-1].mT, terms[..., :-2, :].reshape(*stack, n_actions, 2), terms[..., -2, :]
     first_next, *other_next = (q[..., action % n_actions, 1:] for action in range(max(n_actions, 2)))
-    errors = np.empty((*rows.shape, n_actions, 2), dtype)
-    zero, *decays = (np.array(constant, dtype) for constant in (0, *ADAM_DECAYS))
-    schedule = (part.astype(dtype) for part in adam_schedule(settings.rate, numbers))
+    errors = np.empty((*rows.shape, n_actions, 2))
+    zero, *decays = map(np.array, (0.0, *ADAM_DECAYS))
     maps, flat_errors = experience.slope_maps(rows, n_actions), errors.reshape(*rows.shape, -1, 1)
 
     for inputs, slope_map, slope, flat_slope, step_size, guard in zip(
-        experience.states[rows], maps, errors, flat_errors, *schedule, strict=True
+        experience.states[rows], maps, errors, flat_errors, *adam_schedule(settings.rate, numbers), strict=True
     ):
         below, best = inputs, first_next
         for weights, units, values in forward:
@@ -111,5 +110,5 @@ def _update(
 
     # The moments of dead units decay into subnormal numbers, which are slow and move no weight.
     for moment in (mean, square):
-        moment[np.abs(moment) < 1e-30] = 0
-    experience.losses[rows] = np.square(errors, dtype=np.float64).sum(axis=(-2, -1)) * n_actions / 4
+        moment[np.abs(moment) < 1e-200] = 0
+    experience.losses[rows] = np.square(errors).sum(axis=(-2, -1)) * n_actions / 4

@@ -99,10 +99,7 @@ class Network:
         layer_inputs, hidden = [inputs], []
         for layer in self.layers[:-1]:
             before = _affine(layer_inputs[-1], layer)
-            gate = before > 0
-            if dropout:
-                gate &= rng.random(before.shape, np.float32) >= dropout
-            gate = gate * before.dtype.type(1 / (1 - dropout))
+            gate = _relu_gate(before, dropout, rng)
             hidden.append((before, gate))
             layer_inputs.append(before * gate)
         outputs = self._activate(_affine(layer_inputs[-1], self.layers[-1]))
@@ -135,6 +132,19 @@ def _affine(values: np.ndarray, layer: np.ndarray) -> np.ndarray:
     return result
 
 
+def _relu_gate(before: np.ndarray, dropout: float, rng: np.random.Generator | None) -> np.ndarray:
+    """The factor that ReLU and inverted dropout together put on each pre-activation."""
+    passes = before > 0
+    if not dropout:
+        return passes.astype(before.dtype)
+    # Sixteen random bits per unit are plenty, and several times cheaper than random floats.
+    draws = rng.bit_generator.random_raw(-(-before.size // 4)).view(np.uint16)[: before.size]
+    passes &= draws.reshape(before.shape) >= round(dropout * 2**16)
+    gate = passes.astype(before.dtype)
+    gate *= 1 / (1 - dropout)
+    return gate
+
+
 def seeded_rng(*key: int) -> np.random.Generator:
     """A generator that depends only on the integers given, which may be negative."""
     return np.random.default_rng([int(part) % 2**64 for part in key])

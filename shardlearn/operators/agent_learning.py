@@ -33,7 +33,7 @@ _GATHER_ROWS = 250_000
 
 _PROGRESS_SCHEMA = (
     "agent_id bigint, episode bigint, replays_before bigint, replay_loss double, "
-    "params array<float>, optimizer array<float>"
+    "params array<double>, optimizer array<double>"
 )
 WARM_START_SCHEMA = (
     "agent_id bigint, from_episode bigint, memory_size bigint, loss_before double, loss_after double, "
@@ -149,18 +149,18 @@ def _replay(rows: pa.RecordBatch, settings: AgentSettings) -> Iterator[pa.Record
     if "params" in rows.schema.names:
         saved, rows = _split_saved(rows)
         parts = [to_matrix(saved["params"], n_params), to_matrix(saved["optimizer"], 2 * n_params + 1)]
-        resumed = dict(zip(saved["agent_id"].to_pylist(), np.hstack(parts, dtype="float32"), strict=True))
+        resumed = dict(zip(saved["agent_id"].to_pylist(), np.hstack(parts), strict=True))
     if not len(rows):
         return
 
     def fresh(agent: int) -> np.ndarray:
         network = Network.random(settings.sizes, "linear", seeded_rng(settings.seed, agent))
-        return initial_state(network, "adam", "float32")
+        return initial_state(network, "adam", "float64")
 
     firsts = run_starts(rows["agent_id"].to_numpy(), rows["episode"].to_numpy())
     agent, episode = rows["agent_id"].to_numpy()[firsts], rows["episode"].to_numpy()[firsts]
     replayed = rows["draw"].is_valid().to_numpy(False)[firsts]
-    experience = Experience(rows.filter(rows["draw"].is_valid()), settings, "float32")
+    experience = Experience(rows.filter(rows["draw"].is_valid()), settings)
     agents, agent_starts, owner = np.unique(agent, return_index=True, return_inverse=True)
     states = np.stack([resumed[each] if each in resumed else fresh(each) for each in agents.tolist()])
     replays = np.cumsum(replayed) - replayed
@@ -207,7 +207,7 @@ def _pass_over_memories(rows: pa.RecordBatch, settings: AgentSettings) -> Iterat
             yield measure(network, objective, objective.examples(memories[start:end], network))[0] / (end - start)
 
     before = np.pad(to_matrix(saved["params"], n_params), ((0, 0), (0, 2 * n_params + 1)))
-    after = learn_in_order(before, Experience(memories, settings, "float64"), starts, ends, settings)
+    after = learn_in_order(before, Experience(memories, settings), starts, ends, settings)
     yield pa.record_batch(
         {
             "agent_id": saved["agent_id"],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from shardlearn.functions.vectors import array_if, sparse_vector
+from shardlearn.operators.profiling import sample_deviation
 from shardlearn.operators.vocabulary import Vocabulary
 
 
@@ -46,7 +47,7 @@ def one_hot_encode(df: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
 
 def fit_deviations(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The sample standard deviation of each column."""
-    return df.agg(*(F.stddev_samp(column).alias(column) for column in columns)).first().asDict()
+    return df.agg(*(sample_deviation(F.col(column)).alias(column) for column in columns)).first().asDict()
 
 
 def standard_scale(df: DataFrame, deviations: Mapping[str, float | None], suffix: str = "") -> DataFrame:

@@ -21,12 +21,20 @@ def _per_column(columns: Sequence[str], statistics: Callable[[Column], Mapping[s
     return F.array(*map(entry, columns))
 
 
+def sample_deviation(value: Column) -> Column:
+    """The sample standard deviation, exactly 0 for a constant column.
+
+    Merging partial aggregates can leave a rounding error in place of that 0.
+    """
+    return F.stddev_samp(value) * (F.min(value) < F.max(value)).cast("double")
+
+
 def _moments(value: Column) -> dict[str, Column]:
     # Spark's kurtosis describes the rows at hand; the correction is that of Joanes and Gill 1998.
-    count = F.count(value)
+    count, deviation = F.count(value), sample_deviation(value)
     n = count.cast("double")
     corrected = ((n + 1) * F.kurtosis(value) + 6) * (n - 1) / ((n - 2) * (n - 3))
-    return {"n": count, "stddev": F.stddev_samp(value), "kurtosis": F.when(count >= 4, corrected)}
+    return {"n": count, "stddev": deviation, "kurtosis": F.when((count >= 4) & (deviation > 0), corrected)}
 
 
 def kurtosis_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,8 +46,11 @@ def kurtosis_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def is_heavy_tailed(kurtosis: Column, bounds: tuple[float, float] = KURTOSIS_BOUNDS) -> Column:
-    """True if the kurtosis lies strictly outside the bounds; false if it is null."""
-    return F.coalesce(~kurtosis.between(*bounds), F.lit(False))
+    """True if the kurtosis lies strictly outside the bounds; false if it is null.
+
+    It is rounded first, so that the order of the rows cannot tip a value that lies on a bound.
+    """
+    return F.coalesce(~F.round(kurtosis, 10).between(*bounds), F.lit(False))
 
 
 def select_features_to_scale(

@@ -14,17 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.functions.draws import random_below, random_bits
-from shardlearn.kernels.arrow import rebatch, runs
-from shardlearn.operators.partitioning import shuffle_width
+from shardlearn.functions.draws import random_bits
+from shardlearn.kernels.arrow import dense_rows, rebatch, runs
 from shardlearn.operators.sampling import assign_shards, validation_split
 from shardlearn.settings import TrainingSpec
 
 # Shards multiply up to this number and then grow, because averaging fewer, longer passes learns
 # more per epoch. Beyond TASK_ROWS they multiply again, so a lost task is always cheap to redo.
-PREFERRED_SHARDS = 4_096
+PREFERRED_SHARDS = 1_024
 TASK_ROWS = 1_000_000
 
+# Rows are reshuffled within blocks, which hold at most this many.
+MAX_BLOCK_ROWS = 32_768
+
 # The most bytes of task results that one task, or the application, adds up at a time.
 MAX_SUM_BYTES = 64 << 20
 
@@ -56,47 +58,39 @@ def random_shards(examples: DataFrame, key: Sequence[str], spec: TrainingSpec) -
     )
 
 
-def given_shards(examples: DataFrame, shard: str, order: str) -> DataFrame:
-    """Make a shard of each value of an integer column, visited by ascending ``order``.
-
-    Rows that are ``held_out`` are only measured, so they are scattered instead of adding to the
-    work of a large shard. A task streams through its shards and never holds one whole.
-    """
-    n_tasks = shuffle_width(examples.sparkSession)
-    scattered = random_below(4 * n_tasks, 0, "scatter", order)
-    return (
-        examples.withColumn("shard", F.when(F.col("held_out"), scattered).otherwise(F.col(shard)))
-        .repartition(n_tasks, "shard")
-        .sortWithinPartitions("shard", "held_out", order)
-    )
-
-
 def unsharded(examples: DataFrame) -> DataFrame:
     """Leave the rows where they are, which is enough for a gradient over all of them."""
     return examples.withColumns({"shard": F.lit(0), "held_out": F.lit(False)})
 
 
-def pack_blocks(examples: DataFrame, columns: Sequence[str], block_rows: int) -> DataFrame:
-    """Pack each shard into serialized Arrow batches, so that no epoch converts single rows again."""
+def block_rows(width: int, spec: TrainingSpec) -> int:
+    """How many examples of this width make a block: whole mini-batches that fit in a task's memory."""
+    batch_size = spec.batch_size or 1
+    return max(min(dense_rows(width), MAX_BLOCK_ROWS) // batch_size, 1) * batch_size
+
+
+def pack_blocks(examples: DataFrame, keys: Sequence[str], columns: Sequence[str], n_rows: int) -> DataFrame:
+    """Pack each run of equal ``keys`` into serialized Arrow batches, as ``(*keys, n_rows, block)``.
+
+    An epoch over blocks moves bytes and converts no single rows.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (shard, held_out), pieces in groupby(runs(batches, ["shard", "held_out"]), itemgetter(0)):
-            for block in rebatch((piece.select(list(columns)) for _, piece in pieces), block_rows):
-                sink = pa.BufferOutputStream()
+        for _, pieces in groupby(runs(batches, keys), itemgetter(0)):
+            for rows in rebatch((piece for _, piece in pieces), n_rows):
+                block, sink = rows.select(list(columns)), pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, block.schema) as writer:
                     writer.write_batch(block)
-                row = {"shard": shard, "held_out": held_out, "n_rows": block.num_rows}
-                yield pa.RecordBatch.from_pylist([{**row, "block": sink.getvalue().to_pybytes()}])
+                packed = {"n_rows": [len(block)], "block": [sink.getvalue().to_pybytes()]}
+                yield pa.record_batch({key: rows[key][:1] for key in keys} | packed)
 
-    schema = "shard bigint, held_out boolean, n_rows bigint, block binary"
-    return examples.select("shard", "held_out", *columns).mapInArrow(pack, schema)
+    schema = f"{examples.select(*keys).schema.toDDL()}, n_rows bigint, block binary"
+    return examples.select(*keys, *columns).mapInArrow(pack, schema)
 
 
-def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
-    """Inside a task: the shard, role and rows of each block made by ``pack_blocks``."""
-    for batch in batches:
-        for shard, held_out, block in zip(batch["shard"], batch["held_out"], batch["block"], strict=True):
-            yield shard.as_py(), held_out.as_py(), pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+def unpack_block(block: bytes) -> pa.RecordBatch:
+    """Inside a task: the rows of a block made by ``pack_blocks``."""
+    return pa.ipc.open_stream(block).read_next_batch()
 
 
 def sum_vectors(vectors: DataFrame, n_sources: int, length: int, max_bytes: int = MAX_SUM_BYTES) -> np.ndarray:

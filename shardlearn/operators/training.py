@@ -6,6 +6,7 @@ weights and a few totals reach the application. All draws are seeded, so Spark c
 cache block or rerun a lost task and get the same numbers.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -17,17 +18,13 @@ from pyspark import Broadcast, StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.kernels.arrow import dense_rows
 from shardlearn.kernels.network import Network, parameter_count, seeded_rng
 from shardlearn.kernels.training import Objective, add_gradient, descend, initial_state, measure, pass_over
-from shardlearn.operators.shards import SUMS_SCHEMA, pack_blocks, sum_vectors, task_count, unpack_blocks
+from shardlearn.operators.shards import SUMS_SCHEMA, block_rows, pack_blocks, sum_vectors, task_count, unpack_block
 from shardlearn.settings import TrainingSpec
 from shardlearn.sources.local import local_table
 from shardlearn.sources.progress import Progress, ProgressStore
 
-# Rows are reshuffled within blocks, which hold at most this many.
-MAX_BLOCK_ROWS = 32_768
-
 # A pass totals rows, loss, metric and hidden activity for each of these roles.
 ROLES = ("train", "validation")
 _TOTALS_SHAPE = (len(ROLES), 4)
@@ -49,14 +46,15 @@ class _Pass:
         spec, objective, start = self.spec, self.objective, self.state.value
         network = Network(self.sizes, spec.output, start[: parameter_count(self.sizes)])
         totals, learned = np.zeros(_TOTALS_SHAPE), np.zeros(start.size if self.learns else 0)
-        for shard, blocks in groupby(unpack_blocks(batches), itemgetter(0)):
+        parts = (part for batch in batches for part in batch.to_pylist())
+        for shard, own_parts in groupby(parts, itemgetter("shard")):
             own, n_own, rng = start.copy(), 0, seeded_rng(spec.seed, self.epoch, shard)
-            for _, held_out, block in blocks:
-                role, learns = int(held_out), self.learns and not held_out
-                totals[role, 0] += block.num_rows
+            for part in own_parts:
+                role, learns = int(part["held_out"]), self.learns and not part["held_out"]
+                totals[role, 0] += part["n_rows"]
                 if not learns and ROLES[role] not in self.measured:
                     continue
-                examples = objective.examples(block, network)
+                examples = objective.examples(unpack_block(part["block"]), network)
                 if learns and spec.batch_size is None:
                     gradient = learned[: network.params.size]
                     totals[role, 1:] += add_gradient(gradient, network, objective, examples, spec)
@@ -65,7 +63,7 @@ class _Pass:
                     totals[role, 1:] += measure(network, objective, examples)
                 if learns:
                     pass_over(own, network, examples, spec, rng)
-                    n_own += block.num_rows
+                    n_own += part["n_rows"]
             if n_own:
                 learned += n_own * own.astype(np.float64)
         sums = np.concatenate([totals.ravel(), learned]).tobytes()
@@ -77,9 +75,7 @@ class Trainer:
 
     def __init__(self, examples: DataFrame, sizes: Sequence[int], objective: Objective, spec: TrainingSpec):
         self.spark, self.sizes, self.objective, self.spec = examples.sparkSession, tuple(sizes), objective, spec
-        batch_size = spec.batch_size or 1
-        n_batches = max(min(dense_rows(sizes[0]), MAX_BLOCK_ROWS) // batch_size, 1)
-        self._cached = pack_blocks(examples, objective.columns, n_batches * batch_size)
+        self._cached = pack_blocks(examples, ["shard", "held_out"], objective.columns, block_rows(sizes[0], spec))
 
     def __enter__(self) -> "Trainer":
         self._cached.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -112,13 +108,16 @@ class Trainer:
     def _run(self, state: np.ndarray, epoch: int, learns: bool, measured: Sequence[str]) -> list[np.ndarray]:
         shared = self.spark.sparkContext.broadcast(state)
         try:
-            task = _Pass(self.sizes, self.objective, self.spec, shared, epoch, learns, measured)
-            n_totals = int(np.prod(_TOTALS_SHAPE))
-            sums = self._blocks.mapInArrow(task.run, SUMS_SCHEMA)
-            return np.split(sum_vectors(sums, self._n_tasks, n_totals + learns * state.size), [n_totals])
+            return self._sums(shared, epoch, learns, measured)
         finally:
             shared.destroy()
 
+    def _sums(self, state: Broadcast, epoch: int, learns: bool, measured: Sequence[str]) -> list[np.ndarray]:
+        """The totals of a pass, and the sum of its gradients or of its shards' row-weighted states."""
+        task = _Pass(self.sizes, self.objective, self.spec, state, epoch, learns, measured)
+        n_totals, results = math.prod(_TOTALS_SHAPE), self._blocks.mapInArrow(task.run, SUMS_SCHEMA)
+        return np.split(sum_vectors(results, self._n_tasks, n_totals + learns * state.value.size), [n_totals])
+
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -142,19 +141,24 @@ def train(
     from the newest. ``measured`` names the roles whose loss and metric are wanted. An epoch's
     result is measured during the next pass, so the whole history costs one extra job.
     """
+    return run_epochs(Trainer(examples, network.sizes, objective, spec), network, checkpoint_dir, measured)
+
+
+def run_epochs(trainer: Trainer, network: Network, checkpoint_dir: str | None, measured: Sequence[str]) -> TrainingRun:
+    """The loop behind ``train``, for any trainer that has not been entered yet."""
+    spark, spec = trainer.spark, trainer.spec
     if network.output != spec.output:
         raise ValueError(f"the network ends in {network.output}, but the spec is for {spec.output}")
-    spark = examples.sparkSession
     with ProgressStore(spark, checkpoint_dir, network, spec) as store:
         progress = store.newest(spec.epochs) or Progress(initial_state(network, spec.optimizer, spec.precision))
-        with Trainer(examples, network.sizes, objective, spec) as trainer:
+        with trainer:
             while progress.epoch < spec.epochs:
                 state, totals = trainer.learn(progress.state, progress.epoch + 1, measured)
                 progress = Progress(state, (*progress.history, totals))
                 store.save(progress)
             history = [*progress.history, trainer.measure(progress.state, measured)] if measured else []
     trained = network.with_params(progress.state[: network.params.size].astype(np.float64))
-    return TrainingRun(trained, _history_table(spark, history, objective, spec, measured))
+    return TrainingRun(trained, _history_table(spark, history, trainer.objective, spec, measured))
 
 
 def _history_table(

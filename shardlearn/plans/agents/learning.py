@@ -25,7 +25,7 @@ from shardlearn.sources.incremental import AppendTable
 from shardlearn.sources.storage import accepted, materialize, output_folder, publish, publish_with_quarantine
 from shardlearn.sources.tables import read_table
 
-FULL_BATCH_ADAM = replace(Q_NETWORK, batch_size=None, precision="float64")
+FULL_BATCH_ADAM = replace(Q_NETWORK, batch_size=None)
 
 
 @job

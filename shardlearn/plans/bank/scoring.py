@@ -17,15 +17,15 @@ from shardlearn.operators.scoring import predict_class, predict_scores
 from shardlearn.plans.bank.records import CONTACT_ROLES, complete_contacts, newest_prospects
 from shardlearn.sources.incremental import UpsertTable
 from shardlearn.sources.networks import read_saved_network
-from shardlearn.sources.storage import output_folder, publish
+from shardlearn.sources.storage import output_folder, with_intake
 from shardlearn.sources.tables import read_table
 
 # The saved network's classes, in the order of its outputs.
 CLASSES = ["no", "yes"]
 
-PREDICTIONS_SCHEMA = (
+_PREDICTIONS_SCHEMA = (
     "id bigint, updated_at timestamp_ntz, model string, scored boolean, "
-    "score_no double, score_yes double, prediction string"
+    "score_no double, score_yes double, prediction string, reason string, intake string"
 )
 
 
@@ -55,30 +55,35 @@ class SavedDepositModel:
         return known.select(self.encoder.features().alias("features"), label.alias("label"))
 
     def predictions(self, prospects: DataFrame) -> DataFrame:
-        """Rows of ``PREDICTIONS_SCHEMA``. An incomplete prospect is not ``scored`` and gets nulls."""
+        """Rows for the ``predictions_table``. An incomplete prospect is quarantined and not ``scored``."""
         complete = is_complete(CONTACT_ROLES.inputs)
-        return predict_scores(prospects, self.network, F.when(complete, self.encoder.features())).select(
+        lacking = (F.expr(f"if({column} IS NULL, 'missing_{column}', NULL)") for column in CONTACT_ROLES.inputs)
+        rows = predict_scores(prospects, self.network, F.when(complete, self.encoder.features())).select(
             "id",
             "updated_at",
             F.lit(self.fingerprint).alias("model"),
             complete.alias("scored"),
             *(F.get("scores", position).alias(f"score_{name}") for position, name in enumerate(CLASSES)),
             F.get(F.lit(CLASSES), argmax(F.col("scores")).cast("int")).alias("prediction"),
+            F.coalesce(*lacking).alias("reason"),
         )
+        return with_intake(rows)
+
+
+def predictions_table(spark: SparkSession, out_dir: str) -> UpsertTable:
+    """The table with the current prediction of each prospect, or the reason why it has none."""
+    return UpsertTable(spark, f"{out_dir}/predictions", _PREDICTIONS_SCHEMA, ["id"], partition_by=["intake"])
 
 
 @job
 def deposit_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the newest version of each prospect and keep a table of current predictions.
 
-    Upserts ``predictions`` by id. Only prospects whose version or model has changed since the last
-    run are scored, so a plain rerun changes nothing. Incomplete ones are listed in ``quarantine``.
+    Upserts ``predictions`` by id, with incomplete prospects in its quarantine. Only prospects whose
+    version or model has changed since the last run are scored, so a plain rerun writes nothing.
     """
-    out_dir = output_folder(spark, out_dir)
-    model = SavedDepositModel.load(spark, data_dir)
-    feed = read_table(spark, data_dir, "bank_prospects")
-    table = UpsertTable(spark, f"{out_dir}/predictions", PREDICTIONS_SCHEMA, ["id"])
-    due, batch = newest_prospects(feed), table.next_batch()
+    model, table = SavedDepositModel.load(spark, data_dir), predictions_table(spark, output_folder(spark, out_dir))
+    due, batch = newest_prospects(read_table(spark, data_dir, "bank_prospects")), table.next_batch()
     if batch:
         stored = table.read().select("id", F.col("updated_at").alias("scored_version"), "model")
         version, scored_version = F.col("updated_at"), F.col("scored_version")
@@ -87,11 +92,7 @@ def deposit_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None
         due = due.join(stored, "id", "left").where(is_due).select(*due.columns)
     if not batch or not due.isEmpty():
         table.write(model.predictions(due), batch)
-    predictions = table.read()
-    incomplete = feed.where(~is_complete(CONTACT_ROLES.inputs)).distinct()
-    refused = incomplete.join(predictions.where(~F.col("scored")), ["id", "updated_at"], "left_semi")
-    publish(refused.withColumn("reason", F.lit("incomplete")), f"{out_dir}/quarantine")
-    return predictions.drop("updated_at", "model")
+    return table.read().select("id", "scored", "score_no", "score_yes", "prediction")
 
 
 @job

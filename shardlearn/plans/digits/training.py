@@ -10,20 +10,13 @@ from shardlearn.kernels.network import Network, seeded_rng
 from shardlearn.kernels.training import Classification
 from shardlearn.operators.async_training import train_asynchronously
 from shardlearn.operators.classifiers import NetworkModel, fit_array_classifier
-from shardlearn.operators.shards import given_shards
-from shardlearn.operators.training import ROLES, train
-from shardlearn.plans.digits.examples import (
-    N_DIGITS,
-    N_PIXELS,
-    packed_candidates,
-    stored_examples,
-    with_digit_labels,
-)
+from shardlearn.operators.site_training import train_by_site
+from shardlearn.operators.training import ROLES
+from shardlearn.plans.digits.examples import N_DIGITS, N_PIXELS, stored_examples
 from shardlearn.plans.digits.scoring import quality_by_split
 from shardlearn.settings import ARRAY_CLASSIFIER, TrainingSpec
 from shardlearn.sources.networks import read_saved_network, save_network
 from shardlearn.sources.storage import output_folder, publish
-from shardlearn.sources.tables import read_table
 
 SITE_AVERAGING = replace(ARRAY_CLASSIFIER, dropout=0.0, reshuffle=False, precision="float64")
 
@@ -93,14 +86,13 @@ def digit_model_averaging(
 ) -> DataFrame:
     """Fine-tune the saved network by training a copy per site and averaging the copies after each epoch.
 
-    Writes the merged weights of every epoch to ``checkpoints`` and goes on from there after a stop.
-    Returns the loss and accuracy on the test examples, from epoch 0.
+    Writes ``examples``, and the merged weights of every epoch to ``checkpoints``, from where it
+    goes on after a stop. Returns the loss and accuracy on the test examples, from epoch 0.
     """
-    examples = with_digit_labels(packed_candidates(read_table(spark, data_dir, "digit_images")), data_dir)
-    sites = given_shards(examples.withColumn("held_out", F.col("split") == "test"), "site_id", "image_id")
+    out_dir = output_folder(spark, out_dir)
+    examples = stored_examples(spark, data_dir, f"{out_dir}/examples").withColumn("held_out", F.col("split") == "test")
     network = read_saved_network(spark, data_dir, "digits")
-    checkpoint_dir = f"{output_folder(spark, out_dir)}/checkpoints"
-    run = train(sites, network, Classification(), spec, checkpoint_dir, measured=["validation"])
+    run = train_by_site(examples, "site_id", "image_id", network, Classification(), spec, f"{out_dir}/checkpoints")
     return run.history.selectExpr("epoch", "validation_loss AS test_loss", "validation_accuracy AS test_accuracy")
 
 

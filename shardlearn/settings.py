@@ -73,6 +73,7 @@ Q_NETWORK = TrainingSpec(
     optimizer="adam",
     rate=0.001,
     min_shard_rows=2_000,
+    precision="float64",
 )
 
 

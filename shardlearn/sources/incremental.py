@@ -50,15 +50,21 @@ class UpsertTable(AppendTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        snapshot_every: int = 20,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by)
         self.key, self.snapshot_every = list(key), snapshot_every
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         stored = super().write(rows, batch)
         if (batch + 1) % self.snapshot_every == 0 and batch not in self._folders("snapshot"):
-            publish(self.read(before=batch + 1), f"{self.path}/snapshot={batch}")
+            publish(self.read(before=batch + 1), f"{self.path}/snapshot={batch}", self.partition_by)
         return stored
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:

@@ -49,4 +49,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str |
     """One input table as a stream of the files that arrive in it."""
     # A stream must name a folder or a pattern; the braces make a lone file acceptable too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    # By default Spark skips a file that is dated a week before the newest one it has seen.
+    return spark.readStream.schema(SCHEMAS[name]).options(maxFileAge="36500d", **options).parquet(pattern)

@@ -7,7 +7,7 @@ from shardlearn.catalog import job
 from shardlearn.operators.columns import is_complete
 from shardlearn.operators.profiling import is_heavy_tailed, kurtosis_profile
 from shardlearn.plans.bank.records import CONTACT_ROLES, LABELED_COLUMNS, newest_prospects, parse_exports
-from shardlearn.plans.bank.scoring import PREDICTIONS_SCHEMA, SavedDepositModel
+from shardlearn.plans.bank.scoring import SavedDepositModel, predictions_table
 from shardlearn.sources.incremental import AppendTable, UpsertTable
 from shardlearn.sources.storage import output_folder, with_intake
 from shardlearn.sources.tables import SCHEMAS
@@ -75,7 +75,7 @@ def stream_prospect_scoring(
     The state is each id's newest version, so a repeat or an older version changes nothing.
     """
     out_dir, model = output_folder(spark, out_dir), SavedDepositModel.load(spark, data_dir)
-    table = UpsertTable(spark, f"{out_dir}/predictions", PREDICTIONS_SCHEMA, ["id"])
+    table = predictions_table(spark, out_dir)
     current = newest_prospects(pace.read(spark, data_dir, "bank_prospects"))
     run_stream(model.predictions(current), "update", table.write, out_dir, pace)
     return table.read().select("id", "updated_at", "score_yes", "prediction")

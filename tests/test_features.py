@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -46,6 +47,18 @@ def test_kurtosis_is_bias_corrected_and_decides_what_is_scaled(spark):
     assert select_features_to_scale(table, bounds=(-1, 5)).collect() == [("even", 0), ("two_points", 1)]
 
 
+def test_a_column_that_is_constant_across_partitions_has_no_spread(spark):
+    table = spark.range(4 * 49, numPartitions=4).selectExpr("1 AS constant")
+    assert kurtosis_profile(table, ["constant"]).collect() == [("constant", 196, 0.0, None)]
+    assert fit_deviations(table, ["constant"]) == {"constant": 0.0}
+
+
+def test_a_kurtosis_on_the_bound_is_not_heavy_in_any_row_order(spark):
+    orders = sorted(set(permutations([0, 3, 3, 3, 6])))
+    table = local_table(spark, zip(*orders, strict=True), ", ".join(f"c{number} int" for number in range(len(orders))))
+    assert select_features_to_scale(table).isEmpty()
+
+
 def test_columns_are_chosen_by_type_and_unknown_names_are_ignored(spark):
     table = local_table(spark, [], "id int, wide bigint, name string, day int, age int")
     assert select_by_type(drop_columns(table, ["day", "absent"]), ["int"], ["id", "absent"]).columns == ["age"]

@@ -68,7 +68,7 @@ def test_stacked_agents_learn_as_each_would_alone(hidden, n_actions):
     block, objective = random_block(ends[-1], 3, n_actions), QRegression(settings.gamma)
     networks = [Network.random(settings.sizes, "linear", seeded_rng(agent)) for agent in range(len(counts))]
     states = np.stack([initial_state(network, "adam", "float64") for network in networks])
-    together = learn_in_order(states, Experience(block, settings, "float64"), ends - counts, ends, settings)
+    together = learn_in_order(states, Experience(block, settings), ends - counts, ends, settings)
 
     gradient = Network(settings.sizes, "linear")
     for state, end, count in zip(states, ends, counts, strict=True):

@@ -149,9 +149,9 @@ def test_agents_learn_as_one_agent_would_from_the_same_draws(spark, make_data, t
             for draw in batches[key]:
                 losses.append(learner.loss(transitions[agent, draw["seq"]]))
                 learner.update(transitions[agent, draw["seq"]])
-            assert episode["replay_loss"] == (pytest.approx(np.mean(losses), rel=1e-3) if losses else None)
+            assert episode["replay_loss"] == (pytest.approx(np.mean(losses), rel=1e-9) if losses else None)
             if episode["checkpointed"]:
-                np.testing.assert_allclose(saved[key][0]["params"], learner.params, atol=1e-3)
+                np.testing.assert_allclose(saved[key][0]["params"], learner.params, atol=1e-9)
 
 
 def test_learning_goes_on_after_a_crash_and_over_a_longer_log(spark, make_data, tmp_path, monkeypatch):
@@ -170,7 +170,7 @@ def test_learning_goes_on_after_a_crash_and_over_a_longer_log(spark, make_data,
         q_learning_job(spark, data_dir, str(tmp_path), leg_episodes=7)
     write_table(data_dir, "agent_steps", log[450:])
     resumed = rows_of(q_learning_job(spark, data_dir, str(tmp_path), leg_episodes=10))
-    assert_same_rows(resumed, q_learning_job(spark, data_dir), tolerance=1e-4)
+    assert_same_rows(resumed, q_learning_job(spark, data_dir))
 
     legs = sorted(tmp_path.glob("progress/*"))
     assert len(legs) > 2

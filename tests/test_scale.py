@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from shardlearn.kernels.network import Network, seeded_rng
 from shardlearn.kernels.training import Classification, initial_state
-from shardlearn.operators import training
+from shardlearn.operators import shards
 from shardlearn.operators.episodes import step_words
 from shardlearn.operators.ordering import sorted_slices, with_preceding, with_rank
-from shardlearn.operators.shards import SUMS_SCHEMA, TASK_ROWS, given_shards, random_shards, shard_count, sum_vectors, unsharded
+from shardlearn.operators.shards import SUMS_SCHEMA, TASK_ROWS, random_shards, shard_count, sum_vectors, unsharded
+from shardlearn.operators.site_training import train_by_site
 from shardlearn.operators.training import Trainer, train
 from shardlearn.plans.agents import experience, policy
 from shardlearn.plans.bank import profile, scoring
@@ -22,7 +23,7 @@ from shardlearn.plans.digits import scoring as digit_scoring
 from shardlearn.plans.runs import scores, weights
 from shardlearn.settings import ARRAY_CLASSIFIER, TABULAR_CLASSIFIER, TrainingSpec
 from shardlearn.sources.local import local_table
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan
 
 SPEC = TrainingSpec(hidden=(8,), output="softmax", epochs=2, batch_size=10, precision="float64", min_shards=3)
 START = Network.random(SPEC.sizes(2, 3), SPEC.output, seeded_rng(0))
@@ -87,14 +88,17 @@ def test_training_ignores_how_the_input_is_partitioned(spark):
     np.testing.assert_array_equal(runs[0].network.params, runs[1].network.params)
 
 
-def test_a_shard_is_streamed_in_blocks_without_changing_its_batches(spark, monkeypatch):
-    def params() -> np.ndarray:
-        sites = given_shards(examples(spark, 3).withColumn("site", F.lit(1)), "site", "id")
-        return train(sites, START, Classification(), replace(SPEC, reshuffle=False)).network.params
-
-    whole = params()
-    monkeypatch.setattr(training, "MAX_BLOCK_ROWS", 35)
-    np.testing.assert_array_equal(params(), whole)
+@pytest.mark.parametrize("optimizer", ["sgd", "adam"])
+def test_a_long_site_is_cut_into_legs_and_blocks_without_changing_the_result(spark, monkeypatch, optimizer):
+    sites = examples(spark, 3).withColumns(
+        {"site": F.expr("CASE WHEN id < 20 THEN 0 WHEN id < 140 THEN 1 ELSE 2 END"), "held_out": F.expr("id >= 405")}
+    )
+    arguments = (sites, "site", "id", START, Classification(), replace(SPEC, reshuffle=False, optimizer=optimizer))
+    whole = train_by_site(*arguments)
+    monkeypatch.setattr(shards, "MAX_BLOCK_ROWS", 35)
+    relayed = train_by_site(*arguments, leg_rows=95)
+    np.testing.assert_allclose(relayed.network.params, whole.network.params, atol=1e-13)
+    assert_same_rows(relayed.history, whole.history)
 
 
 def test_lost_cache_blocks_are_rebuilt_to_the_same_result(spark):

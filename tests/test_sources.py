@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shardlearn.functions.csv_text import split_fields
 from shardlearn.plans.bank.features import deposit_feature_table_job, prospect_features
 from shardlearn.plans.bank.ingest import csv_typed_ingest
-from shardlearn.plans.bank.scoring import deposit_scoring_job
+from shardlearn.plans.bank.scoring import deposit_scoring_job, predictions_table
 from shardlearn.plans.bank.sql import DEPOSIT_SCORING
 from shardlearn.plans.digits.examples import digit_example_table_job
 from shardlearn.sources.checkpoints import load_all_checkpoints, load_checkpoint, save_checkpoint
@@ -157,7 +157,7 @@ def test_scoring_again_touches_only_what_changed(spark, awkward_dir, make_data,
     def run() -> list[Path]:
         expected = sql_rows(data_dir, DEPOSIT_SCORING)
         assert_same_rows(deposit_scoring_job(spark, data_dir, str(tmp_path)), expected)
-        refused = read_published(spark, f"{tmp_path}/quarantine").select("id")
+        refused = quarantined(predictions_table(spark, str(tmp_path)).read()).select("id")
         assert_same_rows(refused, [{"id": row["id"]} for row in expected if not row["scored"]])
         return sorted(tmp_path.glob("predictions/batch=*"))
 

@@ -112,7 +112,7 @@ def test_learning_from_steps_in_order_equals_the_batch_job(spark, tiny_dir, make
     run_until_crash(monkeypatch, after_writes, agents.stream_q_learning, *arguments)
 
     expected = q_learning_job(spark, tiny_dir).drop("score")
-    assert_same_rows(agents.stream_q_learning(*arguments).select(*expected.columns), expected, tolerance=1e-4)
+    assert_same_rows(agents.stream_q_learning(*arguments).select(*expected.columns), expected)
 
 
 def test_learning_from_late_steps_reports_every_episode_once(spark, awkward_dir, make_data):
