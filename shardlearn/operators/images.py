@@ -7,28 +7,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardlearn.functions.vectors import has_shape
+from shardlearn.functions.vectors import flatten_tensor, has_shape
 from shardlearn.kernels.arrow import BYTE_MAX, to_bytes
 
 
-def shape_defect(pixels: Column, shape: Sequence[int]) -> Column:
-    """``missing`` or ``bad_shape``; null if the shape is right."""
+def _shape_defect(pixels: Column, shape: Sequence[int]) -> Column:
     return F.when(pixels.isNull(), "missing").when(~has_shape(pixels, shape), "bad_shape")
 
 
-def image_defect(pixels: Column, shape: tuple[int, int]) -> Column:
-    """The shape's defect, else ``bad_value`` if a pixel is null or not a byte; null if all is well."""
+def flatten_images(images: DataFrame, shape: Sequence[int], pixels: str = "pixels") -> DataFrame:
+    """Add the pixels row by row as ``values``, and a ``reason`` that is null for a well-formed image.
 
-    def holds_bytes(row: Column) -> Column:
-        in_range = (F.array_min(row) >= 0) & (F.array_max(row) <= BYTE_MAX)
-        # array_contains gives null when it finds no match in an array that holds a null.
-        return F.array_contains(row, -1).isNotNull() & in_range
-
-    return shape_defect(pixels, shape).when(~F.forall(pixels, holds_bytes), "bad_value")
+    Otherwise it is ``missing``, ``bad_shape``, or ``bad_value`` for a pixel that is null or no byte.
+    """
+    values = F.col("values")
+    # array_contains gives null when it finds no match in an array that holds a null.
+    has_null = F.array_contains(values, -1).isNull()
+    is_bad = (F.array_min(values) < 0) | (F.array_max(values) > BYTE_MAX) | has_null
+    flat = images.withColumns(
+        {"values": flatten_tensor(F.col(pixels), len(shape)), "reason": _shape_defect(F.col(pixels), shape)}
+    )
+    return flat.withColumn("reason", F.coalesce("reason", F.when(is_bad, "bad_value")))
 
 
 def pack_images(images: DataFrame, shape: Sequence[int], pixels: str = "pixels") -> DataFrame:
-    """Turn nested pixel arrays into bytes, row by row, and add the ``image_defect`` as ``reason``.
+    """Turn nested pixel arrays into bytes, row by row, and add the same ``reason`` as ``flatten_images``.
 
     Networks read such bytes as values divided by 255. They take a fifth of the room of nested
     arrays in every later shuffle, cache and file. A defective image gets null pixels.
@@ -40,7 +43,7 @@ def pack_images(images: DataFrame, shape: Sequence[int], pixels: str = "pixels")
             yield batch.set_column(batch.schema.get_field_index(pixels), pixels, to_bytes(batch[pixels], width))
 
     reason = F.col("reason")
-    shaped = images.withColumn("reason", shape_defect(F.col(pixels), shape))
+    shaped = images.withColumn("reason", _shape_defect(F.col(pixels), shape))
     shaped = shaped.withColumn(pixels, F.when(reason.isNull(), F.col(pixels)))
     packed = shaped.mapInArrow(pack, shaped.withColumn(pixels, F.lit(None).cast("binary")).schema)
     return packed.withColumn("reason", F.coalesce(reason, F.when(F.col(pixels).isNull(), "bad_value")))

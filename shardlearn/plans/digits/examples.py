@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.catalog import job
-from shardlearn.functions.vectors import flatten_tensor, one_hot_label, rescale_tensor
-from shardlearn.operators.images import image_defect, labeled_examples, pack_images
+from shardlearn.functions.vectors import one_hot_label, rescale_tensor
+from shardlearn.operators.images import flatten_images, labeled_examples, pack_images
 from shardlearn.operators.profiling import dataset_shape
 from shardlearn.operators.sampling import assign_minibatches, validation_split
 from shardlearn.settings import ARRAY_CLASSIFIER
@@ -69,16 +69,12 @@ def image_shape_validation(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     pixels, reason = F.col("pixels"), F.col("reason")
     n_values = F.aggregate(pixels, F.lit(0).cast("bigint"), lambda total, row: total + F.zeroifnull(F.array_size(row)))
-    verdicts = (
-        read_table(spark, data_dir, "digit_images")
-        .withColumn("reason", image_defect(pixels, IMAGE_SHAPE))
-        .select(
-            "image_id",
-            F.array_size(pixels).cast("bigint").alias("n_rows"),
-            n_values.alias("n_values"),
-            reason,
-            F.when(reason.isNotNull(), pixels).alias("pixels"),
-        )
+    verdicts = flatten_images(read_table(spark, data_dir, "digit_images"), IMAGE_SHAPE).select(
+        "image_id",
+        F.array_size(pixels).cast("bigint").alias("n_rows"),
+        n_values.alias("n_values"),
+        reason,
+        F.when(reason.isNotNull(), pixels).alias("pixels"),
     )
     stored = publish_with_quarantine(verdicts, f"{output_folder(spark, out_dir)}/verdicts")
     return stored.select("image_id", "n_rows", "n_values", F.coalesce(reason, F.lit("ok")).alias("verdict"))
@@ -112,18 +108,14 @@ def digit_example_table_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Writes ``examples``, with a folder for each split and a quarantine for all other images.
     """
-    pixels, is_example = F.col("pixels"), F.col("reason").isNull()
-    images = (
-        read_table(spark, data_dir, "digit_images")
-        .withColumn("reason", image_defect(pixels, IMAGE_SHAPE))
-        .select("image_id", "split", "reason", F.when(is_example, flatten_tensor(pixels)).alias("pixels"))
-    )
+    images = flatten_images(read_table(spark, data_dir, "digit_images"), IMAGE_SHAPE)
+    is_example = F.col("reason").isNull()
     table = _judge_pairs(images, data_dir).select(
         "image_id",
         # Stray split names must not become folders.
         F.when(is_example, F.col("split")).otherwise("none").alias("split"),
         F.col("label").cast("bigint"),
-        F.when(is_example, rescale_tensor(pixels)).alias("features"),
+        F.when(is_example, rescale_tensor(F.col("values"))).alias("features"),
         F.when(is_example, one_hot_label(F.col("label"), N_DIGITS)).alias("target"),
         "reason",
     )

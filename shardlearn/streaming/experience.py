@@ -1,63 +1,29 @@
 """Stateful operators on streams of agents' steps and transitions.
 
-States cross into Python as one column per value and are kept between batches as packed records,
-so no row is ever handled on its own.
+State about steps is kept per agent and *block* of consecutive ``seq`` values, so a busy agent is
+spread over many tasks and no state value grows with the length of a log.
 """
 
 import zlib
-from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
-from shardlearn.kernels.arrow import rebatch
 from shardlearn.operators.transitions import has_valid_state, is_sound_step, is_terminal, is_usable
 from shardlearn.settings import POLE_BALANCING, AgentSettings
+from shardlearn.streaming.packed_state import with_packed_state
 
-# State about steps is kept per block of this many consecutive seq values.
 _BLOCK_SHIFT = 13
 _BLOCK_STEPS = 1 << _BLOCK_SHIFT
 
-# A task trims this many rows at a time, and passes on at most one memory per agent from them.
-_TRIM_ROWS = 1_000_000
-
-_NUMPY_TYPES = {"bigint": "<i8", "double": "<f8", "float": "<f4", "boolean": "?"}
-
-
-def _names(state: str, settings: AgentSettings) -> list[str]:
-    return [f"{state}_{position}" for position in range(settings.state_width)]
-
-
-def _flat(state: str, settings: AgentSettings) -> list[Column]:
-    values = (F.coalesce(F.get(state, position), F.expr("0F")) for position in range(settings.state_width))
-    return [value.alias(name) for value, name in zip(values, _names(state, settings), strict=True)]
-
-
-def _record_type(df: DataFrame, keys: Sequence[str]) -> np.dtype:
-    return np.dtype([(name, _NUMPY_TYPES[kind]) for name, kind in df.dtypes if name not in keys])
-
-
-def _records(chunk: pd.DataFrame, record_type: np.dtype) -> np.ndarray:
-    records = np.empty(len(chunk), record_type)
-    for name in record_type.names:
-        records[name] = chunk[name].to_numpy()
-    return records
-
-
-def _fields(records: np.ndarray) -> dict[str, np.ndarray]:
-    return {name: records[name] for name in records.dtype.names}
-
 
 def pair_arriving_steps(steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
     """Emit each transition once, as soon as both of its steps have come, in whatever order.
 
     A terminal step that is no transition is emitted too, with ``is_transition`` false, since it
-    still ends an episode. State is kept per agent and block, so a busy agent is spread over many
-    tasks. It is one bit per step, plus the few steps whose neighbours are still missing.
+    still ends an episode. The state is a compressed flag per step, plus the few steps whose
+    neighbours are still missing.
     """
     states, next_states = _names("state", settings), _names("next_state", settings)
     place, back = F.col("seq").bitwiseAND(_BLOCK_STEPS - 1), F.col("_back")
@@ -65,47 +31,33 @@ def pair_arriving_steps(steps: DataFrame, settings: AgentSettings = POLE_BALANCI
     flat = steps.withColumn("_back", F.explode(F.when(place == 0, F.lit([0, 1])).otherwise(F.lit([0])))).select(
         "agent_id",
         (F.shiftright("seq", _BLOCK_SHIFT) - back).alias("block"),
-        (place + back * _BLOCK_STEPS).alias("place"),
+        (place + back * _BLOCK_STEPS).cast("int").alias("place"),
         has_valid_state(settings).alias("observed"),
         is_sound_step(settings).alias("sound"),
-        F.zeroifnull("action").cast("bigint").alias("action"),
+        F.zeroifnull("action").alias("action"),
         F.zeroifnull("reward").alias("reward"),
         is_terminal().alias("done"),
         *_flat("state", settings),
     )
-    record_type = _record_type(flat, ["agent_id", "block"])
-
-    def pair(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen, parts = np.zeros(_BLOCK_STEPS + 1, bool), []
-        if state.exists:
-            seen |= np.frombuffer(zlib.decompress(state.get[0]), bool)
-            parts.append(np.frombuffer(state.get[1], record_type))
-        known = seen.copy()
-        for chunk in chunks:
-            arrived = _records(chunk, record_type)
-            places, first_copies = np.unique(arrived["place"], return_index=True)
-            parts.append(arrived[first_copies[~seen[places]]])
-            seen[places] = True
-        held = np.concatenate(parts)
-        held = held[np.argsort(held["place"])]
-        following, places = np.roll(held, -1), held["place"]
-        is_new = ~known[places]
-        completed = held["sound"] & following["observed"] & (following["place"] == places + 1)
-        due = np.where(held["done"], is_new, completed & (is_new | np.roll(is_new, -1))) & (places < _BLOCK_STEPS)
+
+    def pair(state: bytes, arrived: np.ndarray) -> tuple[bytes, dict[str, np.ndarray]]:
+        n_places = _BLOCK_STEPS + 1
+        state = zlib.decompress(state) if state else bytes(n_places)
+        known, waiting = np.frombuffer(state[:n_places], bool), np.frombuffer(state[n_places:], arrived.dtype)
+        held = _once_per_place(np.concatenate([waiting, arrived.compress(~known[arrived["place"]])]))
+        places, seen = held["place"], known.copy()
+        seen[places] = True
+        is_new, following = ~known[places], np.roll(np.arange(len(held)), -1)
+        completed = held["sound"] & held["observed"][following] & (places[following] == places + 1)
+        due = np.where(held["done"], is_new, completed & (is_new | is_new[following])) & (places < _BLOCK_STEPS)
+        emitted = {name: held[name][due] for name in held.dtype.names}
+        emitted |= {name: held[source][following[due]] for name, source in zip(next_states, states, strict=True)}
         surrounded = seen[np.maximum(places - 1, 0)] & seen[np.minimum(places + 1, _BLOCK_STEPS)]
-        state.update((zlib.compress(seen, 1), held[~surrounded].tobytes()))
-        successors = {name: following[source][due] for name, source in zip(next_states, states, strict=True)}
-        yield pd.DataFrame({"agent_id": key[0], "block": key[1], **_fields(held[due]), **successors})
+        return zlib.compress(seen.tobytes() + held.compress(~surrounded).tobytes(), 1), emitted
 
-    schema = flat.withColumns(dict(zip(next_states, map(F.col, states), strict=True))).schema.toNullable()
-    paired = flat.groupBy("agent_id", "block").applyInPandasWithState(
-        pair, schema, "seen binary, waiting binary", "append", "NoTimeout"
-    )
-    return paired.select(
-        "agent_id",
-        (F.shiftleft("block", _BLOCK_SHIFT) + F.col("place")).alias("seq"),
-        *_experience(settings),
-        F.col("sound").alias("is_transition"),
+    emits = f"place int, sound boolean, {_flat_schema(settings)}"
+    return with_packed_state(flat, ["agent_id", "block"], _once_per_place, pair, emits, "append").select(
+        "agent_id", _seq(F.col("place")).alias("seq"), *_experience(settings), F.col("sound").alias("is_transition")
     )
 
 
@@ -120,22 +72,18 @@ def episode_pieces(steps: DataFrame) -> DataFrame:
     flat = steps.select(
         "agent_id",
         F.shiftright("seq", _BLOCK_SHIFT).alias("block"),
-        F.col("seq").bitwiseAND(_BLOCK_STEPS - 1).alias("place"),
-        F.when(is_terminal(), terminal).otherwise(ordinary).alias("mark"),
+        F.col("seq").bitwiseAND(_BLOCK_STEPS - 1).cast("int").alias("place"),
+        is_terminal().alias("done"),
     )
 
-    def cut(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        marks = np.full(_BLOCK_STEPS, unseen, np.uint8)
-        if state.exists:
-            marks[:] = np.frombuffer(zlib.decompress(state.get[0]), np.uint8)
-        known = marks != unseen
-        for chunk in chunks:
-            marks[chunk["place"].to_numpy()] = chunk["mark"].to_numpy()
+    def cut(state: bytes, arrived: np.ndarray) -> tuple[bytes, dict[str, np.ndarray]] | None:
+        earlier = np.frombuffer(zlib.decompress(state) if state else bytes([unseen]) * _BLOCK_STEPS, np.uint8)
+        marks = earlier.copy()
+        marks[arrived["place"]] = np.where(arrived["done"], terminal, ordinary)
         places = np.flatnonzero(marks != unseen)
-        new_before = np.append(0, np.cumsum(~known[places]))
+        new_before = np.append(0, np.cumsum(earlier[places] == unseen))
         if not new_before[-1]:
-            return
-        state.update((zlib.compress(marks, 1),))
+            return None
         cuts = np.flatnonzero(marks[places] == terminal) + 1
         starts, ends, number = np.append(0, cuts), np.append(cuts, len(places)), np.arange(len(cuts) + 1)
         pieces = {
@@ -147,56 +95,64 @@ def episode_pieces(steps: DataFrame) -> DataFrame:
         }
         # A piece also changes when the terminal step just before it is new.
         due = pieces["edge"] | (new_before[ends] > new_before[np.maximum(starts - 1, 0)])
-        yield pd.DataFrame({"agent_id": key[0], "block": key[1]} | {name: each[due] for name, each in pieces.items()})
+        return zlib.compress(marks, 1), {name: values[due] for name, values in pieces.items()}
 
-    schema = "agent_id bigint, block bigint, first bigint, last bigint, n_steps bigint, edge boolean, open boolean"
-    pieces = flat.groupBy("agent_id", "block").applyInPandasWithState(cut, schema, "marks binary", "update", "NoTimeout")
-    start = F.when(F.col("n_steps") > 0, F.shiftleft("block", _BLOCK_SHIFT))
-    return pieces.withColumns({f"{end}_seq": start + F.col(end) for end in ("first", "last")}).drop("first", "last")
+    emits = "first int, last int, n_steps bigint, edge boolean, open boolean"
+    pieces = with_packed_state(flat, ["agent_id", "block"], _once_per_place, cut, emits, "update")
+    ends = {f"{end}_seq": F.when(F.col("n_steps") > 0, _seq(F.col(end))) for end in ("first", "last")}
+    return pieces.withColumns(ends).drop("first", "last")
 
 
 def remember_transitions(stored: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
-    """Keep each agent's newest usable transitions as state, and emit a memory whenever it changes.
-
-    Rows that cannot be among the newest are dropped before the shuffle, which takes the weight
-    off a busy agent's task.
-    """
-    capacity = settings.memory_capacity
+    """Keep each agent's newest usable transitions as state, and emit a whole memory when it changes."""
     flat = stored.where(is_usable(settings)).select(
         "agent_id",
         "seq",
-        F.col("action").cast("bigint"),
+        "action",
         "reward",
         is_terminal().alias("done"),
         *_flat("state", settings),
         *_flat("next_state", settings),
     )
-    record_type = _record_type(flat, ["agent_id"])
-
-    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, _TRIM_ROWS):
-            seqs = batch.select(["agent_id", "seq"]).to_pandas().drop_duplicates()
-            recent = seqs.sort_values("seq", ascending=False).groupby("agent_id").head(capacity)
-            yield batch.take(recent.index.to_numpy())
-
-    def remember(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = memory = np.frombuffer(state.get[0] if state.exists else b"", record_type)
-        for chunk in chunks:
-            merged = np.concatenate([memory, _records(chunk, record_type)])
-            memory = merged[np.unique(merged["seq"], return_index=True)[1][-capacity:]]
-        if not np.array_equal(memory["seq"], before["seq"]):
-            state.update((memory.tobytes(),))
-            yield pd.DataFrame({"agent_id": key[0], **_fields(memory)})
-
-    memories = (
-        flat.mapInArrow(trim, flat.schema)
-        .groupBy("agent_id")
-        .applyInPandasWithState(remember, flat.schema, "memory binary", "update", "NoTimeout")
-    )
+
+    def newest(records: np.ndarray) -> np.ndarray:
+        return records.take(np.unique(records["seq"], return_index=True)[1][-settings.memory_capacity :])
+
+    def remember(state: bytes, arrived: np.ndarray) -> tuple[bytes, dict[str, np.ndarray]] | None:
+        memory = newest(np.frombuffer(state + arrived.tobytes(), arrived.dtype))
+        packed = memory.tobytes()
+        return None if packed == state else (packed, {name: memory[name] for name in memory.dtype.names})
+
+    emits = f"seq bigint, {_flat_schema(settings)}"
+    memories = with_packed_state(flat, ["agent_id"], newest, remember, emits, "update")
     return memories.select("agent_id", "seq", *_experience(settings))
 
 
+def _once_per_place(records: np.ndarray) -> np.ndarray:
+    """A block's steps in order and without repeats."""
+    return records.take(np.unique(records["place"], return_index=True)[1])
+
+
+def _seq(place: Column) -> Column:
+    return F.shiftleft("block", _BLOCK_SHIFT) + place
+
+
+def _names(state: str, settings: AgentSettings) -> list[str]:
+    return [f"{state}_{position}" for position in range(settings.state_width)]
+
+
+def _flat(state: str, settings: AgentSettings) -> list[Column]:
+    """A state as one column per value, with 0 for those that are missing."""
+    names = enumerate(_names(state, settings))
+    return [F.expr(f"coalesce(get({state}, {position}), 0F) AS {name}") for position, name in names]
+
+
+def _flat_schema(settings: AgentSettings) -> str:
+    values = (f"{name} float" for state in ("state", "next_state") for name in _names(state, settings))
+    return ", ".join(["action bigint", "reward double", "done boolean", *values])
+
+
 def _experience(settings: AgentSettings) -> list[Column | str]:
-    """The columns of a transition, with the states as arrays again."""
+    """The columns of a transition, made from those of ``_flat_schema``."""
     state, next_state = (F.array(*_names(name, settings)) for name in ("state", "next_state"))
     return [state.alias("state"), "action", "reward", F.when(~F.col("done"), next_state).alias("next_state"), "done"]
