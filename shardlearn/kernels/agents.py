@@ -67,6 +67,23 @@ def learn_in_order(
     return states
 
 
+def learn_with_pauses(
+    states: np.ndarray, experience: Experience, agents: np.ndarray, pauses: np.ndarray, settings: AgentSettings
+) -> np.ndarray:
+    """The state of ``agents[i]`` once it has learned from the transitions ``pauses[i - 1]`` to ``pauses[i]``.
+
+    ``agents`` is sorted, so one agent's stretches follow one another.
+    """
+    states, snapshots = states.copy(), np.empty((len(pauses), states.shape[1]))
+    starts = np.append(0, pauses[:-1])
+    turns = np.arange(len(agents)) - np.searchsorted(agents, agents)
+    for turn in range(turns.max() + 1):
+        now = turns == turn
+        snapshots[now] = learn_in_order(states[agents[now]], experience, starts[now], pauses[now], settings)
+        states[agents[now]] = snapshots[now]
+    return snapshots
+
+
 def _update(
     parts: list[np.ndarray], experience: Experience, rows: np.ndarray, numbers: np.ndarray, settings: AgentSettings
 ) -> None:

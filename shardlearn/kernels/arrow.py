@@ -60,7 +60,8 @@ def to_bytes(tensors: pa.Array, width: int) -> pa.Array:
     present = tensors.is_valid().to_numpy(False)
     present[present] = fits
     offsets = (np.concatenate([[0], np.cumsum(present)]) * width).astype(np.int32)
-    buffers = [pa.array(present).buffers()[1], pa.py_buffer(offsets), pa.py_buffer(values.astype(np.uint8)[fits].tobytes())]
+    content = values.astype(np.uint8)[fits].tobytes()
+    buffers = [pa.array(present).buffers()[1], pa.py_buffer(offsets), pa.py_buffer(content)]
     return pa.Array.from_buffers(pa.binary(), len(tensors), buffers)
 
 
@@ -91,11 +92,11 @@ def rebatch(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, n_rows: int) -> Iterator[pa.RecordBatch]:
-    """Sorted rows in batches that end at the first change of ``key`` after ``n_rows``."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, n_rows: int, n_groups: int) -> Iterator[pa.RecordBatch]:
+    """Sorted rows in batches that end at the first change of ``key`` after ``n_rows`` or ``n_groups``."""
     held, n_held, previous = [], 0, None
     for current, piece in runs(batches, [key]):
-        if n_held >= n_rows and current != previous:
+        if (n_held >= n_rows or len(held) >= n_groups) and current != previous:
             yield pa.concat_batches(held)
             held, n_held = [], 0
         held.append(piece)

@@ -10,8 +10,7 @@ OUTPUT_ACTIVATIONS = ("linear", "sigmoid", "softmax")
 # Networks are broadcast, so their size is limited: 128 MB in double precision.
 MAX_PARAMETERS = 16_000_000
 
-# Rows per matrix product, small enough for a layer's activations to stay in the CPU cache.
-CHUNK_ROWS = 512
+_CACHED_ACTIVATIONS = 32_768
 
 # Adam's two decay rates and the term that guards its division (Kingma and Ba 2015).
 ADAM_DECAYS = (0.9, 0.999)
@@ -37,6 +36,7 @@ class Network:
     """Layer widths, the output activation and one flat vector of parameters.
 
     The vector holds, layer by layer, the weights in row-major order and then the biases.
+    ``weights`` and ``biases`` are views of it.
     """
 
     def __init__(self, sizes: Sequence[int], output: str, params: np.ndarray | None = None):
@@ -49,14 +49,15 @@ class Network:
             raise ValueError(f"layers {sizes} need {count} parameters, not {params.size}")
         self.sizes, self.output = tuple(sizes), output
         self.params = np.zeros(count) if params is None else params
-        self.layers = layer_views(self.params, sizes)
+        layers = layer_views(self.params, sizes)
+        self.weights = [layer[:-1] for layer in layers]
+        self.biases = [layer[-1] for layer in layers]
 
     @classmethod
     def random(cls, sizes: Sequence[int], output: str, rng: np.random.Generator) -> "Network":
         """Uniform weights scaled to the layer (Glorot and Bengio 2010) and zero biases."""
         network = cls(sizes, output)
-        for layer in network.layers:
-            weights = layer[:-1]
+        for weights in network.weights:
             limit = np.sqrt(6 / sum(weights.shape))
             weights[:] = rng.uniform(-limit, limit, weights.shape)
         return network
@@ -65,16 +66,22 @@ class Network:
         """A network of the same shape with other parameters."""
         return Network(self.sizes, self.output, params)
 
+    @property
+    def chunk_rows(self) -> int:
+        """Rows per matrix product, few enough for a layer's activations to stay in the CPU cache."""
+        return max(_CACHED_ACTIVATIONS // max(self.sizes[1:]), 32)
+
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, float]:
-        """The outputs without dropout, and the sum of squared hidden pre-activations."""
+        """The outputs without dropout, and the *activity*: the sum of squared hidden pre-activations."""
         outputs, activity = np.empty((len(inputs), self.sizes[-1]), self.params.dtype), 0.0
-        for start in range(0, len(inputs), CHUNK_ROWS):
-            values = inputs[start : start + CHUNK_ROWS]
-            for layer in self.layers[:-1]:
-                values = _affine(values, layer)
+        for start in range(0, len(inputs), self.chunk_rows):
+            rows = slice(start, start + self.chunk_rows)
+            values = inputs[rows]
+            for layer in range(len(self.weights) - 1):
+                values = self._affine(values, layer)
                 activity += float(np.vdot(values, values))
                 np.maximum(values, 0, out=values)
-            outputs[start : start + CHUNK_ROWS] = _affine(values, self.layers[-1])
+            outputs[rows] = self._affine(values, -1)
         return self._activate(outputs), activity
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
@@ -91,25 +98,25 @@ class Network:
         dropout: float = 0.0,
         rng: np.random.Generator | None = None,
     ) -> tuple[np.ndarray, float]:
-        """Fill ``gradient`` with the sum over rows; returns the outputs and activity as ``forward``.
+        """Fill ``gradient`` with the sum over rows. Returns the outputs and, under a ``penalty``, the activity.
 
         Each output activation is paired with its natural loss, whose slope at the last
         pre-activation is ``emphasis * (outputs - targets)``. ``penalty`` weighs the activity.
         """
         layer_inputs, hidden = [inputs], []
-        for layer in self.layers[:-1]:
-            before = _affine(layer_inputs[-1], layer)
+        for layer in range(len(self.weights) - 1):
+            before = self._affine(layer_inputs[layer], layer)
             gate = _relu_gate(before, dropout, rng)
             hidden.append((before, gate))
             layer_inputs.append(before * gate)
-        outputs = self._activate(_affine(layer_inputs[-1], self.layers[-1]))
+        outputs = self._activate(self._affine(layer_inputs[-1], -1))
         slope, activity = (outputs - targets) * emphasis, 0.0
-        for index in reversed(range(len(self.layers))):
-            np.matmul(layer_inputs[index].T, slope, out=gradient.layers[index][:-1])
-            slope.sum(axis=0, out=gradient.layers[index][-1])
-            if index:
-                before, gate = hidden[index - 1]
-                slope = slope @ self.layers[index][:-1].T
+        for layer in reversed(range(len(self.weights))):
+            np.matmul(layer_inputs[layer].T, slope, gradient.weights[layer])
+            np.add.reduce(slope, out=gradient.biases[layer])
+            if layer:
+                before, gate = hidden[layer - 1]
+                slope = slope @ self.weights[layer].T
                 slope *= gate
                 if penalty:
                     activity += float(np.vdot(before, before))
@@ -117,6 +124,11 @@ class Network:
                     slope += before
         return outputs, activity
 
+    def _affine(self, values: np.ndarray, layer: int) -> np.ndarray:
+        result = values @ self.weights[layer]
+        result += self.biases[layer]
+        return result
+
     def _activate(self, values: np.ndarray) -> np.ndarray:
         if self.output == "sigmoid":
             return np.exp(-np.logaddexp(0, -values))
@@ -126,12 +138,6 @@ class Network:
         return values
 
 
-def _affine(values: np.ndarray, layer: np.ndarray) -> np.ndarray:
-    result = values @ layer[:-1]
-    result += layer[-1]
-    return result
-
-
 def _relu_gate(before: np.ndarray, dropout: float, rng: np.random.Generator | None) -> np.ndarray:
     """The factor that ReLU and inverted dropout together put on each pre-activation."""
     passes = before > 0

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from shardlearn.functions.losses import SCORE_MARGIN
 from shardlearn.kernels.arrow import to_matrix
-from shardlearn.kernels.network import CHUNK_ROWS, Network, adam_schedule, adam_update
+from shardlearn.kernels.network import Network, adam_schedule, adam_update
 from shardlearn.settings import TrainingSpec
 
 # Inputs, targets, and the weight of each output in the slope of the loss.
@@ -102,11 +102,11 @@ def measure(network: Network, objective: Objective, examples: Examples) -> np.nd
 def add_gradient(
     total: np.ndarray, network: Network, objective: Objective, examples: Examples, spec: TrainingSpec
 ) -> np.ndarray:
-    """Add the examples' gradient to ``total``; returns the same sums as ``measure`` at no extra cost."""
+    """Add the examples' gradient to the front of ``total``; returns the sums of ``measure`` at no extra cost."""
     gradient, outputs, activity = network.with_params(np.empty_like(network.params)), [], 0.0
-    for batch in _batches(examples, CHUNK_ROWS):
+    for batch in _batches(examples, network.chunk_rows):
         batch_outputs, batch_activity = network.backpropagate(*batch, gradient, spec.activity_penalty)
-        total += gradient.params
+        total[: gradient.params.size] += gradient.params
         outputs.append(batch_outputs)
         activity += batch_activity
     return np.array([*objective.measure(network, np.concatenate(outputs), examples), activity])

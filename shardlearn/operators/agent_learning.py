@@ -8,16 +8,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.functions.vectors import empty_if_null
-from shardlearn.kernels.agents import Experience, learn_in_order
+from shardlearn.kernels.agents import Experience, learn_in_order, learn_with_pauses
 from shardlearn.kernels.arrow import run_starts, to_lists, to_matrix, whole_groups
 from shardlearn.kernels.network import Network, parameter_count, seeded_rng
 from shardlearn.kernels.training import QRegression, initial_state, measure
 from shardlearn.operators.episodes import epsilon_after
-from shardlearn.operators.ordering import newest
 from shardlearn.operators.partitioning import join_by_block, join_expanded, shuffle_width
 from shardlearn.operators.replay import episode_draws
 from shardlearn.operators.transitions import EXPERIENCE
@@ -28,10 +27,11 @@ from shardlearn.sources.storage import materialize, output_folder, publish
 # The most episodes that an agent learns from in one job.
 LEG_EPISODES = 10_000
 
-# A task gathers whole agents until it has this many rows, and then lets them learn together.
+# A task gathers whole agents until it has this many rows or agents, and then lets them learn together.
 _GATHER_ROWS = 250_000
+_GATHER_AGENTS = 1_000
 
-_PROGRESS_SCHEMA = (
+_LEARNED_SCHEMA = (
     "agent_id bigint, episode bigint, replays_before bigint, replay_loss double, "
     "params array<double>, optimizer array<double>"
 )
@@ -57,58 +57,61 @@ class AgentLearners:
         leg_episodes: int = LEG_EPISODES,
     ):
         self.spark, self.settings, self.leg_episodes = spark, settings, leg_episodes
-        self._progress = AppendTable(spark, path, _PROGRESS_SCHEMA)
+        self._progress = AppendTable(spark, path, f"{_LEARNED_SCHEMA}, checkpointed boolean", ["checkpointed"])
 
     def learn(self, episodes: DataFrame, transitions: DataFrame) -> None:
         """Replay after each of the finished ``episodes`` that has not been learned from yet.
 
         Episodes need their ``transition_count``; transitions their ``ordinal`` and shaped rewards.
         """
-        leg = F.expr(f"episode div {self.leg_episodes:d}")
-        pending = episodes.select("agent_id", "episode", "transition_count")
-        stored = None
+        pending, resumed = episodes.select("agent_id", "episode", "transition_count"), []
         if self._progress.next_batch():
-            reached = self._progress.read().groupBy("agent_id").agg(F.max("episode").alias("reached"))
-            pending = join_by_block(pending, reached, "agent_id", leg)
-            pending = materialize(pending.where(F.col("episode") > F.coalesce("reached", F.lit(-1))))
-            last_learned = pending.select("agent_id", F.col("reached").alias("episode")).distinct()
-            stored = materialize(self._saved(self._progress.read()).join(last_learned, ["agent_id", "episode"]))
-        legs = sorted(number for (number,) in pending.select(leg).distinct().collect())
-
-        drawn = join_expanded(transitions, episode_draws(pending, self.settings), ["agent_id", "ordinal"])
-        idle = pending.where(F.col("transition_count") <= self.settings.replay_size)
-        work = drawn.select("agent_id", "episode", "draw", *EXPERIENCE)
-        work = work.unionByName(idle.select("agent_id", "episode"), allowMissingColumns=True).withColumn("leg", leg)
+            pending, *resumed = self._skip_learned(pending)
+        legs = sorted(leg for (leg,) in pending.select(self._leg_of("episode")).distinct().collect())
+        work = self._draws_of(pending, transitions).withColumn("leg", self._leg_of("episode"))
         if len(legs) > 1:
             work = publish(work.hint("rebalance", "leg"), output_folder(self.spark), ["leg"])
-        previous = None
-        for number in legs:
-            rows = work.where(F.col("leg") == number).drop("leg")
-            resumes_here = F.expr(f"(episode + 1) div {self.leg_episodes:d}") == number
-            for states in filter(None, (stored, previous)):
-                rows = rows.unionByName(states.where(resumes_here), allowMissingColumns=True)
-            learned = _by_agent(rows, ["episode", "draw"], _replay, self.settings, _PROGRESS_SCHEMA)
-            written = self._progress.write(learned, self._progress.next_batch())
-            previous = newest(self._saved(written), ["agent_id"], ["episode"])
+
+        handed_on = []
+        for leg in legs:
+            rows = work.where(F.col("leg") == leg).drop("leg")
+            for states in (*resumed, *handed_on):
+                rows = rows.unionByName(states.where(self._leg_of("episode + 1") == leg), allowMissingColumns=True)
+            learned = _by_agent(rows, ["episode", "draw"], _replay, self.settings, _LEARNED_SCHEMA)
+            learned = learned.withColumn("checkpointed", F.col("episode") % self.settings.checkpoint_every == 0)
+            handed_on = [_last_states(self._progress.write(learned, self._progress.next_batch()))]
 
     def report(self) -> DataFrame:
         """Per learned episode: ``epsilon`` before its replay, ``checkpointed`` and ``replay_loss``."""
-        return self._progress.read().select(
-            "agent_id",
-            "episode",
-            epsilon_after(F.col("replays_before"), self.settings).alias("epsilon"),
-            (F.col("episode") % self.settings.checkpoint_every == 0).alias("checkpointed"),
-            "replay_loss",
-        )
+        epsilon = epsilon_after(F.col("replays_before"), self.settings).alias("epsilon")
+        return self._progress.read().select("agent_id", "episode", epsilon, "checkpointed", "replay_loss")
 
     def checkpoints(self) -> DataFrame:
         """The weights after each checkpointed episode, as ``(agent_id, episode, params)``."""
-        saved = self._progress.read().where(F.col("episode") % self.settings.checkpoint_every == 0)
-        return saved.select("agent_id", "episode", "params")
+        return self._progress.read().where("checkpointed").select("agent_id", "episode", "params")
+
+    def _leg_of(self, episode: str) -> Column:
+        return F.expr(f"({episode}) div {self.leg_episodes:d}")
+
+    def _skip_learned(self, episodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The episodes that are not stored yet, and the states from which their agents go on."""
+        progress = self._progress.read()
+        reached = progress.groupBy("agent_id").agg(F.max("episode").alias("reached"))
+        compared = join_by_block(episodes, reached, "agent_id", self._leg_of("episode"))
+        pending = materialize(compared.where(F.col("episode") > F.coalesce("reached", F.lit(-1))))
+        last_learned = pending.select("agent_id", F.col("reached").alias("episode")).distinct()
+        return pending, materialize(_last_states(progress).join(last_learned, ["agent_id", "episode"]))
 
-    @staticmethod
-    def _saved(progress: DataFrame) -> DataFrame:
-        return progress.where(F.col("params").isNotNull()).select("agent_id", "episode", "params", "optimizer")
+    def _draws_of(self, episodes: DataFrame, transitions: DataFrame) -> DataFrame:
+        """A row for each drawn transition, and one without a ``draw`` for each episode that has no replay."""
+        drawn = join_expanded(transitions, episode_draws(episodes, self.settings), ["agent_id", "ordinal"])
+        idle = episodes.where(F.col("transition_count") <= self.settings.replay_size).select("agent_id", "episode")
+        return drawn.select("agent_id", "episode", "draw", *EXPERIENCE).unionByName(idle, allowMissingColumns=True)
+
+
+def _last_states(progress: DataFrame) -> DataFrame:
+    """The rows from which learning can go on: each agent's last in a leg, which keep the optimizer's state."""
+    return progress.where(F.col("optimizer").isNotNull()).select("agent_id", "episode", "params", "optimizer")
 
 
 def warm_start(memories: DataFrame, checkpoints: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
@@ -129,7 +132,7 @@ def _by_agent(
     """Hand ``learn`` the sorted rows of a few whole agents at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for agents in whole_groups(batches, "agent_id", _GATHER_ROWS):
+        for agents in whole_groups(batches, "agent_id", _GATHER_ROWS, _GATHER_AGENTS):
             yield from learn(agents, settings)
 
     arranged = rows.repartition(shuffle_width(rows.sparkSession), "agent_id").sortWithinPartitions("agent_id", *order)
@@ -145,51 +148,50 @@ def _split_saved(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
 
 def _replay(rows: pa.RecordBatch, settings: AgentSettings) -> Iterator[pa.RecordBatch]:
     """Learn from the drawn batches; a row with ``params`` is the state from which its agent goes on."""
-    n_params, resumed = parameter_count(settings.sizes), {}
-    if "params" in rows.schema.names:
-        saved, rows = _split_saved(rows)
-        parts = [to_matrix(saved["params"], n_params), to_matrix(saved["optimizer"], 2 * n_params + 1)]
-        resumed = dict(zip(saved["agent_id"].to_pylist(), np.hstack(parts), strict=True))
+    saved, rows = _split_saved(rows) if "params" in rows.schema.names else (None, rows)
     if not len(rows):
         return
+    episodes = rows.take(run_starts(rows["agent_id"].to_numpy(), rows["episode"].to_numpy()))
+    agents, first_episodes, owner = np.unique(episodes["agent_id"], return_index=True, return_inverse=True)
+    states = _starting_states(agents.tolist(), saved, settings)
 
-    def fresh(agent: int) -> np.ndarray:
-        network = Network.random(settings.sizes, "linear", seeded_rng(settings.seed, agent))
-        return initial_state(network, "adam", "float64")
+    replayed = episodes["draw"].is_valid().to_numpy(False)
+    earlier_replays = np.cumsum(replayed) - replayed
+    replays_so_far = states[:, -1].astype(np.int64) // settings.replay_size
+    replays_before = earlier_replays - earlier_replays[first_episodes][owner] + replays_so_far[owner]
 
-    firsts = run_starts(rows["agent_id"].to_numpy(), rows["episode"].to_numpy())
-    agent, episode = rows["agent_id"].to_numpy()[firsts], rows["episode"].to_numpy()[firsts]
-    replayed = rows["draw"].is_valid().to_numpy(False)[firsts]
+    is_last = np.append(owner[1:] != owner[:-1], True)
+    is_saved = is_last | (episodes["episode"].to_numpy() % settings.checkpoint_every == 0)
     experience = Experience(rows.filter(rows["draw"].is_valid()), settings)
-    agents, agent_starts, owner = np.unique(agent, return_index=True, return_inverse=True)
-    states = np.stack([resumed[each] if each in resumed else fresh(each) for each in agents.tolist()])
-    replays = np.cumsum(replayed) - replayed
-    replays_before = replays + (states[:, -1].astype(np.int64) // settings.replay_size - replays[agent_starts])[owner]
+    pauses = np.cumsum(replayed)[is_saved] * settings.replay_size
+    snapshots = learn_with_pauses(states, experience, owner[is_saved], pauses, settings)
 
-    # Learning pauses wherever the state is saved: at checkpoints and at each agent's last episode.
-    is_last = np.append(owner[1:] != owner[:-1], True)
-    is_saved = is_last | (episode % settings.checkpoint_every == 0)
-    ends, savers = np.cumsum(replayed)[is_saved] * settings.replay_size, owner[is_saved]
-    starts, turn = np.append(0, ends[:-1]), np.arange(len(savers)) - np.searchsorted(savers, savers)
-    snapshots = np.empty((len(savers), states.shape[1]), states.dtype)
-    for now in (np.flatnonzero(turn == number) for number in range(turn.max() + 1)):
-        snapshots[now] = learn_in_order(states[savers[now]], experience, starts[now], ends[now], settings)
-        states[savers[now]] = snapshots[now]
-
-    losses = np.zeros(len(episode))
+    n_params, losses = parameter_count(settings.sizes), np.zeros(len(episodes))
     losses[replayed] = experience.losses.reshape(-1, settings.replay_size).mean(axis=1)
     yield pa.record_batch(
         {
-            "agent_id": agent,
-            "episode": episode,
+            "agent_id": episodes["agent_id"],
+            "episode": episodes["episode"],
             "replays_before": replays_before,
             "replay_loss": pa.array(losses, mask=~replayed),
             "params": to_lists(snapshots[:, :n_params], is_saved),
-            "optimizer": to_lists(states[:, n_params:], is_last),
+            "optimizer": to_lists(snapshots[is_last[is_saved], n_params:], is_last),
         }
     )
 
 
+def _starting_states(agents: list[int], saved: pa.RecordBatch | None, settings: AgentSettings) -> np.ndarray:
+    """Each agent's saved training state, or else that of a random network seeded by its id."""
+    states = {}
+    if saved is not None:
+        for agent, params, optimizer in zip(saved["agent_id"], saved["params"], saved["optimizer"], strict=True):
+            states[agent.as_py()] = np.concatenate([params.values, optimizer.values])
+    for agent in set(agents) - states.keys():
+        network = Network.random(settings.sizes, "linear", seeded_rng(settings.seed, agent))
+        states[agent] = initial_state(network, "adam", "float64")
+    return np.stack([states[agent] for agent in agents])
+
+
 def _pass_over_memories(rows: pa.RecordBatch, settings: AgentSettings) -> Iterator[pa.RecordBatch]:
     """Learn from each memory that comes with a checkpoint, which is the row with ``params``."""
     n_params, objective = parameter_count(settings.sizes), QRegression(settings.gamma)

@@ -13,7 +13,7 @@ from shardlearn.functions.draws import random_below
 from shardlearn.kernels.network import Network
 from shardlearn.kernels.training import Objective, initial_state
 from shardlearn.operators.shards import random_shards
-from shardlearn.operators.training import Trainer, TrainingRun
+from shardlearn.operators.training import ROLES, Figures, Trainer, TrainingRun
 from shardlearn.settings import TrainingSpec
 from shardlearn.sources.local import local_table
 
@@ -53,11 +53,11 @@ def train_asynchronously(
                 with lock:
                     taken, taken_version = shared.copy(), len(hand_ins)
                 learned, totals = trainer.learn(taken, epoch, ["validation"])
-                (n_train, *_), (n_validation, loss, *_) = totals.reshape(2, -1)
-                figures = (int(n_train + n_validation), loss / n_validation if n_validation else None)
+                trained, held_out = (Figures.of(totals, role) for role in ROLES)
                 with lock:
                     np.add(shared, (learned - taken) / n_workers, out=shared)
-                    hand_ins.append((worker, epoch, len(hand_ins) + 1, len(hand_ins) - taken_version, *figures))
+                    version, staleness = len(hand_ins) + 1, len(hand_ins) - taken_version
+                    hand_ins.append((worker, epoch, version, staleness, trained.n + held_out.n, held_out.loss))
 
     with ThreadPoolExecutor(n_workers) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), worker) for worker in range(n_workers)]

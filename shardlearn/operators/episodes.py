@@ -20,8 +20,8 @@ from shardlearn.operators.transitions import has_valid_state, is_sound_step, is_
 from shardlearn.settings import POLE_BALANCING, AgentSettings
 from shardlearn.sources.storage import materialize
 
-# A window covers one block of 16,384 words, which is about a million steps.
-_BLOCK_SHIFT = 14
+# A window covers at most one block of 16,384 words, which is about a million steps.
+BLOCK_SHIFT = 14
 
 
 def to_words(rows: DataFrame, **facts: Column) -> DataFrame:
@@ -63,21 +63,29 @@ def paired_step_words(paired: DataFrame) -> DataFrame:
 
 def word_block() -> Column:
     """The block that a word belongs to."""
-    return F.shiftright("word", _BLOCK_SHIFT)
+    return F.shiftright("word", BLOCK_SHIFT)
+
+
+def _laid_out(words: DataFrame) -> DataFrame:
+    """Store the words, so that the log is read only once, and partition them for running counts.
+
+    If any agent has more words than a block holds, they get a ``block`` and are partitioned by it.
+    """
+    stored, keys = materialize(words), ["agent_id"]
+    [(most_words,)] = stored.groupBy("agent_id").count().agg(F.zeroifnull(F.max("count"))).collect()
+    if most_words > 1 << BLOCK_SHIFT:
+        stored, keys = stored.withColumn("block", word_block()), ["agent_id", "block"]
+    return stored.repartition(shuffle_width(words.sparkSession), *keys)
 
 
 def _along_the_log(words: DataFrame, **running) -> DataFrame:
-    """Add running values to words. Fresh words are stored first, so the log is read only once."""
-    if "block" not in words.columns:
-        words = materialize(words).withColumn("block", word_block())
-        running["n_partitions"] = shuffle_width(words.sparkSession)
-    return with_preceding(words, ["agent_id"], "block", ["word"], **running)
+    return with_preceding(words, ["agent_id"], "block" if "block" in words.columns else None, ["word"], **running)
 
 
 def index_words(words: DataFrame) -> DataFrame:
     """Add ``<bitmap>_before`` for every bitmap."""
     names = [name for name in words.columns if name not in ("agent_id", "word")]
-    return _along_the_log(words, sums={f"{name}_before": F.bit_count(name) for name in names})
+    return _along_the_log(_laid_out(words), sums={f"{name}_before": F.bit_count(name) for name in names})
 
 
 def _seq(place: Column) -> Column:
@@ -108,11 +116,10 @@ def _episode_so_far(place: Column) -> Column:
 def episode_table(index: DataFrame) -> DataFrame:
     """One row per agent and ``episode``: ``first_seq``, ``last_seq``, ``score`` and ``finished``.
 
-    The score is the number of steps minus 1, not a sum of rewards. For each further bitmap of the
-    index, ``<bitmap>_count`` counts the agent's set bits up to the episode's end.
+    The score is the number of steps minus 1, not a sum of rewards. If the index has such bitmaps,
+    ``transition_count`` and ``replay_count`` count the agent's set bits up to the episode's end.
     """
-    counted = [name for name in index.columns if f"{name}_before" in index.columns]
-    counted = [name for name in counted if name not in ("logged", "terminal")]
+    counted = [name for name in ("transition", "replay") if name in index.columns]
     place, piece = F.col("place"), F.col("piece")
     # An episode has a piece in every word it touches, ending at a terminal step or the word's end.
     ends = F.col("terminal").bitwiseOR(bitmaps.only(F.lit(WORD_SIZE - 1)))
@@ -151,7 +158,7 @@ def transition_numbers(index: DataFrame) -> DataFrame:
 
 def newest_transitions(words: DataFrame, n: int) -> DataFrame:
     """Each agent's ``n`` transitions with the greatest ``seq``; ``recency`` is 0 for the newest."""
-    counted = _along_the_log(words, sums={"later": F.bit_count("transition")}, descending=True)
+    counted = _along_the_log(_laid_out(words), sums={"later": F.bit_count("transition")}, descending=True)
     transition = F.col("transition")
     recency = F.col("later") + F.bit_count(bitmaps.starting_at(transition, F.col("place"))) - 1
     members = _each_member(counted.where(F.col("later") < n), transition)

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.operators.columns import is_complete
-from shardlearn.operators.encoding import assemble_features, index_categories, index_label, indicator_width, standard_scale
+from shardlearn.operators.encoding import (
+    assemble_features,
+    index_categories,
+    index_label,
+    indicator_width,
+    standard_scale,
+)
 from shardlearn.operators.profiling import KURTOSIS_BOUNDS, is_heavy_tailed, kurtosis_profile
 from shardlearn.operators.vocabulary import Vocabulary
 from shardlearn.sources.local import local_table

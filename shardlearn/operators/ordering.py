@@ -6,7 +6,7 @@ order into blocks, work inside each block, and pass only one summary row per blo
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shardlearn.functions.draws import random_bits
@@ -23,38 +23,43 @@ _ROW_NUMBER_BITS = 33
 def with_preceding(
     df: DataFrame,
     keys: Sequence[str],
-    block: str,
+    block: str | None,
     order: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     descending: bool = False,
-    n_partitions: int | None = None,
 ) -> DataFrame:
     """Add, under the given names, sums and maxima over the earlier rows of each group of ``keys``.
 
-    Rows are ordered by ``block`` and then by ``order``; neither keys nor blocks may be null.
-    Without earlier rows a sum is 0 and a maximum null. The rows are shuffled once, by block, into
-    ``n_partitions`` or as many as Spark sees fit. ``df`` is read twice, so it should be cheap.
+    Rows are ordered by ``block`` and then by ``order``; neither keys nor blocks may be null. Pass no
+    block only where every group is known to be small. Without earlier rows a sum is 0 and a maximum
+    null. The rows are shuffled once, but ``df`` is read twice and so should be cheap.
     """
     sums, maxima = sums or {}, maxima or {}
-    aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
-    values = {**sums, **maxima}
-    direction = F.desc if descending else F.asc
+    aggregates = {name: F.sum(value) for name, value in sums.items()}
+    aggregates |= {name: F.max(value) for name, value in maxima.items()}
 
-    def earlier(partition: Sequence[str], columns: Sequence[str]):
-        window = Window.partitionBy(*partition).orderBy(*map(direction, columns))
+    def earlier(partition: Sequence[str], columns: Sequence[str]) -> WindowSpec:
+        window = Window.partitionBy(*partition).orderBy(*map(F.desc if descending else F.asc, columns))
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    earlier_rows, earlier_blocks = earlier([*keys, block], order), earlier(keys, [block])
-    rows = df.repartition(n_partitions, *keys, block) if n_partitions else df
-    inside = rows.withColumns({name: of(values[name]).over(earlier_rows) for name, of in aggregates.items()})
-    per_block = df.groupBy(*keys, block).agg(*(of(values[name]).alias(name) for name, of in aggregates.items()))
-    carried = {name: f"_carried_{name}" for name in aggregates}
-    carries = (of(name).over(earlier_blocks).alias(carried[name]) for name, of in aggregates.items())
-    joined = inside.join(per_block.select(*keys, block, *carries), [*keys, block])
-    totals = {name: F.zeroifnull(name) + F.zeroifnull(carried[name]) for name in sums}
-    totals |= {name: F.greatest(name, carried[name]) for name in maxima}
-    return joined.withColumns(totals).drop(*carried.values())
+    block_keys = [*keys, block] if block else list(keys)
+    earlier_rows = earlier(block_keys, order)
+    inside = {name: aggregate.over(earlier_rows) for name, aggregate in aggregates.items()}
+    counted = df.withColumns(inside | {name: F.zeroifnull(inside[name]) for name in sums})
+    if block is None:
+        return counted
+
+    earlier_blocks = earlier(keys, [block])
+    summaries = df.groupBy(*block_keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    carries = summaries.select(
+        *block_keys,
+        *(F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(f"_carried_{name}") for name in sums),
+        *(F.max(name).over(earlier_blocks).alias(f"_carried_{name}") for name in maxima),
+    )
+    totals = {name: F.col(name) + F.col(f"_carried_{name}") for name in sums}
+    totals |= {name: F.greatest(name, f"_carried_{name}") for name in maxima}
+    return counted.join(carries, block_keys).withColumns(totals).drop(*(f"_carried_{name}" for name in totals))
 
 
 def with_random_position(

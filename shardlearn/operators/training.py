@@ -7,10 +7,11 @@ cache block or rerun a lost task and get the same numbers.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,26 @@ from shardlearn.settings import TrainingSpec
 from shardlearn.sources.local import local_table
 from shardlearn.sources.progress import Progress, ProgressStore
 
-# A pass totals rows, loss, metric and hidden activity for each of these roles.
+# A pass totals the figures of the rows in each of these roles; held-out rows have the second.
 ROLES = ("train", "validation")
-_TOTALS_SHAPE = (len(ROLES), 4)
+
+
+class Figures(NamedTuple):
+    """The number of rows in one role and the means over them, which are None without rows."""
+
+    n: int
+    loss: float | None
+    metric: float | None
+    activity: float | None
+
+    @classmethod
+    def of(cls, totals: np.ndarray, role: str) -> "Figures":
+        """Read one role from the totals of a pass."""
+        n, *sums = totals.reshape(_TOTALS_SHAPE)[ROLES.index(role)].tolist()
+        return cls(int(n), *(total / n if n else None for total in sums))
+
+
+_TOTALS_SHAPE = (len(ROLES), len(Figures._fields))
 
 
 @dataclass(frozen=True)
@@ -43,32 +61,35 @@ class _Pass:
     measured: Sequence[str]
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spec, objective, start = self.spec, self.objective, self.state.value
-        network = Network(self.sizes, spec.output, start[: parameter_count(self.sizes)])
+        start = self.state.value
+        network = Network(self.sizes, self.spec.output, start[: parameter_count(self.sizes)])
         totals, learned = np.zeros(_TOTALS_SHAPE), np.zeros(start.size if self.learns else 0)
-        parts = (part for batch in batches for part in batch.to_pylist())
-        for shard, own_parts in groupby(parts, itemgetter("shard")):
-            own, n_own, rng = start.copy(), 0, seeded_rng(spec.seed, self.epoch, shard)
-            for part in own_parts:
-                role, learns = int(part["held_out"]), self.learns and not part["held_out"]
-                totals[role, 0] += part["n_rows"]
-                if not learns and ROLES[role] not in self.measured:
-                    continue
-                examples = objective.examples(unpack_block(part["block"]), network)
-                if learns and spec.batch_size is None:
-                    gradient = learned[: network.params.size]
-                    totals[role, 1:] += add_gradient(gradient, network, objective, examples, spec)
-                    continue
-                if ROLES[role] in self.measured:
-                    totals[role, 1:] += measure(network, objective, examples)
+        blocks = (block for batch in batches for block in batch.to_pylist())
+        for (shard, held_out), own_blocks in groupby(blocks, itemgetter("shard", "held_out")):
+            role, learns = int(held_out), self.learns and not held_out
+            if learns and self.spec.batch_size is None:
+                for examples in self._visit(own_blocks, network, totals[role], measuring=False):
+                    totals[role, 1:] += add_gradient(learned, network, self.objective, examples, self.spec)
+                continue
+            own, n_own, rng = start.copy(), 0, seeded_rng(self.spec.seed, self.epoch, shard)
+            for examples in self._visit(own_blocks, network, totals[role], ROLES[role] in self.measured):
                 if learns:
-                    pass_over(own, network, examples, spec, rng)
-                    n_own += part["n_rows"]
-            if n_own:
+                    pass_over(own, network, examples, self.spec, rng)
+                    n_own += len(examples[0])
+            if learns:
                 learned += n_own * own.astype(np.float64)
         sums = np.concatenate([totals.ravel(), learned]).tobytes()
         yield pa.record_batch({"source": [TaskContext.get().partitionId()], "sums": [sums]})
 
+    def _visit(self, blocks: Iterable[dict], network: Network, totals: np.ndarray, measuring: bool):
+        """Yield the examples of each block, after adding them to the totals of their role."""
+        for block in blocks:
+            examples = self.objective.examples(unpack_block(block["block"]), network)
+            totals[0] += block["n_rows"]
+            if measuring:
+                totals[1:] += measure(network, self.objective, examples)
+            yield examples
+
 
 class Trainer:
     """Sharded examples, cached for the length of a ``with`` block, and the passes over them."""
@@ -94,7 +115,7 @@ class Trainer:
     def learn(self, state: np.ndarray, epoch: int, measured: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Run one epoch. Returns the new state and the totals of the state it started from."""
         totals, learned = self._run(state, epoch, True, measured)
-        n_rows, state = totals[0], state.copy()
+        n_rows, state = Figures.of(totals, "train").n, state.copy()
         if n_rows and self.spec.batch_size is None:
             descend(state, learned[: parameter_count(self.sizes)], n_rows, self.spec)
         elif n_rows:
@@ -170,9 +191,8 @@ def _history_table(
 ) -> DataFrame:
     def means(totals: np.ndarray) -> Iterator[float | None]:
         for role in measured:
-            n, loss, metric, activity = totals.reshape(_TOTALS_SHAPE)[ROLES.index(role)]
-            yield int(n)
-            yield from (total / n if n else None for total in (loss, metric, spec.activity_penalty * activity))
+            n, loss, metric, activity = Figures.of(totals, role)
+            yield from (n, loss, metric, spec.activity_penalty * activity if n else None)
 
     fields = (
         f"n_{role} bigint, {role}_loss double, {role}_{objective.metric} double, {role}_penalty double"

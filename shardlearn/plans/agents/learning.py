@@ -45,7 +45,7 @@ def q_learning_job(
     out_dir = output_folder(spark, out_dir)
     paired = pair_steps(read_table(spark, data_dir, "agent_steps"), settings)
     steps = publish_with_quarantine(paired, f"{out_dir}/transitions")
-    index = materialize(index_words(paired_step_words(steps)))
+    index = index_words(paired_step_words(steps))
     episodes = materialize(episode_table(index).where("finished"))
     transitions = join_expanded(shape_terminal_reward(accepted(steps), settings), transition_numbers(index), STEP_KEY)
     learners = AgentLearners(spark, f"{out_dir}/progress", settings, leg_episodes)
@@ -90,7 +90,8 @@ def fitted_q_iteration(
     checkpoint_dir = f"{output_folder(spark, out_dir)}/checkpoints"
     start = control_network(spark, data_dir)
     run = fit_q_network(transitions, spec, start=start, checkpoint_dir=checkpoint_dir, with_history=True)
-    return run.history.where(F.col("n_train") > 0).selectExpr("epoch AS round", "train_loss AS loss", "train_q AS mean_q")
+    history = run.history.where(F.col("n_train") > 0)
+    return history.selectExpr("epoch AS round", "train_loss AS loss", "train_q AS mean_q")
 
 
 @job

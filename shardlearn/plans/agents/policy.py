@@ -81,7 +81,7 @@ def agent_policy_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def checkpoint_bellman_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each sound checkpoint by its error on the transitions logged until the agent's next one."""
+    """Rate each sound checkpoint by its error on the transitions logged until the agent's next one."""
     name = ["agent_id", "saved_at", "episode"]
     transitions = transitions_of(read_table(spark, data_dir, "agent_steps"), keep=["logged_at"])
     checkpoints = sound_weights(read_table(spark, data_dir, "agent_checkpoints"), POLE_BALANCING.sizes)

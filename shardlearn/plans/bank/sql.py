@@ -204,7 +204,8 @@ DEPOSIT_MODEL_REPORT = f"""
     WITH records AS (SELECT * FROM {_COMPLETE_CONTACTS} WHERE deposit IN ('no', 'yes')),
     judged AS (
         SELECT deposit = 'yes' AS is_yes, score_yes > score_no AS said_yes,
-               {clipped("if(is_yes, score_yes, score_no)")} AS own, {clipped("if(is_yes, score_no, score_yes)")} AS other
+               {clipped("if(is_yes, score_yes, score_no)")} AS own,
+               {clipped("if(is_yes, score_no, score_yes)")} AS other
         FROM records JOIN {scored("records")} USING (id))
     SELECT tp, fp, fn, tn, (tp + tn) / nullif(tp + fp + fn + tn, 0) AS accuracy,
            tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall, loss

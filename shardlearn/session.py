@@ -13,6 +13,8 @@ def local_session(cores: int, **settings: str) -> SparkSession:
         "spark.sql.shuffle.partitions": str(cores),
         # Well-compressed arrays make small files that are costly to decode; let Spark split them.
         "spark.sql.files.openCostInBytes": "256k",
+        # Short tasks, such as those of an epoch, otherwise wait on TCP acknowledgements.
+        "spark.python.unix.domain.socket.enabled": "true",
         # Recording the Python call site of every Column makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

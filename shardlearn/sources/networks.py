@@ -11,9 +11,7 @@ from shardlearn.sources.local import local_table
 from shardlearn.sources.storage import publish, read_published
 from shardlearn.sources.tables import read_table
 
-LAYERS_SCHEMA = (
-    "layer int, n_in int, n_out int, activation string, weights array<double>, bias array<double>"
-)
+LAYERS_SCHEMA = "layer int, n_in int, n_out int, activation string, weights array<double>, bias array<double>"
 MAX_LAYERS = 16
 
 
@@ -38,12 +36,9 @@ def network_from_layers(layers: DataFrame) -> Network:
 
 def layers_table(spark: SparkSession, network: Network) -> DataFrame:
     """The inverse of ``network_from_layers``."""
-    activations = ["relu"] * (len(network.layers) - 1) + [network.output]
-    widened = network.with_params(network.params.astype(np.float64))
-    rows = [
-        (number, len(layer) - 1, layer.shape[1], activation, layer[:-1].ravel(), layer[-1])
-        for number, (layer, activation) in enumerate(zip(widened.layers, activations, strict=True))
-    ]
+    activations = ["relu"] * (len(network.weights) - 1) + [network.output]
+    layers = enumerate(zip(network.weights, network.biases, activations, strict=True))
+    rows = [(number, *weights.shape, kind, weights.ravel(), bias) for number, (weights, bias, kind) in layers]
     return local_table(spark, rows, LAYERS_SCHEMA)
 
 

@@ -41,7 +41,8 @@ def with_packed_state(
     All columns, coming in or going out, are numbers or booleans and never null.
     """
     keys, key_schema = list(keys), rows.select(*keys).schema.toDDL()
-    arriving, emitted = _record_type(rows.drop(*keys).schema), _record_type(StructType.fromDDL(f"{key_schema}, {emits}"))
+    result_schema = StructType.fromDDL(f"{key_schema}, {emits}")
+    arriving, emitted = _record_type(rows.drop(*keys).schema), _record_type(result_schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, _PACK_ROWS):
@@ -70,7 +71,7 @@ def with_packed_state(
         rows.mapInArrow(pack, f"{key_schema}, records binary")
         .groupBy(*keys)
         .applyInPandasWithState(apply, "records binary", "state binary", mode, GroupStateTimeout.NoTimeout)
-        .mapInArrow(unpack, f"{key_schema}, {emits}")
+        .mapInArrow(unpack, result_schema)
     )
 
 

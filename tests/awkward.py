@@ -158,7 +158,8 @@ def _agents(rng: random.Random) -> dict[str, list[dict]]:
     steps += episodes_of(8, [64, 64, 1, 200], 8192 - 128) + episodes_of(9, [9], 8188) + [step(10, 0, rng, state=None)]
     stored = [row | {"next_state": vector(rng, 4, 0.05), "stored_at": START} for row in steps]
     checkpoints = [
-        {"agent_id": agent, "episode": rng.choice([0, 50, 100]), "saved_at": at(second), "params": vector(rng, 770, 0.3)}
+        {"agent_id": agent, "episode": rng.choice([0, 50, 100]), "saved_at": at(second)}
+        | {"params": vector(rng, 770, 0.3)}
         for agent in (-2, 1, 5, 8, 99)
         for second in (0, 3, 4, 11, 150, 9999)
         if (agent, second) != (1, 0)

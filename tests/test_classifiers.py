@@ -136,7 +136,8 @@ def test_the_shared_q_network_values_terminal_steps_lower(spark, small_dir):
 def test_q_iteration_recovers_the_values_of_a_known_chain(spark):
     # From the first state, action 0 leads to the second; everything else ends the episode.
     first, second = [1.0, 0.0, 0.0, 0.0], [0.0, 1.0, 0.0, 0.0]
-    moves = [(first, 0, 5.0, second, False), *((s, a, 1.0, None, True) for s, a in ((first, 1), (second, 0), (second, 1)))]
+    moves = [(state, action, 1.0, None, True) for state, action in ((first, 1), (second, 0), (second, 1))]
+    moves.append((first, 0, 5.0, second, False))
     rows = [(0, seq, *move) for seq, move in enumerate(moves * 1200)]
     transitions = local_table(spark, rows, f"agent_id bigint, seq bigint, {EXPERIENCE_SCHEMA}")
     network = fit_q_network(transitions, replace(Q_NETWORK, epochs=10, rate=0.01)).network

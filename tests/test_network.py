@@ -22,7 +22,8 @@ def random_block(n_rows: int, width: int, n_outputs: int) -> pa.RecordBatch:
 
 @pytest.mark.parametrize("dropout", [0.0, 0.3])
 @pytest.mark.parametrize(
-    ("output", "objective"), [("sigmoid", Classification()), ("softmax", Classification()), ("linear", QRegression(0.9))]
+    ("output", "objective"),
+    [("sigmoid", Classification()), ("softmax", Classification()), ("linear", QRegression(0.9))],
 )
 def test_gradients_match_finite_differences(output, objective, dropout):
     shape = Network((4, 6, 5, 3), output)
@@ -94,7 +95,8 @@ def test_a_vector_of_another_width_is_an_error():
 @given(st.lists(st.lists(st.integers(0, 1), max_size=9), max_size=6), st.integers(1, 7))
 def test_cutting_batches_keeps_every_row_in_order(increments, n_rows):
     keys = np.cumsum([step for batch in increments for step in batch], dtype=np.int64)
-    batches = [pa.record_batch({"key": part}) for part in np.split(keys, np.cumsum(list(map(len, increments)), dtype=int))]
+    ends = np.cumsum(list(map(len, increments)), dtype=int)
+    batches = [pa.record_batch({"key": part}) for part in np.split(keys, ends)]
 
     def contents(pieces) -> list[list[int]]:
         parts = [piece["key"].to_pylist() for piece in pieces]
@@ -103,4 +105,5 @@ def test_cutting_batches_keeps_every_row_in_order(increments, n_rows):
 
     assert all(len(set(part)) == 1 for part in contents(piece for _, piece in runs(batches, ["key"])))
     assert all(len(part) == n_rows for part in contents(rebatch(batches, n_rows))[:-1])
-    assert sum(len(set(part)) for part in contents(whole_groups(batches, "key", n_rows))) == len(set(keys))
+    groups_per_batch = [len(set(part)) for part in contents(whole_groups(batches, "key", n_rows, n_groups=3))]
+    assert sum(groups_per_batch) == len(set(keys)) and max(groups_per_batch, default=0) <= 3

@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 
 from shardlearn.kernels.network import Network, seeded_rng
 from shardlearn.kernels.training import Classification, initial_state
-from shardlearn.operators import shards
+from shardlearn.operators import episodes, shards
 from shardlearn.operators.episodes import step_words
 from shardlearn.operators.ordering import sorted_slices, with_preceding, with_rank
 from shardlearn.operators.shards import SUMS_SCHEMA, TASK_ROWS, random_shards, shard_count, sum_vectors, unsharded
 from shardlearn.operators.site_training import train_by_site
 from shardlearn.operators.training import Trainer, train
-from shardlearn.plans.agents import experience, policy
+from shardlearn.plans.agents import experience, policy, sql
 from shardlearn.plans.bank import profile, scoring
 from shardlearn.plans.digits import examples as digit_examples
 from shardlearn.plans.digits import scoring as digit_scoring
 from shardlearn.plans.runs import scores, weights
 from shardlearn.settings import ARRAY_CLASSIFIER, TABULAR_CLASSIFIER, TrainingSpec
 from shardlearn.sources.local import local_table
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, rows_of, sql_rows
 
 SPEC = TrainingSpec(hidden=(8,), output="softmax", epochs=2, batch_size=10, precision="float64", min_shards=3)
 START = Network.random(SPEC.sizes(2, 3), SPEC.output, seeded_rng(0))
@@ -55,13 +55,29 @@ def test_one_large_group_is_ranked_in_even_slices(spark):
 
 
 def test_a_log_shrinks_to_words_however_often_its_steps_repeat(spark):
-    steps = spark.range(64_000).selectExpr(
-        "1L AS agent_id", "id % 6400 AS seq", "array(0F, 0F, 0F, 0F) AS state", "0 AS action", "1D AS reward", "false AS done"
-    )
+    content = ["array_repeat(0F, 4) AS state", "0 AS action", "1D AS reward", "false AS done"]
+    steps = spark.range(64_000).selectExpr("1L AS agent_id", "id % 6400 AS seq", *content)
     words = step_words(steps).where("logged <> 0")
     assert words.agg(F.count("*"), F.sum(F.bit_count("transition"))).first() == (100, 6399)
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (experience.build_transitions, sql.TRANSITIONS),
+        (experience.replay_window, sql.REPLAY_WINDOW),
+        (experience.episode_scores, sql.EPISODE_SCORES),
+        (experience.replay_batches_by_episode, None),
+        (policy.epsilon_greedy_actions, None),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_long_log_is_counted_in_blocks_with_the_same_result(spark, awkward_dir, monkeypatch, job, statement):
+    expected = sql_rows(awkward_dir, statement) if statement else rows_of(job(spark, awkward_dir))
+    monkeypatch.setattr(episodes, "BLOCK_SHIFT", 1)
+    assert_same_rows(job(spark, awkward_dir), expected)
+
+
 def test_shards_multiply_with_the_data_and_stay_within_their_size_limits():
     assert [shard_count(n, TABULAR_CLASSIFIER) for n in (0, 20_000, 45_000)] == [1, 1, 4]
     assert shard_count(10, ARRAY_CLASSIFIER) == 2

@@ -126,7 +126,8 @@ def test_saving_an_epoch_again_replaces_it_and_leaves_the_others(spark, tmp_path
 def test_a_rerun_replaces_the_feature_table(spark, tiny_dir, awkward_dir, tmp_path):
     deposit_feature_table_job(spark, awkward_dir, str(tmp_path))
     slots = deposit_feature_table_job(spark, tiny_dir, str(tmp_path))
-    assert read_published(spark, f"{tmp_path}/features").count() == slots.select("file_id", "line_no").distinct().count()
+    n_records = slots.select("file_id", "line_no").distinct().count()
+    assert read_published(spark, f"{tmp_path}/features").count() == n_records
 
 
 @pytest.mark.parametrize(
@@ -141,7 +142,7 @@ def test_a_rerun_replaces_the_feature_table(spark, tiny_dir, awkward_dir, tmp_pa
         ),
     ],
 )
-def test_whatever_is_not_accepted_is_quarantined_with_a_reason(spark, awkward_dir, tmp_path, job, table, source, reasons):
+def test_what_is_not_accepted_is_quarantined_with_a_reason(spark, awkward_dir, tmp_path, job, table, source, reasons):
     result = job(spark, awkward_dir, str(tmp_path))
     key = result.columns[0]
     refused = rows_of(quarantined(read_published(spark, f"{tmp_path}/{table}")))

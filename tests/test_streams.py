@@ -103,7 +103,7 @@ def test_pairing_keeps_little_state_once_neighbours_have_arrived(spark, make_dat
 
 
 @pytest.mark.parametrize("after_writes", [2, 3])
-def test_learning_from_steps_in_order_equals_the_batch_job(spark, tiny_dir, make_data, tmp_path, monkeypatch, after_writes):
+def test_learning_in_order_equals_the_batch_job(spark, tiny_dir, make_data, tmp_path, monkeypatch, after_writes):
     log = sorted(read_rows(tiny_dir, "agent_steps"), key=itemgetter("seq"))
     data_dir = make_data(agent_steps=log[:700])
     arguments = (spark, data_dir, str(tmp_path))
