@@ -7,10 +7,14 @@ def local_session(cores: int, **settings: str) -> SparkSession:
     """A session on this machine. On a cluster, take the session that ``spark-submit`` configures."""
     defaults = {
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
+        # Let all jobs and streams of the session share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Well-compressed arrays make small files that are costly to decode; let Spark split them.
         "spark.sql.files.openCostInBytes": "256k",
         # Short tasks, such as those of an epoch, otherwise wait on TCP acknowledgements.

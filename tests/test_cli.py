@@ -1,4 +1,7 @@
-"""Running jobs by name."""
+"""Running jobs by name, and as the documentation describes."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -6,8 +9,11 @@ from shardlearn.catalog import all_jobs
 from shardlearn.cli import main
 from shardlearn.plans.bank.sql import CATEGORY_VOCABULARY
 from shardlearn.sources.storage import read_published
+from shardlearn.sources.tables import read_table
 from tests.support import assert_same_rows, sql_rows
 
+ROOT = Path(__file__).parents[1]
+
 
 def test_a_job_writes_its_tables_and_its_result(spark, tiny_dir, tmp_path, capsys):
     main(["category_vocabulary", tiny_dir, "--out-dir", str(tmp_path)])
@@ -27,3 +33,13 @@ def test_an_option_that_the_job_lacks_is_an_error(capsys):
     with pytest.raises(SystemExit):
         main(["kurtosis_profile", "tables", "--every", "1 minute"])
     assert "does not take --every" in capsys.readouterr().err
+
+
+def test_the_job_list_in_the_docs_is_complete():
+    assert sorted(re.findall(r"^- `(\w+)`", (ROOT / "docs/jobs.md").read_text(), re.MULTILINE)) == list(all_jobs())
+
+
+def test_the_operator_example_in_the_readme_runs(spark, tiny_dir, tmp_path, capsys):
+    example = re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL)[-1]
+    exec(example, {"spark": spark, "calls": read_table(spark, tiny_dir, "bank_contacts"), "model_dir": str(tmp_path)})
+    assert "recall" in capsys.readouterr().out
