@@ -39,6 +39,7 @@ def squared_error(scores: Column, label: Column) -> Column:
     """Squared distance from the one-hot label, averaged over the outputs."""
 
     def term(score: Column, position: Column) -> Column:
-        return F.pow(score.cast("double") - (position == label).cast("double"), 2)
+        error = score.cast("double") - (position == label).cast("double")
+        return error * error
 
     return _mean_over_classes(scores, term)

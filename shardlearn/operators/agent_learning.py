@@ -65,7 +65,8 @@ class AgentLearners:
         Episodes need their ``transition_count``; transitions their ``ordinal`` and shaped rewards.
         """
         pending, resumed = episodes.select("agent_id", "episode", "transition_count"), []
-        if self._progress.next_batch():
+        first_batch = self._progress.next_batch()
+        if first_batch:
             pending, *resumed = self._skip_learned(pending)
         legs = sorted(leg for (leg,) in pending.select(self._leg_of("episode")).distinct().collect())
         work = self._draws_of(pending, transitions).withColumn("leg", self._leg_of("episode"))
@@ -73,13 +74,13 @@ class AgentLearners:
             work = publish(work.hint("rebalance", "leg"), output_folder(self.spark), ["leg"])
 
         handed_on = []
-        for leg in legs:
+        for batch, leg in enumerate(legs, first_batch):
             rows = work.where(F.col("leg") == leg).drop("leg")
             for states in (*resumed, *handed_on):
                 rows = rows.unionByName(states.where(self._leg_of("episode + 1") == leg), allowMissingColumns=True)
             learned = _by_agent(rows, ["episode", "draw"], _replay, self.settings, _LEARNED_SCHEMA)
             learned = learned.withColumn("checkpointed", F.col("episode") % self.settings.checkpoint_every == 0)
-            handed_on = [_last_states(self._progress.write(learned, self._progress.next_batch()))]
+            handed_on = [_last_states(self._progress.write(learned, batch))]
 
     def report(self) -> DataFrame:
         """Per learned episode: ``epsilon`` before its replay, ``checkpointed`` and ``replay_loss``."""

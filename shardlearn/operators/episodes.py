@@ -20,16 +20,26 @@ from shardlearn.operators.transitions import has_valid_state, is_sound_step, is_
 from shardlearn.settings import POLE_BALANCING, AgentSettings
 from shardlearn.sources.storage import materialize
 
-# A window covers at most one block of 16,384 words, which is about a million steps.
+# A block has 16,384 words, which is about a million steps. A span has four million blocks, and
+# the range of seq has room for no more spans than that, so every window is bounded.
 BLOCK_SHIFT = 14
+SPAN_SHIFT = 22
+
+
+def word_of_step() -> Column:
+    """The word that a step belongs to."""
+    return F.shiftright("seq", WORD_SHIFT).alias("word")
+
+
+def bitmap_of(fact: Column, offset: int = 0) -> Column:
+    """An aggregate that sets the bit of each step for which ``fact`` holds, or the bit ``offset`` away."""
+    bit = bitmaps.only(F.col("seq").bitwiseAND(WORD_SIZE - 1) + offset)
+    return F.bit_or(F.when(fact, bit).otherwise(0))
 
 
 def to_words(rows: DataFrame, **facts: Column) -> DataFrame:
-    """One bitmap per named condition on rows with ``agent_id`` and ``seq``. Works on streams."""
-    bit = bitmaps.only(F.col("seq").bitwiseAND(WORD_SIZE - 1))
-    return rows.groupBy("agent_id", F.shiftright("seq", WORD_SHIFT).alias("word")).agg(
-        *(F.bit_or(F.when(fact, bit).otherwise(0)).alias(name) for name, fact in facts.items())
-    )
+    """One bitmap per named condition on rows with ``agent_id`` and ``seq``."""
+    return rows.groupBy("agent_id", word_of_step()).agg(*(bitmap_of(fact).alias(name) for name, fact in facts.items()))
 
 
 def episode_words(steps: DataFrame) -> DataFrame:
@@ -40,19 +50,14 @@ def episode_words(steps: DataFrame) -> DataFrame:
 def step_words(steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
     """The bitmaps ``logged``, ``terminal`` and ``transition`` of a raw step log."""
     place, own = F.col("seq").bitwiseAND(WORD_SIZE - 1), F.col("_back") == 0
-    bit, observed = bitmaps.only(place), has_valid_state(settings)
-
-    def bitmap(fact: Column, position: Column = bit) -> Column:
-        return F.bit_or(F.when(fact, position).otherwise(0))
-
-    terminal = bitmap(own & is_terminal())
-    followed = bitmap(observed & ((place > 0) | ~own), bitmaps.only(place - 1))
+    terminal = bitmap_of(own & is_terminal())
+    followed = bitmap_of(has_valid_state(settings) & ((place > 0) | ~own), offset=-1)
     # The first step of a word also tells the word before it that its last step has a successor.
     visits = steps.withColumn("_back", F.explode(F.when(place == 0, F.lit([0, 1])).otherwise(F.lit([0]))))
-    return visits.groupBy("agent_id", (F.shiftright("seq", WORD_SHIFT) - F.col("_back")).alias("word")).agg(
-        bitmap(own).alias("logged"),
+    return visits.groupBy("agent_id", (word_of_step() - F.col("_back")).alias("word")).agg(
+        bitmap_of(own).alias("logged"),
         terminal.alias("terminal"),
-        bitmap(own & is_sound_step(settings)).bitwiseAND(terminal.bitwiseOR(followed)).alias("transition"),
+        bitmap_of(own & is_sound_step(settings)).bitwiseAND(terminal.bitwiseOR(followed)).alias("transition"),
     )
 
 
@@ -69,17 +74,26 @@ def word_block() -> Column:
 def _laid_out(words: DataFrame) -> DataFrame:
     """Store the words, so that the log is read only once, and partition them for running counts.
 
-    If any agent has more words than a block holds, they get a ``block`` and are partitioned by it.
+    If an agent has too many words for one window they get a ``block``, and if its log is so sparse
+    that it has too many blocks, a ``span`` of blocks as well.
     """
-    stored, keys = materialize(words), ["agent_id"]
-    [(most_words,)] = stored.groupBy("agent_id").count().agg(F.zeroifnull(F.max("count"))).collect()
+    stored = materialize(words)
+    logs = stored.groupBy("agent_id").agg(
+        F.count("*").alias("n_words"), (F.max(word_block()) - F.min(word_block())).alias("extent")
+    )
+    sizes = logs.agg(F.zeroifnull(F.max("n_words")), F.zeroifnull(F.max(F.least("n_words", "extent"))))
+    [(most_words, most_blocks)] = sizes.collect()
+    levels = {}
+    if most_blocks > 1 << SPAN_SHIFT:
+        levels["span"] = F.shiftright(word_block(), SPAN_SHIFT)
     if most_words > 1 << BLOCK_SHIFT:
-        stored, keys = stored.withColumn("block", word_block()), ["agent_id", "block"]
-    return stored.repartition(shuffle_width(words.sparkSession), *keys)
+        levels["block"] = word_block()
+    return stored.withColumns(levels).repartition(shuffle_width(words.sparkSession), "agent_id", *levels)
 
 
 def _along_the_log(words: DataFrame, **running) -> DataFrame:
-    return with_preceding(words, ["agent_id"], "block" if "block" in words.columns else None, ["word"], **running)
+    levels = [level for level in ("span", "block") if level in words.columns]
+    return with_preceding(words, ["agent_id"], levels, ["word"], **running)
 
 
 def index_words(words: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ order into blocks, work inside each block, and pass only one summary row per blo
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardlearn.functions.draws import random_bits
@@ -23,7 +23,7 @@ _ROW_NUMBER_BITS = 33
 def with_preceding(
     df: DataFrame,
     keys: Sequence[str],
-    block: str | None,
+    blocks: Sequence[str],
     order: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
@@ -31,35 +31,34 @@ def with_preceding(
 ) -> DataFrame:
     """Add, under the given names, sums and maxima over the earlier rows of each group of ``keys``.
 
-    Rows are ordered by ``block`` and then by ``order``; neither keys nor blocks may be null. Pass no
-    block only where every group is known to be small. Without earlier rows a sum is 0 and a maximum
-    null. The rows are shuffled once, but ``df`` is read twice and so should be cheap.
+    Rows are ordered by ``blocks``, which nest from coarse to fine, and then by ``order``. Neither keys
+    nor blocks may be null, and there may be no blocks only if every group is known to be small.
+    Without earlier rows a sum is 0 and a maximum null. The rows are shuffled once, but ``df`` is
+    read again for each level of blocks and so should be cheap.
     """
-    sums, maxima = sums or {}, maxima or {}
+    sums, maxima, partition = sums or {}, maxima or {}, [*keys, *blocks]
     aggregates = {name: F.sum(value) for name, value in sums.items()}
     aggregates |= {name: F.max(value) for name, value in maxima.items()}
-
-    def earlier(partition: Sequence[str], columns: Sequence[str]) -> WindowSpec:
-        window = Window.partitionBy(*partition).orderBy(*map(F.desc if descending else F.asc, columns))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    block_keys = [*keys, block] if block else list(keys)
-    earlier_rows = earlier(block_keys, order)
-    inside = {name: aggregate.over(earlier_rows) for name, aggregate in aggregates.items()}
+    window = Window.partitionBy(*partition).orderBy(*map(F.desc if descending else F.asc, order))
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    inside = {name: aggregate.over(earlier) for name, aggregate in aggregates.items()}
     counted = df.withColumns(inside | {name: F.zeroifnull(inside[name]) for name in sums})
-    if block is None:
+    if not blocks:
         return counted
 
-    earlier_blocks = earlier(keys, [block])
-    summaries = df.groupBy(*block_keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    carries = summaries.select(
-        *block_keys,
-        *(F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(f"_carried_{name}") for name in sums),
-        *(F.max(name).over(earlier_blocks).alias(f"_carried_{name}") for name in maxima),
+    carried = {name: f"_carried_{name}" for name in aggregates}
+    carries = with_preceding(
+        df.groupBy(*partition).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())),
+        keys,
+        blocks[:-1],
+        blocks[-1:],
+        sums={carried[name]: F.col(name) for name in sums},
+        maxima={carried[name]: F.col(name) for name in maxima},
+        descending=descending,
     )
-    totals = {name: F.col(name) + F.col(f"_carried_{name}") for name in sums}
-    totals |= {name: F.greatest(name, f"_carried_{name}") for name in maxima}
-    return counted.join(carries, block_keys).withColumns(totals).drop(*(f"_carried_{name}" for name in totals))
+    totals = {name: F.col(name) + F.col(carried[name]) for name in sums}
+    totals |= {name: F.greatest(name, carried[name]) for name in maxima}
+    return counted.join(carries.drop(*aggregates), partition).withColumns(totals).drop(*carried.values())
 
 
 def with_random_position(
@@ -73,7 +72,7 @@ def with_random_position(
     ticket = random_bits(seed, purpose, *keys, *identity)
     block_bits = min(shuffle_width(df.sparkSession), MAX_SLICES).bit_length() + 3
     drawn = df.withColumns({"_ticket": ticket, "_block": F.shiftright(ticket, 64 - block_bits)})
-    placed = with_preceding(drawn, keys, "_block", ["_ticket", *identity], sums={"position": F.lit(1)})
+    placed = with_preceding(drawn, keys, ["_block"], ["_ticket", *identity], sums={"position": F.lit(1)})
     return placed.select(*df.columns, "position")
 
 
@@ -92,7 +91,7 @@ def sorted_slices(df: DataFrame, order: Sequence[Column | str], at_most: int = M
 def with_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's place, from 0, in its group under an order without ties."""
     slices = sorted_slices(df, [*keys, *order])
-    return with_preceding(slices, keys, "_slice", ["_offset"], sums={name: F.lit(1)}).select(*df.columns, name)
+    return with_preceding(slices, keys, ["_slice"], ["_offset"], sums={name: F.lit(1)}).select(*df.columns, name)
 
 
 def newest(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -40,7 +40,7 @@ def q_learning_job(
 
     Writes ``transitions`` with its quarantine, the learners' ``progress`` with the checkpointed
     weights, and ``report``. Run again with the same ``out_dir``, it goes on where each agent
-    stopped, also over episodes that have been logged since.
+    stopped, also over episodes that have been logged since; what it has learned is not revised.
     """
     out_dir = output_folder(spark, out_dir)
     paired = pair_steps(read_table(spark, data_dir, "agent_steps"), settings)

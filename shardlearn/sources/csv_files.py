@@ -27,7 +27,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),
     )
-    numbered = with_preceding(lines, ["file_path"], "split_start", ["read_order"], sums={"earlier": F.lit(1)})
+    numbered = with_preceding(lines, ["file_path"], ["split_start"], ["read_order"], sums={"earlier": F.lit(1)})
     return numbered.select(
         F.xxhash64("file_path").alias("file_id"), (F.col("earlier") + 1).alias("line_no"), "line", "file_path"
     )

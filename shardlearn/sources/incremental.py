@@ -5,12 +5,13 @@ costs only its own rows: upserts are resolved when the table is read.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardlearn.sources.local import local_table
-from shardlearn.sources.storage import numbered_tables, publish
+from shardlearn.sources.storage import folder_bytes, numbered_tables, publish
 
 
 class AppendTable:
@@ -45,8 +46,9 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table in which a batch's rows for a key replace all earlier rows for that key.
 
-    Every ``snapshot_every`` batches the merged content is stored as a snapshot. A read merges
-    one snapshot with the batches after it, so a key has a bounded number of versions to resolve.
+    A read merges one snapshot with the batches after it. Every ``snapshot_every`` batches a new
+    snapshot is stored if those have outgrown the old one. Reads then stay close to the table's size,
+    and all snapshots together cost about twice what the batches did.
     """
 
     def __init__(
@@ -63,8 +65,8 @@ class UpsertTable(AppendTable):
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         stored = super().write(rows, batch)
-        if (batch + 1) % self.snapshot_every == 0 and batch not in self._folders("snapshot"):
-            publish(self.read(before=batch + 1), f"{self.path}/snapshot={batch}", self.partition_by)
+        if (batch + 1) % self.snapshot_every == 0 and self._outgrew_snapshot():
+            publish(self.read(), f"{self.path}/snapshot={batch}", self.partition_by)
         return stored
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -76,16 +78,25 @@ class UpsertTable(AppendTable):
 
     def read_with_batch(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """As ``read``, with the ``batch`` that wrote each row or, if later, took it into a snapshot."""
-        snapshots = self._folders("snapshot", before)
-        base = max(snapshots, default=-1)
-        batches = [folder for number, folder in self._folders("batch", before).items() if number > base]
+        snapshot, batches = self._parts(before)
         rows = self._scan(batches)
-        if snapshots:
-            snapshot = self.spark.read.schema(self.schema).parquet(snapshots[base])
-            rows = rows.unionByName(snapshot.withColumn("batch", F.lit(base)))
+        for number, folder in snapshot.items():
+            merged = self.spark.read.schema(self.schema).parquet(folder)
+            rows = rows.unionByName(merged.withColumn("batch", F.lit(number)))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(batches) + bool(snapshots) > 1:
+        if len(batches) + len(snapshot) > 1:
             newest = F.max("batch").over(Window.partitionBy(*self.key))
             rows = rows.withColumn("_current", F.col("batch") == newest).where("_current")
         return rows.drop("_current")
+
+    def _parts(self, before: int | None = None) -> tuple[dict[int, str], list[str]]:
+        """The newest snapshot by number, if there is one, and the folders of the batches after it."""
+        snapshot = dict(list(self._folders("snapshot", before).items())[-1:])
+        base = max(snapshot, default=-1)
+        return snapshot, [folder for number, folder in self._folders("batch", before).items() if number > base]
+
+    def _outgrew_snapshot(self) -> bool:
+        snapshot, batches = self._parts()
+        size = partial(folder_bytes, self.spark)
+        return sum(map(size, batches)) > sum(map(size, snapshot.values()))

@@ -2,7 +2,7 @@
 
 Each write of a table goes to a new ``version=<n>`` folder, and readers take the newest version
 that Spark has marked as committed. Nothing is overwritten or deleted, which makes replacement
-atomic on any file system and leaves the expiry of old versions to the storage's own rules.
+atomic on any file system and leaves it to the owner of the storage to remove old versions.
 """
 
 import tempfile
@@ -41,12 +41,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob on any file system Spark can read."""
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system and path objects, which reach whatever storage Spark can read."""
     context = spark.sparkContext
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    located = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(context._jsc.hadoopConfiguration()), located
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def folder_number(folder: str) -> int:

@@ -87,7 +87,7 @@ def _join_edges(edges: DataFrame, batch: int) -> DataFrame:
     """The finished episodes made of edge pieces, of which at least one was written in this batch."""
     spans = edges.withColumn("span", F.shiftright("block", _SPAN_SHIFT))
     closes = ~F.col("open")
-    numbered = with_preceding(spans, ["agent_id"], "span", ["block", "open"], sums={"run": closes.cast("int")})
+    numbered = with_preceding(spans, ["agent_id"], ["span"], ["block", "open"], sums={"run": closes.cast("int")})
     joined = numbered.groupBy("agent_id", "run").agg(
         F.min("first_seq").alias("first_seq"),
         F.max("last_seq").alias("last_seq"),

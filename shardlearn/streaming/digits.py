@@ -10,6 +10,7 @@ from shardlearn.plans.digits.examples import is_digit, packed_candidates
 from shardlearn.sources.incremental import AppendTable
 from shardlearn.sources.networks import read_saved_network
 from shardlearn.sources.storage import output_folder
+from shardlearn.streaming.repeats import drop_repeats
 from shardlearn.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
 _CELLS_SCHEMA = "split string, label bigint, prediction bigint, n bigint"
@@ -28,7 +29,7 @@ def stream_digit_evaluation(
     images = packed_candidates(pace.read(spark, data_dir, "digit_images"))
     scored = predict_class(predict_scores(images, read_saved_network(spark, data_dir, "digits")))
     labels = pace.read(spark, data_dir, "digit_labels").where(is_digit())
-    first_labels = labels.select("image_id", F.col("label").cast("bigint")).dropDuplicates(["image_id"])
+    first_labels = drop_repeats(labels.select("image_id", F.col("label").cast("bigint")), ["image_id"])
     matches = scored.select("image_id", "split", "prediction").join(first_labels, "image_id")
     cells = AppendTable(spark, f"{out_dir}/cells", _CELLS_SCHEMA)
 

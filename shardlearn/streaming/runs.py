@@ -13,6 +13,7 @@ from shardlearn.plans.runs.weights import UPLOAD_SIZES, by_position
 from shardlearn.sources.incremental import UpsertTable
 from shardlearn.sources.storage import output_folder
 from shardlearn.sources.tables import SCHEMAS
+from shardlearn.streaming.repeats import drop_repeats
 from shardlearn.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
 _METRICS_SCHEMA = "run_id bigint, split string, n bigint, accuracy double, loss double"
@@ -28,7 +29,7 @@ def stream_run_metrics(
     The state is the key of every example seen, which is what tells a late repeat from a new row.
     """
     out_dir, scores, label = output_folder(spark, out_dir), F.col("scores"), F.col("label")
-    metrics = (
+    graded = (
         pace.read(spark, data_dir, "score_log")
         .where(is_gradable())
         .select(
@@ -37,7 +38,9 @@ def stream_run_metrics(
             (argmax(scores) == label).cast("double").alias("right"),
             categorical_cross_entropy(scores, label).alias("loss"),
         )
-        .dropDuplicates(["run_id", "example_id"])
+    )
+    metrics = (
+        drop_repeats(graded, ["run_id", "example_id"])
         .groupBy(*RUN_AND_SPLIT)
         .agg(F.count("*").alias("n"), F.avg("right").alias("accuracy"), F.avg("loss").alias("loss"))
     )

@@ -35,10 +35,13 @@ def examples(spark, n_partitions: int):
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_values_carry_across_blocks(spark, descending):
-    rows = spark.range(-20, 40).selectExpr("id", "id % 2 = 0 AS key", "floor(id / 7) AS block", "id * id % 11 AS x")
+@pytest.mark.parametrize("blocks", [[], ["block"], ["span", "block"]])
+def test_running_values_carry_across_blocks(spark, blocks, descending):
+    rows = spark.range(-20, 40).selectExpr(
+        "id", "id % 2 = 0 AS key", "floor(id / 7) AS block", "floor(block / 3) AS span", "id * id % 11 AS x"
+    )
     running = {"sums": {"total": F.col("x")}, "maxima": {"peak": F.col("x")}}
-    result = with_preceding(rows, ["key"], "block", ["id"], descending=descending, **running).collect()
+    result = with_preceding(rows, ["key"], blocks, ["id"], descending=descending, **running).collect()
     for key in (False, True):
         group = sorted((row for row in result if row.key == key), key=lambda row: row.id, reverse=descending)
         earlier = [row.x for row in group[:-1]]
@@ -75,6 +78,7 @@ def test_a_log_shrinks_to_words_however_often_its_steps_repeat(spark):
 def test_a_long_log_is_counted_in_blocks_with_the_same_result(spark, awkward_dir, monkeypatch, job, statement):
     expected = sql_rows(awkward_dir, statement) if statement else rows_of(job(spark, awkward_dir))
     monkeypatch.setattr(episodes, "BLOCK_SHIFT", 1)
+    monkeypatch.setattr(episodes, "SPAN_SHIFT", 2)
     assert_same_rows(job(spark, awkward_dir), expected)
 
 
