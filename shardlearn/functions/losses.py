@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scores are kept this far from 0 and 1 before a logarithm, so every loss is finite.
-SCORE_MARGIN = 1e-7
+from shardlearn.settings import SCORE_MARGIN
 
 
 def _clipped(score: Column) -> Column:

@@ -57,14 +57,14 @@ def one_hot_label(label: Column, n_classes: int, element_type: str = "float") ->
     return F.array(*((label == position).cast(element_type) for position in range(n_classes)))
 
 
-def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
-    """A ``struct<size, indices, values>`` that lists only a vector's non-zero slots."""
-    return F.struct(size.alias("size"), indices.alias("indices"), values.alias("values"))
+def sparse_vector(size: Column | int, indices: Column, values: Column) -> Column:
+    """A ``struct<size, indices, values>`` of a vector's non-zero slots; entries that are null are left out.
 
-
-def array_if(condition: Column, element: Column) -> Column:
-    """``[element]`` where the condition holds, otherwise the empty array."""
-    return F.when(condition, F.array(element)).otherwise(F.array())
+    Compacting also keeps the expression out of whole-stage code, which for a wide table would grow
+    too long for the JVM to compile.
+    """
+    indices, values = F.array_compact(indices), F.array_compact(values)
+    return F.struct(F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
 
 
 def empty_if_null(vector: Column) -> Column:

@@ -10,10 +10,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shardlearn.functions.losses import SCORE_MARGIN
 from shardlearn.kernels.arrow import to_matrix
 from shardlearn.kernels.network import Network, adam_schedule, adam_update
-from shardlearn.settings import TrainingSpec
+from shardlearn.settings import SCORE_MARGIN, TrainingSpec
 
 # Inputs, targets, and the weight of each output in the slope of the loss.
 Examples = tuple[np.ndarray, np.ndarray, np.ndarray]

@@ -18,6 +18,7 @@ from shardlearn.kernels.arrow import run_starts, to_lists, to_matrix
 from shardlearn.kernels.network import Network, parameter_count
 from shardlearn.operators.ordering import sorted_slices
 from shardlearn.operators.partitioning import per_block
+from shardlearn.operators.transitions import STEP_KEY, distinct_states
 from shardlearn.settings import POLE_BALANCING, AgentSettings
 
 # The columns that name a checkpoint among those of its agent.
@@ -33,20 +34,21 @@ _MAX_CARRY_BYTES = 64 << 20
 def q_under_own_network(
     steps: DataFrame, checkpoints: DataFrame, settings: AgentSettings = POLE_BALANCING
 ) -> DataFrame:
-    """Replace ``state`` with its values ``q`` under the agent's only row in ``checkpoints``.
+    """The values ``q`` of each distinct step's valid state, under its agent's only row in ``checkpoints``.
 
-    Also adds that checkpoint's ``episode`` and ``saved_at``. Agents without one are left out.
+    Also gives the step's ``action`` and that checkpoint's ``episode`` and ``saved_at``. Agents
+    without a checkpoint are left out.
     """
     block = F.shiftright("seq", _BLOCK_SHIFT)
     networks = per_block(steps, _as_networks(checkpoints), "agent_id", block)
     timeline = (
-        steps.withColumn("_block", block)
+        distinct_states(steps, settings, keep=["action"])
+        .withColumn("_block", block)
         .unionByName(networks, allowMissingColumns=True)
         .repartition("agent_id", "_block")
         .sortWithinPartitions("agent_id", F.col("network").isNull())
     )
-    keep = [column for column in steps.columns if column != "state"]
-    return _score_timeline(timeline, settings.sizes, keep, {"q": "state"})
+    return _score_timeline(timeline, settings.sizes, [*STEP_KEY, "action"], {"q": "state"})
 
 
 def q_as_of(transitions: DataFrame, checkpoints: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:

@@ -17,7 +17,7 @@ from shardlearn.operators.shards import random_shards
 from shardlearn.operators.training import train
 from shardlearn.settings import ARRAY_CLASSIFIER, TABULAR_CLASSIFIER, TrainingSpec
 from shardlearn.sources.networks import load_network, save_network
-from shardlearn.sources.storage import numbered_tables, unused_number
+from shardlearn.sources.storage import committed_versions, folder_number, unused_number
 
 
 class NetworkClassifier(Estimator):
@@ -88,16 +88,17 @@ class TabularModel(Model):
         spark = self.encoder.vocabulary.table.sparkSession
         folder = f"{path}/generation={unused_number(spark, path, 'generation')}"
         self.encoder.save(f"{folder}/encoder")
-        save_network(spark, self.classifier.network, folder)
+        save_network(spark, self.classifier.network, f"{folder}/network")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TabularModel":
         """Read the newest complete generation written by ``save``."""
-        generations = numbered_tables(spark, path, "generation")
-        if not generations:
+        networks = committed_versions(spark, f"{path}/generation=*/network")
+        if not networks:
             raise FileNotFoundError(f"no complete model at {path}")
-        folder = f"{path}/generation={max(generations)}"
-        return cls(FeatureEncoderModel.load(spark, f"{folder}/encoder"), NetworkModel(load_network(spark, folder)))
+        folder = max((network.rpartition("/network/")[0] for network in networks), key=folder_number)
+        encoder = FeatureEncoderModel.load(spark, f"{folder}/encoder")
+        return cls(encoder, NetworkModel(load_network(spark, f"{folder}/network")))
 
 
 def fit_tabular_classifier(

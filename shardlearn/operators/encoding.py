@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shardlearn.functions.vectors import array_if, sparse_vector
+from shardlearn.functions.vectors import sparse_vector
 from shardlearn.operators.profiling import sample_deviation
 from shardlearn.operators.vocabulary import Vocabulary
 
@@ -35,7 +35,7 @@ def one_hot_encode(df: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
 
     def indicators(index: Column, width: int) -> Column:
         is_hot = index < width
-        return sparse_vector(F.lit(width), array_if(is_hot, index.cast("int")), array_if(is_hot, F.lit(1.0)))
+        return sparse_vector(width, F.array(F.when(is_hot, index.cast("int"))), F.array(F.when(is_hot, 1.0)))
 
     return df.withColumns(
         {
@@ -85,9 +85,7 @@ def assemble_features(
                 offset += width
             slots.append(F.array(*(slot for slot, _ in entries)))
             values.append(F.array(*(value for _, value in entries)))
-    # array_compact also keeps this out of whole-stage code, where a wide table would outgrow the JIT compiler.
-    vector = sparse_vector(F.lit(offset), F.array_compact(F.concat(*slots)), F.array_compact(F.concat(*values)))
-    return df.withColumn(output, vector)
+    return df.withColumn(output, sparse_vector(offset, F.concat(*slots), F.concat(*values)))
 
 
 def _vector_entries(vector: Column, kind: ArrayType | StructType) -> tuple[Column, Column, Column]:

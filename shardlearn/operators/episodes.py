@@ -102,6 +102,11 @@ def index_words(words: DataFrame) -> DataFrame:
     return _along_the_log(_laid_out(words), sums={f"{name}_before": F.bit_count(name) for name in names})
 
 
+def step_index(steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
+    """The index of a raw step log."""
+    return index_words(step_words(steps, settings))
+
+
 def _seq(place: Column) -> Column:
     return F.shiftleft("word", WORD_SHIFT) + place
 
@@ -197,17 +202,23 @@ def _with_replays(index: DataFrame, settings: AgentSettings) -> DataFrame:
     return _along_the_log(index.withColumn("replay", replay), sums={"replay_before": F.bit_count("replay")})
 
 
-def epsilon_schedule(index: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
+def epsilon_schedule(steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
     """The ``episode_table`` with ``replays_before`` each episode and the ``epsilon`` in force in it."""
     replayed = F.col("finished") & (F.col("transition_count") > settings.replay_size)
     replays_before = F.col("replay_count") - replayed.cast("int")
-    return episode_table(_with_replays(index, settings)).withColumns(
+    return episode_table(_with_replays(step_index(steps, settings), settings)).withColumns(
         {"replays_before": replays_before, "epsilon": epsilon_after(replays_before, settings)}
     )
 
 
-def step_epsilons(index: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
+def episode_scores(steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
+    """The ``score``, ``last_seq`` and ``epsilon`` of every finished episode."""
+    finished = epsilon_schedule(steps, settings).where("finished")
+    return finished.select("agent_id", "episode", "score", "last_seq", "epsilon")
+
+
+def step_epsilons(steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
     """For every step, the ``epsilon`` in force when it was taken."""
     epsilon = epsilon_after(_count_before("replay", F.col("place")), settings)
-    steps = _each_member(_with_replays(index, settings), F.col("logged"))
-    return steps.select("agent_id", "seq", epsilon.alias("epsilon"))
+    index = _with_replays(step_index(steps, settings), settings)
+    return _each_member(index, F.col("logged")).select("agent_id", "seq", epsilon.alias("epsilon"))

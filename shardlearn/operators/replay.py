@@ -1,4 +1,4 @@
-"""Replay memories and the batches drawn from them (Mnih et al. 2015).
+"""Numbered transitions, replay memories and the batches drawn from them (Mnih et al. 2015).
 
 A batch is drawn as positions in the memory and then joined to the transitions at those positions,
 so no memory is ever copied per episode.
@@ -8,12 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.functions.draws import distinct_draws, random_bits
-from shardlearn.operators.episodes import newest_transitions, step_words, to_words
+from shardlearn.operators.episodes import (
+    episode_words,
+    index_words,
+    newest_transitions,
+    step_numbers,
+    step_words,
+    to_words,
+)
 from shardlearn.operators.partitioning import join_expanded
-from shardlearn.operators.transitions import STEP_KEY, shape_terminal_reward, transitions_of
+from shardlearn.operators.transitions import EXPERIENCE, STEP_KEY, pair_steps, shape_terminal_reward, transitions_of
 from shardlearn.settings import POLE_BALANCING, AgentSettings
 
 
+def build_transitions(steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
+    """The rows of ``pair_steps``, each with its ``episode`` and its number ``step`` within it."""
+    numbered = step_numbers(index_words(episode_words(steps)))
+    paired = join_expanded(pair_steps(steps, settings), numbered, STEP_KEY)
+    return paired.select(*numbered.columns, *EXPERIENCE, "reason")
+
+
 def replay_window(steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
     """Each agent's memory: its newest transitions, with their ``recency`` and shaped rewards."""
     remembered = newest_transitions(step_words(steps, settings), settings.memory_capacity)

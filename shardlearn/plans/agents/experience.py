@@ -7,24 +7,12 @@ from shardlearn.catalog import job
 from shardlearn.operators import episodes, replay
 from shardlearn.operators.partitioning import join_expanded
 from shardlearn.operators.profiling import approx_quantiles
-from shardlearn.operators.transitions import (
-    EXPERIENCE,
-    STEP_KEY,
-    is_usable,
-    pair_steps,
-    shape_terminal_reward,
-    usable_transitions,
-)
+from shardlearn.operators.transitions import STEP_KEY, is_usable, shape_terminal_reward, usable_transitions
 from shardlearn.settings import POLE_BALANCING
 from shardlearn.sources.storage import accepted, output_folder, publish, publish_with_quarantine
 from shardlearn.sources.tables import read_table
 
 
-def step_index(steps: DataFrame) -> DataFrame:
-    """The bitmap index of a step log."""
-    return episodes.index_words(episodes.step_words(steps))
-
-
 @job
 def state_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the state width of each agent's log, which sizes its network's input, and flag ragged logs."""
@@ -54,9 +42,7 @@ def build_transitions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes ``transitions``, in which the steps that give no transition are quarantined.
     """
-    steps = read_table(spark, data_dir, "agent_steps")
-    numbered = episodes.step_numbers(episodes.index_words(episodes.episode_words(steps)))
-    table = join_expanded(pair_steps(steps), numbered, STEP_KEY).select(*numbered.columns, *EXPERIENCE, "reason")
+    table = replay.build_transitions(read_table(spark, data_dir, "agent_steps"))
     return accepted(publish_with_quarantine(table, f"{output_folder(spark, out_dir)}/transitions"))
 
 
@@ -87,7 +73,7 @@ def replay_batches_by_episode(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These are the batches that ``q_learning_job`` learns from.
     """
-    index = step_index(read_table(spark, data_dir, "agent_steps"))
+    index = episodes.step_index(read_table(spark, data_dir, "agent_steps"))
     draws = replay.episode_draws(episodes.episode_table(index).where("finished"))
     drawn = join_expanded(draws, episodes.transition_numbers(index), ["agent_id", "ordinal"])
     return drawn.select("agent_id", "episode", "draw", "memory_size", "seq", "recency")
@@ -96,15 +82,14 @@ def replay_batches_by_episode(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def epsilon_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the exploration rate in force in each episode of each agent, finished or not."""
-    schedule = episodes.epsilon_schedule(step_index(read_table(spark, data_dir, "agent_steps")))
+    schedule = episodes.epsilon_schedule(read_table(spark, data_dir, "agent_steps"))
     return schedule.select("agent_id", "episode", "replays_before", "epsilon")
 
 
 @job
 def episode_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the score, which is the number of steps survived, and exploration rate of every finished episode."""
-    schedule = episodes.epsilon_schedule(step_index(read_table(spark, data_dir, "agent_steps")))
-    return schedule.where("finished").select("agent_id", "episode", "score", "last_seq", "epsilon")
+    return episodes.episode_scores(read_table(spark, data_dir, "agent_steps"))
 
 
 @job

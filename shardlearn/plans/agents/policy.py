@@ -18,7 +18,6 @@ from shardlearn.operators.transitions import (
     usable_transitions,
 )
 from shardlearn.operators.weights import newest_checkpoints, sound_weights
-from shardlearn.plans.agents.experience import step_index
 from shardlearn.settings import POLE_BALANCING
 from shardlearn.sources.networks import read_saved_network
 from shardlearn.sources.storage import output_folder, publish
@@ -42,7 +41,7 @@ def greedy_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def epsilon_greedy_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose an action for every logged state: at random with its episode's epsilon, otherwise the best."""
     log = read_table(spark, data_dir, "agent_steps")
-    steps = join_expanded(distinct_states(log), step_epsilons(step_index(log)), STEP_KEY)
+    steps = join_expanded(distinct_states(log), step_epsilons(log), STEP_KEY)
     chosen = qvalues.epsilon_greedy(steps, control_network(spark, data_dir))
     return chosen.select(*STEP_KEY, "epsilon", "greedy_action", "explored", "chosen_action")
 
@@ -69,7 +68,7 @@ def agent_policy_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each agent's log through its newest checkpoint and see how often that policy acts the same."""
     log = read_table(spark, data_dir, "agent_steps").where(has_known_action(POLE_BALANCING))
     checkpoints = newest_checkpoints(read_table(spark, data_dir, "agent_checkpoints"), POLE_BALANCING.sizes)
-    valued = q_under_own_network(distinct_states(log, keep=["action"]), checkpoints)
+    valued = q_under_own_network(log, checkpoints)
     n_steps, n_agree = F.count("*"), F.count_if(F.col("action") == argmax(F.col("q")))
     return valued.groupBy("agent_id", "episode").agg(
         n_steps.alias("n_steps"),

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 DEFAULT_SEED = 1234
 
+# Scores are kept this far from 0 and 1 before a logarithm, so every loss is finite.
+SCORE_MARGIN = 1e-7
+
 
 @dataclass(frozen=True)
 class TrainingSpec:

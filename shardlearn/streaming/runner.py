@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams that start from several threads take turns at changing the session's settings.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -51,7 +55,7 @@ def run_stream(
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
+    with _STARTING, _state_defaults(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{out_dir}/stream").start()
     try:
         query.awaitTermination()
