@@ -18,6 +18,10 @@ from shardlearn.settings import AgentSettings
 _STACK_SIZE = 48
 _STRETCH = 128
 
+# NumPy takes constants faster as arrays than as Python floats.
+_ZERO = np.array(0.0)
+_DECAYS = tuple(map(np.array, ADAM_DECAYS))
+
 
 class Experience:
     """Transitions as arrays. ``states`` has the state and the next as two columns, over a 1 for the bias."""
@@ -54,16 +58,20 @@ def learn_in_order(
     """
     states, counts = states.copy(), ends - starts
     longest_first = np.argsort(-counts, kind="stable")
-    for stack in np.split(longest_first, range(_STACK_SIZE, len(counts), _STACK_SIZE)):
-        parts = [part.copy() for part in np.split(states[stack, :-1], 3, axis=1)]
-        lengths, done_before = counts[stack], states[stack, -1]
+    for agents in np.split(longest_first, range(_STACK_SIZE, len(counts), _STACK_SIZE)):
+        params, mean, square = (part.copy() for part in np.split(states[agents, :-1], 3, axis=1))
+        lengths, updates_before = counts[agents], states[agents, -1]
+        # The stack shrinks whenever an agent runs out of transitions.
         for first, last in pairwise(np.union1d(lengths, np.arange(0, lengths.max(initial=0), _STRETCH))):
-            n_active, turns = np.count_nonzero(lengths >= last), np.arange(first, last)[:, None]
-            # A lone agent drops the stacking axis, which lets NumPy take its fastest paths.
-            active = slice(n_active) if n_active > 1 else 0
-            numbers = (done_before + turns + 1)[:, active, None]
-            _update([part[active] for part in parts], experience, (starts[stack] + turns)[:, active], numbers, settings)
-        states[stack] = np.column_stack([*parts, done_before + lengths])
+            turns, n_active = np.arange(first, last)[:, None], np.count_nonzero(lengths >= last)
+            rows, numbers = starts[agents] + turns, updates_before + turns + 1
+            if n_active > 1:
+                stack = _Stack(params[:n_active], mean[:n_active], square[:n_active], settings)
+                stack.learn(experience, rows[:, :n_active], numbers[:, :n_active, None])
+            else:
+                # A lone agent drops the stacking axis, which lets NumPy take its fastest paths.
+                _Stack(params[0], mean[0], square[0], settings).learn(experience, rows[:, 0], numbers[:, 0])
+        states[agents] = np.column_stack([params, mean, square, updates_before + lengths])
     return states
 
 
@@ -84,48 +92,61 @@ def learn_with_pauses(
     return snapshots
 
 
-def _update(
-    parts: list[np.ndarray], experience: Experience, rows: np.ndarray, numbers: np.ndarray, settings: AgentSettings
-) -> None:
-    """Apply the transitions ``rows[turn]`` to parameters and moments, as updates ``numbers[turn]``.
+class _Stack:
+    """The networks of some agents, updated in place and in step with one another.
 
-    The loop's cost is its number of NumPy calls, so every buffer and view is made beforehand.
+    An update costs what its NumPy calls cost, so every buffer and view is made beforehand. As in
+    ``Experience``, a layer's values have a column for the state and one for the next state.
     """
-    (params, mean, square), sizes, n_actions = parts, settings.sizes, settings.n_actions
-    stack, gradient = params.shape[:-1], np.empty_like(params)
-    product = np.matmul if stack else np.ndarray.dot
-    layers, gradients = layer_views(params, sizes), layer_views(gradient, sizes)
-    forward, backward = [], []
-    for size, layer, next_layer, next_gradient in zip(sizes[1:], layers, layers[1:], gradients[1:], strict=False):
-        values, slopes = np.ones((*stack, size + 1, 2)), np.empty((*stack, size, 2))
-        forward.append((layer.mT, values[..., :-1, :], values))
-        backward.insert(0, (values, next_gradient, next_layer[..., :-1, :], values[..., :-1, :], slopes))
-    terms = np.ones((*stack, 2 * n_actions + 2, 1))
-    output_layer, q, best_next = layers[-1].mT, terms[..., :-2, :].reshape(*stack, n_actions, 2), terms[..., -2, :]
-    first_next, *other_next = (q[..., action % n_actions, 1:] for action in range(max(n_actions, 2)))
-    errors = np.empty((*rows.shape, n_actions, 2))
-    zero, *decays = map(np.array, (0.0, *ADAM_DECAYS))
-    maps, flat_errors = experience.slope_maps(rows, n_actions), errors.reshape(*rows.shape, -1, 1)
-
-    for inputs, slope_map, slope, flat_slope, step_size, guard in zip(
-        experience.states[rows], maps, errors, flat_errors, *adam_schedule(settings.rate, numbers), strict=True
-    ):
-        below, best = inputs, first_next
-        for weights, units, values in forward:
-            product(weights, below, units)
-            below = np.maximum(values, zero, out=values)
-        product(output_layer, below, q)
-        for other in other_next:
-            best = np.maximum(best, other, out=best_next)
-        product(slope_map, terms, flat_slope)
-        for values, layer_gradient, weights, units, slopes in backward:
-            product(values, slope.mT, layer_gradient)
-            slope = product(weights, slope, slopes)
-            slope *= np.sign(units)
-        product(inputs, slope.mT, gradients[0])
-        adam_update(params, mean, square, gradient, step_size, guard, decays)
 
-    # The moments of dead units decay into subnormal numbers, which are slow and move no weight.
-    for moment in (mean, square):
-        moment[np.abs(moment) < 1e-200] = 0
-    experience.losses[rows] = np.square(errors).sum(axis=(-2, -1)) * n_actions / 4
+    def __init__(self, params: np.ndarray, mean: np.ndarray, square: np.ndarray, settings: AgentSettings):
+        agents, n_actions = params.shape[:-1], settings.n_actions
+        gradient = np.empty_like(params)
+        layers, gradients = layer_views(params, settings.sizes), layer_views(gradient, settings.sizes)
+        self.settings = settings
+        self.adam_arrays = (params, mean, square, gradient)
+        self.product = np.matmul if agents else np.ndarray.dot
+
+        self.forward, self.backward = [], []
+        for layer, size in enumerate(settings.hidden):
+            values, slopes = np.ones((*agents, size + 1, 2)), np.empty((*agents, size, 2))
+            units = values[..., :-1, :]
+            self.forward.append((layers[layer].mT, units, values))
+            self.backward.insert(0, (values, gradients[layer + 1], layers[layer + 1][..., :-1, :], units, slopes))
+        self.output_layer, self.first_gradient = layers[-1].mT, gradients[0]
+
+        # The vector that a slope map takes, and views of its parts.
+        self.terms = np.ones((*agents, 2 * n_actions + 2, 1))
+        self.q = self.terms[..., :-2, :].reshape(*agents, n_actions, 2)
+        self.best_next = self.terms[..., -2, :]
+        self.next_values = [self.q[..., action, 1:] for action in range(n_actions)]
+
+    def learn(self, experience: Experience, rows: np.ndarray, numbers: np.ndarray) -> None:
+        """Apply the transitions ``rows[turn]`` as the agents' updates ``numbers[turn]``, turn by turn."""
+        n_actions = self.settings.n_actions
+        maps, slopes = experience.slope_maps(rows, n_actions), np.empty((*rows.shape, 2 * n_actions, 1))
+        step_sizes, guards = adam_schedule(self.settings.rate, numbers)
+        for turn, inputs in enumerate(experience.states[rows]):
+            self._evaluate(inputs)
+            self._backpropagate(inputs, self.product(maps[turn], self.terms, slopes[turn]).reshape(self.q.shape))
+            adam_update(*self.adam_arrays, step_sizes[turn, ...], guards[turn, ...], _DECAYS)
+        # The moments of dead units decay into subnormal numbers, which are slow and move no weight.
+        for moment in self.adam_arrays[1:3]:
+            moment[np.abs(moment) < 1e-200] = 0
+        experience.losses[rows] = np.square(slopes).sum(axis=(-2, -1)) * n_actions / 4
+
+    def _evaluate(self, values: np.ndarray) -> None:
+        for weights, units, with_bias in self.forward:
+            self.product(weights, values, units)
+            values = np.maximum(with_bias, _ZERO, out=with_bias)
+        self.product(self.output_layer, values, self.q)
+        np.maximum(self.next_values[0], self.next_values[-1], out=self.best_next)
+        for value in self.next_values[1:-1]:
+            np.maximum(self.best_next, value, out=self.best_next)
+
+    def _backpropagate(self, inputs: np.ndarray, slope: np.ndarray) -> None:
+        for values, gradient, weights, units, slopes in self.backward:
+            self.product(values, slope.mT, gradient)
+            slope = self.product(weights, slope, slopes)
+            slope *= np.sign(units)
+        self.product(inputs, slope.mT, self.first_gradient)

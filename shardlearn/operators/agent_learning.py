@@ -96,12 +96,15 @@ class AgentLearners:
 
     def _skip_learned(self, episodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The episodes that are not stored yet, and the states from which their agents go on."""
-        progress = self._progress.read()
-        reached = progress.groupBy("agent_id").agg(F.max("episode").alias("reached"))
+        reached = (
+            self._progress.read_with_batch()
+            .groupBy("agent_id")
+            .agg(F.max("episode").alias("reached"), F.max("batch").alias("batch"))
+        )
         compared = join_by_block(episodes, reached, "agent_id", self._leg_of("episode"))
         pending = materialize(compared.where(F.col("episode") > F.coalesce("reached", F.lit(-1))))
-        last_learned = pending.select("agent_id", F.col("reached").alias("episode")).distinct()
-        return pending, materialize(_last_states(progress).join(last_learned, ["agent_id", "episode"]))
+        last_legs = self._progress.look_up(pending.select("agent_id", "batch").distinct())
+        return pending, materialize(_last_states(last_legs))
 
     def _draws_of(self, episodes: DataFrame, transitions: DataFrame) -> DataFrame:
         """A row for each drawn transition, and one without a ``draw`` for each episode that has no replay."""

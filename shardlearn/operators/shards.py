@@ -20,10 +20,13 @@ from shardlearn.operators.sampling import assign_shards, validation_split
 from shardlearn.settings import TrainingSpec
 
 # Shards multiply up to this number and then grow, because averaging fewer, longer passes learns
-# more per epoch. Beyond TASK_ROWS they multiply again, so a lost task is always cheap to redo.
+# more per epoch. Beyond TASK_ROWS they multiply again, so a lost task stays cheap to redo.
 PREFERRED_SHARDS = 1_024
 TASK_ROWS = 1_000_000
 
+# A shuffle into more partitions than this is too fragmented, so tasks then take several shards.
+MAX_TASKS = 65_536
+
 # Rows are reshuffled within blocks, which hold at most this many.
 MAX_BLOCK_ROWS = 32_768
 
@@ -42,7 +45,7 @@ def shard_count(n_rows: int, spec: TrainingSpec) -> int:
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to use every core and to keep each task short."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / TASK_ROWS))
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(n_rows / TASK_ROWS), MAX_TASKS))
 
 
 def random_shards(examples: DataFrame, key: Sequence[str], spec: TrainingSpec) -> DataFrame:

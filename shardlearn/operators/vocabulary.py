@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,19 +33,18 @@ class Vocabulary:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], frequent_limit: int = FREQUENT_LIMIT) -> "Vocabulary":
         """Count and number the non-null values of all the columns together."""
-        counts = category_counts(df, columns)
         order = [F.desc("n"), F.asc("category")]
         # Spark keeps only the leading rows of each partition before this window's shuffle.
         place = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
-        leading = counts.withColumn("place", place).where(F.col("place") <= frequent_limit + 1)
-        rows = [(row.column_name, row.category, row.n, row.place - 1) for row in leading.collect()]
-        large = sorted({column for column, _, _, index in rows if index == frequent_limit})
-        table = local_table(df.sparkSession, [row for row in rows if row[0] not in large], VOCABULARY_SCHEMA)
+        leading = category_counts(df, columns).withColumn("place", place).where(F.col("place") <= frequent_limit + 1)
+        rows = sorted(leading.collect(), key=attrgetter("place"))
+        large = [row.column_name for row in rows if row.place > frequent_limit]
+        whole = [(row.column_name, row.category, row.n, row.place - 1) for row in rows if row.column_name not in large]
+        table = local_table(df.sparkSession, whole, VOCABULARY_SCHEMA)
         if large:
             ranked = with_rank(category_counts(df, large), ["column_name"], order, "category_index")
             return cls.from_table(materialize(table.unionByName(ranked)), columns, frequent_limit)
-        rows.sort(key=lambda row: row[3])
-        frequent = {column: [row[1] for row in rows if row[0] == column] for column in columns}
+        frequent = {column: [row.category for row in rows if row.column_name == column] for column in columns}
         return cls(table, {column: len(values) for column, values in frequent.items()}, frequent)
 
     @classmethod

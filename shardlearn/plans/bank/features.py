@@ -7,6 +7,7 @@ from shardlearn.catalog import job
 from shardlearn.operators import sampling
 from shardlearn.operators.encoding import fit_deviations, index_categories, index_label, one_hot_encode, standard_scale
 from shardlearn.operators.features import FeatureEncoder, FeatureEncoderModel, feature_pipeline
+from shardlearn.operators.partitioning import spread
 from shardlearn.operators.vocabulary import Vocabulary, category_counts
 from shardlearn.plans.bank.records import (
     CONTACT_ROLES,
@@ -36,7 +37,7 @@ def one_hot_categories(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     contacts, columns = read_table(spark, data_dir, "bank_contacts"), CONTACT_ROLES.categorical
     vocabulary = Vocabulary.fit(contacts, columns)
-    indexed = index_categories(contacts.select("id", *columns), columns, vocabulary, ["id"])
+    indexed = index_categories(spread(contacts.select("id", *columns), "id"), columns, vocabulary, ["id"])
     encoded = one_hot_encode(indexed, vocabulary.sizes).drop(*columns)
     stored = publish(encoded, f"{output_folder(spark, out_dir)}/indicators")
     per_column = ", ".join(f"'{column}', {column}_index, {column}_class_vec" for column in columns)

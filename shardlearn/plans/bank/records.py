@@ -14,6 +14,7 @@ from shardlearn.sources.csv_files import read_csv_lines
 from shardlearn.sources.storage import accepted, publish_with_quarantine
 from shardlearn.sources.tables import SCHEMAS, read_table
 
+# The columns that the deposit classifier learns from, in the order of their slots, and its label.
 CONTACT_ROLES = ColumnRoles(
     key=["id"],
     categorical=["job", "marital", "education", "in_default", "housing", "loan", "contact", "poutcome"],

@@ -39,6 +39,6 @@ def merge_worker_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpoint_save(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each run's merged weights at every fiftieth epoch in ``checkpoints``, and read the store back."""
     path = f"{output_folder(spark, out_dir)}/checkpoints"
-    weights = explode_weights(_merged_models(spark, data_dir).select("run_id", "epoch", "params"), UPLOAD_SIZES)
-    save_checkpoint(weights, path)
-    return load_all_checkpoints(spark, path, weights.schema)
+    models = _merged_models(spark, data_dir).select("run_id", "epoch", "params")
+    save_checkpoint(models, path)
+    return explode_weights(load_all_checkpoints(spark, path, models.schema), UPLOAD_SIZES)

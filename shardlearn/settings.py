@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 DEFAULT_SEED = 1234
 
+# Weights are kept at every episode or epoch whose number is a multiple of this.
+CHECKPOINT_EVERY = 50
+
 # Scores are kept this far from 0 and 1 before a logarithm, so every loss is finite.
 SCORE_MARGIN = 1e-7
 
@@ -29,7 +32,9 @@ class TrainingSpec:
     # Longer gradients are shortened to this, which keeps a run on badly scaled inputs finite.
     max_gradient_norm: float | None = None
     validation_fraction: float = 0.0
+    # Whether a shard's rows come in a new random order in every epoch.
     reshuffle: bool = True
+    # There are more than min_shards shards only if each then has min_shard_rows.
     min_shards: int = 1
     min_shard_rows: int = 10_000
     precision: str = "float32"
@@ -46,6 +51,7 @@ class TrainingSpec:
         return (n_inputs, *self.hidden, n_outputs)
 
 
+# For encoded table rows: one sigmoid per class, under binary cross-entropy.
 TABULAR_CLASSIFIER = TrainingSpec(
     hidden=(256, 256),
     output="sigmoid",
@@ -57,6 +63,7 @@ TABULAR_CLASSIFIER = TrainingSpec(
     validation_fraction=0.1,
 )
 
+# For images and other dense arrays: a softmax under categorical cross-entropy.
 ARRAY_CLASSIFIER = TrainingSpec(
     hidden=(128, 128),
     output="softmax",
@@ -68,6 +75,7 @@ ARRAY_CLASSIFIER = TrainingSpec(
     min_shard_rows=2_500,
 )
 
+# For the value of each action in a state: linear outputs under squared error.
 Q_NETWORK = TrainingSpec(
     hidden=(24, 24),
     output="linear",
@@ -88,14 +96,17 @@ class AgentSettings:
     n_actions: int = 2
     hidden: tuple[int, ...] = Q_NETWORK.hidden
     rate: float = Q_NETWORK.rate
+    # The discount on the value of the next state.
     gamma: float = 0.95
+    # The reward that replaces that of an episode's last step.
     terminal_penalty: float = -10.0
     memory_capacity: int = 2_000
     replay_size: int = 32
+    # The chance of a random action, and the factor by which each replay lowers it.
     epsilon_start: float = 1.0
     epsilon_decay: float = 0.995
     epsilon_floor: float = 0.01
-    checkpoint_every: int = 50
+    checkpoint_every: int = CHECKPOINT_EVERY
     seed: int = DEFAULT_SEED
 
     @property

@@ -4,25 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shardlearn.settings import CHECKPOINT_EVERY
 from shardlearn.sources.storage import committed_versions, folder_number, matching_paths, publish
 
-CHECKPOINT_EVERY = 50
-
 
 def save_checkpoint(weights: DataFrame, path: str, every: int = CHECKPOINT_EVERY) -> None:
     """Store the rows whose ``epoch`` is a multiple of ``every``, 0 included.
 
     The epochs that occur in ``weights`` are replaced together; all others stay as they are.
     """
-    publish(weights.where(F.col("epoch") % every == 0), path, ["epoch"])
+    due = weights.where(F.col("epoch") % every == 0)
+    # Rebalancing gives a rare epoch one file and still splits an epoch that every run has.
+    publish(due.hint("rebalance", "epoch"), path, ["epoch"])
 
 
 def stored_epochs(spark: SparkSession, path: str) -> dict[int, str]:
     """For each stored epoch, the folder of its newest committed save."""
-    age = {version: rank for rank, version in enumerate(committed_versions(spark, path))}
-    saves = [(folder.rpartition("/")[0], folder) for folder in matching_paths(spark, f"{path}/version=*/epoch=*")]
-    committed = sorted((age[version], folder) for version, folder in saves if version in age)
-    return {folder_number(folder): folder for _, folder in committed}
+    return {
+        folder_number(folder): folder
+        for version in committed_versions(spark, path)
+        for folder in matching_paths(spark, f"{version}/epoch=*")
+    }
 
 
 def load_checkpoint(spark: SparkSession, path: str, epoch: int | None = None) -> DataFrame:
@@ -30,7 +32,7 @@ def load_checkpoint(spark: SparkSession, path: str, epoch: int | None = None) ->
     folders = stored_epochs(spark, path)
     wanted = max(folders, default=None) if epoch is None else epoch
     if wanted not in folders:
-        raise FileNotFoundError(f"no checkpoint {'' if epoch is None else f'of epoch {epoch} '}at {path}")
+        raise FileNotFoundError(f"no checkpoint of epoch {wanted} at {path}" if folders else f"no checkpoint at {path}")
     return spark.read.parquet(folders[wanted]).withColumn("epoch", F.lit(wanted).cast("bigint"))
 
 

@@ -30,7 +30,18 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table's content."""
-        return self._scan(list(self._folders("batch").values())).drop("batch")
+        return self.read_with_batch().drop("batch")
+
+    def read_with_batch(self) -> DataFrame:
+        """As ``read``, with the ``batch`` that wrote each row."""
+        return self._scan(list(self._folders("batch").values()))
+
+    def look_up(self, pointers: DataFrame) -> DataFrame:
+        """The rows that match a row of ``pointers``, which names their ``batch``. Other batches are not read."""
+        folders = self._folders("batch")
+        wanted = [number for (number,) in pointers.select("batch").distinct().collect()] if folders else []
+        rows = self._scan([folders[number] for number in wanted if number in folders])
+        return rows.join(pointers, pointers.columns, "left_semi").select(*rows.drop("batch").columns)
 
     def _folders(self, label: str, before: int | None = None) -> dict[int, str]:
         folders = numbered_tables(self.spark, self.path, label)

@@ -1,15 +1,11 @@
-"""Streams over agents' experience: transitions, memories, episode scores and learning."""
+"""Streams over agents' experience: transitions, replay memories and episode scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.catalog import job
-from shardlearn.operators.agent_learning import AgentLearners
-from shardlearn.operators.episodes import episode_table, index_words, to_words, transition_numbers, word_block
 from shardlearn.operators.ordering import with_preceding
-from shardlearn.operators.partitioning import join_by_block, join_expanded
-from shardlearn.operators.replay import with_memory_size
-from shardlearn.operators.transitions import EXPERIENCE_SCHEMA, STEP_KEY, shape_terminal_reward
+from shardlearn.operators.transitions import EXPERIENCE_SCHEMA, shape_terminal_reward
 from shardlearn.settings import POLE_BALANCING, AgentSettings
 from shardlearn.sources.incremental import AppendTable, UpsertTable
 from shardlearn.sources.storage import materialize, output_folder
@@ -18,14 +14,8 @@ from shardlearn.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
 _TRANSITIONS_SCHEMA = f"agent_id bigint, seq bigint, {EXPERIENCE_SCHEMA}"
 _SCORES_SCHEMA = "agent_id bigint, last_seq bigint, first_seq bigint, score bigint"
-_COUNTERS_SCHEMA = "agent_id bigint, terminal_total bigint, transition_total bigint"
-_MEMORIES_SCHEMA = f"agent_id bigint, ordinal bigint, {EXPERIENCE_SCHEMA}"
-_EPISODES_SCHEMA = "agent_id bigint, episode bigint, last_seq bigint, transition_count bigint"
 
-# The bitmaps whose totals carry over from one batch to the next.
-_COUNTED = ("terminal", "transition")
-
-# One task takes at most a span of 65,536 of an agent's consecutive blocks or transitions.
+# One task takes at most a span of 65,536 of an agent's consecutive blocks.
 _SPAN_SHIFT = 16
 
 
@@ -95,56 +85,3 @@ def _join_edges(edges: DataFrame, batch: int) -> DataFrame:
         (F.bool_or(closes) & (F.max("batch") == batch)).alias("due"),
     )
     return joined.where("due").drop("run", "due")
-
-
-@job
-def stream_q_learning(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    pace: Pace = UNTIL_CAUGHT_UP,
-    settings: AgentSettings = POLE_BALANCING,
-) -> DataFrame:
-    """Train each agent's Q-network while its steps arrive, replaying after every finished episode.
-
-    An online learner cannot take back what it has learned, so experience counts in order of
-    arrival, and by ``seq`` within a batch: a late transition enters the memory when it comes. If
-    steps arrive in order, the outcome is that of ``q_learning_job``.
-
-    Keeps each agent's ``counters`` and ``memories``, appends to ``episodes``, and writes the weights
-    of every fiftieth episode to ``progress``. Returns a row per episode.
-    """
-    out_dir = output_folder(spark, out_dir)
-    counters = UpsertTable(spark, f"{out_dir}/counters", _COUNTERS_SCHEMA, ["agent_id"])
-    memories = UpsertTable(spark, f"{out_dir}/memories", _MEMORIES_SCHEMA, ["agent_id"])
-    episodes = AppendTable(spark, f"{out_dir}/episodes", _EPISODES_SCHEMA)
-    learners = AgentLearners(spark, f"{out_dir}/progress", settings)
-
-    def learn(batch: DataFrame, number: int) -> None:
-        arrived = materialize(shape_terminal_reward(batch, settings))
-        agents = arrived.select("agent_id").distinct()
-        index = materialize(_continued_index(arrived, counters.read(before=number, matching=agents)))
-        totals = index.groupBy("agent_id").agg(
-            *(F.max(F.col(f"{name}_before") + F.bit_count(name)).alias(f"{name}_total") for name in _COUNTED)
-        )
-        totals = counters.write(totals, number)
-        finished = episode_table(index).where("finished").select("agent_id", "episode", "last_seq", "transition_count")
-        numbered = join_expanded(arrived, transition_numbers(index), STEP_KEY)
-        earlier = memories.read(before=number, matching=totals.select("agent_id"))
-        pool = numbered.select(*earlier.columns).unionByName(earlier)
-        learners.learn(episodes.write(finished, number), pool)
-        aged = join_by_block(pool, totals, "agent_id", F.shiftright("ordinal", _SPAN_SHIFT))
-        remembered = aged.where(F.col("ordinal") >= F.col("transition_total") - settings.memory_capacity)
-        memories.write(remembered.select(*pool.columns), number)
-
-    run_stream(pair_arriving_steps(pace.read(spark, data_dir, "agent_steps"), settings), "append", learn, out_dir, pace)
-    report = with_memory_size(episodes.read(), settings).join(learners.report(), ["agent_id", "episode"])
-    return report.drop("transition_count")
-
-
-def _continued_index(arrived: DataFrame, counters: DataFrame) -> DataFrame:
-    """The bitmap index of one batch, counting on from where each agent's earlier batches ended."""
-    words = to_words(arrived, logged=F.lit(True), terminal=F.col("done"), transition=F.col("is_transition"))
-    index = join_by_block(index_words(words), counters, "agent_id", word_block())
-    continued = {f"{name}_before": F.col(f"{name}_before") + F.zeroifnull(f"{name}_total") for name in _COUNTED}
-    return index.withColumns(continued).drop(*(f"{name}_total" for name in _COUNTED))

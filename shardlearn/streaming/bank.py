@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.catalog import job
 from shardlearn.operators.columns import is_complete
+from shardlearn.operators.partitioning import spread
 from shardlearn.operators.profiling import is_heavy_tailed, kurtosis_profile
 from shardlearn.plans.bank.records import CONTACT_ROLES, LABELED_COLUMNS, newest_prospects, parse_exports
 from shardlearn.plans.bank.scoring import SavedDepositModel, predictions_table
@@ -31,7 +32,7 @@ def stream_csv_ingest(
     tallies = AppendTable(spark, f"{out_dir}/tallies", _TALLIES_SCHEMA)
 
     def ingest(batch: DataFrame, number: int) -> None:
-        stored = lines.write(with_intake(parse_exports(batch)), number)
+        stored = lines.write(with_intake(parse_exports(spread(batch, "file_id", "line_no"))), number)
         headers = batch.where(F.col("line_no") <= 1).select("file_id")
         counts = (
             stored.unionByName(headers, allowMissingColumns=True)

@@ -7,6 +7,7 @@ import pytest
 
 from shardlearn.catalog import all_jobs
 from shardlearn.cli import main
+from shardlearn.operators.vocabulary import Vocabulary
 from shardlearn.plans.bank.sql import CATEGORY_VOCABULARY
 from shardlearn.sources.storage import read_published
 from shardlearn.sources.tables import read_table
@@ -19,6 +20,7 @@ def test_a_job_writes_its_tables_and_its_result(spark, tiny_dir, tmp_path, capsy
     main(["category_vocabulary", tiny_dir, "--out-dir", str(tmp_path)])
     for table in ("vocabulary", "result"):
         assert_same_rows(read_published(spark, f"{tmp_path}/{table}"), sql_rows(tiny_dir, CATEGORY_VOCABULARY))
+    assert Vocabulary.load(spark, f"{tmp_path}/vocabulary", ["loan"]).frequent == {"loan": ["no", "yes"]}
     assert "category_index" in capsys.readouterr().out
 
 

@@ -18,7 +18,7 @@ from shardlearn.plans.bank.sql import DEPOSIT_SCORING
 from shardlearn.plans.digits.examples import digit_example_table_job
 from shardlearn.sources.checkpoints import load_all_checkpoints, load_checkpoint, save_checkpoint
 from shardlearn.sources.csv_files import read_csv, read_csv_lines
-from shardlearn.sources.incremental import UpsertTable
+from shardlearn.sources.incremental import AppendTable, UpsertTable
 from shardlearn.sources.local import local_table
 from shardlearn.sources.networks import read_saved_network
 from shardlearn.sources.storage import output_folder, publish, quarantined, read_published, shared_folder
@@ -111,6 +111,15 @@ def test_upserts_replace_whole_keys_across_snapshots_and_replays(spark, tmp_path
     assert table.read(matching=local_table(spark, [("a",)], "name string")).collect() == [("a", 5)]
 
 
+def test_a_lookup_opens_only_the_batches_it_points_to(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint, value int")
+    for batch in range(3):
+        table.write(spark.range(2).withColumn("value", F.lit(10 * batch)), batch)
+    found = table.look_up(local_table(spark, [(0, 1), (1, 2), (1, None)], "id bigint, batch bigint"))
+    assert sorted(found.collect()) == [(0, 10), (1, 20)]
+    assert not any("batch=0" in file for file in found.inputFiles())
+
+
 def test_saving_an_epoch_again_replaces_it_and_leaves_the_others(spark, tmp_path):
     path, first = str(tmp_path), spark.range(101).selectExpr("1.0D AS value", "id AS epoch")
     save_checkpoint(first, path)

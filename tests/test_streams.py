@@ -13,6 +13,7 @@ from shardlearn.plans.bank.sql import CSV_TYPED_INGEST
 from shardlearn.sources import incremental
 from shardlearn.sources.storage import accepted, quarantined
 from shardlearn.streaming import agents, bank, digits, runs, sql
+from shardlearn.streaming.learning import stream_q_learning
 from shardlearn.streaming.runner import Pace
 from tests import awkward
 from tests.support import assert_same_rows, read_rows, rows_of, sql_rows, write_table
@@ -107,19 +108,21 @@ def test_learning_in_order_equals_the_batch_job(spark, tiny_dir, make_data, tmp_
     log = sorted(read_rows(tiny_dir, "agent_steps"), key=itemgetter("seq"))
     data_dir = make_data(agent_steps=log[:700])
     arguments = (spark, data_dir, str(tmp_path))
-    agents.stream_q_learning(*arguments)
+    stream_q_learning(*arguments)
+    # Half of the agents sit out the second batch, so the third must find their memories in the first.
+    write_table(data_dir, "agent_steps", [row for row in log[700:1500] if row["agent_id"] % 2])
+    run_until_crash(monkeypatch, after_writes, stream_q_learning, *arguments)
     write_table(data_dir, "agent_steps", log[700:])
-    run_until_crash(monkeypatch, after_writes, agents.stream_q_learning, *arguments)
 
     expected = q_learning_job(spark, tiny_dir).drop("score")
-    assert_same_rows(agents.stream_q_learning(*arguments).select(*expected.columns), expected)
+    assert_same_rows(stream_q_learning(*arguments).select(*expected.columns), expected)
 
 
 def test_learning_from_late_steps_reports_every_episode_once(spark, awkward_dir, make_data):
     log = read_rows(awkward_dir, "agent_steps")
     data_dir = make_data(agent_steps=log[0::2])
     write_table(data_dir, "agent_steps", log[1::2])
-    report = rows_of(agents.stream_q_learning(spark, data_dir, pace=FILE_BY_FILE))
+    report = rows_of(stream_q_learning(spark, data_dir, pace=FILE_BY_FILE))
 
     ends = sql_rows(awkward_dir, f"SELECT agent_id, seq FROM ({STEPS}) WHERE done")
     assert sorted(map(itemgetter("agent_id", "last_seq"), report)) == sorted(map(itemgetter("agent_id", "seq"), ends))
