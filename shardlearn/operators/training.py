@@ -61,6 +61,7 @@ class _Pass:
     measured: Sequence[str]
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Reduce a partition of blocks to one row of ``SUMS_SCHEMA``."""
         start = self.state.value
         network = Network(self.sizes, self.spec.output, start[: parameter_count(self.sizes)])
         totals, learned = np.zeros(_TOTALS_SHAPE), np.zeros(start.size if self.learns else 0)

@@ -22,6 +22,7 @@ from shardlearn.operators.weights import explode_weights, newest_checkpoints
 from shardlearn.plans.agents.policy import control_network
 from shardlearn.settings import POLE_BALANCING, Q_NETWORK, AgentSettings, TrainingSpec
 from shardlearn.sources.incremental import AppendTable
+from shardlearn.sources.networks import save_network
 from shardlearn.sources.storage import accepted, materialize, output_folder, publish, publish_with_quarantine
 from shardlearn.sources.tables import read_table
 
@@ -83,13 +84,13 @@ def fitted_q_iteration(
 ) -> DataFrame:
     """Improve the saved Q-network on all agents' transitions, with fresh targets for every update.
 
-    Writes weights and optimizer state to ``checkpoints`` and goes on from there after a stop.
-    Returns the loss and the mean Q-value after each update.
+    Writes the final ``network``, and weights and optimizer state to ``checkpoints``, from where it
+    goes on after a stop. Returns the loss and the mean Q-value after each update.
     """
     transitions = transitions_of(read_table(spark, data_dir, "agent_steps"))
-    checkpoint_dir = f"{output_folder(spark, out_dir)}/checkpoints"
-    start = control_network(spark, data_dir)
-    run = fit_q_network(transitions, spec, start=start, checkpoint_dir=checkpoint_dir, with_history=True)
+    out_dir, start = output_folder(spark, out_dir), control_network(spark, data_dir)
+    run = fit_q_network(transitions, spec, start=start, checkpoint_dir=f"{out_dir}/checkpoints", with_history=True)
+    save_network(spark, run.network, f"{out_dir}/network")
     history = run.history.where(F.col("n_train") > 0)
     return history.selectExpr("epoch AS round", "train_loss AS loss", "train_q AS mean_q")
 
@@ -100,9 +101,11 @@ def shared_q_network_fit(
 ) -> DataFrame:
     """Learn one Q-network on many workers from all agents' stored transitions, and apply it to them.
 
-    Writes the weights of every epoch to ``checkpoints`` and goes on from there after a stop.
+    Writes the final ``network``, and every epoch to ``checkpoints``, from where it goes on after a stop.
     """
+    out_dir = output_folder(spark, out_dir)
     transitions = usable_transitions(read_table(spark, data_dir, "replay_transitions"))
-    run = fit_q_network(transitions, spec, checkpoint_dir=f"{output_folder(spark, out_dir)}/checkpoints")
+    run = fit_q_network(transitions, spec, checkpoint_dir=f"{out_dir}/checkpoints")
+    save_network(spark, run.network, f"{out_dir}/network")
     valued = greedy_action(transitions, run.network)
     return valued.selectExpr(*STEP_KEY, "action", "done", "q[0] AS q0", "q[1] AS q1", "greedy_action")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.catalog import job
 from shardlearn.kernels.training import Classification
-from shardlearn.operators.classifiers import NetworkClassifier, fit_score_report, fit_tabular_classifier
+from shardlearn.operators.classifiers import NetworkClassifier, TabularModel, fit_score_report, fit_tabular_classifier
 from shardlearn.operators.features import FeatureEncoderModel, feature_pipeline
 from shardlearn.operators.partitioning import spread
 from shardlearn.operators.sampling import train_test_split
@@ -43,17 +43,16 @@ def deposit_classifier_job(
     """Go from raw CSV exports to a trained deposit classifier and its confusion matrix on both splits.
 
     Writes ``records`` with its quarantine, ``columns`` (the schema and what became of each column),
-    ``encoder``, ``network`` and ``report``. The encoders see all records here; for an estimate in
+    ``model`` and ``report``. The encoders see all records here; for an estimate in
     which the test split influences nothing, run ``deposit_fit_predict``.
     """
     out_dir, key = output_folder(spark, out_dir), EXPORT_ROLES.key
     records = complete_exports(export_lines(spark, data_dir, csv_dir), f"{out_dir}/records")
     encoder, encoded = feature_pipeline(records, EXPORT_ROLES)
-    encoder.save(f"{out_dir}/encoder")
     publish(_column_report(spark, encoder), f"{out_dir}/columns")
     classifier = NetworkClassifier(spec, key, "label_index", encoder.width, encoder.n_classes)
     model, report = fit_score_report(classifier, train_test_split(encoded, key, seed=spec.seed))
-    save_network(spark, model.network, f"{out_dir}/network")
+    TabularModel(encoder, model).save(f"{out_dir}/model")
     report = report.where(F.col("label_index") < encoder.n_classes)
     return publish(report, f"{out_dir}/report").drop("precision_class1")
 

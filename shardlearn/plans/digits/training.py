@@ -46,7 +46,9 @@ def digit_classifier_job(
     predictions = publish(model.transform(_of_split(examples, "test")).drop("features"), f"{out_dir}/predictions")
     counts = _of_split(examples, "train").agg(F.count("*").alias("n_train"))
     report = counts.unionByName(quality_by_split(predictions), allowMissingColumns=True).selectExpr(
-        "max(n_train) AS n_train", "zeroifnull(max(n)) AS n_test", "max(loss) AS test_loss",
+        "max(n_train) AS n_train",
+        "zeroifnull(max(n)) AS n_test",
+        "max(loss) AS test_loss",
         "max(accuracy) AS test_accuracy",
     )
     publish(report, f"{out_dir}/report")
@@ -86,13 +88,14 @@ def digit_model_averaging(
 ) -> DataFrame:
     """Fine-tune the saved network by training a copy per site and averaging the copies after each epoch.
 
-    Writes ``examples``, and the merged weights of every epoch to ``checkpoints``, from where it
-    goes on after a stop. Returns the loss and accuracy on the test examples, from epoch 0.
+    Writes ``examples``, the final ``network``, and every epoch's merged weights to ``checkpoints``,
+    from where it goes on after a stop. Returns the loss and accuracy on the test examples, from epoch 0.
     """
     out_dir = output_folder(spark, out_dir)
     examples = stored_examples(spark, data_dir, f"{out_dir}/examples").withColumn("held_out", F.col("split") == "test")
     network = read_saved_network(spark, data_dir, "digits")
     run = train_by_site(examples, "site_id", "image_id", network, Classification(), spec, f"{out_dir}/checkpoints")
+    save_network(spark, run.network, f"{out_dir}/network")
     return run.history.selectExpr("epoch", "validation_loss AS test_loss", "validation_accuracy AS test_accuracy")
 
 

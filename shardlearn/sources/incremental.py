@@ -75,6 +75,7 @@ class UpsertTable(AppendTable):
         self.key, self.snapshot_every = list(key), snapshot_every
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store one batch, and a snapshot if one is due; returns the batch as stored."""
         stored = super().write(rows, batch)
         if (batch + 1) % self.snapshot_every == 0 and self._outgrew_snapshot():
             publish(self.read(), f"{self.path}/snapshot={batch}", self.partition_by)

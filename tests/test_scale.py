@@ -16,7 +16,7 @@ from shardlearn.operators.ordering import sorted_slices, with_preceding, with_ra
 from shardlearn.operators.shards import SUMS_SCHEMA, TASK_ROWS, random_shards, shard_count, sum_vectors, unsharded
 from shardlearn.operators.site_training import train_by_site
 from shardlearn.operators.training import Trainer, train
-from shardlearn.plans.agents import experience, policy, sql
+from shardlearn.plans.agents import experience, learning, policy, sql
 from shardlearn.plans.bank import profile, scoring
 from shardlearn.plans.digits import examples as digit_examples
 from shardlearn.plans.digits import scoring as digit_scoring
@@ -82,6 +82,16 @@ def test_a_long_log_is_counted_in_blocks_with_the_same_result(spark, awkward_dir
     assert_same_rows(job(spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "job", [policy.checkpoint_bellman_error, policy.agent_policy_agreement, learning.q_learning_warm_start]
+)
+def test_agents_networks_carry_across_arrow_batches_and_partitions(spark, awkward_dir, job):
+    fragmented = spark.newSession()
+    fragmented.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    fragmented.conf.set("spark.sql.shuffle.partitions", 23)
+    assert_same_rows(job(fragmented, awkward_dir), job(spark, awkward_dir))
+
+
 def test_shards_multiply_with_the_data_and_stay_within_their_size_limits():
     assert [shard_count(n, TABULAR_CLASSIFIER) for n in (0, 20_000, 45_000)] == [1, 1, 4]
     assert shard_count(10, ARRAY_CLASSIFIER) == 2

@@ -1,8 +1,12 @@
 """Streams must end with the same tables however their input is ordered, cut up or interrupted."""
 
+import os
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -132,6 +136,27 @@ def test_learning_from_late_steps_reports_every_episode_once(spark, awkward_dir,
     assert max(row["memory_size"] for row in report) == 2000
 
 
+def test_a_running_stream_takes_up_new_files_even_if_they_are_dated_long_ago(spark, tiny_dir, make_data):
+    log = read_rows(tiny_dir, "score_log")
+    data_dir = make_data(score_log=log[:100])
+    late_file = Path(make_data(score_log=log[100:]), "score_log.parquet", "part-000.parquet")
+    os.utime(late_file, (1e9, 1e9))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(runs.stream_run_metrics, spark, data_dir, pace=Pace(every="100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            Path(data_dir, "score_log.parquet", "late.parquet").hardlink_to(late_file)
+            query.processAllAvailable()
+            # The first wait may end with a look at the folder that began before the file came.
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), sql_rows(tiny_dir, sql.RUN_METRICS))
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, tiny_dir):
     before = spark.conf.getAll
     runs.stream_run_metrics(spark, tiny_dir)
