@@ -12,9 +12,7 @@ from tests.support import read_rows, write_table
 
 @pytest.fixture(scope="session")
 def spark():
-    # On tables this small, the JVM's quick compiler alone is faster than its optimizing one.
-    jvm_options = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    session = local_session(4, **{"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": jvm_options})
+    session = local_session(4)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
