@@ -3,6 +3,7 @@
 import csv
 import io
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -82,6 +83,12 @@ def test_default_outputs_go_to_new_folders_in_shared_storage(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_failed_write_leaves_the_earlier_table_in_view(spark, tmp_path):
     path = str(tmp_path)
     with pytest.raises(FileNotFoundError):
