@@ -4,6 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+_STORED_RELATIONS = {"LogicalRelation", "HiveTableRelation", "DataSourceV2ScanRelation"}
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of the tables that ``df`` reads, from their metadata. Unknown sizes count as 0."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    relations = (leaves.apply(number) for number in range(leaves.size()))
+    sizes = (int(str(leaf.stats().sizeInBytes())) for leaf in relations if leaf.nodeName() in _STORED_RELATIONS)
+    return sum(size for size in sizes if size < 2**63 - 1)
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The partition count for work that costs more than its bytes suggest, which Spark must not merge.
