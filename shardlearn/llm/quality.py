@@ -102,15 +102,21 @@ def _with_site_priors(rows: DataFrame) -> tuple[DataFrame, float]:
         )
     )
     hosts = settle(paths.groupBy("host").agg(F.sum("path_n").alias("host_n"), F.sum("path_good").alias("host_good")))
-    sites = settle(paths.join(join_side(hosts), "host"))
-    overall, host_weight, path_weight = _estimate_priors(sites, hosts)
-
-    def shrunk(level: str, parent: Column, weight: float) -> Column:
-        return (F.col(f"{level}_good") - good + weight * parent) / (F.col(f"{level}_n") - 1 + weight)
-
-    located = rows.join(join_side(sites.drop("squares")), ["host", "path"])
-    with_host = located.withColumn("host_prior", shrunk("host", F.lit(overall), host_weight))
-    return with_host.withColumn("path_prior", shrunk("path", F.col("host_prior"), path_weight)), overall
+    overall, host_weight, path_weight = _estimate_priors(paths.join(join_side(hosts), "host"), hosts)
+
+    def for_host(amount: Column, n: Column) -> Column:
+        """A path tells no more about its host than ``path_weight`` documents would, however many it has."""
+        return amount * path_weight / (n + path_weight)
+
+    n, total = F.col("path_n"), F.col("path_good")
+    told = paths.groupBy("host").agg(F.sum(for_host(n, n)).alias("n"), F.sum(for_host(total, n)).alias("total"))
+    located = rows.join(join_side(settle(paths.join(join_side(settle(told)), "host"))), ["host", "path"])
+    # A document's own part is taken out of both records, since its evidence is added later.
+    host_n = F.col("n") - for_host(n, n) + for_host(n - 1, n - 1)
+    host_total = F.col("total") - for_host(total, n) + for_host(total - good, n - 1)
+    host_prior = (host_total + host_weight * overall) / (host_n + host_weight)
+    path_prior = (total - good + path_weight * host_prior) / (n - 1 + path_weight)
+    return located.withColumns({"host_prior": host_prior, "path_prior": path_prior}), overall
 
 
 def _estimate_priors(sites: DataFrame, hosts: DataFrame) -> tuple[float, float, float]:
