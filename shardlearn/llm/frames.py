@@ -29,11 +29,16 @@ def spread_small(df: DataFrame) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to shared storage and let Spark drop the shuffles that led to it."""
-    computed = df.select("*")
-    stored = materialize(computed)
+    """Checkpoint ``df`` to shared storage, and let go of the shuffles and the size estimate that led to it.
+
+    A checkpoint inherits its plan's estimate, which every join multiplies. In a loop that number soon
+    has so many digits that planning stalls.
+    """
+    spark, computed = df.sparkSession, df.select("*")
+    stored = materialize(computed)._jdf
     computed._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
-    return stored
+    rows = stored.queryExecution().analyzed().rdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, stored.schema(), False), spark)
 
 
 def measured_bytes(table: DataFrame) -> int:
