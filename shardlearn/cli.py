@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from shardlearn.catalog import Job, all_jobs
+from shardlearn.operators.partitioning import SHUFFLE_PARTITIONS, partitions_for
 from shardlearn.session import local_session
-from shardlearn.sources.storage import output_folder, publish
+from shardlearn.sources.storage import folder_bytes, output_folder, publish
 from shardlearn.streaming.runner import Pace
 
+_JOB_OPTIONS = {"--csv-dir": "csv_dir", "--episode": "episode", "--learned-dir": "learned_dir", "--every": "pace"}
+
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(run).splitlines()[0]}" for name, run in jobs.items())
@@ -26,6 +29,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--cores", type=int, help="run on this machine; leave out under spark-submit")
     parser.add_argument("--csv-dir", help="read the bank's exports from the CSV files in this folder")
     parser.add_argument("--episode", type=int, help="load this episode's checkpoints in place of the newest")
+    parser.add_argument("--learned-dir", help="take agents' checkpoints from this output folder of a learning job")
     parser.add_argument(
         "--every",
         dest="pace",
@@ -36,21 +40,23 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the arguments and run the job that they name."""
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Parse the arguments and run the one of ``jobs`` that they name; by default those of the catalog."""
+    jobs = jobs or all_jobs()
     parser = _parser(jobs)
     args = parser.parse_args(argv)
     run = jobs[args.job]
     accepted = inspect.signature(run).parameters
     options = {}
-    for flag, name in (("--csv-dir", "csv_dir"), ("--episode", "episode"), ("--every", "pace")):
+    for flag, name in _JOB_OPTIONS.items():
         if getattr(args, name) is not None:
             if name not in accepted:
                 parser.error(f"{args.job} does not take {flag}")
             options[name] = getattr(args, name)
 
     spark = local_session(args.cores) if args.cores else SparkSession.builder.appName(args.job).getOrCreate()
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions_for(spark, folder_bytes(spark, args.data_dir)))
     out_dir = output_folder(spark, args.out_dir)
     if "out_dir" in accepted:
         options["out_dir"] = out_dir

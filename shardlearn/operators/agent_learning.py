@@ -139,7 +139,7 @@ def _by_agent(
         for agents in whole_groups(batches, "agent_id", _GATHER_ROWS, _GATHER_AGENTS):
             yield from learn(agents, settings)
 
-    arranged = rows.repartition(shuffle_width(rows.sparkSession), "agent_id").sortWithinPartitions("agent_id", *order)
+    arranged = rows.repartition(shuffle_width(rows), "agent_id").sortWithinPartitions("agent_id", *order)
     rare = {name: empty_if_null(F.col(name)) for name in ("params", "optimizer") if name in rows.columns}
     return arranged.withColumns(rare).mapInArrow(run, schema)
 

@@ -88,7 +88,7 @@ def _laid_out(words: DataFrame) -> DataFrame:
         levels["span"] = F.shiftright(word_block(), SPAN_SHIFT)
     if most_words > 1 << BLOCK_SHIFT:
         levels["block"] = word_block()
-    return stored.withColumns(levels).repartition(shuffle_width(words.sparkSession), "agent_id", *levels)
+    return stored.withColumns(levels).repartition(shuffle_width(words), "agent_id", *levels)
 
 
 def _along_the_log(words: DataFrame, **running) -> DataFrame:

@@ -70,7 +70,7 @@ def with_random_position(
     needs no sampling pass and does not depend on the number of blocks.
     """
     ticket = random_bits(seed, purpose, *keys, *identity)
-    block_bits = min(shuffle_width(df.sparkSession), MAX_SLICES).bit_length() + 3
+    block_bits = min(shuffle_width(df), MAX_SLICES).bit_length() + 3
     drawn = df.withColumns({"_ticket": ticket, "_block": F.shiftright(ticket, 64 - block_bits)})
     placed = with_preceding(drawn, keys, ["_block"], ["_ticket", *identity], sums={"position": F.lit(1)})
     return placed.select(*df.columns, "position")
@@ -82,7 +82,7 @@ def sorted_slices(df: DataFrame, order: Sequence[Column | str], at_most: int = M
     Use it where the order has no natural blocks. Spark samples the boundaries anew on each
     evaluation, so the result is materialized and every reader sees the same slices.
     """
-    n_slices = min(shuffle_width(df.sparkSession), at_most, MAX_SLICES)
+    n_slices = min(shuffle_width(df), at_most, MAX_SLICES)
     ordered = df.repartitionByRange(n_slices, *order).sortWithinPartitions(*order)
     offset = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_NUMBER_BITS) - 1)
     return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_offset": offset}))

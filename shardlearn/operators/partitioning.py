@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_PARTITION_BYTES = 32 << 20
 _STORED_RELATIONS = {"LogicalRelation", "HiveTableRelation", "DataSourceV2ScanRelation"}
 
 
@@ -15,15 +18,21 @@ def input_bytes(df: DataFrame) -> int:
     return sum(size for size in sizes if size < 2**63 - 1)
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The partition count for work that costs more than its bytes suggest, which Spark must not merge.
+def shuffle_width(df: DataFrame) -> int:
+    """The partition count for work on ``df`` that costs more than its bytes suggest, which Spark must not merge.
 
-    It is the session's ``spark.sql.shuffle.partitions``, or the cores of a single machine that sets none.
+    It is the session's ``spark.sql.shuffle.partitions``. If none is set, it follows the size of the input.
     """
-    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    if spark.conf.get(setting, None) is None and context.master.startswith("local"):
-        return context.defaultParallelism
-    return int(spark.conf.get(setting))
+    spark = df.sparkSession
+    chosen = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    return int(chosen) if chosen else partitions_for(spark, 0 if df.isStreaming else input_bytes(df))
+
+
+def partitions_for(spark: SparkSession, n_bytes: int) -> int:
+    """A partition for every 32 MB of stored input; at least one per core, and on a cluster Spark's default."""
+    context = spark.sparkContext
+    least = 0 if context.master.startswith("local") else int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return max(least, context.defaultParallelism, -(-n_bytes // _PARTITION_BYTES))
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
@@ -47,6 +56,6 @@ def join_by_block(df: DataFrame, per_key: DataFrame, key: str, block: Column, ho
     return salted.join(per_block(df, per_key, key, block), [key, "_block"], how).drop("_block")
 
 
-def join_expanded(df: DataFrame, expanded: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_expanded(df: DataFrame, expanded: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to rows that came out of an explode, which Spark would mistake for few and broadcast."""
-    return df.join(expanded.hint("merge"), list(keys))
+    return df.join(expanded.hint("merge"), list(keys), how)

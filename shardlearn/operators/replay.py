@@ -63,7 +63,7 @@ def with_memory_size(episodes: DataFrame, settings: AgentSettings = POLE_BALANCI
 def episode_draws(episodes: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
     """The batch after each finished episode, naming transitions by ``recency`` and ``ordinal``."""
     # Each episode becomes many rows, so Spark must not merge these partitions for being small.
-    episodes = episodes.repartition(shuffle_width(episodes.sparkSession), "agent_id", "episode")
+    episodes = episodes.repartition(shuffle_width(episodes), "agent_id", "episode")
     draws = _draw_batches(with_memory_size(episodes, settings), settings, "agent_id", "episode")
     ordinal = F.col("transition_count") - 1 - F.col("recency")
     return draws.select("agent_id", "episode", "draw", "memory_size", "recency", ordinal.alias("ordinal"))

@@ -42,7 +42,7 @@ def train_by_site(
     Rows that are ``held_out`` are only measured, and make up the history. The result does not
     depend on ``leg_rows``, the most rows of one site that a task takes.
     """
-    n_tasks = shuffle_width(examples.sparkSession)
+    n_tasks = shuffle_width(examples)
     leg_rows = math.ceil(leg_rows / spec.batch_size) * spec.batch_size
     scattered = random_below(4 * n_tasks, spec.seed, "scatter", order)
     rows = examples.withColumn("shard", F.when(F.col("held_out"), scattered).otherwise(F.col(site)))
@@ -101,7 +101,7 @@ class _RelayTrainer(Trainer):
             rows = self._legs.where(F.col("leg") == leg).unionByName(handed_on, allowMissingColumns=True)
             results = materialize(self._run_leg(rows, state, (epoch, leg)))
             finished = results.where(F.col("shard").isNull()).drop("shard")
-            learned += sum_vectors(finished, shuffle_width(self.spark), learned.size)
+            learned += sum_vectors(finished, shuffle_width(self._legs), learned.size)
             handed_on = results.where(F.col("shard").isNotNull()).drop("source")
         return [totals, learned]
 
@@ -128,5 +128,5 @@ class _RelayTrainer(Trainer):
             yield pa.record_batch([[source], [finished.tobytes()], [None]], schema=schema)
 
         # A state that was handed on has no part number, so it sorts ahead of its site's blocks.
-        ordered = rows.repartition(shuffle_width(self.spark), "shard").sortWithinPartitions("shard", "part")
+        ordered = rows.repartition(shuffle_width(self._legs), "shard").sortWithinPartitions("shard", "part")
         return ordered.mapInArrow(run, f"{SUMS_SCHEMA}, shard bigint")

@@ -12,6 +12,7 @@ def local_session(cores: int, **settings: str) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Let all jobs and streams of the session share their generated code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",

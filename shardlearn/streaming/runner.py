@@ -7,7 +7,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shardlearn.operators.partitioning import shuffle_width
+from shardlearn.operators.partitioning import SHUFFLE_PARTITIONS, shuffle_width
 from shardlearn.sources.tables import stream_table
 
 # State without a watermark must be able to outgrow the heap. A session's own choices win.
@@ -55,7 +55,7 @@ def run_stream(
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
-    with _STARTING, _state_defaults(stream.sparkSession):
+    with _STARTING, _state_defaults(stream):
         query = writer.option("checkpointLocation", f"{out_dir}/stream").start()
     try:
         query.awaitTermination()
@@ -64,9 +64,9 @@ def run_stream(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(stream: DataFrame) -> Iterator[None]:
     """A starting query copies the session's settings, so these need to hold only that long."""
-    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": shuffle_width(spark)}
+    spark, defaults = stream.sparkSession, _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: shuffle_width(stream)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
