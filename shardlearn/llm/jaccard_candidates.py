@@ -47,7 +47,7 @@ def count_shared_signatures(texts: DataFrame, scheme: PartEnum, width: int, n_sh
     each shard of bounded size. A chance collision of keys, or a set that comes in many copies, can
     only raise a count.
     """
-    n_shards = max(math.ceil(n_shingles / SHINGLES_PER_SHARD), shuffle_width(texts.sparkSession))
+    n_shards = max(math.ceil(n_shingles / SHINGLES_PER_SHARD), shuffle_width(texts))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, 2 << 20):
