@@ -1,15 +1,16 @@
 """Writing results so that a failure or a rerun never leaves a half-written table in view.
 
 Each write of a table goes to a new ``version=<n>`` folder, and readers take the newest version
-that Spark has marked as committed. Nothing is overwritten or deleted, which makes replacement
-atomic on any file system and leaves it to the owner of the storage to remove old versions.
+that Spark has marked as committed. Once it is, the older versions move to ``_superseded``, a name
+that Parquet readers skip, so any tool can read the table's folder. Nothing is overwritten or deleted:
+the old versions stay there for going back, until the owner of the storage removes them.
 """
 
 import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,13 +87,22 @@ def numbered_tables(spark: SparkSession, path: str, label: str) -> dict[int, str
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``df`` the content of the table at ``path`` and return it as read back."""
     spark = df.sparkSession
-    folder = f"{path}/version={unused_number(spark, path, 'version')}"
+    earlier = matching_paths(spark, f"{path}/version=*")
+    folder = f"{path}/version={max(map(folder_number, earlier), default=-1) + 1}"
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.partitionBy(*partition_by).parquet(folder)
+    for version in earlier:
+        _move_into(spark, version, f"{path}/_superseded")
     stored = spark.read.schema(df.schema).parquet(folder)
     return stored.select(*df.columns) if partition_by else stored
 
 
+def _move_into(spark: SparkSession, source: str, folder: str) -> None:
+    (file_system, moved), (_, target) = _locate(spark, source), _locate(spark, f"{folder}/{source.rpartition('/')[2]}")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(moved, target)):
+        raise OSError(f"could not move {source} into {folder}")
+
+
 def read_published(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """The current content of a table written by ``publish``."""
     versions = committed_versions(spark, path)
@@ -107,6 +117,11 @@ def with_intake(df: DataFrame) -> DataFrame:
     return df.withColumn("intake", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
 
 
+def raw_if_refused(*columns: str) -> Column:
+    """A struct ``raw`` with these columns for a row that has a ``reason``, so that it can be mended; else null."""
+    return F.when(F.col("reason").isNotNull(), F.struct(*columns)).alias("raw")
+
+
 def publish_with_quarantine(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write, in one pass, the rows that have a ``reason`` apart from the rows that have none.
 
