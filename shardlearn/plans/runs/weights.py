@@ -7,7 +7,7 @@ from shardlearn.catalog import job
 from shardlearn.operators.ordering import newest
 from shardlearn.operators.weights import explode_weights, merge_weights, sound_uploads
 from shardlearn.settings import POLE_BALANCING
-from shardlearn.sources.checkpoints import load_all_checkpoints, save_checkpoint
+from shardlearn.sources.checkpoints import load_checkpoint, save_checkpoint
 from shardlearn.sources.storage import output_folder
 from shardlearn.sources.tables import read_table
 
@@ -41,4 +41,4 @@ def checkpoint_save(spark: SparkSession, data_dir: str, out_dir: str | None = No
     path = f"{output_folder(spark, out_dir)}/checkpoints"
     models = _merged_models(spark, data_dir).select("run_id", "epoch", "params")
     save_checkpoint(models, path)
-    return explode_weights(load_all_checkpoints(spark, path, models.schema), UPLOAD_SIZES)
+    return explode_weights(load_checkpoint(spark, path, "all", schema=models.schema), UPLOAD_SIZES)

@@ -1,42 +1,48 @@
-"""A store of weight tables, partitioned by epoch so that one epoch can be read or replaced alone."""
+"""A store of weight tables, partitioned by epoch so that one epoch can be read alone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardlearn.settings import CHECKPOINT_EVERY
-from shardlearn.sources.storage import committed_versions, folder_number, matching_paths, publish
+from shardlearn.sources.storage import folder_number, matching_paths, numbered_tables, publish, unused_number
 
 
 def save_checkpoint(weights: DataFrame, path: str, every: int = CHECKPOINT_EVERY) -> None:
     """Store the rows whose ``epoch`` is a multiple of ``every``, 0 included.
 
-    The epochs that occur in ``weights`` are replaced together; all others stay as they are.
+    Each run's epochs in ``weights`` replace what that run had stored for them. Its other epochs, and
+    all other runs, stay as they are.
     """
     due = weights.where(F.col("epoch") % every == 0)
+    folder = f"{path}/save={unused_number(weights.sparkSession, path, 'save')}"
     # Rebalancing gives a rare epoch one file and still splits an epoch that every run has.
-    publish(due.hint("rebalance", "epoch"), path, ["epoch"])
-
-
-def stored_epochs(spark: SparkSession, path: str) -> dict[int, str]:
-    """For each stored epoch, the folder of its newest committed save."""
-    return {
-        folder_number(folder): folder
-        for version in committed_versions(spark, path)
-        for folder in matching_paths(spark, f"{version}/epoch=*")
-    }
+    publish(due.hint("rebalance", "epoch"), folder, ["epoch"])
 
 
-def load_checkpoint(spark: SparkSession, path: str, epoch: int | None = None) -> DataFrame:
-    """The weights of one epoch, by default the latest. No other epoch's files are opened."""
-    folders = stored_epochs(spark, path)
-    wanted = max(folders, default=None) if epoch is None else epoch
-    if wanted not in folders:
-        raise FileNotFoundError(f"no checkpoint of epoch {wanted} at {path}" if folders else f"no checkpoint at {path}")
-    return spark.read.parquet(folders[wanted]).withColumn("epoch", F.lit(wanted).cast("bigint"))
+def load_checkpoint(
+    spark: SparkSession,
+    path: str,
+    epoch: int | Literal["latest", "all"] = "latest",
+    run: Sequence[str] = ("run_id",),
+    schema: StructType | None = None,
+) -> DataFrame:
+    """The weights of one epoch or of all, each ``run``'s as last saved. No other epoch's files are opened.
 
-
-def load_all_checkpoints(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The weights of every stored epoch, of which there may be none."""
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*stored_epochs(spark, path).values()).select(*schema.names)
+    An epoch that was never stored is an error, unless ``schema`` tells what an empty result looks like.
+    """
+    saves = numbered_tables(spark, path, "save").values()
+    folders = [folder for save in saves for folder in matching_paths(spark, f"{save}/epoch=*")]
+    wanted = max(map(folder_number, folders), default=epoch) if epoch == "latest" else epoch
+    folders = [folder for folder in folders if wanted in ("all", folder_number(folder))]
+    if not folders and schema is None:
+        raise FileNotFoundError(f"no checkpoint of epoch {wanted} at {path}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    rows = reader.option("basePath", path).parquet(*folders).withColumn("epoch", F.col("epoch").cast("bigint"))
+    if len(folders) > len(set(map(folder_number, folders))):
+        is_last = F.col("save") == F.max("save").over(Window.partitionBy(*run, "epoch"))
+        rows = rows.withColumn("is_last", is_last).where("is_last")
+    return rows.drop("save", "version", "is_last") if schema is None else rows.select(*schema.names)
