@@ -67,6 +67,14 @@ def sparse_vector(size: Column | int, indices: Column, values: Column) -> Column
     return F.struct(F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
 
 
+def from_ml_vector(vector: Column | str) -> Column:
+    """A dense or sparse ``pyspark.ml`` vector as the struct of ``sparse_vector``; null stays null."""
+    parts = F.unwrap_udt(vector)
+    n_values = F.size(parts["values"])
+    indices = F.coalesce(parts["indices"], F.slice(F.sequence(F.lit(0), n_values), 1, n_values))
+    return F.when(parts.isNotNull(), sparse_vector(F.coalesce(parts["size"], n_values), indices, parts["values"]))
+
+
 def empty_if_null(vector: Column) -> Column:
     """The array, or an empty one. Spark takes quadratic time to send a run of null arrays to Python."""
     return F.coalesce(vector, F.array())

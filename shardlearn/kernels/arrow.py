@@ -1,6 +1,7 @@
 """Moving between Arrow batches and NumPy matrices without touching single rows."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +13,32 @@ BYTE_MAX = 255
 # The most elements that a task expands into one dense matrix: 64 MB in double precision.
 MAX_DENSE_ELEMENTS = 1 << 23
 
+# Sparse vectors are expanded only if that makes them at most this many times as large.
+_MAX_EXPANSION = 8
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """Vectors as their non-zero entries; those of row ``i`` are ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    bounds: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+    def __getitem__(self, rows: slice) -> "SparseRows":
+        return replace(self, bounds=self.bounds[rows.start : rows.stop + 1])
+
+    def compact(self) -> tuple[np.ndarray, np.ndarray]:
+        """The slots that any row uses, and a dense matrix with a column for each of them."""
+        entries = slice(self.bounds[0], self.bounds[-1])
+        used, columns = np.unique(self.slots[entries], return_inverse=True)
+        matrix = np.zeros((len(self), len(used)), self.values.dtype)
+        matrix[np.repeat(np.arange(len(self)), np.diff(self.bounds)), columns] = self.values[entries]
+        return used, matrix
+
 
 def dense_rows(width: int) -> int:
     """How many vectors of this width may be expanded at once."""
@@ -45,6 +72,26 @@ def to_matrix(column: pa.Array, width: int, dtype: np.dtype | str = "float64") -
     return column.flatten().to_numpy(False).reshape(-1, width).astype(dtype)
 
 
+def to_inputs(column: pa.Array, width: int, dtype: np.dtype | str = "float64") -> np.ndarray | SparseRows:
+    """As ``to_matrix``, but mostly empty vectors stay sparse, so that their cost follows their entries."""
+    if not _stays_sparse(column, width):
+        return to_matrix(column, width, dtype)
+    _require_width(column.field("size"), width)
+    indices, values = column.field("indices"), column.field("values").flatten().to_numpy(False)
+    bounds = np.cumulative_sum(indices.value_lengths().to_numpy(), include_initial=True)
+    return SparseRows(bounds, indices.flatten().to_numpy(), values.astype(dtype))
+
+
+def rows_at_once(column: pa.Array, width: int) -> int:
+    """How many of a column's vectors may go through ``to_inputs`` together."""
+    return len(column) if _stays_sparse(column, width) else dense_rows(width)
+
+
+def _stays_sparse(column: pa.Array, width: int) -> bool:
+    is_sparse = pa.types.is_struct(column.type)
+    return is_sparse and _MAX_EXPANSION * len(column.field("indices").flatten()) < len(column) * width
+
+
 def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListArray:
     """The matrix's rows as arrays. With ``present``, they fill its true places between nulls."""
     if present is None:

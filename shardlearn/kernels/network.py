@@ -4,10 +4,14 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+
+from shardlearn.kernels.arrow import SparseRows, rows_at_once, to_inputs
 
 OUTPUT_ACTIVATIONS = ("linear", "sigmoid", "softmax")
 
-# Networks are broadcast, so their size is limited: 128 MB in double precision.
+# Networks are broadcast, so their size is limited: 128 MB in double precision. A wide first layer on
+# sparse inputs does not count, since ``WideNetwork`` keeps it in a table.
 MAX_PARAMETERS = 16_000_000
 
 _CACHED_ACTIVATIONS = 32_768
@@ -66,28 +70,48 @@ class Network:
         """A network of the same shape with other parameters."""
         return Network(self.sizes, self.output, params)
 
+    def narrowed(self, slots: np.ndarray) -> "Network":
+        """A copy that takes only these inputs, and so acts the same where all others are zero."""
+        params = np.concatenate([self.weights[0][slots].ravel(), self.params[self.weights[0].size :]])
+        return Network((len(slots), *self.sizes[1:]), self.output, params)
+
+    def add_narrowed(self, slots: np.ndarray, change: "Network") -> None:
+        """Add the parameters of a network that is shaped like ``narrowed(slots)``."""
+        self.weights[0][slots] += change.weights[0]
+        self.params[self.weights[0].size :] += change.params[change.weights[0].size :]
+
     @property
     def chunk_rows(self) -> int:
         """Rows per matrix product, few enough for a layer's activations to stay in the CPU cache."""
         return max(_CACHED_ACTIVATIONS // max(self.sizes[1:]), 32)
 
-    def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, float]:
+    def forward(self, inputs: np.ndarray | SparseRows) -> tuple[np.ndarray, float]:
         """The outputs without dropout, and the *activity*: the sum of squared hidden pre-activations."""
         outputs, activity = np.empty((len(inputs), self.sizes[-1]), self.params.dtype), 0.0
         for start in range(0, len(inputs), self.chunk_rows):
             rows = slice(start, start + self.chunk_rows)
-            values = inputs[rows]
+            network, values = self, inputs[rows]
+            if not isinstance(values, np.ndarray):
+                slots, values = values.compact()
+                network = self.narrowed(slots)
             for layer in range(len(self.weights) - 1):
-                values = self._affine(values, layer)
+                values = network._affine(values, layer)
                 activity += float(np.vdot(values, values))
                 np.maximum(values, 0, out=values)
-            outputs[rows] = self._affine(values, -1)
+            outputs[rows] = network._affine(values, -1)
         return self._activate(outputs), activity
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
+    def predict(self, inputs: np.ndarray | SparseRows) -> np.ndarray:
         """The outputs without dropout."""
         return self.forward(inputs)[0]
 
+    def predict_column(self, vectors: pa.Array) -> np.ndarray:
+        """The outputs for an Arrow column without nulls, which is never expanded whole."""
+        outputs, step = np.empty((len(vectors), self.sizes[-1])), rows_at_once(vectors, self.sizes[0])
+        for start in range(0, len(vectors), step):
+            outputs[start : start + step] = self.predict(to_inputs(vectors.slice(start, step), self.sizes[0]))
+        return outputs
+
     def backpropagate(
         self,
         inputs: np.ndarray,

@@ -4,18 +4,18 @@ The *state* of a run is one vector: the network's parameters and, under Adam, bo
 number of updates so far. Tasks return sums, so their results combine by addition.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from shardlearn.kernels.arrow import to_matrix
-from shardlearn.kernels.network import Network, adam_schedule, adam_update
+from shardlearn.kernels.arrow import SparseRows, rows_at_once, to_inputs, to_matrix
+from shardlearn.kernels.network import Network, adam_schedule, adam_update, seeded_rng
 from shardlearn.settings import SCORE_MARGIN, TrainingSpec
 
 # Inputs, targets, and the weight of each output in the slope of the loss.
-Examples = tuple[np.ndarray, np.ndarray, np.ndarray]
+Examples = tuple[np.ndarray | SparseRows, np.ndarray, np.ndarray]
 
 
 class Classification:
@@ -26,9 +26,9 @@ class Classification:
 
     def examples(self, block: pa.RecordBatch, network: Network) -> Examples:
         """The block's features with their one-hot labels."""
-        inputs = to_matrix(block["features"], network.sizes[0], network.params.dtype)
+        inputs = to_inputs(block["features"], network.sizes[0], network.params.dtype)
         labels, n_classes = block["label"].to_numpy(False), network.sizes[-1]
-        targets = (labels[:, None] == np.arange(n_classes)).astype(inputs.dtype)
+        targets = (labels[:, None] == np.arange(n_classes)).astype(network.params.dtype)
         if not targets.any(axis=1).all():
             raise ValueError(f"labels must be whole numbers from 0 to {n_classes - 1}")
         return inputs, targets, np.full_like(targets, 1 if network.output == "softmax" else 1 / n_classes)
@@ -80,21 +80,31 @@ def initial_state(network: Network, optimizer: str, precision: str) -> np.ndarra
 
 def descend(state: np.ndarray, gradient: np.ndarray, n_rows: float, spec: TrainingSpec) -> None:
     """Update the state in place with a gradient summed over ``n_rows``, which is used up."""
-    divisor = float(n_rows)
-    if spec.max_gradient_norm:
-        divisor = max(divisor, float(np.linalg.norm(gradient)) / spec.max_gradient_norm)
     if spec.optimizer == "sgd":
-        gradient *= spec.rate / divisor
+        gradient *= spec.rate / n_rows
         state -= gradient
     else:
-        gradient /= divisor
+        gradient /= n_rows
         state[-1] += 1
         adam_update(*state[:-1].reshape(3, -1), gradient, *adam_schedule(spec.rate, float(state[-1])))
 
 
+def expand(
+    rows: pa.RecordBatch, network: Network, objective: Objective, multiple: int = 1, order: np.ndarray | None = None
+) -> Iterator[Examples]:
+    """The examples of ``rows``, in the given order, in pieces that fit in memory and hold a ``multiple`` of rows."""
+    size = max(rows_at_once(rows[objective.columns[0]], network.sizes[0]) // multiple, 1) * multiple
+    for start in range(0, len(rows), size):
+        piece = rows.slice(start, size) if order is None else rows.take(order[start : start + size])
+        yield objective.examples(piece, network)
+
+
 def measure(network: Network, objective: Objective, examples: Examples) -> np.ndarray:
-    """The sums of loss, metric and hidden activity over the examples."""
-    outputs, activity = network.forward(examples[0])
+    """The sums of loss, metric and hidden activity over the examples, in double precision if single overflows."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        outputs, activity = network.forward(examples[0])
+    if not np.isfinite(activity + outputs.sum()):
+        outputs, activity = network.with_params(network.params.astype(np.float64)).forward(examples[0])
     return np.array([*objective.measure(network, outputs, examples), activity])
 
 
@@ -102,28 +112,64 @@ def add_gradient(
     total: np.ndarray, network: Network, objective: Objective, examples: Examples, spec: TrainingSpec
 ) -> np.ndarray:
     """Add the examples' gradient to the front of ``total``; returns the sums of ``measure`` at no extra cost."""
-    gradient, outputs, activity = network.with_params(np.empty_like(network.params)), [], 0.0
-    for batch in _batches(examples, network.chunk_rows):
-        batch_outputs, batch_activity = network.backpropagate(*batch, gradient, spec.activity_penalty)
-        total[: gradient.params.size] += gradient.params
+    summed, outputs, activity = network.with_params(total[: network.params.size]), [], 0.0
+    for slots, gradient, batch_outputs, batch_activity in _gradients(network, examples, network.chunk_rows, spec):
+        summed.add_narrowed(slice(None) if slots is None else slots, gradient)
         outputs.append(batch_outputs)
         activity += batch_activity
     return np.array([*objective.measure(network, np.concatenate(outputs), examples), activity])
 
 
-def pass_over(
-    state: np.ndarray, shape: Network, examples: Examples, spec: TrainingSpec, rng: np.random.Generator
-) -> None:
-    """Update the state in place, once for each mini-batch of the examples."""
-    network = shape.with_params(state[: shape.params.size])
-    gradient = shape.with_params(np.empty_like(network.params))
-    order = rng.permutation(len(examples[0])) if spec.reshuffle else None
-    for batch in _batches(examples, spec.batch_size, order):
-        network.backpropagate(*batch, gradient, spec.activity_penalty, spec.dropout, rng)
-        descend(state, gradient.params, len(batch[0]), spec)
+def learn_epoch(
+    start: np.ndarray, network: Network, objective: Objective, rows: pa.RecordBatch, spec: TrainingSpec, *draw_key: int
+) -> tuple[np.ndarray, bool]:
+    """The state after one pass over a shard's ``rows``, and whether that pass had to be rescued.
+
+    ``network`` has the parameters of ``start``. All rows are put into one new random order, if the spec
+    asks for that. Steps are plain; only if they overflow is the pass made again with shortened ones.
+    """
+
+    def attempt(longest: float | None) -> np.ndarray:
+        state, rng = start.copy(), seeded_rng(spec.seed, *draw_key)
+        order = rng.permutation(len(rows)) if spec.reshuffle else None
+        learner = network.with_params(state[: network.params.size])
+        for examples in expand(rows, network, objective, spec.batch_size, order):
+            for slots, gradient, outputs, _ in _gradients(learner, examples, spec.batch_size, spec, rng):
+                length = float(np.linalg.norm(gradient.params.astype(np.float64))) if longest else 0.0
+                if np.isfinite(length):
+                    _step(state, learner, slots, gradient, max(len(outputs), length / (longest or 1)), spec)
+        return state
+
+    with np.errstate(over="ignore", invalid="ignore"):
+        state = attempt(None)
+        rescued = spec.rescue_gradient_norm is not None and not np.isfinite(np.vdot(state, state))
+        return (attempt(spec.rescue_gradient_norm) if rescued else state), rescued
+
+
+def _gradients(
+    network: Network, examples: Examples, size: int, spec: TrainingSpec, rng: np.random.Generator | None = None
+) -> Iterator[tuple[np.ndarray | None, Network, np.ndarray, float]]:
+    """Per batch: the slots it uses if it is sparse, the gradient for those, and the outputs and activity."""
+    gradient = None
+    for start in range(0, len(examples[0]), size):
+        inputs, *wanted = (part[start : start + size] for part in examples)
+        slots, inputs = (None, inputs) if isinstance(inputs, np.ndarray) else inputs.compact()
+        used = network if slots is None else network.narrowed(slots)
+        if gradient is None or gradient.sizes != used.sizes:
+            gradient = used.with_params(np.empty_like(used.params))
+        yield slots, gradient, *used.backpropagate(inputs, *wanted, gradient, spec.activity_penalty, spec.dropout, rng)
 
 
-def _batches(examples: Examples, size: int, order: np.ndarray | None = None) -> Iterable[list[np.ndarray]]:
-    for start in range(0, len(examples[0]), size):
-        rows = slice(start, start + size) if order is None else order[start : start + size]
-        yield [part[rows] for part in examples]
+def _step(
+    state: np.ndarray, network: Network, slots: np.ndarray | None, gradient: Network, divisor: float, spec: TrainingSpec
+) -> None:
+    """One update. Under SGD a sparse batch moves only its own slots' weights; Adam's momentum moves all."""
+    if slots is None:
+        descend(state, gradient.params, divisor, spec)
+    elif spec.optimizer == "sgd":
+        gradient.params *= -spec.rate / divisor
+        network.add_narrowed(slots, gradient)
+    else:
+        whole = network.with_params(np.zeros_like(network.params))
+        whole.add_narrowed(slots, gradient)
+        descend(state, whole.params, divisor, spec)

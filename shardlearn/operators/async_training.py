@@ -63,4 +63,5 @@ def train_asynchronously(
         running = [pool.submit(inheritable_thread_target(spark)(work), worker) for worker in range(n_workers)]
         for each in running:
             each.result()
-    return TrainingRun(network.with_params(shared.astype(np.float64)), local_table(spark, hand_ins, _HAND_IN_SCHEMA))
+    history = local_table(spark, hand_ins, _HAND_IN_SCHEMA)
+    return TrainingRun(network.with_params(shared.astype(np.float64)), history, n_workers)

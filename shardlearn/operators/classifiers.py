@@ -1,74 +1,134 @@
 """Neural-network classifiers as ``pyspark.ml`` estimators and models."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
+from shardlearn.functions.vectors import from_ml_vector
 from shardlearn.kernels.network import Network, seeded_rng
 from shardlearn.kernels.training import Classification
+from shardlearn.operators import wide_networks
 from shardlearn.operators.features import ColumnRoles, FeatureEncoder, FeatureEncoderModel
 from shardlearn.operators.metrics import split_report
 from shardlearn.operators.profiling import class_count, feature_dimension
 from shardlearn.operators.scoring import predict_class, predict_scores
 from shardlearn.operators.shards import random_shards
 from shardlearn.operators.training import train
+from shardlearn.operators.wide_networks import WideNetwork
 from shardlearn.settings import ARRAY_CLASSIFIER, TABULAR_CLASSIFIER, TrainingSpec
+from shardlearn.sources.models import StoredInTables
 from shardlearn.sources.networks import load_network, save_network
-from shardlearn.sources.storage import committed_versions, folder_number, unused_number
+from shardlearn.sources.storage import committed_versions, folder_number, matching_paths, unused_number
 
+_SCHEDULE = ("epochs", "batch_size", "n_shards")
 
-class NetworkClassifier(Estimator):
-    """Trains a network from a random start on ``features`` and a class number in ``label``.
 
-    Features are arrays, sparse vectors or packed images, and ``key`` identifies a row. ``width``
-    and ``n_classes`` are found from the data unless given. See ``train`` for the other options.
+def _int_or_none(value) -> int | None:
+    return None if value is None else TypeConverters.toInt(value)
+
+
+class _ClassifierParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
+    """The settings of a classifier, which its model keeps and saves."""
+
+    key = Param(Params._dummy(), "key", "columns that identify a row", TypeConverters.toListString)
+    epochs = Param(Params._dummy(), "epochs", "passes over the rows", TypeConverters.toInt)
+    batch_size = Param(Params._dummy(), "batch_size", "rows per update, or None for all", _int_or_none)
+    n_shards = Param(Params._dummy(), "n_shards", "workers, or None to follow the row count", _int_or_none)
+    network_spec = Param(Params._dummy(), "network_spec", "the other fields of the TrainingSpec")
+    width = Param(Params._dummy(), "width", "slots in a vector, or None to find out", _int_or_none)
+    n_classes = Param(Params._dummy(), "n_classes", "classes, or None to count them", _int_or_none)
+    checkpoint_dir = Param(Params._dummy(), "checkpoint_dir", "where epochs are stored, or None")
+    measured = Param(Params._dummy(), "measured", "roles that the history covers", TypeConverters.toListString)
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(key=[], width=None, n_classes=None, checkpoint_dir=None, measured=[])
+
+    def training_spec(self) -> TrainingSpec:
+        """The spec that the parameters add up to."""
+        fields = self.getOrDefault("network_spec") | {name: self.getOrDefault(name) for name in _SCHEDULE}
+        return TrainingSpec(**fields | {"hidden": tuple(fields["hidden"])})
+
+
+class NetworkClassifier(Estimator, _ClassifierParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Trains a network from a random start on a vector column and a column of class numbers.
+
+    Vectors are dense or sparse ``pyspark.ml`` vectors, arrays, the encoder's sparse structs or packed
+    images. Rows are dealt to workers and held out by a hash of ``key``, or of their content if they
+    have none. Further keywords set parameters and override the spec; see ``train`` for their effect.
     """
 
-    def __init__(
-        self,
-        spec: TrainingSpec,
-        key: Sequence[str],
-        label: str = "label",
-        width: int | None = None,
-        n_classes: int | None = None,
-        checkpoint_dir: str | None = None,
-        measured: Sequence[str] = (),
-    ):
+    def __init__(self, spec: TrainingSpec = ARRAY_CLASSIFIER, key: Sequence[str] = (), labelCol="label", **params):
         super().__init__()
-        self.spec, self.key, self.label = spec, key, label
-        self.width, self.n_classes = width, n_classes
-        self.checkpoint_dir, self.measured = checkpoint_dir, measured
+        fields = asdict(spec)
+        schedule = {name: fields.pop(name) for name in _SCHEDULE}
+        self.setParams(network_spec=fields, key=key, labelCol=labelCol, **schedule | params)
 
-    def _fit(self, dataset: DataFrame) -> "NetworkModel":
-        spec = self.spec
-        width = _common_width(dataset) if self.width is None else self.width
-        n_classes = class_count(dataset, self.label) if self.n_classes is None else self.n_classes
-        start = Network.random(spec.sizes(width, max(n_classes, 1)), spec.output, seeded_rng(spec.seed))
-        examples = dataset.select(*self.key, "features", F.col(self.label).alias("label"))
-        sharded = random_shards(examples, self.key, spec)
-        run = train(sharded, start, Classification(), spec, self.checkpoint_dir, self.measured)
-        return NetworkModel(run.network, run.history)
+    def setParams(self, **params) -> "NetworkClassifier":
+        """Set parameters by name."""
+        return self._set(**params)
 
+    def _fit(self, dataset: DataFrame) -> "NetworkModel":
+        spec, (key, width, n_classes) = self.training_spec(), map(self.getOrDefault, ("key", "width", "n_classes"))
+        vectors = _vectors(dataset, self.getFeaturesCol())
+        examples = dataset.select(*key, vectors.alias("features"), F.col(self.getLabelCol()).alias("label"))
+        width = _common_width(examples) if width is None else width
+        n_classes = class_count(examples, "label").first().n_classes if n_classes is None else n_classes
+        sizes = spec.sizes(width, max(n_classes, 1))
+        is_sparse = isinstance(examples.schema["features"].dataType, StructType)
+        if is_sparse and sizes[0] * sizes[1] > wide_networks.BROADCAST_WEIGHTS and wide_networks.can_train(spec):
+            start = WideNetwork.random(dataset.sparkSession, sizes, spec)
+        else:
+            start = Network.random(sizes, spec.output, seeded_rng(spec.seed))
+        sharded = random_shards(examples, key or examples.columns, spec)
+        run = train(sharded, start, Classification(), spec, *map(self.getOrDefault, ("checkpoint_dir", "measured")))
+        model = self._copyValues(NetworkModel(run.network, run.history))
+        return model._set(n_shards=max(run.n_shards, 1), rescued_epochs=run.rescued_epochs)
+
+
+class NetworkModel(Model, _ClassifierParams, StoredInTables):
+    """Adds ``scores`` and the class number ``prediction`` to a table with feature vectors.
+
+    A fitted model has its classifier's parameters, with ``n_shards`` set to the number that was used.
+    """
 
-class NetworkModel(Model):
-    """Adds ``scores`` and the class number ``prediction`` to a table with ``features``."""
+    rescued_epochs = Param(Params._dummy(), "rescued_epochs", "epochs with shortened steps", TypeConverters.toListInt)
 
-    def __init__(self, network: Network, history: DataFrame | None = None):
+    def __init__(self, network: Network | WideNetwork, history: DataFrame | None = None):
         super().__init__()
         self.network, self.history = network, history
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return predict_class(predict_scores(dataset, self.network))
+        scored = predict_scores(dataset, self.network, _vectors(dataset, self.getFeaturesCol()))
+        return predict_class(scored, output=self.getPredictionCol())
+
+    def publish(self, spark: SparkSession, path: str) -> None:
+        """Write the weights to ``network`` and, for a wide network, ``first_layer``."""
+        if isinstance(self.network, WideNetwork):
+            self.network.save(spark, path)
+        else:
+            save_network(spark, self.network, f"{path}/network")
+
+    @classmethod
+    def read_published(cls, spark: SparkSession, path: str) -> "NetworkModel":
+        """Read weights written by ``publish``."""
+        is_wide = committed_versions(spark, f"{path}/first_layer")
+        return cls(WideNetwork.load(spark, path) if is_wide else load_network(spark, f"{path}/network"))
 
 
 class TabularModel(Model):
     """Fitted encoders and a network as one model that scores raw tables.
 
     Adds ``scores``, the winning label's text as ``prediction`` and its ``score``. All are null for
-    a row that the encoder gives no features.
+    a row that the encoder gives no features. A table with the label also gets ``label_index``.
     """
 
     def __init__(self, encoder: FeatureEncoderModel, classifier: NetworkModel):
@@ -81,47 +141,56 @@ class TabularModel(Model):
         named = encoder.vocabulary.decode(
             scored, encoder.roles.label, "_class", "prediction", encoder.key_of(dataset)
         )
-        return named.withColumn("score", F.array_max("scores")).drop("_class", "features", "label_index")
+        return named.withColumn("score", F.array_max("scores")).drop("_class", "features")
 
     def save(self, path: str) -> None:
-        """Write both parts as a new generation. The network goes last and marks it complete."""
+        """Write both parts as a new generation. The classifier's settings go last and mark it complete."""
         spark = self.encoder.vocabulary.table.sparkSession
         folder = f"{path}/generation={unused_number(spark, path, 'generation')}"
-        self.encoder.save(f"{folder}/encoder")
-        save_network(spark, self.classifier.network, f"{folder}/network")
+        self.encoder.publish(spark, f"{folder}/encoder")
+        self.classifier.write().session(spark).save(f"{folder}/classifier")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TabularModel":
         """Read the newest complete generation written by ``save``."""
-        networks = committed_versions(spark, f"{path}/generation=*/network")
-        if not networks:
+        settings = matching_paths(spark, f"{path}/generation=*/classifier/metadata/part-*")
+        if not settings:
             raise FileNotFoundError(f"no complete model at {path}")
-        folder = max((network.rpartition("/network/")[0] for network in networks), key=folder_number)
-        encoder = FeatureEncoderModel.load(spark, f"{folder}/encoder")
-        return cls(encoder, NetworkModel(load_network(spark, f"{folder}/network")))
+        folder = max((file.rpartition("/classifier/")[0] for file in settings), key=folder_number)
+        encoder = FeatureEncoderModel.read_published(spark, f"{folder}/encoder")
+        return cls(encoder, NetworkModel.read().session(spark).load(f"{folder}/classifier"))
 
 
 def fit_tabular_classifier(
-    df: DataFrame, roles: ColumnRoles, spec: TrainingSpec = TABULAR_CLASSIFIER, **options
+    df: DataFrame, roles: ColumnRoles, spec: TrainingSpec = TABULAR_CLASSIFIER, handle_invalid: str = "keep", **params
 ) -> TabularModel:
-    """Fit encoders and a network on complete rows. In later tables an unseen category sets no indicator."""
-    encoder = FeatureEncoder(roles, handle_invalid="keep").fit(df)
-    classifier = NetworkClassifier(spec, roles.key, "label_index", encoder.width, encoder.n_classes, **options)
-    return TabularModel(encoder, classifier.fit(encoder.transform(df)))
+    """Fit encoders and a network on complete rows. By default an unseen category later sets no indicator."""
+    encoder = FeatureEncoder(roles, handle_invalid).fit(df)
+    return TabularModel(encoder, classifier_for(encoder, spec, **params).fit(encoder.transform(df)))
+
+
+def classifier_for(encoder: FeatureEncoderModel, spec: TrainingSpec, **params) -> NetworkClassifier:
+    """A classifier for the encoder's output, sized by the encoder and so without a pass over the rows."""
+    sizes = {"width": encoder.width, "n_classes": encoder.n_classes}
+    return NetworkClassifier(spec, encoder.roles.key, "label_index", **sizes | params)
 
 
 def fit_array_classifier(
-    df: DataFrame, key: Sequence[str], spec: TrainingSpec = ARRAY_CLASSIFIER, **options
+    df: DataFrame, key: Sequence[str], spec: TrainingSpec = ARRAY_CLASSIFIER, **params
 ) -> NetworkModel:
     """Fit a network on ready-made ``features`` and ``label``."""
-    return NetworkClassifier(spec, key, **options).fit(df)
+    return NetworkClassifier(spec, key, **params).fit(df)
 
 
 def fit_score_report(estimator: NetworkClassifier, examples: DataFrame) -> tuple[NetworkModel, DataFrame]:
     """Fit once on the rows whose ``split`` is ``train``, then score both splits in one pass."""
     model = estimator.fit(examples.where(F.col("split") == "train"))
-    predictions = model.transform(examples).withColumnRenamed(estimator.label, "label_index")
-    return model, split_report(predictions, model.network.sizes[-1])
+    names = {estimator.getLabelCol(): "label_index", estimator.getPredictionCol(): "prediction"}
+    return model, split_report(model.transform(examples).withColumnsRenamed(names), model.network.sizes[-1])
+
+
+def _vectors(dataset: DataFrame, column: str) -> Column:
+    return from_ml_vector(column) if isinstance(dataset.schema[column].dataType, VectorUDT) else F.col(column)
 
 
 def _vector_width(dataset: DataFrame) -> Column:

@@ -19,6 +19,7 @@ from shardlearn.operators.encoding import (
 from shardlearn.operators.profiling import KURTOSIS_BOUNDS, is_heavy_tailed, kurtosis_profile
 from shardlearn.operators.vocabulary import Vocabulary
 from shardlearn.sources.local import local_table
+from shardlearn.sources.models import StoredInTables
 from shardlearn.sources.storage import publish, read_published
 
 INVALID_POLICIES = ("error", "flag", "keep")
@@ -67,7 +68,7 @@ class FeatureEncoder(Estimator):
         return FeatureEncoderModel(self.roles, vocabulary, divisors, self.handle_invalid)
 
 
-class FeatureEncoderModel(Model):
+class FeatureEncoderModel(Model, StoredInTables):
     """Adds the sparse vector ``features`` and, if the table has the label, ``label_index``.
 
     The vector holds the heavy-tailed numerics divided by their standard deviation, then the
@@ -130,16 +131,15 @@ class FeatureEncoderModel(Model):
         numeric_slots = local_table(spark, numerics if any(self.vocabulary.sizes.values()) else [], schema)
         return numeric_slots.unionByName(indicators, allowMissingColumns=True)
 
-    def save(self, path: str) -> None:
+    def publish(self, spark: SparkSession, path: str) -> None:
         """Write the encoder. Its settings ride in the vocabulary's table, so both change at once."""
         settings = {"roles": asdict(self.roles), "divisors": self.divisors, "handle_invalid": self.handle_invalid}
-        table = self.vocabulary.table
-        settings_row = local_table(table.sparkSession, [(json.dumps(settings),)], "settings string")
-        publish(table.unionByName(settings_row, allowMissingColumns=True), path)
+        settings_row = local_table(spark, [(json.dumps(settings),)], "settings string")
+        publish(self.vocabulary.table.unionByName(settings_row, allowMissingColumns=True), path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FeatureEncoderModel":
-        """Read an encoder written by ``save``."""
+    def read_published(cls, spark: SparkSession, path: str) -> "FeatureEncoderModel":
+        """Read an encoder written by ``publish``."""
         stored, has_settings = read_published(spark, path), F.col("settings").isNotNull()
         [(text,)] = stored.where(has_settings).select("settings").collect()
         settings = json.loads(text)

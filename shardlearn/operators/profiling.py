@@ -85,17 +85,20 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def class_count(df: DataFrame, label: str) -> int:
-    """The exact number of distinct labels, which sizes a network's output layer."""
-    return distinct_counts(df, [label]).first()[label]
+def class_count(df: DataFrame, label: str, others: Sequence[str] = ()) -> DataFrame:
+    """One row with ``n_classes``, which sizes a network's output layer, and the ``distinct_counts`` of ``others``."""
+    return distinct_counts(df, [label, *others]).withColumnRenamed(label, "n_classes")
 
 
-def feature_dimension(df: DataFrame, width: Column, by: Sequence[str] = ()) -> DataFrame:
-    """The least and greatest vector ``width``, which size an input layer, and whether they differ."""
+def feature_dimension(df: DataFrame, width: Column, by: Sequence[str] = (), copies: Column | int = 1) -> DataFrame:
+    """The least and greatest vector ``width``, which size an input layer, and whether they differ.
+
+    In the counts, a row stands for so many ``copies``.
+    """
     least, greatest = F.min(width).cast("bigint"), F.max(width).cast("bigint")
     return df.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(width.isNull()).alias("n_missing"),
+        F.zeroifnull(F.sum(F.lit(copies))).alias("n_rows"),
+        F.zeroifnull(F.sum(F.when(width.isNull(), copies))).alias("n_missing"),
         least.alias("min_width"),
         greatest.alias("max_width"),
         (~least.eqNullSafe(greatest)).alias("ragged"),

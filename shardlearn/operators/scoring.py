@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.functions.vectors import argmax
-from shardlearn.kernels.arrow import dense_rows, to_lists, to_matrix
+from shardlearn.kernels.arrow import to_lists
 from shardlearn.kernels.network import Network
+from shardlearn.operators.wide_networks import WideNetwork
 
 
 def network_function(spark: SparkSession, network: Network) -> Callable[[Column | str], Column]:
@@ -23,20 +24,18 @@ def network_function(spark: SparkSession, network: Network) -> Callable[[Column
 
     @F.arrow_udf("array<double>")
     def network_outputs(vectors: pa.Array) -> pa.Array:
-        local = Network(sizes, output, shared_params.value)
-        present, step = vectors.drop_null(), dense_rows(sizes[0])
-        outputs = np.empty((len(present), sizes[-1]))
-        for start in range(0, len(present), step):
-            outputs[start : start + step] = local.predict(to_matrix(present.slice(start, step), sizes[0]))
+        outputs = Network(sizes, output, shared_params.value).predict_column(vectors.drop_null())
         return to_lists(outputs, vectors.is_valid().to_numpy(False))
 
     return network_outputs
 
 
 def predict_scores(
-    df: DataFrame, network: Network, features: Column | str = "features", output: str = "scores"
+    df: DataFrame, network: Network | WideNetwork, features: Column | str = "features", output: str = "scores"
 ) -> DataFrame:
     """Add the network's outputs for each row."""
+    if isinstance(network, WideNetwork):
+        return network.with_outputs(df, features, output)
     return df.withColumn(output, network_function(df.sparkSession, network)(features))
 
 

@@ -5,30 +5,31 @@ together in one partition in the order in which they are visited.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.functions.draws import random_bits
-from shardlearn.kernels.arrow import dense_rows, rebatch, runs
+from shardlearn.kernels.arrow import rebatch, runs
 from shardlearn.operators.sampling import assign_shards, validation_split
 from shardlearn.settings import TrainingSpec
 
 # Shards multiply up to this number and then grow, because averaging fewer, longer passes learns
-# more per epoch. Beyond TASK_ROWS they multiply again, so a lost task stays cheap to redo.
+# more per epoch. Beyond TASK_ROWS they multiply again, since a task holds a shard's packed rows to reshuffle them.
 PREFERRED_SHARDS = 1_024
-TASK_ROWS = 1_000_000
+TASK_ROWS = 250_000
 
 # A shuffle into more partitions than this is too fragmented, so tasks then take several shards.
 MAX_TASKS = 65_536
 
-# Rows are reshuffled within blocks, which hold at most this many.
-MAX_BLOCK_ROWS = 32_768
+# Rows are cached in blocks of at most this many, which has no bearing on what is learned.
+MAX_BLOCK_ROWS = 16_384
 
 # The most bytes of task results that one task, or the application, adds up at a time.
 MAX_SUM_BYTES = 64 << 20
@@ -38,6 +39,8 @@ SUMS_SCHEMA = "source bigint, sums binary"
 
 def shard_count(n_rows: int, spec: TrainingSpec) -> int:
     """How many shards ``n_rows`` are dealt to. It ignores the cluster's size, so results do too."""
+    if spec.n_shards:
+        return spec.n_shards
     # Shards are drawn at random; five standard deviations of slack keep each above the minimum.
     affordable = int(n_rows / (spec.min_shard_rows + 5 * math.sqrt(spec.min_shard_rows)))
     return max(spec.min_shards, min(affordable, max(PREFERRED_SHARDS, math.ceil(n_rows / TASK_ROWS))))
@@ -66,34 +69,50 @@ def unsharded(examples: DataFrame) -> DataFrame:
     return examples.withColumns({"shard": F.lit(0), "held_out": F.lit(False)})
 
 
-def block_rows(width: int, spec: TrainingSpec) -> int:
-    """How many examples of this width make a block: whole mini-batches that fit in a task's memory."""
-    batch_size = spec.batch_size or 1
-    return max(min(dense_rows(width), MAX_BLOCK_ROWS) // batch_size, 1) * batch_size
+def pack_blocks(examples: DataFrame, keys: Sequence[str], columns: Sequence[str], *hashed: Column | str) -> DataFrame:
+    """Pack each run of equal ``keys`` into serialized Arrow batches, as ``(*keys, part, n_rows, digest, block)``.
 
-
-def pack_blocks(examples: DataFrame, keys: Sequence[str], columns: Sequence[str], n_rows: int) -> DataFrame:
-    """Pack each run of equal ``keys`` into serialized Arrow batches, as ``(*keys, n_rows, block)``.
-
-    An epoch over blocks moves bytes and converts no single rows.
+    An epoch over blocks moves bytes and converts no single rows. ``part`` numbers a run's blocks, and
+    ``digest`` sums a hash of each row's ``columns`` and ``hashed`` values.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pieces in groupby(runs(batches, keys), itemgetter(0)):
-            for rows in rebatch((piece for _, piece in pieces), n_rows):
+            for part, rows in enumerate(rebatch((piece for _, piece in pieces), MAX_BLOCK_ROWS)):
                 block, sink = rows.select(list(columns)), pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, block.schema) as writer:
                     writer.write_batch(block)
-                packed = {"n_rows": [len(block)], "block": [sink.getvalue().to_pybytes()]}
+                packed = {"part": [part], "n_rows": [len(block)], "digest": [rows["_digest"].to_numpy().sum()]}
+                packed["block"] = [sink.getvalue().to_pybytes()]
                 yield pa.record_batch({key: rows[key][:1] for key in keys} | packed)
 
-    schema = f"{examples.select(*keys).schema.toDDL()}, n_rows bigint, block binary"
-    return examples.select(*keys, *columns).mapInArrow(pack, schema)
+    schema = f"{examples.select(*keys).schema.toDDL()}, part bigint, n_rows bigint, digest bigint, block binary"
+    return examples.select(*keys, *columns, F.xxhash64(*columns, *hashed).alias("_digest")).mapInArrow(pack, schema)
+
+
+class Census(NamedTuple):
+    """What some blocks hold. The ``digest`` does not depend on the order of the rows or their blocks."""
+
+    n_rows: int
+    n_shards: int
+    digest: int
+
+    @classmethod
+    def of(cls, blocks: DataFrame) -> "Census":
+        """Count blocks that have ``shard`` and ``held_out``. Shards without a row to learn from are left out."""
+        n_shards = F.count_distinct(F.when(~F.col("held_out"), F.col("shard")))
+        totals = blocks.agg(F.sum("n_rows"), n_shards, F.sum(F.col("digest").cast("decimal(28)"))).first()
+        return cls(*(int(total or 0) % 2**64 for total in totals))
+
+
+def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Inside a task: rows that are few and large, such as blocks, one at a time."""
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
 
-def unpack_block(block: bytes) -> pa.RecordBatch:
-    """Inside a task: the rows of a block made by ``pack_blocks``."""
-    return pa.ipc.open_stream(block).read_next_batch()
+def unpack_blocks(blocks: Iterable[dict]) -> pa.RecordBatch:
+    """Inside a task: the rows of some blocks made by ``pack_blocks``."""
+    return pa.concat_batches([pa.ipc.open_stream(block["block"]).read_next_batch() for block in blocks])
 
 
 def sum_vectors(vectors: DataFrame, n_sources: int, length: int, max_bytes: int = MAX_SUM_BYTES) -> np.ndarray:

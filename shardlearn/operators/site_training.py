@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.functions.draws import random_below
-from shardlearn.kernels.network import Network, parameter_count, seeded_rng
-from shardlearn.kernels.training import Objective, pass_over
+from shardlearn.kernels.network import Network, parameter_count
+from shardlearn.kernels.training import Objective, learn_epoch
 from shardlearn.operators.ordering import with_rank
 from shardlearn.operators.partitioning import join_by_block, shuffle_width
-from shardlearn.operators.shards import SUMS_SCHEMA, TASK_ROWS, block_rows, pack_blocks, sum_vectors, unpack_block
+from shardlearn.operators.shards import SUMS_SCHEMA, TASK_ROWS, Census, pack_blocks, records, sum_vectors, unpack_blocks
 from shardlearn.operators.training import Trainer, TrainingRun, run_epochs
 from shardlearn.settings import TrainingSpec
 from shardlearn.sources.storage import materialize, output_folder, publish
@@ -58,23 +58,22 @@ def train_by_site(
     else:
         rows = join_by_block(rows, long_sites, "shard", scattered)
         is_long = ~F.col("held_out") & F.col("site_rows").isNotNull()
-        legs = _store_legs(rows.where(is_long), order, objective.columns, leg_rows, block_rows(network.sizes[0], spec))
+        legs = _store_legs(rows.where(is_long), order, objective.columns, leg_rows)
         relay = (legs, math.ceil(longest / leg_rows), n_long_rows)
         trainer = _RelayTrainer(arranged(rows.where(~is_long)), network.sizes, objective, spec, *relay)
     return run_epochs(trainer, network, checkpoint_dir, measured=["validation"])
 
 
-def _store_legs(rows: DataFrame, order: str, columns: Sequence[str], leg_rows: int, part_rows: int) -> DataFrame:
+def _store_legs(rows: DataFrame, order: str, columns: Sequence[str], leg_rows: int) -> DataFrame:
     """Write the long sites as packed blocks, with a folder per ``leg``. ``part`` orders a leg's blocks."""
-    keys = ["shard", "site_rows", "leg", "is_last_leg", "part"]
+    keys = ["shard", "site_rows", "leg", "is_last_leg"]
     placed = with_rank(rows, ["shard"], [order], "position").selectExpr(
         "*",
         f"position div {leg_rows:d} AS leg",
         f"(leg + 1) * {leg_rows:d} >= site_rows AS is_last_leg",
-        f"position % {leg_rows:d} div {part_rows:d} AS part",
     )
     ordered = placed.repartition("shard", "leg").sortWithinPartitions("shard", "position")
-    return publish(pack_blocks(ordered, keys, columns, part_rows), output_folder(rows.sparkSession), ["leg"])
+    return publish(pack_blocks(ordered, keys, columns, "shard"), output_folder(rows.sparkSession), ["leg"])
 
 
 class _RelayTrainer(Trainer):
@@ -93,6 +92,10 @@ class _RelayTrainer(Trainer):
         super().__init__(short_sites, sizes, objective, spec)
         self._legs, self._n_legs, self._n_long_rows = legs, n_legs, n_long_rows
 
+    def _prepare(self) -> Census:
+        legs = self._legs.withColumn("held_out", F.lit(False))
+        return Census.of(self._cached.unionByName(legs, allowMissingColumns=True))
+
     def _sums(self, state: Broadcast, epoch: int, learns: bool, measured: Sequence[str]) -> list[np.ndarray]:
         totals, learned = super()._sums(state, epoch, learns, measured)
         totals[0] += self._n_long_rows
@@ -113,16 +116,12 @@ class _RelayTrainer(Trainer):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, source = state.value, TaskContext.get().partitionId()
             network, finished = Network(sizes, spec.output, start[: parameter_count(sizes)]), np.zeros(start.size)
-            parts = (part for batch in batches for part in batch.to_pylist())
-            for shard, own_parts in groupby(parts, itemgetter("shard")):
-                own, rng = start.copy(), seeded_rng(spec.seed, *draw_key, shard)
-                for part in own_parts:
-                    if part["block"] is None:
-                        own[:] = np.frombuffer(part["sums"], own.dtype)
-                    else:
-                        pass_over(own, network, objective.examples(unpack_block(part["block"]), network), spec, rng)
-                if part["is_last_leg"]:
-                    finished += part["site_rows"] * own.astype(np.float64)
+            for shard, own_parts in groupby(records(batches), itemgetter("shard")):
+                parts = list(own_parts)
+                own = np.frombuffer(parts.pop(0)["sums"], start.dtype) if parts[0]["block"] is None else start
+                own, _ = learn_epoch(own, network, objective, unpack_blocks(parts), spec, *draw_key, shard)
+                if parts[0]["is_last_leg"]:
+                    finished += parts[0]["site_rows"] * own.astype(np.float64)
                 else:
                     yield pa.record_batch([[source], [own.tobytes()], [shard]], schema=schema)
             yield pa.record_batch([[source], [finished.tobytes()], [None]], schema=schema)

@@ -8,7 +8,7 @@ cache block or rerun a lost task and get the same numbers.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -20,8 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.kernels.network import Network, parameter_count, seeded_rng
-from shardlearn.kernels.training import Objective, add_gradient, descend, initial_state, measure, pass_over
-from shardlearn.operators.shards import SUMS_SCHEMA, block_rows, pack_blocks, sum_vectors, task_count, unpack_block
+from shardlearn.kernels.training import Objective, add_gradient, descend, expand, initial_state, learn_epoch, measure
+from shardlearn.operators.shards import (
+    SUMS_SCHEMA,
+    Census,
+    pack_blocks,
+    records,
+    sum_vectors,
+    task_count,
+    unpack_blocks,
+)
+from shardlearn.operators.wide_networks import (
+    ROWS_SCHEMA,
+    WideNetwork,
+    can_train,
+    renumbered,
+    rows_by_page,
+    slot_requests,
+)
 from shardlearn.settings import TrainingSpec
 from shardlearn.sources.local import local_table
 from shardlearn.sources.progress import Progress, ProgressStore
@@ -37,6 +53,8 @@ class Figures(NamedTuple):
     loss: float | None
     metric: float | None
     activity: float | None
+    # The share of the rows whose shard had to redo the pass with shortened steps.
+    rescued: float | None
 
     @classmethod
     def of(cls, totals: np.ndarray, role: str) -> "Figures":
@@ -62,57 +80,62 @@ class _Pass:
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Reduce a partition of blocks to one row of ``SUMS_SCHEMA``."""
-        start = self.state.value
-        network = Network(self.sizes, self.spec.output, start[: parameter_count(self.sizes)])
+        sums = np.concatenate(self.over(records(batches), self.state.value)).tobytes()
+        yield pa.record_batch({"source": [TaskContext.get().partitionId()], "sums": [sums]})
+
+    def over(self, blocks: Iterable[dict], start: np.ndarray, unpack=unpack_blocks) -> tuple[np.ndarray, np.ndarray]:
+        """The blocks' totals, and the sum of their gradients or of their shards' row-weighted states."""
+        objective, spec = self.objective, self.spec
+        network = Network(self.sizes, spec.output, start[: parameter_count(self.sizes)])
         totals, learned = np.zeros(_TOTALS_SHAPE), np.zeros(start.size if self.learns else 0)
-        blocks = (block for batch in batches for block in batch.to_pylist())
         for (shard, held_out), own_blocks in groupby(blocks, itemgetter("shard", "held_out")):
             role, learns = int(held_out), self.learns and not held_out
-            if learns and self.spec.batch_size is None:
-                for examples in self._visit(own_blocks, network, totals[role], measuring=False):
-                    totals[role, 1:] += add_gradient(learned, network, self.objective, examples, self.spec)
-                continue
-            own, n_own, rng = start.copy(), 0, seeded_rng(self.spec.seed, self.epoch, shard)
-            for examples in self._visit(own_blocks, network, totals[role], ROLES[role] in self.measured):
-                if learns:
-                    pass_over(own, network, examples, self.spec, rng)
-                    n_own += len(examples[0])
-            if learns:
-                learned += n_own * own.astype(np.float64)
-        sums = np.concatenate([totals.ravel(), learned]).tobytes()
-        yield pa.record_batch({"source": [TaskContext.get().partitionId()], "sums": [sums]})
-
-    def _visit(self, blocks: Iterable[dict], network: Network, totals: np.ndarray, measuring: bool):
-        """Yield the examples of each block, after adding them to the totals of their role."""
-        for block in blocks:
-            examples = self.objective.examples(unpack_block(block["block"]), network)
-            totals[0] += block["n_rows"]
-            if measuring:
-                totals[1:] += measure(network, self.objective, examples)
-            yield examples
+            adds_gradient = learns and spec.batch_size is None
+            if learns and not adds_gradient:
+                own_blocks = list(own_blocks)
+                rows = unpack(own_blocks)
+                own, rescued = learn_epoch(start, network, objective, rows, spec, self.epoch, shard)
+                learned += len(rows) * own.astype(np.float64)
+                totals[role, -1] += rescued * len(rows)
+            for block in own_blocks:
+                totals[role, 0] += block["n_rows"]
+                if adds_gradient:
+                    for examples in expand(unpack([block]), network, objective):
+                        totals[role, 1:-1] += add_gradient(learned, network, objective, examples, spec)
+                elif ROLES[role] in self.measured:
+                    for examples in expand(unpack([block]), network, objective):
+                        totals[role, 1:-1] += measure(network, objective, examples)
+        return totals.ravel(), learned
 
 
 class Trainer:
     """Sharded examples, cached for the length of a ``with`` block, and the passes over them."""
 
+    # The pages of a first layer that is kept as a table and not in the state.
+    pages: DataFrame | None = None
+
     def __init__(self, examples: DataFrame, sizes: Sequence[int], objective: Objective, spec: TrainingSpec):
         self.spark, self.sizes, self.objective, self.spec = examples.sparkSession, tuple(sizes), objective, spec
-        self._cached = pack_blocks(examples, ["shard", "held_out"], objective.columns, block_rows(sizes[0], spec))
+        learning_shard = F.when(~F.col("held_out"), F.col("shard"))
+        self._cached = pack_blocks(examples, ["shard", "held_out"], objective.columns, learning_shard)
 
     def __enter__(self) -> "Trainer":
         self._cached.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
-            [(n_rows,)] = self._cached.agg(F.zeroifnull(F.sum("n_rows"))).collect()
+            self.census = self._prepare()
         except BaseException:
             self._cached.unpersist()
             raise
-        self._n_tasks = task_count(self.spark, n_rows)
+        self._n_tasks = task_count(self.spark, self.census.n_rows)
         self._blocks = self._cached.coalesce(self._n_tasks)
         return self
 
     def __exit__(self, *error) -> None:
         self._cached.unpersist()
 
+    def _prepare(self) -> Census:
+        return Census.of(self._cached)
+
     def learn(self, state: np.ndarray, epoch: int, measured: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Run one epoch. Returns the new state and the totals of the state it started from."""
         totals, learned = self._run(state, epoch, True, measured)
@@ -141,17 +164,63 @@ class Trainer:
         return np.split(sum_vectors(results, self._n_tasks, n_totals + learns * state.value.size), [n_totals])
 
 
+class _WideTrainer(Trainer):
+    """A trainer whose shards are sent only the first-layer rows that they use, and send back their changes."""
+
+    def __init__(self, examples: DataFrame, network: WideNetwork, objective: Objective, spec: TrainingSpec):
+        if not can_train(spec):
+            raise ValueError("a first layer that is kept as a table is trained by sgd in mini-batches")
+        super().__init__(examples, network.rest.sizes, objective, spec)
+        self._shape, self.pages = network, network.pages
+
+    def _prepare(self) -> Census:
+        self._requests = slot_requests(self._cached)
+        n_learning = F.sum(F.when(~F.col("held_out"), F.col("n_rows")))
+        self._n_learning, self._n_sources = self._cached.agg(n_learning, F.max("shard") + 1).first()
+        return super()._prepare()
+
+    def _sums(self, state: Broadcast, epoch: int, learns: bool, measured: Sequence[str]) -> list[np.ndarray]:
+        task = _Pass(self.sizes, self.objective, self.spec, state, epoch, learns, measured)
+        n_learning = self._n_learning
+
+        def run(shard: int, slots: np.ndarray, first: np.ndarray, blocks: list[dict]) -> Iterator[dict]:
+            narrowed = replace(task, sizes=(len(slots), *task.sizes[1:]))
+            start = np.concatenate([first.ravel(), state.value])
+            totals, learned = narrowed.over(blocks, start, lambda own: renumbered(unpack_blocks(own), slots))
+            yield {"shard": shard, "weights": np.concatenate([totals, learned[first.size :]]).tobytes()}
+            if learns and (n_rows := Figures.of(totals, "train").n):
+                change = (learned[: first.size].reshape(first.shape) / n_rows - first) * (n_rows / n_learning)
+                yield from rows_by_page(shard, slots, change.astype(first.dtype))
+
+        network = replace(self._shape, pages=self.pages)
+        results = network.visit(self._cached, self._requests, run, ROWS_SCHEMA).persist(StorageLevel.DISK_ONLY)
+        try:
+            sums = results.where("page is null").selectExpr("shard as source", "weights as sums")
+            n_totals = math.prod(_TOTALS_SHAPE)
+            summed = sum_vectors(sums, self._n_sources or 0, n_totals + learns * state.value.size)
+            if learns:
+                self.pages = network.changed_pages(results.where("page is not null"))
+            return np.split(summed, [n_totals])
+        finally:
+            results.unpersist()
+
+
 @dataclass(frozen=True)
 class TrainingRun:
-    """A trained network and its ``history``: one row for each ``epoch`` from 0, measured after it."""
+    """A trained network and its ``history``: one row for each ``epoch`` from 0, measured after it.
+
+    ``rescued_epochs`` are those in which some shard's plain steps overflowed and were shortened.
+    """
 
-    network: Network
+    network: Network | WideNetwork
     history: DataFrame
+    n_shards: int
+    rescued_epochs: tuple[int, ...] = ()
 
 
 def train(
     examples: DataFrame,
-    network: Network,
+    network: Network | WideNetwork,
     objective: Objective,
     spec: TrainingSpec,
     checkpoint_dir: str | None = None,
@@ -160,10 +229,15 @@ def train(
     """Train from ``network`` on examples laid out by one of the functions in ``shards``.
 
     With ``checkpoint_dir`` every epoch is stored, and a run that finds checkpoints there goes on
-    from the newest. ``measured`` names the roles whose loss and metric are wanted. An epoch's
-    result is measured during the next pass, so the whole history costs one extra job.
+    from the newest; it refuses those made with other settings, examples or starting weights.
+    ``measured`` names the roles whose loss and metric are wanted. An epoch's result is measured during
+    the next pass, so the whole history costs one extra job.
     """
-    return run_epochs(Trainer(examples, network.sizes, objective, spec), network, checkpoint_dir, measured)
+    if not isinstance(network, WideNetwork):
+        return run_epochs(Trainer(examples, network.sizes, objective, spec), network, checkpoint_dir, measured)
+    trainer = _WideTrainer(examples, network, objective, spec)
+    run = run_epochs(trainer, network.rest, checkpoint_dir, measured)
+    return replace(run, network=replace(network, pages=trainer.pages, rest=run.network))
 
 
 def run_epochs(trainer: Trainer, network: Network, checkpoint_dir: str | None, measured: Sequence[str]) -> TrainingRun:
@@ -171,16 +245,20 @@ def run_epochs(trainer: Trainer, network: Network, checkpoint_dir: str | None, m
     spark, spec = trainer.spark, trainer.spec
     if network.output != spec.output:
         raise ValueError(f"the network ends in {network.output}, but the spec is for {spec.output}")
-    with ProgressStore(spark, checkpoint_dir, network, spec) as store:
-        progress = store.newest(spec.epochs) or Progress(initial_state(network, spec.optimizer, spec.precision))
-        with trainer:
-            while progress.epoch < spec.epochs:
-                state, totals = trainer.learn(progress.state, progress.epoch + 1, measured)
-                progress = Progress(state, (*progress.history, totals))
-                store.save(progress)
-            history = [*progress.history, trainer.measure(progress.state, measured)] if measured else []
+    start = Progress(initial_state(network, spec.optimizer, spec.precision), (), trainer.pages)
+    with trainer, ProgressStore(spark, checkpoint_dir, network, spec, start, trainer.census) as store:
+        progress = store.newest(spec.epochs) or start
+        trainer.pages = progress.pages
+        while progress.epoch < spec.epochs:
+            state, totals = trainer.learn(progress.state, progress.epoch + 1, measured)
+            progress = Progress(state, (*progress.history, totals), trainer.pages)
+            store.save(progress)
+        history = [*progress.history, trainer.measure(progress.state, measured)] if measured else []
     trained = network.with_params(progress.state[: network.params.size].astype(np.float64))
-    return TrainingRun(trained, _history_table(spark, history, trainer.objective, spec, measured))
+    rescued = tuple(epoch for epoch, totals in enumerate(progress.history, 1) if Figures.of(totals, "train").rescued)
+    table = _history_table(spark, history, trainer.objective, spec, measured)
+    table = table.withColumn("rescued", F.col("epoch").isin(*rescued))
+    return TrainingRun(trained, table, trainer.census.n_shards, rescued)
 
 
 def _history_table(
@@ -192,7 +270,7 @@ def _history_table(
 ) -> DataFrame:
     def means(totals: np.ndarray) -> Iterator[float | None]:
         for role in measured:
-            n, loss, metric, activity = Figures.of(totals, role)
+            n, loss, metric, activity, _ = Figures.of(totals, role)
             yield from (n, loss, metric, spec.activity_penalty * activity if n else None)
 
     fields = (

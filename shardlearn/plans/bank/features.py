@@ -17,7 +17,7 @@ from shardlearn.plans.bank.records import (
     export_lines,
     newest_prospects,
 )
-from shardlearn.sources.storage import accepted, output_folder, publish, publish_with_quarantine
+from shardlearn.sources.storage import accepted, output_folder, publish, publish_with_quarantine, raw_if_refused
 from shardlearn.sources.tables import read_table
 
 
@@ -83,7 +83,7 @@ def deposit_feature_table_job(
     out_dir = output_folder(spark, out_dir)
     records = complete_exports(export_lines(spark, data_dir, csv_dir), f"{out_dir}/records")
     encoder, encoded = feature_pipeline(records, EXPORT_ROLES)
-    encoder.save(f"{out_dir}/encoder")
+    encoder.publish(spark, f"{out_dir}/encoder")
     table = encoded.select(*EXPORT_ROLES.key, "id", "features", "label_index")
     slots = _non_zero_slots(publish(table, f"{out_dir}/features"))
     return slots.select(*EXPORT_ROLES.key, "slot", "id", "value", "label_index")
@@ -94,14 +94,16 @@ def prospect_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Encode the newest version of each prospect with encoders fitted on the labelled records.
 
     Writes the ``encoder``, loads it again and writes ``features``, in which a prospect that is
-    incomplete or has an unseen category is quarantined. Returns the non-zero slots of the others.
+    incomplete or has an unseen category is quarantined with its ``raw`` fields. Returns the non-zero
+    slots of the others.
     """
     out_dir = output_folder(spark, out_dir)
     fitted = FeatureEncoder(CONTACT_ROLES, handle_invalid="flag").fit(complete_contacts(spark, data_dir))
-    fitted.save(f"{out_dir}/encoder")
-    encoder = FeatureEncoderModel.load(spark, f"{out_dir}/encoder")
-    encoded = encoder.transform(newest_prospects(read_table(spark, data_dir, "bank_prospects")))
-    stored = publish_with_quarantine(encoded.select("id", "features", "reason"), f"{out_dir}/features")
+    fitted.publish(spark, f"{out_dir}/encoder")
+    encoder = FeatureEncoderModel.read_published(spark, f"{out_dir}/encoder")
+    prospects = newest_prospects(read_table(spark, data_dir, "bank_prospects"))
+    encoded = encoder.transform(prospects).select("id", "features", "reason", raw_if_refused(*prospects.columns))
+    stored = publish_with_quarantine(encoded, f"{out_dir}/features")
     return _non_zero_slots(accepted(stored)).select("id", "slot", "value")
 
 

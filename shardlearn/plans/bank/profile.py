@@ -44,14 +44,14 @@ def features_to_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the class count, input width and parameter count of the deposit network without fitting it."""
     roles = CONTACT_ROLES
-    counts = profiling.distinct_counts(complete_contacts(spark, data_dir), [*roles.categorical, roles.label])
+    counts = profiling.class_count(complete_contacts(spark, data_dir), roles.label, roles.categorical)
     n_indicators = sum(F.col(column) - 1 for column in roles.categorical)
     width = F.when(F.col("n_rows") > 0, len(roles.numeric) + n_indicators)
     return counts.select(
         F.col("n_rows").alias("n_records"),
-        F.col(roles.label).alias("n_classes"),
+        "n_classes",
         width.alias("input_width"),
-        parameter_count(TABULAR_CLASSIFIER.sizes(width, F.col(roles.label))).alias("n_parameters"),
+        parameter_count(TABULAR_CLASSIFIER.sizes(width, F.col("n_classes"))).alias("n_parameters"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.catalog import job
 from shardlearn.kernels.training import Classification
-from shardlearn.operators.classifiers import NetworkClassifier, TabularModel, fit_score_report, fit_tabular_classifier
+from shardlearn.operators.classifiers import TabularModel, classifier_for, fit_score_report, fit_tabular_classifier
 from shardlearn.operators.features import FeatureEncoderModel, feature_pipeline
 from shardlearn.operators.partitioning import spread
 from shardlearn.operators.sampling import train_test_split
@@ -27,9 +27,7 @@ from shardlearn.sources.local import local_table
 from shardlearn.sources.networks import save_network
 from shardlearn.sources.storage import output_folder, publish
 
-FULL_BATCH_DESCENT = replace(
-    TABULAR_CLASSIFIER, batch_size=None, dropout=0.0, max_gradient_norm=None, precision="float64"
-)
+FULL_BATCH_DESCENT = replace(TABULAR_CLASSIFIER, batch_size=None, dropout=0.0, precision="float64")
 
 
 @job
@@ -43,16 +41,18 @@ def deposit_classifier_job(
     """Go from raw CSV exports to a trained deposit classifier and its confusion matrix on both splits.
 
     Writes ``records`` with its quarantine, ``columns`` (the schema and what became of each column),
-    ``model`` and ``report``. The encoders see all records here; for an estimate in
-    which the test split influences nothing, run ``deposit_fit_predict``.
+    ``model``, the ``validation`` figures of every epoch, ``report``, and ``checkpoints``, from where it
+    goes on after a stop. The encoders see all records here; for an estimate in which the test split
+    influences nothing, run ``deposit_fit_predict``.
     """
     out_dir, key = output_folder(spark, out_dir), EXPORT_ROLES.key
     records = complete_exports(export_lines(spark, data_dir, csv_dir), f"{out_dir}/records")
     encoder, encoded = feature_pipeline(records, EXPORT_ROLES)
     publish(_column_report(spark, encoder), f"{out_dir}/columns")
-    classifier = NetworkClassifier(spec, key, "label_index", encoder.width, encoder.n_classes)
+    classifier = classifier_for(encoder, spec, checkpoint_dir=f"{out_dir}/checkpoints", measured=["validation"])
     model, report = fit_score_report(classifier, train_test_split(encoded, key, seed=spec.seed))
     TabularModel(encoder, model).save(f"{out_dir}/model")
+    publish(model.history.coalesce(1), f"{out_dir}/validation")
     report = report.where(F.col("label_index") < encoder.n_classes)
     return publish(report, f"{out_dir}/report").drop("precision_class1")
 

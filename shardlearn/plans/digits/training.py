@@ -36,13 +36,15 @@ def digit_classifier_job(
 ) -> DataFrame:
     """Go from raw images and labels to a trained classifier and its prediction for each test image.
 
-    Writes ``examples`` with its quarantine, ``network``, ``predictions`` and a one-row ``report``
-    with both example counts, the test loss and the test accuracy.
+    Writes ``examples`` with its quarantine, ``network``, the ``validation`` figures of every epoch,
+    ``predictions`` and a one-row ``report`` with both example counts, the test loss and the test
+    accuracy. Every epoch goes to ``checkpoints``, from where it goes on after a stop.
     """
     out_dir = output_folder(spark, out_dir)
     examples = stored_examples(spark, data_dir, f"{out_dir}/examples")
-    model = _fit(examples, spec)
+    model = _fit(examples, spec, checkpoint_dir=f"{out_dir}/checkpoints", measured=["validation"])
     save_network(spark, model.network, f"{out_dir}/network")
+    publish(model.history.coalesce(1), f"{out_dir}/validation")
     predictions = publish(model.transform(_of_split(examples, "test")).drop("features"), f"{out_dir}/predictions")
     counts = _of_split(examples, "train").agg(F.count("*").alias("n_train"))
     report = counts.unionByName(quality_by_split(predictions), allowMissingColumns=True).selectExpr(

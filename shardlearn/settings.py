@@ -29,12 +29,13 @@ class TrainingSpec:
     dropout: float = 0.0
     # Weight of the squared hidden pre-activations in the objective.
     activity_penalty: float = 0.0
-    # Longer gradients are shortened to this, which keeps a run on badly scaled inputs finite.
-    max_gradient_norm: float | None = None
+    # A shard whose plain steps overflow redoes that epoch with its gradients shortened to this length.
+    rescue_gradient_norm: float | None = None
     validation_fraction: float = 0.0
     # Whether a shard's rows come in a new random order in every epoch.
     reshuffle: bool = True
-    # There are more than min_shards shards only if each then has min_shard_rows.
+    # Unless n_shards is given, there are more than min_shards shards only if each then has min_shard_rows.
+    n_shards: int | None = None
     min_shards: int = 1
     min_shard_rows: int = 10_000
     precision: str = "float32"
@@ -45,6 +46,8 @@ class TrainingSpec:
             raise ValueError(f"the optimizer must be sgd or adam: {self.optimizer!r}")
         if not 0 <= self.dropout < 1 or (self.dropout and self.batch_size is None):
             raise ValueError("dropout must be in [0, 1) and needs mini-batches")
+        if self.n_shards is not None and self.n_shards < 1:
+            raise ValueError(f"there must be at least one shard: {self.n_shards}")
 
     def sizes(self, n_inputs, n_outputs) -> tuple:
         """The widths of all layers."""
@@ -59,7 +62,7 @@ TABULAR_CLASSIFIER = TrainingSpec(
     batch_size=64,
     dropout=0.3,
     activity_penalty=0.01,
-    max_gradient_norm=100.0,
+    rescue_gradient_norm=100.0,
     validation_fraction=0.1,
 )
 

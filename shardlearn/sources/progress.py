@@ -1,19 +1,21 @@
 """Checkpoints of a training run, from which it can go on after a stop."""
 
+import hashlib
 import json
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shardlearn.kernels.network import Network
 from shardlearn.settings import TrainingSpec
 from shardlearn.sources.local import local_table
-from shardlearn.sources.storage import numbered_tables, publish
+from shardlearn.sources.storage import numbered_tables, publish, read_published
 
-_SCHEMA = "settings string, params array<double>, optimizer array<double>, history array<array<double>>"
+_SCHEMA = "run string, params array<double>, optimizer array<double>, history array<array<double>>, paged boolean"
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,8 @@ class Progress:
 
     state: np.ndarray
     history: tuple[np.ndarray, ...] = ()
+    # The first layer, if it is kept as a table and not in the state.
+    pages: DataFrame | None = None
 
     @property
     def epoch(self) -> int:
@@ -32,13 +36,27 @@ class Progress:
 class ProgressStore:
     """One table per epoch under ``<path>/epoch=<n>``. With no path it stores and finds nothing.
 
-    A checkpoint is written while the next epoch runs. Leaving the ``with`` block waits for it.
+    A checkpoint is written while the next epoch runs. Leaving the ``with`` block waits for it. Each
+    names its run by the settings, the starting point and the counts and digest of the ``examples``.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None, network: Network, spec: TrainingSpec):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | None,
+        network: Network,
+        spec: TrainingSpec,
+        start: Progress,
+        examples: tuple[int, ...],
+    ):
         self.spark, self.path, self.n_params, self.precision = spark, path, network.params.size, spec.precision
-        # The number of epochs is left out, so that a finished run can be extended.
-        self.settings = json.dumps({**asdict(spec), "epochs": None, "sizes": network.sizes})
+        paged = start.pages.agg(F.bit_xor(F.xxhash64("*"))).first()[0] if path and start.pages else None
+        self.run = {
+            # The number of epochs is left out, so that a finished run can be extended.
+            "settings": json.dumps({**asdict(spec), "epochs": None, "sizes": network.sizes}),
+            "examples": list(examples),
+            "starting weights": [hashlib.sha256(start.state).hexdigest(), paged],
+        }
         self._writer = ThreadPoolExecutor(max_workers=1)
         self._writing: Future | None = None
 
@@ -55,10 +73,13 @@ class ProgressStore:
         for epoch in sorted((epoch for epoch in folders if epoch <= up_to), reverse=True):
             reader = self.spark.read.schema(_SCHEMA).option("ignoreCorruptFiles", True)
             for row in reader.parquet(folders[epoch]).toArrow().to_pylist():
-                if row["settings"] != self.settings:
-                    raise ValueError(f"{self.path} holds a run with other settings: {row['settings']}")
+                stored = json.loads(row["run"] or "{}")
+                for aspect, own in self.run.items():
+                    if stored.get(aspect) != own:
+                        raise ValueError(f"{self.path} holds a run with other {aspect}: {stored.get(aspect)}")
                 state = np.array(row["params"] + row["optimizer"], self.precision)
-                return Progress(state, tuple(np.array(row["history"])))
+                pages = read_published(self.spark, f"{self.path}/pages={epoch}") if row["paged"] else None
+                return Progress(state, tuple(np.array(row["history"])), pages)
         return None
 
     def save(self, progress: Progress) -> None:
@@ -69,7 +90,9 @@ class ProgressStore:
 
     def _write(self, progress: Progress) -> None:
         params, optimizer = np.split(progress.state.astype(np.float64), [self.n_params])
-        row = (self.settings, params, optimizer, list(progress.history))
+        if paged := progress.pages is not None:
+            publish(progress.pages, f"{self.path}/pages={progress.epoch}")
+        row = (json.dumps(self.run), params, optimizer, list(progress.history), paged)
         publish(local_table(self.spark, [row], _SCHEMA), f"{self.path}/epoch={progress.epoch}")
 
     def _wait(self) -> None:

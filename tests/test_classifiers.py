@@ -7,13 +7,21 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from shardlearn.operators.classifiers import NetworkClassifier, TabularModel, fit_array_classifier
+from shardlearn.operators import wide_networks
+from shardlearn.operators.classifiers import (
+    NetworkClassifier,
+    TabularModel,
+    fit_array_classifier,
+    fit_tabular_classifier,
+)
 from shardlearn.operators.features import ColumnRoles, FeatureEncoder
 from shardlearn.operators.qvalues import fit_q_network
 from shardlearn.operators.transitions import EXPERIENCE_SCHEMA
+from shardlearn.operators.wide_networks import WideNetwork
 from shardlearn.plans.agents.learning import shared_q_network_fit
 from shardlearn.plans.agents.sql import USABLE_TRANSITIONS
 from shardlearn.plans.bank import training as bank
@@ -76,12 +84,51 @@ def test_deposit_history_improves_when_training_is_shared_by_several_workers(spa
         assert history[-1][f"{role}_accuracy"] > 0.78
 
 
-def test_training_stays_finite_when_large_numbers_go_in_unscaled(spark, make_data):
+def test_training_stays_finite_when_large_numbers_go_in_unscaled_and_says_so(spark, make_data, tmp_path):
     rng = random.Random(0)
     contacts = [awkward.call(rng, number, nulls=0) | {"balance": rng.randrange(2**31)} for number in range(2000)]
     spec = replace(TABULAR_CLASSIFIER, epochs=3)
-    history = bank.deposit_training_history(spark, make_data(bank_contacts=contacts), spec=spec)
+    history = bank.deposit_training_history(spark, make_data(bank_contacts=contacts), str(tmp_path), spec)
     assert np.isfinite(history.toPandas().to_numpy()).all()
+    assert TabularModel.load(spark, f"{tmp_path}/model").classifier.getOrDefault("rescued_epochs") == [1, 2, 3]
+
+
+def test_on_large_tables_the_deposit_jobs_reach_their_accuracy_with_plain_steps(spark, large_dir, tmp_path):
+    assert bank.deposit_classifier_job(spark, large_dir, str(tmp_path)).where("split = 'test'").first().accuracy > 0.78
+    validation = read_published(spark, f"{tmp_path}/validation").orderBy("epoch").toPandas()
+    assert validation.validation_accuracy[25] > 0.76 and not validation.rescued.any()
+    assert len(list(tmp_path.glob("checkpoints/epoch=*"))) == 25
+    assert TabularModel.load(spark, f"{tmp_path}/model").classifier.getOrDefault("n_shards") == 2
+
+    test = bank.deposit_fit_predict(spark, large_dir).where("split = 'test'").toPandas()
+    assert (test.prediction == test.deposit).mean() > 0.78
+
+
+def test_a_first_layer_kept_as_a_table_learns_stops_and_scores_like_a_broadcast_one(spark, monkeypatch, tmp_path):
+    table = spark.range(600).selectExpr("id", "string(id % 111) AS kind", "id / 600 AS size", "string(id % 3) AS y")
+    roles, spec = ColumnRoles(["id"], ["kind"], ["size"], "y"), replace(QUICK, precision="float64", dropout=0.2)
+    spec, calls = replace(spec, epochs=2, validation_fraction=0.2), table.withColumn("size", F.expr("nullif(size, 0)"))
+    broadcast = fit_tabular_classifier(table, roles, spec, measured=["validation"])
+
+    monkeypatch.setattr(wide_networks, "BROADCAST_WEIGHTS", 0)
+    monkeypatch.setattr(wide_networks, "PAGE_SLOTS", 25)
+    params = {"checkpoint_dir": f"{tmp_path}/checkpoints", "measured": ["validation"]}
+    fit_tabular_classifier(table, roles, spec, epochs=1, **params)
+    paged = fit_tabular_classifier(table, roles, spec, **params)
+    assert isinstance(paged.classifier.network, WideNetwork) and not list(tmp_path.rglob("version=1"))
+    assert_same_rows(paged.classifier.history, broadcast.classifier.history)
+    paged.save(f"{tmp_path}/model")
+    assert_same_rows(TabularModel.load(spark, f"{tmp_path}/model").transform(calls), broadcast.transform(calls))
+
+
+def test_the_deposit_classifier_trains_on_a_hundred_thousand_different_jobs(spark, large_dir, tmp_path):
+    copies = read_table(spark, large_dir, "bank_contacts").dropna().withColumn("copy", F.explode(F.lit([0, 1, 2])))
+    contacts = copies.withColumn("id", F.expr("3 * id + copy")).withColumn("job", F.col("id").cast("string"))
+    contacts.write.parquet(f"{tmp_path}/bank_contacts.parquet")
+    spec = replace(TABULAR_CLASSIFIER, epochs=1)
+    predictions = bank.deposit_fit_predict(spark, str(tmp_path), f"{tmp_path}/out", spec)
+    assert predictions.where("score BETWEEN 0 AND 1").count() == contacts.count()
+    assert TabularModel.load(spark, f"{tmp_path}/out/model").classifier.network.sizes[0] > 100_000
 
 
 def test_digit_job_recognises_the_test_images(spark, large_dir, tmp_path):
@@ -96,6 +143,8 @@ def test_digit_job_recognises_the_test_images(spark, large_dir, tmp_path):
     report = {"n_train": len(examples) - len(test), "n_test": len(test)}
     report |= {"test_loss": float(-np.log(test.label_score.clip(1e-7)).mean()), "test_accuracy": float(right.mean())}
     assert_same_rows(read_published(spark, f"{tmp_path}/report"), [report])
+    assert read_published(spark, f"{tmp_path}/validation").where("epoch = 10").first().validation_accuracy > 0.86
+    assert len(list(tmp_path.glob("checkpoints/epoch=*"))) == 10
 
 
 def test_test_images_never_influence_the_weights(spark, tiny_dir, make_data, tmp_path):
@@ -107,10 +156,10 @@ def test_test_images_never_influence_the_weights(spark, tiny_dir, make_data, tmp
     np.testing.assert_array_equal(networks[0].params, networks[1].params)
 
 
-def test_a_restarted_run_ends_like_an_unbroken_one_without_redoing_epochs(spark, small_dir, tmp_path):
-    history = digits.digit_training_restart(spark, small_dir, str(tmp_path)).orderBy("epoch")
+def test_a_restarted_run_ends_like_an_unbroken_one_without_redoing_epochs(spark, large_dir, tmp_path):
+    history = digits.digit_training_restart(spark, large_dir, str(tmp_path)).orderBy("epoch")
     straight, restarted = (rows_of(history.where(history.run == run).drop("run")) for run in ("straight", "restarted"))
-    assert straight == restarted
+    assert straight == restarted and straight[9]["validation_accuracy"] > 0.86
     assert straight[9]["train_loss"] < straight[4]["train_loss"] < straight[0]["train_loss"]
     assert len(list(tmp_path.glob("restarted/epoch=*/version=*"))) == len(straight) == 10
 
@@ -133,6 +182,16 @@ def test_the_shared_q_network_values_terminal_steps_lower(spark, small_dir):
     assert np.mean(taken[rows.done][:, None] < taken[~rows.done]) > 0.85
 
 
+def test_the_shared_q_network_goes_on_after_a_stop_but_not_on_other_transitions(spark, tiny_dir, small_dir, tmp_path):
+    spec = replace(Q_NETWORK, epochs=4)
+    shared_q_network_fit(spark, tiny_dir, str(tmp_path), replace(spec, epochs=2))
+    resumed = shared_q_network_fit(spark, tiny_dir, str(tmp_path), spec)
+    assert_same_rows(resumed, shared_q_network_fit(spark, tiny_dir, spec=spec))
+    assert not list(tmp_path.glob("checkpoints/*/version=1"))
+    with pytest.raises(ValueError, match="other examples"):
+        shared_q_network_fit(spark, small_dir, str(tmp_path), spec)
+
+
 def test_q_iteration_recovers_the_values_of_a_known_chain(spark):
     # From the first state, action 0 leads to the second; everything else ends the episode.
     first, second = [1.0, 0.0, 0.0, 0.0], [0.0, 1.0, 0.0, 0.0]
@@ -144,16 +203,36 @@ def test_q_iteration_recovers_the_values_of_a_known_chain(spark):
     np.testing.assert_allclose(network.predict(np.array([first, second])), [[-4.5, -10], [-10, -10]], atol=0.05)
 
 
-def test_encoder_and_classifier_work_as_stages_of_a_spark_pipeline(spark):
+def test_encoder_and_classifier_work_as_stages_of_a_spark_pipeline(spark, tmp_path):
     table = spark.range(1500).selectExpr(
         "id", "string(id % 2) AS colour", "(id % 7 - 3) / 3 AS size", "string((id % 2 = 0) = (id % 7 > 3)) AS answer"
     )
     roles = ColumnRoles(["id"], ["colour"], ["size"], "answer")
     stages = [FeatureEncoder(roles), NetworkClassifier(replace(QUICK, epochs=8), ["id"], "label_index")]
-    scored = Pipeline(stages=stages).fit(table.where("id < 1200")).transform(table.where("id >= 1200"))
+    Pipeline(stages=stages).fit(table.where("id < 1200")).save(f"{tmp_path}/model")
+    scored = PipelineModel.load(f"{tmp_path}/model").transform(table.where("id >= 1200"))
     assert scored.agg(F.avg((F.col("prediction") == F.col("label_index")).cast("int"))).first()[0] > 0.95
 
 
+def test_a_pipeline_on_assembled_vectors_fits_saves_loads_and_scores_alike(spark, tmp_path):
+    inputs = [f"if(id % 2 = 0 OR {n} = 0, sin(id * {n + 1}), 0) AS x{n}" for n in range(8)]
+    table = spark.range(1200).selectExpr("id", *inputs, "double(x0 > 0) AS answer")
+    columns = {"featuresCol": "vector", "labelCol": "answer", "predictionCol": "guess"}
+    classifier = NetworkClassifier(QUICK, n_shards=2, batch_size=4, **columns)
+    assembler = VectorAssembler(inputCols=table.columns[1:-1], outputCol="vector")
+    Pipeline(stages=[assembler, classifier]).save(f"{tmp_path}/pipeline")
+    pipeline = Pipeline.load(f"{tmp_path}/pipeline")
+    fitted = pipeline.fit(table, {pipeline.getStages()[1].epochs: 3})
+    fitted.save(f"{tmp_path}/model")
+
+    loaded = PipelineModel.load(f"{tmp_path}/model")
+    assert loaded.stages[1].training_spec() == replace(QUICK, n_shards=2, batch_size=4, epochs=3)
+    rows = loaded.transform(table).collect()
+    assert rows == fitted.transform(table).collect()
+    assert {type(row.vector).__name__ for row in rows} == {"DenseVector", "SparseVector"}
+    assert np.mean([row.guess == row.answer for row in rows]) > 0.95
+
+
 def test_ragged_features_are_refused(spark):
     ragged = spark.range(4).selectExpr("id", "array_repeat(1.0D, int(id % 2) + 1) AS features", "id % 2 AS label")
     with pytest.raises(ValueError, match="one width"):

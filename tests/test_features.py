@@ -65,7 +65,8 @@ def test_columns_are_chosen_by_type_and_unknown_names_are_ignored(spark):
 
 
 def test_a_null_label_counts_as_a_class(spark):
-    assert class_count(local_table(spark, [("a",), ("a",), ("",), (None,)], "label string"), "label") == 3
+    labels = local_table(spark, [("a",), ("a",), ("",), (None,)], "label string")
+    assert class_count(labels, "label").first().n_classes == 3
 
 
 def test_scaling_does_not_centre_and_zeroes_columns_without_spread(spark):
@@ -148,7 +149,7 @@ def test_an_encoder_with_a_large_vocabulary_survives_saving(spark, awkward_dir,
     records = complete_contacts(spark, awkward_dir)
     encoder, encoded = feature_pipeline(records, CONTACT_ROLES)
     assert encoder.vocabulary.sizes["job"] > len(encoder.vocabulary.frequent["job"])
-    encoder.save(str(tmp_path))
-    loaded = FeatureEncoderModel.load(spark, str(tmp_path))
+    encoder.save(f"{tmp_path}/encoder")
+    loaded = FeatureEncoderModel.load(f"{tmp_path}/encoder")
     assert rows_of(loaded.transform(records).orderBy("id")) == rows_of(encoded.orderBy("id"))
     np.testing.assert_array_equal(np.sort(loaded.layout().toPandas().slot), np.arange(encoder.width))

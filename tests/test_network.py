@@ -1,5 +1,8 @@
 """The arithmetic that runs inside tasks, checked without Spark."""
 
+from dataclasses import replace
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,8 +12,11 @@ from hypothesis import strategies as st
 from shardlearn.kernels.agents import Experience, learn_in_order
 from shardlearn.kernels.arrow import rebatch, runs, to_bytes, to_lists, to_matrix, whole_groups
 from shardlearn.kernels.network import Network, seeded_rng
-from shardlearn.kernels.training import Classification, QRegression, descend, initial_state
-from shardlearn.settings import Q_NETWORK, AgentSettings
+from shardlearn.kernels.training import Classification, QRegression, descend, initial_state, learn_epoch, measure
+from shardlearn.settings import Q_NETWORK, TABULAR_CLASSIFIER, AgentSettings
+from tests import plain
+
+SMALL = replace(TABULAR_CLASSIFIER, hidden=(6, 5), batch_size=8, dropout=0.0, precision="float64")
 
 
 def random_block(n_rows: int, width: int, n_outputs: int) -> pa.RecordBatch:
@@ -42,6 +48,54 @@ def test_gradients_match_finite_differences(output, objective, dropout):
     np.testing.assert_allclose(value_and_gradient(network.params)[1], slopes, atol=1e-6)
 
 
+def sparse_block(matrix: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+    vectors = [{"size": len(row), "indices": np.flatnonzero(row), "values": row[row != 0]} for row in matrix]
+    return pa.record_batch({"features": vectors, "label": labels})
+
+
+def one_epoch(block: pa.RecordBatch, network: Network, spec) -> tuple[np.ndarray, bool]:
+    start = initial_state(network, spec.optimizer, spec.precision)
+    return learn_epoch(start, network.with_params(start[: network.params.size]), Classification(), block, spec, 7)
+
+
+@pytest.mark.parametrize("density", [0.01, 0.9])
+def test_a_finite_epoch_is_textbook_sgd_over_one_order_of_all_rows(density):
+    rng = seeded_rng(3)
+    x, labels = rng.normal(0, 12, (50, 200)) * (rng.random((50, 200)) < density), rng.integers(2, size=50)
+    network = Network.random(SMALL.sizes(200, 2), "sigmoid", rng)
+    expected = [part for layer in zip(network.weights, network.biases, strict=True) for part in layer]
+    longest = 0.0
+    for rows in map(list, batched(seeded_rng(SMALL.seed, 7).permutation(50), 8)):
+        with np.errstate(over="ignore"):
+            slopes = (plain.sigmoid_scores(expected, x[rows]) - np.eye(2)[labels[rows]]) / 2
+        gradient = plain.mean_gradient(expected, x[rows], slopes, penalty=0.01)
+        expected, longest = plain.sgd_step(expected, gradient), max(longest, np.linalg.norm(plain.flat(gradient)))
+
+    state, rescued = one_epoch(sparse_block(x, labels), network, SMALL)
+    np.testing.assert_allclose(state, plain.flat(expected), rtol=1e-9, atol=1e-12)
+    assert not rescued and (density < 0.5 or longest > SMALL.rescue_gradient_norm)
+
+
+def test_adam_learns_the_same_from_sparse_and_dense_vectors():
+    rng, spec = seeded_rng(4), replace(SMALL, optimizer="adam", dropout=0.3)
+    x, labels = rng.normal(size=(40, 90)) * (rng.random((40, 90)) < 0.02), rng.integers(2, size=40)
+    network = Network.random(spec.sizes(90, 2), "sigmoid", rng)
+    dense, _ = one_epoch(pa.record_batch({"features": to_lists(x), "label": labels}), network, spec)
+    np.testing.assert_allclose(one_epoch(sparse_block(x, labels), network, spec)[0], dense, atol=1e-12)
+
+
+def test_an_epoch_that_overflows_is_redone_with_short_steps():
+    rng, spec = seeded_rng(5), replace(SMALL, precision="float32")
+    block = sparse_block(rng.uniform(0, 5000, (400, 3)), rng.integers(2, size=400))
+    network = Network.random(spec.sizes(3, 2), "sigmoid", rng)
+    assert not np.isfinite(one_epoch(block, network, replace(spec, rescue_gradient_norm=None))[0]).all()
+    state, rescued = one_epoch(block, network, spec)
+    assert rescued and np.linalg.norm(state - network.params) <= 50 * spec.rate * spec.rescue_gradient_norm
+
+    huge = network.with_params(state * np.float32(1e15))
+    assert np.isfinite(measure(huge, Classification(), Classification().examples(block, huge))).all()
+
+
 def test_dropout_silences_the_stated_share_and_keeps_the_mean():
     network, inputs = Network((1, 1, 1), "linear", np.array([1.0, 0.0, 1.0, 0.0])), np.ones((100_001, 1))
     outputs, _ = network.backpropagate(inputs, inputs, inputs, Network((1, 1, 1), "linear"), 0, 0.3, seeded_rng(0))
