@@ -1,15 +1,15 @@
 """An encoder given as a list of slots, such as the one saved beside a network."""
 
+import json
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shardlearn.functions.vectors import sparse_vector
 from shardlearn.kernels.network import Network
 
-# Every slot becomes an expression in the plan, so their number is limited.
-MAX_SLOTS = 10_000
-
 
 @dataclass(frozen=True)
 class SlotEncoder:
@@ -21,22 +21,25 @@ class SlotEncoder:
     def for_network(cls, slots: DataFrame, network: Network) -> "SlotEncoder":
         """Collect the slots, after checking that they are exactly the network's inputs."""
         width = network.sizes[0]
-        if width > MAX_SLOTS:
-            raise ValueError(f"a slot encoder takes at most {MAX_SLOTS} inputs, not {width}")
         rows = slots.orderBy("slot").limit(width + 1).collect()
         if [row.slot for row in rows] != list(range(width)):
             raise ValueError(f"the encoder's slots are not the network's {width} inputs")
+        if unknown := {row.kind for row in rows} - {"numeric", "indicator"}:
+            raise ValueError(f"slots have the unknown kinds {unknown}")
         return cls(tuple(rows))
 
     def features(self) -> Column:
-        """The dense feature vector. A category without a slot sets no indicator."""
-        return F.array(*map(_slot_value, self.slots))
-
-
-def _slot_value(slot: Row) -> Column:
-    source = F.col(slot.source_column)
-    if slot.kind == "numeric":
-        return source / slot.divisor
-    if slot.kind == "indicator":
-        return (source == slot.category).cast("double")
-    raise ValueError(f"slot {slot.slot} has the unknown kind {slot.kind!r}")
+        """The sparse feature vector, from one lookup per column. A category without a slot sets no indicator."""
+        numerics = [slot for slot in self.slots if slot.kind == "numeric"]
+        lookups = defaultdict(lambda: defaultdict(list))
+        for slot in self.slots:
+            if slot.kind == "indicator":
+                lookups[slot.source_column][slot.category].append(slot.slot)
+        found = (
+            F.try_element_at(F.from_json(F.lit(json.dumps(slots)), "map<string, array<int>>"), F.col(column))
+            for column, slots in lookups.items()
+        )
+        indicators = F.flatten(F.array_compact(F.array(*found).cast("array<array<int>>")))
+        indices = F.concat(F.lit([slot.slot for slot in numerics]), indicators)
+        scaled = F.array(*(F.col(slot.source_column) / slot.divisor for slot in numerics))
+        return sparse_vector(len(self.slots), indices, F.concat(scaled, F.array_repeat(F.lit(1.0), F.size(indicators))))

@@ -12,16 +12,17 @@ from shardlearn.sources.storage import publish, read_published
 from shardlearn.sources.tables import read_table
 
 LAYERS_SCHEMA = "layer int, n_in int, n_out int, activation string, weights array<double>, bias array<double>"
-MAX_LAYERS = 16
 
 
 def network_from_layers(layers: DataFrame) -> Network:
     """Collect one network, after checking its size and that its layers fit together."""
-    within_limit = F.when(F.size("weights") <= MAX_PARAMETERS, F.col("weights"))
-    table = layers.withColumn("weights", within_limit).orderBy("layer").limit(MAX_LAYERS + 1).toArrow()
+    n_values = layers.agg(F.sum(F.greatest(F.size("weights"), F.lit(1)) + F.zeroifnull(F.size("bias")))).first()[0]
+    if (n_values or 0) > MAX_PARAMETERS:
+        raise ValueError(f"{n_values} parameters are too many to broadcast; the limit is {MAX_PARAMETERS}")
+    table = layers.toArrow().sort_by("layer")
     numbers, activations = table["layer"].to_pylist(), table["activation"].to_pylist()
-    if not 0 < len(numbers) <= MAX_LAYERS or numbers != list(range(len(numbers))):
-        raise ValueError(f"a network has 1 to {MAX_LAYERS} layers numbered from 0, found {numbers}")
+    if not numbers or numbers != list(range(len(numbers))):
+        raise ValueError(f"a network has layers numbered from 0, found {numbers}")
     if any(activation != "relu" for activation in activations[:-1]):
         raise ValueError(f"hidden layers must use relu, found {activations[:-1]}")
     sizes = [table["n_in"][0].as_py(), *table["n_out"].to_pylist()]
@@ -29,7 +30,7 @@ def network_from_layers(layers: DataFrame) -> Network:
     for number, (n_in, n_out) in enumerate(pairwise(sizes)):
         weights, bias = table["weights"][number].values, table["bias"][number].values
         if weights is None or bias is None or (len(weights), len(bias)) != (n_in * n_out, n_out):
-            raise ValueError(f"layer {number} is too large or does not map {n_in} values to {n_out}")
+            raise ValueError(f"layer {number} does not map {n_in} values to {n_out}")
         blocks += [weights.to_numpy(False), bias.to_numpy(False)]
     return Network(sizes, activations[-1], np.concatenate(blocks, dtype=np.float64))
 
