@@ -1,32 +1,27 @@
-"""Checking images of one byte per pixel, packing them and pairing them with their labels."""
+"""Checking images of one byte per pixel, packing them and pairing them with their labels.
+
+Images come with the ``reason`` of ``sources.tensors``, which is null if they have the right shape.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardlearn.functions.vectors import flatten_tensor, has_shape
-from shardlearn.kernels.arrow import BYTE_MAX, to_bytes
-
-
-def _shape_defect(pixels: Column, shape: Sequence[int]) -> Column:
-    return F.when(pixels.isNull(), "missing").when(~has_shape(pixels, shape), "bad_shape")
+from shardlearn.functions.vectors import flatten_tensor
+from shardlearn.kernels.arrow import BYTE_MAX, to_bytes, to_lists, to_matrix
 
 
 def flatten_images(images: DataFrame, shape: Sequence[int], pixels: str = "pixels") -> DataFrame:
-    """Add the pixels row by row as ``values``, and a ``reason`` that is null for a well-formed image.
-
-    Otherwise it is ``missing``, ``bad_shape``, or ``bad_value`` for a pixel that is null or no byte.
-    """
+    """Add the pixels row by row as ``values``, and the ``reason`` ``bad_value`` if one is null or no byte."""
     values = F.col("values")
     # array_contains gives null when it finds no match in an array that holds a null.
     has_null = F.array_contains(values, -1).isNull()
     is_bad = (F.array_min(values) < 0) | (F.array_max(values) > BYTE_MAX) | has_null
-    flat = images.withColumns(
-        {"values": flatten_tensor(F.col(pixels), len(shape)), "reason": _shape_defect(F.col(pixels), shape)}
-    )
+    flat = images.withColumn("values", flatten_tensor(F.col(pixels), len(shape)))
     return flat.withColumn("reason", F.coalesce("reason", F.when(is_bad, "bad_value")))
 
 
@@ -34,19 +29,37 @@ def pack_images(images: DataFrame, shape: Sequence[int], pixels: str = "pixels")
     """Turn nested pixel arrays into bytes, row by row, and add the same ``reason`` as ``flatten_images``.
 
     Networks read such bytes as values divided by 255. They take a fifth of the room of nested
-    arrays in every later shuffle, cache and file. A defective image gets null pixels.
+    arrays in every later shuffle, cache and file. A defective image gets null bytes, and keeps its
+    nested arrays as ``raw_pixels``.
     """
     width = math.prod(shape)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.set_column(batch.schema.get_field_index(pixels), pixels, to_bytes(batch[pixels], width))
+            packed = to_bytes(_unless_present(batch[pixels], batch["reason"]), width)
+            raw = _unless_present(batch[pixels], packed)
+            batch = batch.set_column(batch.schema.get_field_index(pixels), pixels, packed)
+            yield batch.append_column("raw_pixels", raw)
+
+    schema = images.withColumn("raw_pixels", F.col(pixels)).withColumn(pixels, F.lit(None).cast("binary")).schema
+    reason = F.coalesce("reason", F.when(F.col(pixels).isNull(), "bad_value"))
+    return images.mapInArrow(pack, schema).withColumn("reason", reason)
+
+
+def _unless_present(values: pa.Array, other: pa.Array) -> pa.Array:
+    """The values, with null wherever ``other`` is not null."""
+    return values.take(pa.array(np.arange(len(values)), mask=other.is_valid().to_numpy(False)))
+
+
+def unpack_pixels(packed: Column, width: int) -> Column:
+    """Packed pixels as an array of numbers from 0 to 255; null gives null."""
+
+    @F.arrow_udf("array<smallint>")
+    def unpack(images: pa.Array) -> pa.Array:
+        values = np.rint(to_matrix(images.drop_null(), width, "float32") * BYTE_MAX)
+        return to_lists(values.astype(np.int16), images.is_valid().to_numpy(False))
 
-    reason = F.col("reason")
-    shaped = images.withColumn("reason", _shape_defect(F.col(pixels), shape))
-    shaped = shaped.withColumn(pixels, F.when(reason.isNull(), F.col(pixels)))
-    packed = shaped.mapInArrow(pack, shaped.withColumn(pixels, F.lit(None).cast("binary")).schema)
-    return packed.withColumn("reason", F.coalesce(reason, F.when(F.col(pixels).isNull(), "bad_value")))
+    return unpack(packed)
 
 
 def labeled_examples(features: DataFrame, labels: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from shardlearn.catalog import job
 from shardlearn.functions.vectors import one_hot_label, rescale_tensor
-from shardlearn.operators.images import flatten_images, labeled_examples, pack_images
+from shardlearn.operators.images import flatten_images, labeled_examples, pack_images, unpack_pixels
 from shardlearn.operators.profiling import dataset_shape
 from shardlearn.operators.sampling import assign_minibatches, validation_split
 from shardlearn.settings import ARRAY_CLASSIFIER
 from shardlearn.sources.storage import accepted, output_folder, publish_with_quarantine
-from shardlearn.sources.tables import read_table
+from shardlearn.sources.tables import SCHEMAS, read_table
+from shardlearn.sources.tensors import read_tensors
 
 IMAGE_SHAPE = (28, 28)
 N_PIXELS = math.prod(IMAGE_SHAPE)
@@ -33,11 +34,17 @@ def in_a_split() -> Column:
     return F.col("split").isin(SPLITS) & F.col("split").isNotNull()
 
 
+def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All images, with a ``reason`` for those that lack the network's shape."""
+    path = f"{data_dir}/digit_images.parquet"
+    return read_tensors(spark, path, "pixels", IMAGE_SHAPE, "flag", SCHEMAS["digit_images"]).drop("scanned_at")
+
+
 def packed_candidates(images: DataFrame) -> DataFrame:
     """The well-formed images of the two splits, with their packed pixels as ``features``."""
-    candidates = images.where(in_a_split()).select("image_id", "site_id", "split", "pixels")
+    candidates = images.where(in_a_split()).select("image_id", "site_id", "split", "pixels", "reason")
     packed = pack_images(candidates, IMAGE_SHAPE).where(F.col("reason").isNull())
-    return packed.drop("reason").withColumnRenamed("pixels", "features")
+    return packed.drop("reason", "raw_pixels").withColumnRenamed("pixels", "features")
 
 
 def with_digit_labels(images: DataFrame, data_dir: str) -> DataFrame:
@@ -48,7 +55,7 @@ def with_digit_labels(images: DataFrame, data_dir: str) -> DataFrame:
 
 def stored_examples(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Store the packed examples at ``path``, quarantining all other images, and return them."""
-    images = pack_images(read_table(spark, data_dir, "digit_images").drop("scanned_at"), IMAGE_SHAPE)
+    images = pack_images(read_images(spark, data_dir), IMAGE_SHAPE)
     judged = _judge_pairs(images, data_dir).withColumnRenamed("pixels", "features")
     return accepted(publish_with_quarantine(judged, path))
 
@@ -69,7 +76,7 @@ def image_shape_validation(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     pixels, reason = F.col("pixels"), F.col("reason")
     n_values = F.aggregate(pixels, F.lit(0).cast("bigint"), lambda total, row: total + F.zeroifnull(F.array_size(row)))
-    verdicts = flatten_images(read_table(spark, data_dir, "digit_images"), IMAGE_SHAPE).select(
+    verdicts = flatten_images(read_images(spark, data_dir), IMAGE_SHAPE).select(
         "image_id",
         F.array_size(pixels).cast("bigint").alias("n_rows"),
         n_values.alias("n_values"),
@@ -106,20 +113,25 @@ def digit_dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def digit_example_table_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw images and labels into normalised vectors with one-hot targets, for any trainer to read.
 
-    Writes ``examples``, with a folder for each split and a quarantine for all other images.
+    Writes ``examples``, with a folder for each split and a quarantine for all other images. Those keep
+    their ``raw_split``, and their ``features`` if they are well-formed or else their ``raw_pixels``.
+    Images meet their labels packed, and only then become vectors.
     """
-    images = flatten_images(read_table(spark, data_dir, "digit_images"), IMAGE_SHAPE)
+    images = pack_images(read_images(spark, data_dir).drop("site_id"), IMAGE_SHAPE)
     is_example = F.col("reason").isNull()
     table = _judge_pairs(images, data_dir).select(
         "image_id",
         # Stray split names must not become folders.
         F.when(is_example, F.col("split")).otherwise("none").alias("split"),
         F.col("label").cast("bigint"),
-        F.when(is_example, rescale_tensor(F.col("values"))).alias("features"),
+        rescale_tensor(unpack_pixels(F.col("pixels"), N_PIXELS)).alias("features"),
         F.when(is_example, one_hot_label(F.col("label"), N_DIGITS)).alias("target"),
         "reason",
+        F.when(~is_example, F.col("split")).alias("raw_split"),
+        "raw_pixels",
     )
-    return accepted(publish_with_quarantine(table, f"{output_folder(spark, out_dir)}/examples", ["split"]))
+    stored = publish_with_quarantine(table, f"{output_folder(spark, out_dir)}/examples", ["split"])
+    return accepted(stored).drop("raw_split", "raw_pixels")
 
 
 def _training_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 from shardlearn.catalog import job
 from shardlearn.functions.draws import uniform
 from shardlearn.functions.losses import categorical_cross_entropy
-from shardlearn.operators.images import pack_images
+from shardlearn.functions.vectors import rescale_tensor
+from shardlearn.operators.images import flatten_images, pack_images
 from shardlearn.operators.metrics import crosstab
 from shardlearn.operators.scoring import predict_class, predict_scores
-from shardlearn.plans.digits.examples import IMAGE_SHAPE, N_DIGITS, packed_candidates, with_digit_labels
+from shardlearn.plans.digits.examples import (
+    IMAGE_SHAPE,
+    N_DIGITS,
+    in_a_split,
+    packed_candidates,
+    read_images,
+    with_digit_labels,
+)
 from shardlearn.settings import DEFAULT_SEED
 from shardlearn.sources.networks import read_saved_network
 from shardlearn.sources.storage import accepted, output_folder, publish_with_quarantine
-from shardlearn.sources.tables import read_table
 
 
 def quality_by_split(predictions: DataFrame) -> DataFrame:
@@ -30,18 +37,17 @@ def quality_by_split(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _scored_examples(spark: SparkSession, data_dir: str, chance: float = 1.0) -> DataFrame:
-    """All examples, of which each has ``scores`` and a ``prediction`` with the given chance."""
-    images = packed_candidates(read_table(spark, data_dir, "digit_images"))
-    drawn = F.when(uniform(DEFAULT_SEED, "sample", "image_id") < chance, F.col("features"))
-    scored = predict_class(predict_scores(images, read_saved_network(spark, data_dir, "digits"), drawn))
+def _scored_examples(spark: SparkSession, data_dir: str, images: DataFrame | None = None) -> DataFrame:
+    """The examples among ``images``, by default all, with the ``scores`` and ``prediction`` of their ``features``."""
+    images = images or packed_candidates(read_images(spark, data_dir))
+    scored = predict_class(predict_scores(images, read_saved_network(spark, data_dir, "digits")))
     return with_digit_labels(scored, data_dir)
 
 
 @job
 def digit_class_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every well-formed image a score for each digit. Writes ``scores``, with the rest quarantined."""
-    images = pack_images(read_table(spark, data_dir, "digit_images").select("image_id", "pixels"), IMAGE_SHAPE)
+    images = pack_images(read_images(spark, data_dir).select("image_id", "pixels", "reason"), IMAGE_SHAPE)
     scored = predict_class(predict_scores(images, read_saved_network(spark, data_dir, "digits"), "pixels"))
     stored = publish_with_quarantine(scored.drop("pixels"), f"{output_folder(spark, out_dir)}/scores")
     return (
@@ -66,10 +72,16 @@ def digit_confusion_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def sampled_digit_accuracy(spark: SparkSession, data_dir: str, chance: float = 0.1) -> DataFrame:
-    """Estimate the saved network's accuracy by scoring only a random share of the examples."""
+    """Estimate the saved network's accuracy by scoring only a random share of the examples.
+
+    All images are checked, to count the examples, but only the drawn ones leave the JVM.
+    """
+    images = flatten_images(read_images(spark, data_dir).where(in_a_split()), IMAGE_SHAPE).where("reason IS NULL")
+    is_drawn = uniform(DEFAULT_SEED, "sample", "image_id") < chance
+    drawn = images.withColumn("features", F.when(is_drawn, rescale_tensor(F.col("values"), element_type="double")))
     n_sampled, n_correct = F.count("prediction"), F.count_if(F.col("label") == F.col("prediction"))
     return (
-        _scored_examples(spark, data_dir, chance)
+        _scored_examples(spark, data_dir, drawn)
         .groupBy("split")
         .agg(
             F.count("*").alias("n_examples"),

@@ -1,6 +1,7 @@
 """Tables of fixed-shape nested arrays."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,28 @@ from shardlearn.functions.vectors import has_shape
 
 
 def read_tensors(
-    spark: SparkSession, path: str, column: str, shape: Sequence[int], skip_misshapen: bool = False
+    spark: SparkSession,
+    path: str,
+    column: str,
+    shape: Sequence[int],
+    misshapen: Literal["fail", "skip", "flag"] = "fail",
+    schema: str | None = None,
 ) -> DataFrame:
-    """A Parquet table whose ``column`` has the given shape; any other row fails the job or is skipped."""
-    table = spark.read.parquet(path)
+    """A Parquet table whose ``column`` has the given shape.
+
+    Any other row fails the job, is skipped, or is flagged as by ``with_shape_reason``.
+    """
+    table = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    if misshapen == "flag":
+        return with_shape_reason(table, column, shape)
     fits = has_shape(F.col(column), shape)
-    if skip_misshapen:
+    if misshapen == "skip":
         return table.where(fits)
     failure = F.raise_error(f"{column} must have shape {tuple(shape)}")
     return table.withColumn(column, F.when(fits, F.col(column)).otherwise(failure))
+
+
+def with_shape_reason(df: DataFrame, column: str, shape: Sequence[int]) -> DataFrame:
+    """Add ``reason``: ``missing`` or ``bad_shape`` unless ``column`` has the given shape, and then null."""
+    tensor = F.col(column)
+    return df.withColumn("reason", F.when(tensor.isNull(), "missing").when(~has_shape(tensor, shape), "bad_shape"))

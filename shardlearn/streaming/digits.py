@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from shardlearn.catalog import job
 from shardlearn.operators.metrics import confusion_counts
 from shardlearn.operators.scoring import predict_class, predict_scores
-from shardlearn.plans.digits.examples import is_digit, packed_candidates
+from shardlearn.plans.digits.examples import IMAGE_SHAPE, is_digit, packed_candidates
 from shardlearn.sources.incremental import AppendTable
 from shardlearn.sources.networks import read_saved_network
 from shardlearn.sources.storage import output_folder
+from shardlearn.sources.tensors import with_shape_reason
 from shardlearn.streaming.repeats import drop_repeats
 from shardlearn.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
@@ -26,7 +27,7 @@ def stream_digit_evaluation(
     no pixels. Each batch appends the counts of its new matches to ``cells``.
     """
     out_dir = output_folder(spark, out_dir)
-    images = packed_candidates(pace.read(spark, data_dir, "digit_images"))
+    images = packed_candidates(with_shape_reason(pace.read(spark, data_dir, "digit_images"), "pixels", IMAGE_SHAPE))
     scored = predict_class(predict_scores(images, read_saved_network(spark, data_dir, "digits")))
     labels = pace.read(spark, data_dir, "digit_labels").where(is_digit())
     first_labels = drop_repeats(labels.select("image_id", F.col("label").cast("bigint")), ["image_id"])
