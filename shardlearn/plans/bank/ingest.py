@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.catalog import job
+from shardlearn.operators.columns import drop_columns
 from shardlearn.operators.csv_records import infer_column_types
-from shardlearn.plans.bank.records import export_lines, export_schema, parse_exports
+from shardlearn.plans.bank.records import CALENDAR_COLUMNS, export_lines, export_schema, parse_exports
+from shardlearn.sources.csv_files import read_csv
 from shardlearn.sources.storage import output_folder, publish_with_quarantine
 
 
+def scan_exports(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """A folder of clean exports as a table with inferred types, without the calendar columns."""
+    calls = drop_columns(read_csv(spark, csv_dir, multi_line=True), CALENDAR_COLUMNS)
+    # Small ids are inferred as int; widening them keeps the schema the same at every scale.
+    return calls.withColumn("id", F.col("id").cast("bigint"))
+
+
 @job
 def csv_typed_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None

@@ -7,12 +7,21 @@ from pyspark.sql.types import StructType
 from shardlearn.operators.ordering import with_preceding
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Clean CSV files as a table. Without ``schema``, types are inferred from all values.
 
+    With ``multi_line`` a quoted field may hold line breaks; each file is then read by one task.
     A malformed line fails the read. To set such lines aside, parse ``read_csv_lines`` instead.
     """
-    return spark.read.csv(path, schema, header=True, inferSchema=schema is None, escape='"', mode="FAILFAST")
+    options = {"header": True, "escape": '"', "mode": "FAILFAST", "multiLine": multi_line}
+    return spark.read.csv(path, schema, inferSchema=schema is None, **options)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a new folder of headed CSV files from which ``read_csv`` gets every text back, the empty one as null."""
+    df.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
