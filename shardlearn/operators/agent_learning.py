@@ -17,15 +17,16 @@ from shardlearn.kernels.arrow import run_starts, to_lists, to_matrix, whole_grou
 from shardlearn.kernels.network import Network, parameter_count, seeded_rng
 from shardlearn.kernels.training import QRegression, initial_state, measure
 from shardlearn.operators.episodes import epsilon_after
+from shardlearn.operators.ordering import newest
 from shardlearn.operators.partitioning import join_by_block, join_expanded, shuffle_width
 from shardlearn.operators.replay import episode_draws
 from shardlearn.operators.transitions import EXPERIENCE
-from shardlearn.settings import POLE_BALANCING, AgentSettings
+from shardlearn.settings import CHECKPOINT_EVERY, POLE_BALANCING, AgentSettings
 from shardlearn.sources.incremental import AppendTable
 from shardlearn.sources.storage import materialize, output_folder, publish
 
-# The most episodes that an agent learns from in one job.
-LEG_EPISODES = 10_000
+# The most episodes that an agent learns from in one job, and so the most that a stop can cost it.
+LEG_EPISODES = 5 * CHECKPOINT_EVERY
 
 # A task gathers whole agents until it has this many rows or agents, and then lets them learn together.
 _GATHER_ROWS = 250_000
@@ -44,9 +45,10 @@ WARM_START_SCHEMA = (
 class AgentLearners:
     """All agents' learning by experience replay, with its progress stored under ``path``.
 
-    Learning goes in *legs* of a bounded number of episodes, so a task never holds a long log whole
-    and a lost executor costs one leg at most. A leg commits its losses and weights in one write,
-    and episodes that are already stored are skipped: a restart neither loses nor repeats any.
+    Learning goes in *legs* of a bounded number of episodes, which by default end at a checkpoint, so
+    a task never holds a long log whole and a stop costs one leg at most. A leg commits its losses,
+    weights and optimizer states in one write, and episodes that are already stored are skipped: a
+    restart neither loses nor repeats any.
     """
 
     def __init__(
@@ -57,30 +59,29 @@ class AgentLearners:
         leg_episodes: int = LEG_EPISODES,
     ):
         self.spark, self.settings, self.leg_episodes = spark, settings, leg_episodes
-        self._progress = AppendTable(spark, path, f"{_LEARNED_SCHEMA}, checkpointed boolean", ["checkpointed"])
+        schema = f"{_LEARNED_SCHEMA}, saved_at timestamp_ntz, checkpointed boolean"
+        self._progress = AppendTable(spark, path, schema, ["checkpointed"])
 
     def learn(self, episodes: DataFrame, transitions: DataFrame) -> None:
         """Replay after each of the finished ``episodes`` that has not been learned from yet.
 
         Episodes need their ``transition_count``; transitions their ``ordinal`` and shaped rewards.
         """
-        pending, resumed = episodes.select("agent_id", "episode", "transition_count"), []
-        first_batch = self._progress.next_batch()
-        if first_batch:
-            pending, *resumed = self._skip_learned(pending)
-        legs = sorted(leg for (leg,) in pending.select(self._leg_of("episode")).distinct().collect())
-        work = self._draws_of(pending, transitions).withColumn("leg", self._leg_of("episode"))
-        if len(legs) > 1:
-            work = publish(work.hint("rebalance", "leg"), output_folder(self.spark), ["leg"])
+        if first_batch := self._progress.next_batch():
+            states = materialize(_last_states(self._progress.read()))
+            self._run_legs(materialize(self._in_legs(episodes, states)), transitions, [states], first_batch)
+        else:
+            self._run_legs(episodes.withColumn("leg", self._leg_of("episode")), transitions, [], first_batch)
 
-        handed_on = []
-        for batch, leg in enumerate(legs, first_batch):
-            rows = work.where(F.col("leg") == leg).drop("leg")
-            for states in (*resumed, *handed_on):
-                rows = rows.unionByName(states.where(self._leg_of("episode + 1") == leg), allowMissingColumns=True)
-            learned = _by_agent(rows, ["episode", "draw"], _replay, self.settings, _LEARNED_SCHEMA)
-            learned = learned.withColumn("checkpointed", F.col("episode") % self.settings.checkpoint_every == 0)
-            handed_on = [_last_states(self._progress.write(learned, batch))]
+    def go_on(self, episodes: DataFrame, transitions: DataFrame, pointers: DataFrame, first_batch: int) -> DataFrame:
+        """As ``learn``, for a caller that keeps track: ``pointers`` has the ``batch`` of each agent's last state.
+
+        No other batch is read, and legs are stored from ``first_batch`` on. Returns the new pointers.
+        """
+        states = materialize(_last_states(self._progress.look_up(pointers)))
+        pending = materialize(self._in_legs(episodes, states))
+        self._run_legs(pending, transitions, [states], first_batch)
+        return pending.groupBy("agent_id").agg((F.max("leg") + first_batch).alias("batch"))
 
     def report(self) -> DataFrame:
         """Per learned episode: ``epsilon`` before its replay, ``checkpointed`` and ``replay_loss``."""
@@ -88,36 +89,53 @@ class AgentLearners:
         return self._progress.read().select("agent_id", "episode", epsilon, "checkpointed", "replay_loss")
 
     def checkpoints(self) -> DataFrame:
-        """The weights after each checkpointed episode, as ``(agent_id, episode, params)``."""
-        return self._progress.read().where("checkpointed").select("agent_id", "episode", "params")
+        """The weights after each checkpointed episode, in the columns of ``agent_checkpoints``, and ``n_replays``."""
+        n_replays = F.col("replays_before") + F.col("replay_loss").isNotNull().cast("int")
+        saved = self._progress.read().where("checkpointed")
+        return saved.select("agent_id", "episode", "saved_at", "params", n_replays.alias("n_replays"))
 
     def _leg_of(self, episode: str) -> Column:
-        return F.expr(f"({episode}) div {self.leg_episodes:d}")
-
-    def _skip_learned(self, episodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The episodes that are not stored yet, and the states from which their agents go on."""
-        reached = (
-            self._progress.read_with_batch()
-            .groupBy("agent_id")
-            .agg(F.max("episode").alias("reached"), F.max("batch").alias("batch"))
-        )
-        compared = join_by_block(episodes, reached, "agent_id", self._leg_of("episode"))
-        pending = materialize(compared.where(F.col("episode") > F.coalesce("reached", F.lit(-1))))
-        last_legs = self._progress.look_up(pending.select("agent_id", "batch").distinct())
-        return pending, materialize(_last_states(last_legs))
+        """Leg n ends with episode (n + 1) times the length of a leg."""
+        return F.expr(f"greatest({episode} - 1, 0) div {self.leg_episodes:d}")
+
+    def _in_legs(self, episodes: DataFrame, states: DataFrame) -> DataFrame:
+        """The episodes after each agent's state, with a ``leg`` that counts from 0 again."""
+        reached = states.select("agent_id", F.col("episode").alias("reached"))
+        compared = join_by_block(episodes, reached, "agent_id", self._leg_of("episode")).fillna({"reached": -1})
+        leg = self._leg_of("episode") - self._leg_of("reached + 1")
+        return compared.where("episode > reached").withColumn("leg", leg)
+
+    def _run_legs(self, episodes: DataFrame, transitions: DataFrame, states: list[DataFrame], first_batch: int) -> None:
+        n_legs = episodes.agg(F.zeroifnull(F.max("leg") + 1)).first()[0]
+        work = self._draws_of(episodes, transitions)
+        if n_legs > 1:
+            work = publish(work.hint("rebalance", "leg"), output_folder(self.spark), ["leg"])
+        for leg in range(n_legs):
+            rows = work.where(F.col("leg") == leg).drop("leg")
+            for handed_on in states:
+                rows = rows.unionByName(handed_on, allowMissingColumns=True)
+            learned = _by_agent(rows, ["episode", "draw"], _replay, self.settings, _LEARNED_SCHEMA).withColumns(
+                {"saved_at": F.localtimestamp(), "checkpointed": F.col("episode") % self.settings.checkpoint_every == 0}
+            )
+            states = [_states(self._progress.write(learned, first_batch + leg))]
 
     def _draws_of(self, episodes: DataFrame, transitions: DataFrame) -> DataFrame:
         """A row for each drawn transition, and one without a ``draw`` for each episode that has no replay."""
-        drawn = join_expanded(transitions, episode_draws(episodes, self.settings), ["agent_id", "ordinal"])
-        idle = episodes.where(F.col("transition_count") <= self.settings.replay_size).select("agent_id", "episode")
-        return drawn.select("agent_id", "episode", "draw", *EXPERIENCE).unionByName(idle, allowMissingColumns=True)
+        names, draws = ["agent_id", "episode", "leg"], episode_draws(episodes, self.settings, keep=["leg"])
+        drawn = join_expanded(transitions, draws, ["agent_id", "ordinal"]).select(*names, "draw", *EXPERIENCE)
+        idle = episodes.where(F.col("transition_count") <= self.settings.replay_size).select(*names)
+        return drawn.unionByName(idle, allowMissingColumns=True)
 
 
-def _last_states(progress: DataFrame) -> DataFrame:
-    """The rows from which learning can go on: each agent's last in a leg, which keep the optimizer's state."""
+def _states(progress: DataFrame) -> DataFrame:
+    """The rows from which learning can go on: every checkpoint, and each agent's last row in a leg."""
     return progress.where(F.col("optimizer").isNotNull()).select("agent_id", "episode", "params", "optimizer")
 
 
+def _last_states(progress: DataFrame) -> DataFrame:
+    return newest(_states(progress), ["agent_id"], ["episode"])
+
+
 def warm_start(memories: DataFrame, checkpoints: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
     """From each agent's only row in ``checkpoints``, make one update per remembered transition.
 
@@ -151,7 +169,7 @@ def _split_saved(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
 
 
 def _replay(rows: pa.RecordBatch, settings: AgentSettings) -> Iterator[pa.RecordBatch]:
-    """Learn from the drawn batches; a row with ``params`` is the state from which its agent goes on."""
+    """Learn from the drawn batches; an agent's last row with ``params`` is the state from which it goes on."""
     saved, rows = _split_saved(rows) if "params" in rows.schema.names else (None, rows)
     if not len(rows):
         return
@@ -179,7 +197,7 @@ def _replay(rows: pa.RecordBatch, settings: AgentSettings) -> Iterator[pa.Record
             "replays_before": replays_before,
             "replay_loss": pa.array(losses, mask=~replayed),
             "params": to_lists(snapshots[:, :n_params], is_saved),
-            "optimizer": to_lists(snapshots[is_last[is_saved], n_params:], is_last),
+            "optimizer": to_lists(snapshots[:, n_params:], is_saved),
         }
     )
 

@@ -61,11 +61,6 @@ def step_words(steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> Da
     )
 
 
-def paired_step_words(paired: DataFrame) -> DataFrame:
-    """The same bitmaps as ``step_words``, from steps that ``pair_steps`` has already judged."""
-    return to_words(paired, logged=F.lit(True), terminal=F.col("done"), transition=F.col("reason").isNull())
-
-
 def word_block() -> Column:
     """The block that a word belongs to."""
     return F.shiftright("word", BLOCK_SHIFT)

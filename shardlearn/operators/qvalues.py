@@ -32,6 +32,11 @@ def target_value(best_next_q: Column, settings: AgentSettings) -> Column:
     return F.when(F.col("done"), float(settings.terminal_penalty)).otherwise(future)
 
 
+def bellman_error(settings: AgentSettings) -> Column:
+    """The taken action's value in ``q`` minus its target under the values ``next_q``."""
+    return F.get("q", F.col("action").cast("int")) - target_value(F.array_max("next_q"), settings)
+
+
 def bellman_target(transitions: DataFrame, network: Network, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
     """Add ``best_next_q``, null without a next state, and the Q-learning ``target``."""
     best_next_q = F.array_max(network_function(transitions.sparkSession, network)("next_state"))

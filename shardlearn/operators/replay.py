@@ -4,6 +4,8 @@ A batch is drawn as positions in the memory and then joined to the transitions a
 so no memory is ever copied per episode.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,22 +17,47 @@ from shardlearn.operators.episodes import (
     step_numbers,
     step_words,
     to_words,
+    transition_numbers,
 )
 from shardlearn.operators.partitioning import join_expanded, shuffle_width
-from shardlearn.operators.transitions import EXPERIENCE, STEP_KEY, pair_steps, shape_terminal_reward, transitions_of
+from shardlearn.operators.transitions import (
+    EXPERIENCE,
+    STEP_KEY,
+    pair_steps,
+    shape_terminal_reward,
+    transitions_of,
+    with_invalid_states,
+)
 from shardlearn.settings import POLE_BALANCING, AgentSettings
+from shardlearn.sources.storage import materialize
+
+# The most agents whose cut-offs are broadcast, at 16 bytes each.
+BROADCAST_AGENTS = 2_000_000
 
 
 def build_transitions(steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
     """The rows of ``pair_steps``, each with its ``episode`` and its number ``step`` within it."""
     numbered = step_numbers(index_words(episode_words(steps)))
-    paired = join_expanded(pair_steps(steps, settings), numbered, STEP_KEY)
+    paired = with_invalid_states(join_expanded(pair_steps(steps, settings), numbered, STEP_KEY), steps, settings)
     return paired.select(*numbered.columns, *EXPERIENCE, "reason")
 
 
+def number_transitions(steps: DataFrame, index: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
+    """The rows of ``pair_steps``, with the ``ordinal`` that the log's ``index`` gives each transition."""
+    numbered = join_expanded(pair_steps(steps, settings), transition_numbers(index), STEP_KEY, "left")
+    return with_invalid_states(numbered, steps, settings)
+
+
 def replay_window(steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
-    """Each agent's memory: its newest transitions, with their ``recency`` and shaped rewards."""
-    remembered = newest_transitions(step_words(steps, settings), settings.memory_capacity)
+    """Each agent's memory: its newest transitions, with their ``recency`` and shaped rewards.
+
+    The bitmaps tell where each full memory begins, and older steps are dropped before they are paired.
+    Only if there are too many full memories to broadcast that are all steps paired.
+    """
+    remembered = materialize(newest_transitions(step_words(steps, settings), settings.memory_capacity))
+    cutoffs = remembered.where(F.col("recency") == settings.memory_capacity - 1).selectExpr("agent_id", "seq AS cutoff")
+    if cutoffs.count() <= BROADCAST_AGENTS:
+        steps = steps.join(F.broadcast(cutoffs), "agent_id", "left").where("cutoff IS NULL OR seq >= cutoff")
     return shape_terminal_reward(join_expanded(transitions_of(steps, settings), remembered, STEP_KEY), settings)
 
 
@@ -60,10 +87,10 @@ def with_memory_size(episodes: DataFrame, settings: AgentSettings = POLE_BALANCI
     return episodes.withColumn("memory_size", F.least("transition_count", F.lit(settings.memory_capacity)))
 
 
-def episode_draws(episodes: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
+def episode_draws(episodes: DataFrame, settings: AgentSettings = POLE_BALANCING, keep: Sequence[str] = ()) -> DataFrame:
     """The batch after each finished episode, naming transitions by ``recency`` and ``ordinal``."""
     # Each episode becomes many rows, so Spark must not merge these partitions for being small.
     episodes = episodes.repartition(shuffle_width(episodes), "agent_id", "episode")
     draws = _draw_batches(with_memory_size(episodes, settings), settings, "agent_id", "episode")
     ordinal = F.col("transition_count") - 1 - F.col("recency")
-    return draws.select("agent_id", "episode", "draw", "memory_size", "recency", ordinal.alias("ordinal"))
+    return draws.select("agent_id", "episode", "draw", "memory_size", "recency", ordinal.alias("ordinal"), *keep)

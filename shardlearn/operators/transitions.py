@@ -50,11 +50,12 @@ def pair_steps(steps: DataFrame, settings: AgentSettings = POLE_BALANCING, keep:
     """Every distinct step with its ``next_state`` and, if it is no transition, the ``reason``.
 
     Each step is keyed once by its own ``seq`` and once by that of its predecessor, so a single
-    aggregation both drops repeats and pairs neighbours. No key holds more than one step.
+    aggregation both drops repeats and pairs neighbours. No key holds more than one step, and a join on
+    the step's key needs no further shuffle. An invalid state becomes null; see ``with_invalid_states``.
     """
     own, valid, width = F.col("_back") == 0, F.col("_valid"), settings.state_width
     offers = steps.withColumn("_valid", has_valid_state(settings)).withColumn("_back", F.explode(F.lit([0, 1])))
-    paired = offers.groupBy("agent_id", F.try_subtract("seq", "_back").alias("seq")).agg(
+    paired = offers.withColumn("seq", F.try_subtract("seq", "_back")).groupBy(*STEP_KEY).agg(
         _any_state("state", width, valid & own).alias("state"),
         F.max(F.when(own, F.col("action"))).cast("bigint").alias("action"),
         F.max(F.when(own, F.col("reward"))).alias("reward"),
@@ -72,6 +73,14 @@ def pair_steps(steps: DataFrame, settings: AgentSettings = POLE_BALANCING, keep:
     return paired.where(done.isNotNull()).withColumns({"next_state": F.when(~done, next_state), "reason": reason})
 
 
+def with_invalid_states(paired: DataFrame, steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
+    """Give the paired steps whose state is invalid that state back, as it was logged, for their quarantine."""
+    invalid = steps.where(F.col("state").isNotNull() & ~has_valid_state(settings))
+    logged = invalid.groupBy(*STEP_KEY).agg(F.first("state").alias("logged_state"))
+    restored = paired.join(logged.hint("merge"), STEP_KEY, "left")
+    return restored.withColumn("state", F.coalesce("state", "logged_state")).select(*paired.columns)
+
+
 def transitions_of(
     steps: DataFrame, settings: AgentSettings = POLE_BALANCING, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.functions.vectors import is_valid_vector
@@ -33,15 +33,16 @@ def newest_checkpoints(checkpoints: DataFrame, sizes: Sequence[int], episode: in
     return newest(sound_weights(checkpoints, sizes), ["agent_id"], ["episode", "saved_at"])
 
 
-def merge_weights(uploads: DataFrame, by: Sequence[str]) -> DataFrame:
+def merge_weights(uploads: DataFrame, by: Sequence[str], workers: Column | int = 1) -> DataFrame:
     """Per group, the mean of ``params`` weighted by ``n_rows``, with ``n_workers`` and ``total_rows``.
 
-    Vectors are combined before the shuffle, so a group with many workers is no hot spot.
+    A row stands for so many ``workers``. Vectors are combined before the shuffle, so a group with many
+    workers is no hot spot.
     """
     mean = Summarizer.mean(array_to_vector(F.col("params")), F.col("n_rows").cast("double"))
     return uploads.groupBy(*by).agg(
         vector_to_array(mean).alias("params"),
-        F.count("*").alias("n_workers"),
+        F.sum(F.lit(workers)).alias("n_workers"),
         F.sum("n_rows").alias("total_rows"),
     )
 

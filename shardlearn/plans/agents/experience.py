@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shardlearn.catalog import job
 from shardlearn.operators import episodes, replay
 from shardlearn.operators.partitioning import join_expanded
-from shardlearn.operators.profiling import approx_quantiles
+from shardlearn.operators.profiling import approx_quantiles, feature_dimension
 from shardlearn.operators.transitions import STEP_KEY, is_usable, shape_terminal_reward, usable_transitions
 from shardlearn.settings import POLE_BALANCING
 from shardlearn.sources.storage import accepted, output_folder, publish, publish_with_quarantine
@@ -16,24 +16,13 @@ from shardlearn.sources.tables import read_table
 @job
 def state_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the state width of each agent's log, which sizes its network's input, and flag ragged logs."""
-    width = F.array_size("state").cast("bigint")
     words = (
         read_table(spark, data_dir, "agent_steps")
-        .groupBy("agent_id", episodes.word_of_step())
-        .agg(
-            episodes.bitmap_of(F.lit(True)).alias("logged"),
-            episodes.bitmap_of(width.isNull()).alias("missing"),
-            F.min(width).alias("least"),
-            F.max(width).alias("greatest"),
-        )
-    )
-    return words.groupBy("agent_id").agg(
-        F.sum(F.bit_count("logged")).alias("n_steps"),
-        F.sum(F.bit_count("missing")).alias("n_missing"),
-        F.min("least").alias("min_width"),
-        F.max("greatest").alias("max_width"),
-        (~F.min("least").eqNullSafe(F.max("greatest"))).alias("ragged"),
+        .groupBy("agent_id", episodes.word_of_step(), F.array_size("state").alias("width"))
+        .agg(episodes.bitmap_of(F.lit(True)).alias("logged"))
     )
+    widths = feature_dimension(words, F.col("width"), ["agent_id"], F.bit_count("logged"))
+    return widths.withColumnRenamed("n_rows", "n_steps")
 
 
 @job

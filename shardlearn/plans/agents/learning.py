@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 
 from shardlearn.catalog import job
 from shardlearn.operators.agent_learning import LEG_EPISODES, WARM_START_SCHEMA, AgentLearners, warm_start
-from shardlearn.operators.episodes import episode_table, index_words, paired_step_words, transition_numbers
-from shardlearn.operators.partitioning import join_expanded
-from shardlearn.operators.qvalues import fit_q_network, greedy_action
-from shardlearn.operators.replay import replay_window, with_memory_size
-from shardlearn.operators.transitions import (
-    STEP_KEY,
-    pair_steps,
-    shape_terminal_reward,
-    transitions_of,
-    usable_transitions,
-)
-from shardlearn.operators.weights import explode_weights, newest_checkpoints
+from shardlearn.operators.agent_networks import q_as_of
+from shardlearn.operators.episodes import episode_table, step_index
+from shardlearn.operators.qvalues import bellman_error, fit_q_network, greedy_action
+from shardlearn.operators.replay import number_transitions, replay_window, with_memory_size
+from shardlearn.operators.transitions import STEP_KEY, shape_terminal_reward, transitions_of, usable_transitions
+from shardlearn.operators.weights import explode_weights, newest_checkpoints, sound_weights
 from shardlearn.plans.agents.policy import control_network
 from shardlearn.settings import POLE_BALANCING, Q_NETWORK, AgentSettings, TrainingSpec
 from shardlearn.sources.incremental import AppendTable
@@ -44,37 +38,86 @@ def q_learning_job(
     stopped, also over episodes that have been logged since; what it has learned is not revised.
     """
     out_dir = output_folder(spark, out_dir)
-    paired = pair_steps(read_table(spark, data_dir, "agent_steps"), settings)
-    steps = publish_with_quarantine(paired, f"{out_dir}/transitions")
-    index = index_words(paired_step_words(steps))
-    episodes = materialize(episode_table(index).where("finished"))
-    transitions = join_expanded(shape_terminal_reward(accepted(steps), settings), transition_numbers(index), STEP_KEY)
-    learners = AgentLearners(spark, f"{out_dir}/progress", settings, leg_episodes)
-    learners.learn(episodes, transitions)
+    learners, episodes, _ = _learn(spark, data_dir, out_dir, settings, leg_episodes)
     report = with_memory_size(episodes, settings).join(learners.report(), ["agent_id", "episode"])
     columns = ["agent_id", "episode", "score", "epsilon", "memory_size", "checkpointed", "replay_loss"]
     return publish(report.select(*columns), f"{out_dir}/report")
 
 
+def _learn(
+    spark: SparkSession, data_dir: str, out_dir: str, settings: AgentSettings, leg_episodes: int
+) -> tuple[AgentLearners, DataFrame, DataFrame]:
+    """Let all agents learn from the step log. Also returns its finished episodes and its transitions."""
+    steps = read_table(spark, data_dir, "agent_steps")
+    index = step_index(steps, settings)
+    stored = publish_with_quarantine(number_transitions(steps, index, settings), f"{out_dir}/transitions")
+    episodes, transitions = materialize(episode_table(index).where("finished")), accepted(stored)
+    learners = AgentLearners(spark, f"{out_dir}/progress", settings, leg_episodes)
+    learners.learn(episodes, shape_terminal_reward(transitions, settings))
+    return learners, episodes, transitions
+
+
+def _checkpoints(spark: SparkSession, data_dir: str, learned_dir: str | None) -> DataFrame:
+    """The checkpoints that a learning job wrote under ``learned_dir`` if that is given, else the input table."""
+    if learned_dir is None:
+        return read_table(spark, data_dir, "agent_checkpoints")
+    return AgentLearners(spark, f"{learned_dir}/progress").checkpoints()
+
+
 @job
-def q_learning_warm_start(
+def q_train_load_evaluate_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: AgentSettings = POLE_BALANCING
+) -> DataFrame:
+    """Learn each agent's Q-network, load its checkpoints back and rate each on the play that followed it.
+
+    Writes ``transitions`` and ``progress`` as ``q_learning_job`` does, so the folder can serve other
+    jobs as their ``learned_dir``. Writes ``evaluation``: each sound checkpoint in single precision, with
+    its squared Bellman error and its mean best Q-value over the transitions up to the next checkpoint.
+    """
+    out_dir, name = output_folder(spark, out_dir), ["agent_id", "episode"]
+    _, episodes, transitions = _learn(spark, data_dir, out_dir, settings, LEG_EPISODES)
+    loaded = _checkpoints(spark, data_dir, out_dir).select(*name, "n_replays", F.col("params").cast("array<float>"))
+    checkpoints = sound_weights(loaded, settings.sizes)
+    # The step counter is the clock here: a checkpoint is in force from the step after its episode.
+    timed = checkpoints.join(episodes, name).withColumn("saved_at", F.try_add("last_seq", F.lit(1))).dropna()
+    valued = q_as_of(transitions.withColumn("logged_at", F.col("seq")), timed, settings)
+    figures = valued.groupBy(*name).agg(
+        F.count("*").alias("n_transitions"),
+        F.avg(bellman_error(settings) ** 2).alias("mean_squared_error"),
+        F.avg(F.array_max("q")).alias("mean_best_q"),
+    )
+    return publish(checkpoints.join(figures, name, "left").fillna({"n_transitions": 0}), f"{out_dir}/evaluation")
+
+
+@job
+def q_learning_warm_start(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: AgentSettings = POLE_BALANCING,
+    learned_dir: str | None = None,
 ) -> DataFrame:
     """Restart every agent from its newest sound checkpoint and pass once, in order, over its memory.
 
+    Checkpoints come from the input table, or from the ``out_dir`` of a learning job given as ``learned_dir``.
     Appends the new weights to ``checkpoints`` as a batch of their own. Returns the loss before and after.
     """
     memories = replay_window(read_table(spark, data_dir, "agent_steps"), settings)
-    checkpoints = newest_checkpoints(read_table(spark, data_dir, "agent_checkpoints"), settings.sizes)
+    checkpoints = newest_checkpoints(_checkpoints(spark, data_dir, learned_dir), settings.sizes)
     store = AppendTable(spark, f"{output_folder(spark, out_dir)}/checkpoints", WARM_START_SCHEMA)
     return store.write(warm_start(memories, checkpoints, settings), store.next_batch()).drop("params")
 
 
 @job
-def checkpoint_load_latest(spark: SparkSession, data_dir: str, episode: int | None = None) -> DataFrame:
-    """Load each agent's newest undamaged checkpoint, or that of a named episode, as a table of weights."""
+def checkpoint_load_latest(
+    spark: SparkSession, data_dir: str, episode: int | None = None, learned_dir: str | None = None
+) -> DataFrame:
+    """Load each agent's newest undamaged checkpoint, or that of a named episode, as a table of weights.
+
+    Checkpoints come from the input table, or from the ``out_dir`` of a learning job given as ``learned_dir``.
+    """
     sizes = POLE_BALANCING.sizes
-    chosen = newest_checkpoints(read_table(spark, data_dir, "agent_checkpoints"), sizes, episode)
+    chosen = newest_checkpoints(_checkpoints(spark, data_dir, learned_dir), sizes, episode)
     return explode_weights(chosen, sizes).select("agent_id", "layer", "param", "pos", "episode", "value")
 
 

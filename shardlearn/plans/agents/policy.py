@@ -84,8 +84,7 @@ def checkpoint_bellman_error(spark: SparkSession, data_dir: str) -> DataFrame:
     name = ["agent_id", "saved_at", "episode"]
     transitions = transitions_of(read_table(spark, data_dir, "agent_steps"), keep=["logged_at"])
     checkpoints = sound_weights(read_table(spark, data_dir, "agent_checkpoints"), POLE_BALANCING.sizes)
-    target = qvalues.target_value(F.array_max("next_q"), POLE_BALANCING)
-    error = F.get("q", F.col("action").cast("int")) - target
+    error = qvalues.bellman_error(POLE_BALANCING)
     errors = q_as_of(transitions, checkpoints.dropDuplicates(name)).select(*name, (error * error).alias("squared"))
     return (
         errors.unionByName(checkpoints.select(*name), allowMissingColumns=True)

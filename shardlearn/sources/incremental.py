@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardlearn.sources.local import local_table
-from shardlearn.sources.storage import folder_bytes, numbered_tables, publish
+from shardlearn.sources.storage import committed_versions, folder_bytes, numbered_tables, publish
 
 
 class AppendTable:
@@ -30,22 +30,23 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table's content."""
-        return self.read_with_batch().drop("batch")
-
-    def read_with_batch(self) -> DataFrame:
-        """As ``read``, with the ``batch`` that wrote each row."""
-        return self._scan(list(self._folders("batch").values()))
+        return self._scan(list(self._folders("batch").values())).drop("batch")
 
     def look_up(self, pointers: DataFrame) -> DataFrame:
-        """The rows that match a row of ``pointers``, which names their ``batch``. Other batches are not read."""
-        folders = self._folders("batch")
-        wanted = [number for (number,) in pointers.select("batch").distinct().collect()] if folders else []
-        rows = self._scan([folders[number] for number in wanted if number in folders])
+        """The rows that match a row of ``pointers``, which names their ``batch``.
+
+        Other batches are not even listed, and within these Parquet skips what lies outside the keys' range.
+        """
+        keys = [column for column in pointers.columns if column != "batch"]
+        wanted, *ranges = pointers.agg(F.collect_set("batch"), *(F.array(F.min(k), F.max(k)) for k in keys)).first()
+        versions = (committed_versions(self.spark, f"{self.path}/batch={number}") for number in wanted)
+        rows = self._scan([found[-1] for found in versions if found])
+        for key, (low, high) in zip(keys, ranges, strict=True):
+            rows = rows.where(F.col(key).between(low, high))
         return rows.join(pointers, pointers.columns, "left_semi").select(*rows.drop("batch").columns)
 
-    def _folders(self, label: str, before: int | None = None) -> dict[int, str]:
-        folders = numbered_tables(self.spark, self.path, label)
-        return {number: folder for number, folder in folders.items() if before is None or number < before}
+    def _folders(self, label: str) -> dict[int, str]:
+        return numbered_tables(self.spark, self.path, label)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
@@ -81,32 +82,25 @@ class UpsertTable(AppendTable):
             publish(self.read(), f"{self.path}/snapshot={batch}", self.partition_by)
         return stored
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table's content, optionally as it stood ``before`` a batch.
-
-        ``matching`` holds some of the key columns and limits the read to those keys.
-        """
-        return self.read_with_batch(before, matching).drop("batch")
-
-    def read_with_batch(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """As ``read``, with the ``batch`` that wrote each row or, if later, took it into a snapshot."""
-        snapshot, batches = self._parts(before)
+    def read(self) -> DataFrame:
+        """The table's content."""
+        snapshot, batches = self._parts()
         rows = self._scan(batches)
         for number, folder in snapshot.items():
             merged = self.spark.read.schema(self.schema).parquet(folder)
             rows = rows.unionByName(merged.withColumn("batch", F.lit(number)))
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(batches) + len(snapshot) > 1:
-            newest = F.max("batch").over(Window.partitionBy(*self.key))
-            rows = rows.withColumn("_current", F.col("batch") == newest).where("_current")
-        return rows.drop("_current")
-
-    def _parts(self, before: int | None = None) -> tuple[dict[int, str], list[str]]:
+        return (self._current(rows) if len(batches) + len(snapshot) > 1 else rows).drop("batch")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Of the rows of several batches, those that no later batch has replaced."""
+        newest = F.max("batch").over(Window.partitionBy(*self.key))
+        return rows.withColumn("_current", F.col("batch") == newest).where("_current").drop("_current")
+
+    def _parts(self) -> tuple[dict[int, str], list[str]]:
         """The newest snapshot by number, if there is one, and the folders of the batches after it."""
-        snapshot = dict(list(self._folders("snapshot", before).items())[-1:])
+        snapshot = dict(list(self._folders("snapshot").items())[-1:])
         base = max(snapshot, default=-1)
-        return snapshot, [folder for number, folder in self._folders("batch", before).items() if number > base]
+        return snapshot, [folder for number, folder in self._folders("batch").items() if number > base]
 
     def _outgrew_snapshot(self) -> bool:
         snapshot, batches = self._parts()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.catalog import job
 from shardlearn.operators.ordering import with_preceding
+from shardlearn.operators.partitioning import join_by_block
 from shardlearn.operators.transitions import EXPERIENCE_SCHEMA, shape_terminal_reward
 from shardlearn.settings import POLE_BALANCING, AgentSettings
 from shardlearn.sources.incremental import AppendTable, UpsertTable
@@ -19,6 +20,17 @@ _SCORES_SCHEMA = "agent_id bigint, last_seq bigint, first_seq bigint, score bigi
 _SPAN_SHIFT = 16
 
 
+class MemoryTable(UpsertTable):
+    """Replay memories, stored as the rows that entered them. A row is gone once an ``oldest_seq`` passes it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, f"{_TRANSITIONS_SCHEMA}, oldest_seq bigint", ["agent_id"])
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        cutoffs = rows.groupBy("agent_id").agg(F.max("oldest_seq").alias("cutoff"))
+        return join_by_block(rows, cutoffs, "agent_id", F.col("batch")).where("seq >= cutoff").select(*rows.columns)
+
+
 @job
 def stream_transitions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
@@ -40,12 +52,12 @@ def stream_replay_memory(
     pace: Pace = UNTIL_CAUGHT_UP,
     settings: AgentSettings = POLE_BALANCING,
 ) -> DataFrame:
-    """Keep each agent's replay memory current as experience arrives. Upserts ``memories`` by agent."""
+    """Keep each agent's replay memory current as experience arrives. Writes ``memories``, a ``MemoryTable``."""
     out_dir = output_folder(spark, out_dir)
     memories = remember_transitions(pace.read(spark, data_dir, "replay_transitions"), settings)
-    table = UpsertTable(spark, f"{out_dir}/memories", _TRANSITIONS_SCHEMA, ["agent_id"])
+    table = MemoryTable(spark, f"{out_dir}/memories")
     run_stream(shape_terminal_reward(memories, settings), "update", table.write, out_dir, pace)
-    return table.read().drop("state", "next_state")
+    return table.read().drop("state", "next_state", "oldest_seq")
 
 
 @job
@@ -55,26 +67,29 @@ def stream_episode_scores(
     """Report each episode's score as steps arrive, and correct it when a late step extends or splits it.
 
     Upserts ``episodes`` by their terminal step. Most lie within one block of the log and come
-    straight from the stream's state; the rest are joined up from the table of the blocks' ``edges``.
+    straight from the stream's state; the rest are joined up from the blocks' ``edges``, of which a batch
+    reads only those that the state points to.
     """
     out_dir = output_folder(spark, out_dir)
     pieces = episode_pieces(pace.read(spark, data_dir, "agent_steps"))
-    edges = UpsertTable(spark, f"{out_dir}/edges", pieces.schema.toDDL(), ["agent_id", "block"])
+    edges = AppendTable(spark, f"{out_dir}/edges", pieces.drop("is_pointer", "batch").schema.toDDL())
     episodes = UpsertTable(spark, f"{out_dir}/episodes", _SCORES_SCHEMA, ["agent_id", "last_seq"])
 
     def report(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
-        agents = edges.write(batch.where("edge"), number).select("agent_id").distinct()
-        crossing = _join_edges(edges.read_with_batch(matching=agents), number)
-        changed = batch.where(~F.col("edge")).unionByName(crossing, allowMissingColumns=True)
+        pointers = batch.where("is_pointer").select("agent_id", "block", "batch")
+        arrived = batch.where("not is_pointer").drop("is_pointer", "batch")
+        new = edges.write(arrived.where("edge"), number).withColumn("is_new", F.lit(True))
+        crossing = _join_edges(new.unionByName(edges.look_up(pointers).withColumn("is_new", F.lit(False))))
+        changed = arrived.where("not edge").unionByName(crossing, allowMissingColumns=True)
         episodes.write(changed.selectExpr("agent_id", "last_seq", "first_seq", "n_steps - 1 AS score"), number)
 
     run_stream(pieces, "update", report, out_dir, pace)
     return episodes.read()
 
 
-def _join_edges(edges: DataFrame, batch: int) -> DataFrame:
-    """The finished episodes made of edge pieces, of which at least one was written in this batch."""
+def _join_edges(edges: DataFrame) -> DataFrame:
+    """The finished episodes made of edge pieces, of which at least one ``is_new``."""
     spans = edges.withColumn("span", F.shiftright("block", _SPAN_SHIFT))
     closes = ~F.col("open")
     numbered = with_preceding(spans, ["agent_id"], ["span"], ["block", "open"], sums={"run": closes.cast("int")})
@@ -82,6 +97,6 @@ def _join_edges(edges: DataFrame, batch: int) -> DataFrame:
         F.min("first_seq").alias("first_seq"),
         F.max("last_seq").alias("last_seq"),
         F.sum("n_steps").alias("n_steps"),
-        (F.bool_or(closes) & (F.max("batch") == batch)).alias("due"),
+        (F.bool_or(closes) & F.bool_or("is_new")).alias("due"),
     )
     return joined.where("due").drop("run", "due")

@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 from shardlearn.operators.transitions import has_valid_state, is_sound_step, is_terminal, is_usable
 from shardlearn.settings import POLE_BALANCING, AgentSettings
-from shardlearn.streaming.packed_state import with_packed_state
+from shardlearn.streaming.packed_state import Directory, with_packed_state
 
 _BLOCK_SHIFT = 13
 _BLOCK_STEPS = 1 << _BLOCK_SHIFT
 
 
-def pair_arriving_steps(steps: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
+def pair_arriving_steps(
+    steps: DataFrame, settings: AgentSettings = POLE_BALANCING, with_pointers: bool = False
+) -> DataFrame:
     """Emit each transition once, as soon as both of its steps have come, in whatever order.
 
     A terminal step that is no transition is emitted too, with ``is_transition`` false, since it
     still ends an episode. The state is a compressed flag per step, plus the few steps whose
-    neighbours are still missing.
+    neighbours are still missing. ``with_pointers`` adds a row, flagged ``is_pointer``, for each agent
+    that sends steps again: it names the ``batch`` in which the agent last did.
     """
     states, next_states = _names("state", settings), _names("next_state", settings)
     place, back = F.col("seq").bitwiseAND(_BLOCK_STEPS - 1), F.col("_back")
@@ -56,9 +59,22 @@ def pair_arriving_steps(steps: DataFrame, settings: AgentSettings = POLE_BALANCI
         return zlib.compress(seen.tobytes() + held.compress(~surrounded).tobytes(), 1), emitted
 
     emits = f"place int, sound boolean, {_flat_schema(settings)}"
-    return with_packed_state(flat, ["agent_id", "block"], _once_per_place, pair, emits, "append").select(
-        "agent_id", _seq(F.col("place")).alias("seq"), *_experience(settings), F.col("sound").alias("is_transition")
-    )
+    directory, pointers = (Directory("done", _last_changed), ["is_pointer", "batch"]) if with_pointers else (None, [])
+    paired = with_packed_state(flat, ["agent_id", "block"], _once_per_place, pair, emits, "append", directory=directory)
+    seq, is_transition = _seq(F.col("place")).alias("seq"), F.col("sound").alias("is_transition")
+    return paired.select("agent_id", seq, *_experience(settings), is_transition, *pointers)
+
+
+def _last_changed(entries: np.ndarray, changing: np.ndarray) -> np.ndarray:
+    return np.arange(len(entries)) == entries["batch"].argmax()
+
+
+def _in_the_same_episodes(entries: np.ndarray, changing: np.ndarray) -> np.ndarray:
+    """The other blocks from the last one with a terminal step before a changing block to the first one after it."""
+    ends_in = np.cumsum(entries["marked"])
+    starts_in = ends_in - entries["marked"]
+    affected = np.union1d(starts_in[changing], ends_in[changing])
+    return (np.isin(starts_in, affected) | np.isin(ends_in, affected)) & ~changing
 
 
 def episode_pieces(steps: DataFrame) -> DataFrame:
@@ -66,7 +82,8 @@ def episode_pieces(steps: DataFrame) -> DataFrame:
 
     A piece has ``first_seq``, ``last_seq`` and ``n_steps``. Inside a block it is a whole episode.
     A block's first and last piece lie on its ``edge`` and may go on in other blocks; both are
-    emitted with every change, and the last is ``open`` and possibly empty.
+    emitted with every arrival, and the last is ``open`` and possibly empty. For each of those other
+    blocks a row flagged ``is_pointer`` names the ``batch`` that last emitted its edges.
     """
     unseen, ordinary, terminal = range(3)
     flat = steps.select(
@@ -76,14 +93,12 @@ def episode_pieces(steps: DataFrame) -> DataFrame:
         is_terminal().alias("done"),
     )
 
-    def cut(state: bytes, arrived: np.ndarray) -> tuple[bytes, dict[str, np.ndarray]] | None:
+    def cut(state: bytes, arrived: np.ndarray) -> tuple[bytes, dict[str, np.ndarray]]:
         earlier = np.frombuffer(zlib.decompress(state) if state else bytes([unseen]) * _BLOCK_STEPS, np.uint8)
         marks = earlier.copy()
         marks[arrived["place"]] = np.where(arrived["done"], terminal, ordinary)
         places = np.flatnonzero(marks != unseen)
         new_before = np.append(0, np.cumsum(earlier[places] == unseen))
-        if not new_before[-1]:
-            return None
         cuts = np.flatnonzero(marks[places] == terminal) + 1
         starts, ends, number = np.append(0, cuts), np.append(cuts, len(places)), np.arange(len(cuts) + 1)
         pieces = {
@@ -98,13 +113,17 @@ def episode_pieces(steps: DataFrame) -> DataFrame:
         return zlib.compress(marks, 1), {name: values[due] for name, values in pieces.items()}
 
     emits = "first int, last int, n_steps bigint, edge boolean, open boolean"
-    pieces = with_packed_state(flat, ["agent_id", "block"], _once_per_place, cut, emits, "update")
+    directory = Directory("done", _in_the_same_episodes)
+    pieces = with_packed_state(flat, ["agent_id", "block"], _once_per_place, cut, emits, "update", directory=directory)
     ends = {f"{end}_seq": F.when(F.col("n_steps") > 0, _seq(F.col(end))) for end in ("first", "last")}
     return pieces.withColumns(ends).drop("first", "last")
 
 
 def remember_transitions(stored: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
-    """Keep each agent's newest usable transitions as state, and emit a whole memory when it changes."""
+    """Keep each agent's newest usable transitions as state, and emit those that enter it.
+
+    Each comes with ``oldest_seq``, below which the agent's memory will never again hold anything.
+    """
     flat = stored.where(is_usable(settings)).select(
         "agent_id",
         "seq",
@@ -120,12 +139,14 @@ def remember_transitions(stored: DataFrame, settings: AgentSettings = POLE_BALAN
 
     def remember(state: bytes, arrived: np.ndarray) -> tuple[bytes, dict[str, np.ndarray]] | None:
         memory = newest(np.frombuffer(state + arrived.tobytes(), arrived.dtype))
-        packed = memory.tobytes()
-        return None if packed == state else (packed, {name: memory[name] for name in memory.dtype.names})
+        entering = memory.compress(~np.isin(memory["seq"], np.frombuffer(state, arrived.dtype)["seq"]))
+        oldest = memory["seq"][0] if len(memory) == settings.memory_capacity else np.iinfo(np.int64).min
+        emitted = {name: entering[name] for name in memory.dtype.names} | {"oldest_seq": oldest}
+        return (memory.tobytes(), emitted) if len(entering) else None
 
-    emits = f"seq bigint, {_flat_schema(settings)}"
+    emits = f"seq bigint, oldest_seq bigint, {_flat_schema(settings)}"
     memories = with_packed_state(flat, ["agent_id"], newest, remember, emits, "update")
-    return memories.select("agent_id", "seq", *_experience(settings))
+    return memories.select("agent_id", "seq", *_experience(settings), "oldest_seq")
 
 
 def _once_per_place(records: np.ndarray) -> np.ndarray:

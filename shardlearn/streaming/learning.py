@@ -10,18 +10,21 @@ from shardlearn.operators.partitioning import join_by_block, join_expanded
 from shardlearn.operators.replay import with_memory_size
 from shardlearn.operators.transitions import EXPERIENCE, EXPERIENCE_SCHEMA, STEP_KEY, shape_terminal_reward
 from shardlearn.settings import POLE_BALANCING, AgentSettings
-from shardlearn.sources.incremental import AppendTable, UpsertTable
+from shardlearn.sources.incremental import AppendTable
 from shardlearn.sources.storage import materialize, output_folder
 from shardlearn.streaming.experience import pair_arriving_steps
 from shardlearn.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
-_COUNTERS_SCHEMA = "agent_id bigint, n_episodes bigint, n_transitions bigint, last_batch bigint"
+_COUNTERS_SCHEMA = "agent_id bigint, n_episodes bigint, n_transitions bigint, memory_batch bigint, state_batch bigint"
 _MEMORIES_SCHEMA = f"agent_id bigint, ordinal bigint, {EXPERIENCE_SCHEMA}"
 _EPISODES_SCHEMA = "agent_id bigint, episode bigint, last_seq bigint, transition_count bigint"
 
 # A busy agent's transitions meet its counters in blocks of 65,536.
 _ORDINAL_SHIFT = 16
 
+# The legs of learning within batch n of the stream are numbered from n * 2**24.
+_LEG_SHIFT = 24
+
 
 @job
 def stream_q_learning(
@@ -42,7 +45,7 @@ def stream_q_learning(
     """
     out_dir = output_folder(spark, out_dir)
     agents = _OnlineAgents(spark, out_dir, settings)
-    steps = pair_arriving_steps(pace.read(spark, data_dir, "agent_steps"), settings)
+    steps = pair_arriving_steps(pace.read(spark, data_dir, "agent_steps"), settings, with_pointers=True)
     run_stream(shape_terminal_reward(steps, settings), "append", agents.learn, out_dir, pace)
     return agents.report()
 
@@ -50,30 +53,31 @@ def stream_q_learning(
 class _OnlineAgents:
     """What the agents carry from batch to batch.
 
-    An agent's counters name the batch that last stored its memory, so a new batch reads only the
-    batches in which its own agents were last seen. It starts from the counters as they stood before
-    it, and so does the same when it is repeated after a stop.
+    The stream's state names the batch that has an agent's counters, and those name the batches that
+    have its memory and its network. A new batch opens nothing else, however long the history. It starts
+    from what stood before it, and so does the same when it is repeated after a stop.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, settings: AgentSettings):
         self.settings = settings
-        self.counters = UpsertTable(spark, f"{out_dir}/counters", _COUNTERS_SCHEMA, ["agent_id"])
+        self.counters = AppendTable(spark, f"{out_dir}/counters", _COUNTERS_SCHEMA)
         self.memories = AppendTable(spark, f"{out_dir}/memories", _MEMORIES_SCHEMA)
         self.episodes = AppendTable(spark, f"{out_dir}/episodes", _EPISODES_SCHEMA)
         self.learners = AgentLearners(spark, f"{out_dir}/progress", settings)
 
     def learn(self, batch: DataFrame, number: int) -> None:
         """Number a batch's transitions and episodes, learn from them and store the new memories."""
-        arrived = materialize(batch)
-        before = self.counters.read(before=number, matching=arrived.select("agent_id").distinct())
+        batch = materialize(batch)
+        arrived = batch.where("not is_pointer")
+        before = materialize(self.counters.look_up(batch.where("is_pointer").select("agent_id", "batch")))
         index = materialize(_continued_index(arrived, before))
-        after = self.counters.write(_counters(index, number), number)
 
         new = join_expanded(arrived, transition_numbers(index), STEP_KEY).select("agent_id", "ordinal", *EXPERIENCE)
-        remembered = self.memories.look_up(before.select("agent_id", F.col("last_batch").alias("batch")))
-        transitions = new.unionByName(remembered)
+        transitions = new.unionByName(self.memories.look_up(before.selectExpr("agent_id", "memory_batch AS batch")))
         finished = episode_table(index).where("finished").select("agent_id", "episode", "last_seq", "transition_count")
-        self.learners.learn(self.episodes.write(finished, number), transitions)
+        states = before.selectExpr("agent_id", "state_batch AS batch")
+        learned = self.learners.go_on(self.episodes.write(finished, number), transitions, states, number << _LEG_SHIFT)
+        after = self.counters.write(_counters(before, index, learned, number), number)
 
         aged = join_by_block(transitions, after, "agent_id", F.shiftright("ordinal", _ORDINAL_SHIFT))
         kept = aged.where(F.col("ordinal") >= F.col("n_transitions") - self.settings.memory_capacity)
@@ -96,9 +100,14 @@ def _continued_index(arrived: DataFrame, counters: DataFrame) -> DataFrame:
     )
 
 
-def _counters(index: DataFrame, batch: int) -> DataFrame:
-    return index.groupBy("agent_id").agg(
-        F.max(F.col("terminal_before") + F.bit_count("terminal")).alias("n_episodes"),
-        F.max(F.col("transition_before") + F.bit_count("transition")).alias("n_transitions"),
-        F.lit(batch).cast("bigint").alias("last_batch"),
+def _counters(before: DataFrame, index: DataFrame, learned: DataFrame, batch: int) -> DataFrame:
+    """The counters of all agents that sent steps in this batch. None of their values ever falls."""
+    counted = index.select(
+        "agent_id",
+        (F.col("terminal_before") + F.bit_count("terminal")).alias("n_episodes"),
+        (F.col("transition_before") + F.bit_count("transition")).alias("n_transitions"),
+        F.lit(batch).alias("memory_batch"),
     )
+    changes = counted.unionByName(learned.withColumnRenamed("batch", "state_batch"), allowMissingColumns=True)
+    rows = before.unionByName(changes, allowMissingColumns=True)
+    return rows.groupBy("agent_id").agg(*(F.max(name).alias(name) for name in before.columns[1:]))

@@ -5,23 +5,29 @@ while doing so. That spares a hot key's task most of its input, and spares every
 converting many columns to pandas.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from shardlearn.kernels.arrow import rebatch, run_starts
+from shardlearn.kernels.arrow import rebatch, run_starts, to_lists, to_matrix
 
-# A task packs this many rows at a time.
-_PACK_ROWS = 500_000
+# A task packs this many bytes of records at a time.
+_PACK_BYTES = 24 << 20
 
 # Spark limits some batches only by their number of rows, so one value holds few records.
-_RECORDS_PER_VALUE = 128
+_VALUE_BYTES = 8 << 10
+
+# A directory is the state of a block with this number, which no real block has.
+_DIRECTORY = -(2**63)
+_ENTRY = np.dtype([("block", "<i8"), ("batch", "<i8"), ("marked", "?")])
 
 _NUMPY_TYPES = {"bigint": "<i8", "int": "<i4", "double": "<f8", "float": "<f4", "boolean": "?"}
 
@@ -33,31 +39,78 @@ Thin = Callable[[np.ndarray], np.ndarray]
 Update = Callable[[bytes, np.ndarray], tuple[bytes, dict[str, np.ndarray]] | None]
 
 
+@dataclass(frozen=True)
+class Directory:
+    """For state keyed by an owner and a block: the batch in which each of the owner's blocks last got records.
+
+    A sink that stores something per batch can then open just the batches it needs. A block is marked
+    once one of its records has the flag ``mark``. ``needed`` takes the entries, in order of block and
+    as they stood before the batch, and says which are of use given those that are changing.
+    """
+
+    mark: str
+    needed: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+    def enter(self, state: bytes, arrived: np.ndarray) -> tuple[bytes, dict[str, np.ndarray]]:
+        """The entries after this batch's arrivals, and pointers to the earlier ones that are needed."""
+        known = np.concatenate([np.frombuffer(state, _ENTRY), arrived])
+        entries = known[np.unique(known["block"], return_index=True)[1]]
+        entries["marked"] = np.isin(entries["block"], known["block"][known["marked"]])
+        changing = np.isin(entries["block"], arrived["block"])
+        pointers = entries[self.needed(entries, changing) & (entries["batch"] >= 0)]
+        entries["batch"][changing] = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+        return entries.tobytes(), {"block": pointers["block"], "batch": pointers["batch"], "is_pointer": True}
+
+
 def with_packed_state(
-    rows: DataFrame, keys: Sequence[str], thin: Thin, update: Update, emits: str, mode: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    thin: Thin,
+    update: Update,
+    emits: str,
+    mode: str,
+    widths: Mapping[str, int] | None = None,
+    directory: Directory | None = None,
 ) -> DataFrame:
     """Call ``update`` once per key and batch. Returns the keys and the columns declared in ``emits``.
 
-    All columns, coming in or going out, are numbers or booleans and never null.
+    Keys are bigints. All other columns, coming in or going out, are numbers, booleans or arrays of the
+    stated ``widths``, and never null. With a ``directory`` there are further rows, flagged ``is_pointer``,
+    that have only the keys and a ``batch``.
     """
     keys, key_schema = list(keys), rows.select(*keys).schema.toDDL()
-    result_schema = StructType.fromDDL(f"{key_schema}, {emits}")
-    arriving, emitted = _record_type(rows.drop(*keys).schema), _record_type(result_schema)
+    pointer_schema = ", is_pointer boolean, batch bigint" if directory else ""
+    result_schema = StructType.fromDDL(f"{key_schema}, {emits}{pointer_schema}")
+    arriving, emitted = (_record_type(schema, widths or {}) for schema in (rows.drop(*keys).schema, result_schema))
+
+    def values_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        records = np.empty(len(batch), arriving)
+        for name in arriving.names:
+            width = arriving[name].shape
+            records[name] = to_matrix(batch[name], *width) if width else batch[name].to_numpy(False)
+        columns = [batch[key].to_numpy() for key in keys]
+        for start, end in pairwise([*run_starts(*columns), len(records)]):
+            key, own = [column[start] for column in columns], thin(records[start:end])
+            yield from ((*key, value) for value in _packed(own))
+            if directory:
+                yield key[0], _DIRECTORY, np.array((key[1], -1, own[directory.mark].any()), _ENTRY).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, _PACK_ROWS):
-            batch = batch.sort_by([(key, "ascending") for key in keys])
-            records = _records({name: batch[name].to_numpy(False) for name in arriving.names}, arriving)
-            starts = run_starts(*(batch[key].to_numpy() for key in keys))
-            packed = [_packed(thin(records[start:end])) for start, end in pairwise([*starts, len(records)])]
-            owners = batch.select(keys).take(np.repeat(starts, list(map(len, packed))))
-            yield owners.append_column("records", pa.array(chain.from_iterable(packed), pa.binary()))
+        for batch in rebatch(batches, _PACK_BYTES // (arriving.itemsize + 8 * len(keys))):
+            values = values_of(batch.sort_by([(key, "ascending") for key in keys]))
+            yield pa.record_batch(list(map(list, zip(*values, strict=True))), [*keys, "records"])
 
     def apply(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        records = np.empty(0, arriving)
-        for chunk in chunks:
-            records = thin(np.frombuffer(b"".join([records.tobytes(), *chunk["records"]]), arriving))
-        if changes := update(bytes(state.get[0]) if state.exists else b"", records):
+        held = bytes(state.get[0]) if state.exists else b""
+        if directory and key[1] == _DIRECTORY:
+            arrived = b"".join(value for chunk in chunks for value in chunk["records"])
+            changes = directory.enter(held, np.frombuffer(arrived, _ENTRY))
+        else:
+            records = np.empty(0, arriving)
+            for chunk in chunks:
+                records = thin(np.frombuffer(b"".join([records.tobytes(), *chunk["records"]]), arriving))
+            changes = update(held, records)
+        if changes:
             state.update(changes[:1])
             columns = dict(zip(keys, key, strict=True)) | changes[1]
             yield pd.DataFrame({"records": _packed(_records(columns, emitted))})
@@ -65,7 +118,8 @@ def with_packed_state(
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = np.frombuffer(b"".join(batch["records"].to_pylist()), emitted)
-            yield pa.record_batch({name: records[name].copy() for name in emitted.names})
+            columns = (records[name].copy() for name in emitted.names)
+            yield pa.record_batch([to_lists(each) if each.ndim > 1 else each for each in columns], list(emitted.names))
 
     return (
         rows.mapInArrow(pack, f"{key_schema}, records binary")
@@ -75,16 +129,25 @@ def with_packed_state(
     )
 
 
-def _record_type(schema: StructType) -> np.dtype:
-    return np.dtype([(field.name, _NUMPY_TYPES[field.dataType.simpleString()]) for field in schema])
+def _record_type(schema: StructType, widths: Mapping[str, int]) -> np.dtype:
+    return np.dtype(
+        [
+            (field.name, _NUMPY_TYPES[field.dataType.elementType.simpleString()], (widths[field.name],))
+            if field.name in widths
+            else (field.name, _NUMPY_TYPES[field.dataType.simpleString()])
+            for field in schema
+        ]
+    )
 
 
 def _records(columns: dict[str, np.ndarray], record_type: np.dtype) -> np.ndarray:
-    records = np.empty(np.broadcast_shapes(*map(np.shape, columns.values())), record_type)
-    for name in record_type.names:
+    """Columns and single values as records, with zeros in the fields that are not given."""
+    records = np.zeros(np.broadcast_shapes(*(np.shape(values)[:1] for values in columns.values())), record_type)
+    for name in columns.keys() & set(record_type.names):
         records[name] = columns[name]
     return records
 
 
 def _packed(records: np.ndarray) -> list[bytes]:
-    return [records[start:][:_RECORDS_PER_VALUE].tobytes() for start in range(0, len(records), _RECORDS_PER_VALUE)]
+    step = max(_VALUE_BYTES // records.itemsize, 1)
+    return [records[start : start + step].tobytes() for start in range(0, len(records), step)]

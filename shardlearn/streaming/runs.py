@@ -1,23 +1,27 @@
 """Streams over the scores and weights that training runs send in."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.catalog import job
 from shardlearn.functions.losses import categorical_cross_entropy
 from shardlearn.functions.vectors import argmax
+from shardlearn.kernels.network import parameter_count
 from shardlearn.operators.ordering import newest
 from shardlearn.operators.weights import merge_weights, sound_uploads
 from shardlearn.plans.runs.scores import RUN_AND_SPLIT, is_gradable
 from shardlearn.plans.runs.weights import UPLOAD_SIZES, by_position
 from shardlearn.sources.incremental import UpsertTable
 from shardlearn.sources.storage import output_folder
-from shardlearn.sources.tables import SCHEMAS
+from shardlearn.streaming.packed_state import with_packed_state
 from shardlearn.streaming.repeats import drop_repeats
 from shardlearn.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
 _METRICS_SCHEMA = "run_id bigint, split string, n bigint, accuracy double, loss double"
-_MODELS_SCHEMA = "run_id bigint, epoch bigint, n_workers bigint, params array<double>"
+
+# A run's workers are merged in teams of 1,024, which bounds the state of one key.
+_TEAM_SHIFT = 10
 
 
 @job
@@ -55,18 +59,36 @@ def stream_weight_merge(
 ) -> DataFrame:
     """Keep the merged model of each run's newest epoch current as workers send weights at their own pace.
 
-    The state is one upload per worker, its latest. A batch upserts those that changed into
-    ``uploads``, merges again only the runs that they belong to, and upserts ``models``.
+    The state is each worker's last upload for the run's newest epoch, so a batch reads no table. It
+    upserts ``models``, with a row for each run and team of workers; a run of several teams is their mean.
     """
     out_dir = output_folder(spark, out_dir)
-    uploads = UpsertTable(spark, f"{out_dir}/uploads", SCHEMAS["worker_weights"], ["run_id", "worker"])
-    models = UpsertTable(spark, f"{out_dir}/models", _MODELS_SCHEMA, ["run_id"])
+    merged = _merge_arriving(sound_uploads(pace.read(spark, data_dir, "worker_weights"), UPLOAD_SIZES))
+    table = UpsertTable(spark, f"{out_dir}/models", merged.schema.toDDL(), ["run_id", "team"])
+    run_stream(merged, "update", table.write, out_dir, pace)
+    models = newest(merge_weights(table.read(), ["run_id", "epoch"], F.col("n_workers")), ["run_id"], ["epoch"])
+    return by_position(models).select("run_id", "pos", "epoch", "n_workers", "value")
+
+
+def _merge_arriving(uploads: DataFrame) -> DataFrame:
+    """The merged weights of each team of a run's workers, whenever they change."""
 
-    def merge(batch: DataFrame, number: int) -> None:
-        runs = uploads.write(batch, number).select("run_id").distinct()
-        merged = newest(merge_weights(uploads.read(matching=runs), ["run_id", "epoch"]), ["run_id"], ["epoch"])
-        models.write(merged.select("run_id", F.col("epoch").cast("bigint"), "n_workers", "params"), number)
+    def counted(held: np.ndarray) -> np.ndarray:
+        held = held.compress(held["epoch"] == held["epoch"].max())
+        held = held.take(np.argsort(-held["sent"]))
+        return held.take(np.unique(held["worker"], return_index=True)[1])
 
-    arriving = sound_uploads(pace.read(spark, data_dir, "worker_weights"), UPLOAD_SIZES)
-    run_stream(newest(arriving, ["run_id", "worker"], ["epoch", "sent_at"]), "update", merge, out_dir, pace)
-    return by_position(models.read()).select("run_id", "pos", "epoch", "n_workers", "value")
+    def merge(state: bytes, arrived: np.ndarray) -> tuple[bytes, dict[str, np.ndarray]] | None:
+        held = counted(np.frombuffer(state + arrived.tobytes(), arrived.dtype))
+        mean = np.average(held["params"].astype(np.float64), axis=0, weights=held["n_rows"], keepdims=True)
+        model = {"epoch": held["epoch"][0], "n_workers": len(held), "n_rows": held["n_rows"].sum(), "params": mean}
+        return None if held.tobytes() == state else (held.tobytes(), model)
+
+    flat = uploads.selectExpr(
+        "* EXCEPT (sent_at)",
+        f"bigint(shiftright(worker, {_TEAM_SHIFT})) AS team",
+        "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at) AS sent",
+    )
+    emits = "epoch bigint, n_workers bigint, n_rows bigint, params array<double>"
+    widths = {"params": parameter_count(UPLOAD_SIZES)}
+    return with_packed_state(flat, ["run_id", "team"], counted, merge, emits, "update", widths)

@@ -11,7 +11,12 @@ import pytest
 from shardlearn.kernels.network import Network, seeded_rng
 from shardlearn.operators.agent_learning import AgentLearners
 from shardlearn.plans.agents import experience, policy, sql
-from shardlearn.plans.agents.learning import checkpoint_load_latest, q_learning_job
+from shardlearn.plans.agents.learning import (
+    checkpoint_load_latest,
+    q_learning_job,
+    q_learning_warm_start,
+    q_train_load_evaluate_job,
+)
 from shardlearn.settings import POLE_BALANCING
 from shardlearn.sources import incremental
 from shardlearn.sources.storage import quarantined, read_published
@@ -178,6 +183,49 @@ def test_learning_goes_on_after_a_crash_and_over_a_longer_log(spark, make_data,
     assert sorted(tmp_path.glob("progress/*")) == legs
 
 
+def test_with_default_settings_a_stopped_job_goes_on_from_a_checkpoint(spark, make_data, tmp_path, monkeypatch):
+    data_dir, publish = make_data(agent_steps=awkward.episodes_of(1, [2] * 320)), incremental.publish
+
+    def stop_after_one_leg(rows, path, *options):
+        publish(rows, path, *options)
+        raise ConnectionError("a failure made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(incremental, "publish", stop_after_one_leg)
+        q_learning_job(spark, data_dir, str(tmp_path))
+    assert_same_rows(q_learning_job(spark, data_dir, str(tmp_path)), q_learning_job(spark, data_dir))
+    progress = spark.read.parquet(f"{tmp_path}/progress").toPandas()
+    assert progress.groupby("batch").episode.agg(["min", "max"]).values.tolist() == [[0, 250], [251, 319]]
+    assert (progress.version == 0).all() and progress.optimizer[progress.episode % 50 == 0].notna().all()
+
+
+@pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
+def test_learned_checkpoints_are_rated_on_later_play_and_can_be_started_from(spark, request, data, tmp_path):
+    data_dir, out_dir = request.getfixturevalue(data), str(tmp_path)
+    evaluation = q_train_load_evaluate_job(spark, data_dir, out_dir)
+    expected = f"""
+        SELECT agent_id, episode,
+               (count_if(n_transitions > 32) OVER (PARTITION BY agent_id ORDER BY episode))::BIGINT AS n_replays
+        FROM ({sql.EPISODES}) WHERE finished QUALIFY episode % 50 = 0"""
+    assert_same_rows(evaluation.select("agent_id", "episode", "n_replays"), sql_rows(data_dir, expected))
+
+    transitions, newest = grouped(sql_rows(data_dir, sql.TRANSITIONS), "agent_id"), {}
+    for row in rows_of(evaluation.orderBy("episode")):
+        later = [each for each in transitions[row["agent_id"]] if 0 < each["episode"] - row["episode"] <= 50]
+        figures, newest[row["agent_id"]] = (None, None), row["episode"]
+        if later:
+            q = plain.pre_activations(plain.q_network(row["params"]), np.array([each["state"] for each in later]))[2]
+            figures = pytest.approx((2 * plain.QLearner(row["params"]).loss(later), q.max(axis=1).mean()), rel=1e-9)
+        assert row["n_transitions"] == len(later)
+        assert (row["mean_squared_error"], row["mean_best_q"]) == figures
+
+    loaded = checkpoint_load_latest(spark, data_dir, learned_dir=out_dir).select("agent_id", "episode")
+    restarted = q_learning_warm_start(spark, data_dir, learned_dir=out_dir).select("agent_id", "from_episode")
+    assert dict(loaded.distinct().collect()) == newest
+    assert dict(restarted.collect()) == {agent: episode for agent, episode in newest.items() if transitions[agent]}
+    assert data != "small_dir" or evaluation.where("episode >= 50").toPandas().mean_best_q.mean() > 2
+
+
 def test_a_named_episode_can_be_loaded_in_place_of_the_newest(spark, make_data):
     saves = [(0, 1.0), (50, 2.0), (50, 3.0), (50, awkward.NAN), (100, 4.0)]
     checkpoints = [

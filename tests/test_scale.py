@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.kernels.network import Network, seeded_rng
 from shardlearn.kernels.training import Classification, initial_state
-from shardlearn.operators import episodes, shards
+from shardlearn.operators import episodes, partitioning, replay, shards
 from shardlearn.operators.episodes import step_words
 from shardlearn.operators.ordering import sorted_slices, with_preceding, with_rank
 from shardlearn.operators.shards import SUMS_SCHEMA, TASK_ROWS, random_shards, shard_count, sum_vectors, unsharded
@@ -21,8 +22,9 @@ from shardlearn.plans.bank import profile, scoring
 from shardlearn.plans.digits import examples as digit_examples
 from shardlearn.plans.digits import scoring as digit_scoring
 from shardlearn.plans.runs import scores, weights
-from shardlearn.settings import ARRAY_CLASSIFIER, TABULAR_CLASSIFIER, TrainingSpec
+from shardlearn.settings import ARRAY_CLASSIFIER, TABULAR_CLASSIFIER, AgentSettings, TrainingSpec
 from shardlearn.sources.local import local_table
+from shardlearn.sources.tables import read_table
 from tests.support import assert_same_rows, final_plan, rows_of, sql_rows
 
 SPEC = TrainingSpec(hidden=(8,), output="softmax", epochs=2, batch_size=10, precision="float64", min_shards=3)
@@ -99,6 +101,15 @@ def test_shards_multiply_with_the_data_and_stay_within_their_size_limits():
         assert TABULAR_CLASSIFIER.min_shard_rows < n_rows / shard_count(n_rows, TABULAR_CLASSIFIER) <= TASK_ROWS
 
 
+def test_an_untuned_session_sizes_its_shuffles_from_the_input(spark, small_dir, monkeypatch):
+    untuned = spark.newSession()
+    untuned.conf.unset(partitioning.SHUFFLE_PARTITIONS)
+    steps = read_table(untuned, small_dir, "agent_steps").groupBy("agent_id").count()
+    assert partitioning.shuffle_width(steps) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(partitioning, "_PARTITION_BYTES", 1)
+    assert partitioning.shuffle_width(steps) == Path(small_dir, "agent_steps.parquet").stat().st_size
+
+
 def test_many_task_results_are_summed_in_a_tree(spark):
     vectors = seeded_rng(0).normal(size=(30, 5))
     results = local_table(spark, enumerate(vector.tobytes() for vector in vectors), SUMS_SCHEMA)
@@ -140,11 +151,66 @@ def test_lost_cache_blocks_are_rebuilt_to_the_same_result(spark):
     np.testing.assert_array_equal(rebuilt, cached)
 
 
-def test_checkpoints_of_a_run_with_other_settings_are_refused(spark, tmp_path):
+def test_checkpoints_of_a_run_with_other_settings_examples_or_weights_are_refused(spark, tmp_path):
     sharded = random_shards(examples(spark, 1), ["id"], SPEC)
     train(sharded, START, Classification(), replace(SPEC, epochs=1), str(tmp_path))
     with pytest.raises(ValueError, match="other settings"):
         train(sharded, START, Classification(), replace(SPEC, rate=0.5), str(tmp_path))
+    one_changed = sharded.withColumn("label", F.expr("if(id = 7, 0, label)"))
+    with pytest.raises(ValueError, match="other examples"):
+        train(one_changed, START, Classification(), SPEC, str(tmp_path))
+    with pytest.raises(ValueError, match="other starting weights"):
+        train(sharded, START.with_params(START.params / 2), Classification(), SPEC, str(tmp_path))
+
+
+def test_a_run_goes_on_over_the_same_examples_in_another_layout(spark, tmp_path):
+    for epochs, n_partitions in ((1, 2), (2, 7)):
+        spec = replace(SPEC, batch_size=None, epochs=epochs)
+        train(unsharded(examples(spark, n_partitions)), START, Classification(), spec, str(tmp_path))
+    assert len(list(tmp_path.glob("epoch=*/version=0"))) == 2
+
+
+def test_a_shard_is_reshuffled_whole_however_many_blocks_hold_it(spark, monkeypatch):
+    def trained(spec: TrainingSpec) -> np.ndarray:
+        return train(random_shards(examples(spark, 2), ["id"], spec), START, Classification(), spec).network.params
+
+    in_one_block = trained(SPEC)
+    monkeypatch.setattr(shards, "MAX_BLOCK_ROWS", 17)
+    np.testing.assert_array_equal(trained(SPEC), in_one_block)
+    assert not np.allclose(trained(replace(SPEC, reshuffle=False)), in_one_block)
+
+
+def exchanges_above(plan: str, needle: str) -> int:
+    """How many shuffles lie between the first node of a plan that matches ``needle`` and the result."""
+    nodes = [(re.search("[A-Z*]", line).start(), line) for line in plan.splitlines() if re.search("[A-Z]", line)]
+    found = next(number for number, (_, line) in enumerate(nodes) if re.search(needle, line))
+    depth, count = nodes[found][0], 0
+    for indent, line in reversed(nodes[:found]):
+        if indent < depth:
+            depth, count = indent, count + ("Exchange hashpartitioning" in line)
+    return count
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        replay.build_transitions,
+        replay.replay_window,
+        lambda steps: replay.number_transitions(steps, episodes.step_index(steps)),
+    ],
+)
+def test_states_cross_one_shuffle_on_their_way_to_numbered_transitions(spark, tiny_dir, operator):
+    plan = final_plan(operator(read_table(spark, tiny_dir, "agent_steps")))
+    assert exchanges_above(plan, r"explode\(\[0,1\]\)") == 1
+
+
+def test_only_remembered_steps_are_paired(spark, small_dir, monkeypatch):
+    steps, paired, pair = read_table(spark, small_dir, "agent_steps"), [], replay.transitions_of
+    monkeypatch.setattr(replay, "transitions_of", lambda rows, *more: paired.append(rows.count()) or pair(rows, *more))
+    memories = rows_of(replay.replay_window(steps, AgentSettings(memory_capacity=100)))
+    monkeypatch.setattr(replay, "BROADCAST_AGENTS", 0)
+    assert_same_rows(replay.replay_window(steps, AgentSettings(memory_capacity=100)), memories)
+    assert paired[0] < 1.1 * len(memories) < paired[1] / 5
 
 
 @pytest.mark.parametrize(

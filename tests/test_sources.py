@@ -5,6 +5,7 @@ import io
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,13 +13,18 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shardlearn.functions.csv_text import split_fields
+from shardlearn.plans.agents.experience import build_transitions
+from shardlearn.plans.agents.learning import q_learning_job
 from shardlearn.plans.bank.features import deposit_feature_table_job, prospect_features
-from shardlearn.plans.bank.ingest import csv_typed_ingest
+from shardlearn.plans.bank.ingest import csv_typed_ingest, scan_exports
+from shardlearn.plans.bank.records import CALENDAR_COLUMNS
 from shardlearn.plans.bank.scoring import deposit_scoring_job, predictions_table
 from shardlearn.plans.bank.sql import DEPOSIT_SCORING
 from shardlearn.plans.digits.examples import digit_example_table_job
-from shardlearn.sources.checkpoints import load_all_checkpoints, load_checkpoint, save_checkpoint
-from shardlearn.sources.csv_files import read_csv, read_csv_lines
+from shardlearn.plans.runs.sql import SAVED_CHECKPOINTS
+from shardlearn.plans.runs.weights import checkpoint_save
+from shardlearn.sources.checkpoints import load_checkpoint, save_checkpoint
+from shardlearn.sources.csv_files import read_csv, read_csv_lines, write_csv
 from shardlearn.sources.incremental import AppendTable, UpsertTable
 from shardlearn.sources.local import local_table
 from shardlearn.sources.networks import read_saved_network
@@ -47,6 +53,14 @@ def test_csv_types_are_inferred_unless_declared(spark, tmp_path):
     assert read_csv(spark, str(tmp_path), "id string, job string, rate string").first() == ("1", 'cook, "head"', "2")
 
 
+def test_exports_with_quotes_commas_and_line_breaks_are_read_back(spark, tiny_dir, make_data, tmp_path):
+    jobs = ['cook, "head"', "two\nlines", '"\n,', " spaced ", "back\\slash", None]
+    records = [row | {"job": job} for row, job in zip(read_rows(tiny_dir, "bank_contacts"), jobs * 9, strict=False)]
+    write_csv(spark.read.parquet(f"{make_data(bank_contacts=records)}/bank_contacts.parquet"), f"{tmp_path}/exports")
+    expected = [{name: value for name, value in row.items() if name not in CALENDAR_COLUMNS} for row in records]
+    assert_same_rows(scan_exports(spark, f"{tmp_path}/exports"), expected)
+
+
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
     files = {"long.csv": [f"line {number}" * (number % 3) for number in range(1, 2000)], "short.csv": ["only"]}
     for name, lines in files.items():
@@ -73,7 +87,9 @@ def test_exports_can_come_from_a_folder_of_csv_files(spark, tiny_dir, empty_dir,
 def test_tensors_of_another_shape_fail_the_read_or_are_skipped(spark, tmp_path):
     rows = [(0, [[1, 2], [3, 4]]), (1, [[1, 2, 3], [4]]), (2, [[1, 2], None]), (3, None)]
     local_table(spark, rows, "id int, image array<array<int>>").write.parquet(path := f"{tmp_path}/images")
-    assert read_tensors(spark, path, "image", (2, 2), skip_misshapen=True).collect() == rows[:1]
+    assert read_tensors(spark, path, "image", (2, 2), "skip").collect() == rows[:1]
+    flagged = read_tensors(spark, path, "image", (2, 2), "flag").orderBy("id")
+    assert [row.reason for row in flagged.collect()] == [None, "bad_shape", "bad_shape", "missing"]
     with pytest.raises(SparkRuntimeException, match="must have shape"):
         read_tensors(spark, path, "image", (2, 2)).collect()
 
@@ -98,7 +114,15 @@ def test_a_failed_write_leaves_the_earlier_table_in_view(spark, tmp_path):
         publish(spark.range(9).selectExpr("if(id = 8, raise_error('made up for the test'), id) AS id"), path)
     assert read_published(spark, path).count() == 3
     publish(spark.range(5), path)
-    assert read_published(spark, path).count() == 5
+    assert read_published(spark, path).count() == spark.read.parquet(path).count() == 5
+    assert spark.read.parquet(f"{path}/_superseded/version=0").count() == 3
+
+
+def test_any_parquet_reader_sees_each_row_once_after_a_rerun(spark, tiny_dir, tmp_path):
+    for _ in range(2):
+        n_examples = digit_example_table_job(spark, tiny_dir, str(tmp_path)).count()
+    assert spark.read.parquet(f"{tmp_path}/examples").where("intake = 'accepted'").count() == n_examples
+    assert len(pq.read_table(f"{tmp_path}/examples")) == len(read_rows(tiny_dir, "digit_images"))
 
 
 def test_upserts_replace_whole_keys_across_snapshots_and_replays(spark, tmp_path):
@@ -107,15 +131,12 @@ def test_upserts_replace_whole_keys_across_snapshots_and_replays(spark, tmp_path
     assert table.read().isEmpty()
     batches = [{"a": [1, 2], None: [3]}, {"b": [4]}, {"a": [5]}, {}, {None: [6], "b": [7, 8]}]
     for number, batch in enumerate(batches):
-        before = rows_of(table.read())
         rows = local_table(spark, [(name, value) for name, values in batch.items() for value in values], schema)
         table.write(rows, number)
         table.write(rows, number)
         content |= batch
         assert_same_rows(table.read(), [{"name": name, "value": each} for name in content for each in content[name]])
-        assert_same_rows(table.read(before=number), before)
     assert not any("batch=0" in file for file in table.read().inputFiles())
-    assert table.read(matching=local_table(spark, [("a",)], "name string")).collect() == [("a", 5)]
 
 
 def test_a_lookup_opens_only_the_batches_it_points_to(spark, tmp_path):
@@ -127,14 +148,25 @@ def test_a_lookup_opens_only_the_batches_it_points_to(spark, tmp_path):
     assert not any("batch=0" in file for file in found.inputFiles())
 
 
+def test_saving_one_run_keeps_the_checkpoints_of_the_others(spark, small_dir, make_data, tmp_path):
+    uploads = read_rows(small_dir, "worker_weights")
+    for odd in (0, 1):
+        data_dir = make_data(worker_weights=[row for row in uploads if (row["run_id"] == 5) == odd])
+        stored = checkpoint_save(spark, data_dir, str(tmp_path))
+    assert_same_rows(stored, sql_rows(small_dir, SAVED_CHECKPOINTS))
+
+
 def test_saving_an_epoch_again_replaces_it_and_leaves_the_others(spark, tmp_path):
-    path, first = str(tmp_path), spark.range(101).selectExpr("1.0D AS value", "id AS epoch")
+    path, first = str(tmp_path), spark.range(101).selectExpr("'a' AS run_id", "1.0D AS value", "id AS epoch")
     save_checkpoint(first, path)
+    save_checkpoint(first.where("epoch = 50").withColumns({"run_id": F.lit("b"), "value": F.lit(3.0)}), path)
     save_checkpoint(first.where("epoch = 50").withColumn("value", F.lit(2.0)), path)
-    assert sorted(load_all_checkpoints(spark, path, first.schema).collect()) == [(1, 0), (1, 100), (2, 50)]
-    assert load_checkpoint(spark, path).collect() == [(1, 100)]
+    everything = load_checkpoint(spark, path, "all", schema=first.schema)
+    assert sorted(everything.collect()) == [("a", 1, 0), ("a", 1, 100), ("a", 2, 50), ("b", 3, 50)]
+    assert load_checkpoint(spark, path).collect() == [("a", 1, 100)]
     one_epoch = load_checkpoint(spark, path, 50)
-    assert one_epoch.collect() == [(2, 50)] and all("epoch=50" in file for file in one_epoch.inputFiles())
+    assert sorted(one_epoch.collect()) == [("a", 2, 50), ("b", 3, 50)]
+    assert all("epoch=50" in file for file in one_epoch.inputFiles())
     with pytest.raises(FileNotFoundError, match="epoch 49"):
         load_checkpoint(spark, path, 49)
 
@@ -167,6 +199,32 @@ def test_what_is_not_accepted_is_quarantined_with_a_reason(spark, awkward_dir, t
     assert {row["reason"] for row in refused} == reasons
 
 
+@pytest.mark.parametrize("job", [build_transitions, q_learning_job])
+def test_a_quarantined_step_keeps_its_state_as_logged(spark, make_data, tmp_path, job):
+    states = [[1.0], [1.0] * 5, [], [0.0, None, awkward.INFINITY, 1.0], None]
+    log = [row | {"state": state} for row, state in zip(awkward.episodes_of(1, [5]), states, strict=True)]
+    job(spark, make_data(agent_steps=log * 2), str(tmp_path))
+    refused = quarantined(read_published(spark, f"{tmp_path}/transitions")).orderBy("seq")
+    assert refused.select("reason", "state").collect() == [("bad_state", state) for state in states]
+
+
+def test_quarantined_images_and_prospects_keep_what_was_wrong_with_them(spark, awkward_dir, tmp_path):
+    digit_example_table_job(spark, awkward_dir, str(tmp_path))
+    images = {row["image_id"]: row for row in read_rows(awkward_dir, "digit_images")}
+    for row in rows_of(quarantined(read_published(spark, f"{tmp_path}/examples"))):
+        image = images[row["image_id"]]
+        assert row["raw_split"] == image["split"]
+        if row["features"] is None:
+            assert row["raw_pixels"] == image["pixels"]
+        else:
+            assert [round(255 * value) for value in row["features"]] == sum(image["pixels"], [])
+
+    prospect_features(spark, awkward_dir, str(tmp_path))
+    feed = read_rows(awkward_dir, "bank_prospects")
+    for row in rows_of(quarantined(read_published(spark, f"{tmp_path}/features"))):
+        assert "job" in row["raw"] and any(row["raw"].items() <= version.items() for version in feed)
+
+
 def test_scoring_again_touches_only_what_changed(spark, awkward_dir, make_data, tmp_path):
     feed = read_rows(awkward_dir, "bank_prospects")
     data_dir = make_data(bank_prospects=feed[0::2])

@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from operator import itemgetter
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -136,6 +138,65 @@ def test_learning_from_late_steps_reports_every_episode_once(spark, awkward_dir,
     assert max(row["memory_size"] for row in report) == 2000
 
 
+def steps_of(agent: int, n_blocks: int, first_seq: int = 0) -> list[dict]:
+    """Finished episodes at the start of so many stretches of the log, far apart."""
+    return [row for block in range(n_blocks) for row in awkward.episodes_of(agent, [2] * 9, first_seq + 8192 * block)]
+
+
+def stored(steps: list[dict]) -> list[dict]:
+    return [row | {"next_state": row["state"], "stored_at": awkward.START} for row in steps]
+
+
+def uploads(run_ids: range, worker: int) -> list[dict]:
+    upload = {"epoch": 0, "worker": worker, "sent_at": awkward.START, "n_rows": worker + 1, "params": [worker] * 770}
+    return [upload | {"run_id": run_id} for run_id in run_ids]
+
+
+ONE_STEP = awkward.episodes_of(1, [1], first_seq=10**7)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "history", "one_row"),
+    [
+        (agents.stream_episode_scores, "agent_steps", lambda n: steps_of(1, n) + steps_of(2, n), ONE_STEP),
+        (stream_q_learning, "agent_steps", lambda n: steps_of(1, 2) + steps_of(2, n), ONE_STEP),
+        (agents.stream_replay_memory, "replay_transitions", lambda n: stored(steps_of(1, n)), stored(ONE_STEP)),
+        (runs.stream_weight_merge, "worker_weights", lambda n: uploads(range(n), 0), uploads(range(1), 1)),
+    ],
+    ids=["scores", "learning", "memories", "weights"],
+)
+def test_one_new_row_costs_the_same_after_a_long_history(
+    spark, make_data, tmp_path, monkeypatch, job, table, history, one_row
+):
+    def rows_read_and_written(length: int) -> list[int]:
+        data_dir, out_dir, opened = make_data(**{table: history(length)}), tmp_path / str(length), set()
+        # The row before the measured one comes in a batch of its own.
+        write_table(data_dir, table, [row | {"seq": 10**6, "worker": 2} for row in one_row])
+        job(spark, data_dir, str(out_dir), FILE_BY_FILE)
+        write_table(data_dir, table, one_row)
+        before, scan = set(out_dir.rglob("*.parquet")), incremental.AppendTable._scan
+
+        def recording(self, folders):
+            rows = scan(self, folders)
+            opened.update(urlparse(file).path for file in rows.inputFiles() if spark.streams.active)
+            return rows
+
+        with monkeypatch.context() as patch:
+            patch.setattr(incremental.AppendTable, "_scan", recording)
+            job(spark, data_dir, str(out_dir))
+        written = set(out_dir.rglob("*.parquet")) - before
+        return [sum(pq.read_metadata(file).num_rows for file in files) for files in (opened, written)]
+
+    short = rows_read_and_written(2)
+    assert short[1] > 0 and rows_read_and_written(25) == short
+
+
+def test_a_run_with_workers_in_several_teams_is_merged_whole(spark, make_data):
+    rows = [row for worker in (0, 1, 5000, 9000) for row in uploads(range(2), worker)]
+    data_dir = make_data(worker_weights=[*rows, rows[-1] | {"epoch": 1}])
+    assert_same_rows(runs.stream_weight_merge(spark, data_dir), sql_rows(data_dir, sql.NEWEST_MERGED_WEIGHTS))
+
+
 def test_a_running_stream_takes_up_new_files_even_if_they_are_dated_long_ago(spark, tiny_dir, make_data):
     log = read_rows(tiny_dir, "score_log")
     data_dir = make_data(score_log=log[:100])
