@@ -1,6 +1,7 @@
-"""Metrics, merging and Q-learning arithmetic on cases small enough to work out by hand."""
+"""Metrics, merging, Q-learning arithmetic and reporting jobs on cases small enough to work out by hand."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -11,11 +12,35 @@ from shardlearn.operators.qvalues import bellman_target, greedy_action, q_target
 from shardlearn.operators.scoring import predict_class
 from shardlearn.operators.transitions import EXPERIENCE_SCHEMA
 from shardlearn.operators.weights import merge_weights
+from shardlearn.plans.agents.experience import state_widths
+from shardlearn.plans.agents.policy import agent_policy_agreement, checkpoint_bellman_error
+from shardlearn.plans.bank.features import unseen_categories
+from shardlearn.plans.bank.ingest import csv_schema_inference
+from shardlearn.plans.bank.profile import network_sizing
+from shardlearn.plans.bank.scoring import deposit_model_report
+from shardlearn.plans.digits.examples import image_label_pairing
 from shardlearn.sources.local import local_table
+from tests import awkward
 
 # Its two outputs are the first two values of the state.
 ECHO = Network((4, 2), "linear", np.array([1.0, 0, 0, 1, 0, 0, 0, 0, 0, 0]))
 
+CALL = awkward.call(random.Random(0), 0, nulls=0) | {"job": "cook", "deposit": "no"}
+
+
+def calls(*changes: dict) -> list[dict]:
+    return [CALL | {"id": number, "updated_at": awkward.START} | change for number, change in enumerate(changes)]
+
+
+def steps(*changes: dict) -> list[dict]:
+    usual = {"action": 0, "reward": 1.0, "done": False}
+    return [awkward.step(1, seq, random.Random(0), **usual) | change for seq, change in enumerate(changes)]
+
+
+def constant_checkpoint(episode: int, second: int, *q: float) -> dict:
+    """A Q-network without weights, whose last biases are its values in every state."""
+    return {"agent_id": 1, "episode": episode, "saved_at": awkward.at(second), "params": [0.0] * 768 + list(q)}
+
 
 @pytest.fixture
 def predictions(spark):
@@ -60,3 +85,69 @@ def test_a_target_replaces_only_the_taken_actions_value(spark):
     transitions = local_table(spark, rows, EXPERIENCE_SCHEMA)
     assert bellman_target(transitions, ECHO).select("best_next_q", "target").collect() == [(4, 4.8), (None, -10)]
     assert [row.targets for row in q_target_vector(transitions, ECHO).collect()] == [[4.8, 0.75], [0.5, -10]]
+
+
+def test_a_files_types_are_the_narrowest_that_hold_all_its_values(spark, make_data):
+    records = calls({"age": 2**31, "balance": "1.5", "job": None}, {"age": None, "duration": "1e3", "job": None})
+    texts = [awkward.HEADER, *map(awkward.csv_line, records), awkward.HEADER, "x,y"]
+    lines = [{"file_id": 1, "line_no": number, "line": text} for number, text in enumerate(texts, 1)]
+    found = {row[2]: row[3:] for row in csv_schema_inference(spark, make_data(bank_csv_lines=lines)).collect()}
+    expected = {"id": ("int", 2), "age": ("bigint", 1), "balance": ("double", 2), "duration": ("string", 2)}
+    assert len(found) == 18 and (expected | {"job": ("string", 0)}).items() <= found.items()
+
+
+def test_three_jobs_and_two_loans_add_three_inputs_to_the_six_numbers(spark, make_data):
+    contacts = calls({}, {"job": "Cook", "deposit": "yes"}, {"job": "cook ", "loan": "?"}, {"job": "x", "age": None})
+    assert network_sizing(spark, make_data(bank_contacts=contacts)).collect() == [(3, 2, 9, 2560 + 65792 + 514)]
+
+
+def test_a_category_is_unseen_unless_a_complete_contact_has_it(spark, make_data):
+    corrected = {"id": 2, "job": "", "updated_at": awkward.at(1)}
+    prospects = calls({"job": "pilot"}, {"job": "pilot", "loan": None}, {"job": "typo"}, corrected, corrected, {})
+    data_dir = make_data(bank_contacts=calls({}, {"job": "pilot", "deposit": None}), bank_prospects=prospects)
+    assert sorted(unseen_categories(spark, data_dir).collect()) == [("job", "", 1), ("job", "pilot", 2)]
+
+
+def test_state_widths_count_every_step_once(spark, make_data):
+    log = steps({"state": []}, {"state": None}, {"state": [None] * 5}, {"agent_id": 2}, {"agent_id": 3, "state": None})
+    found = state_widths(spark, make_data(agent_steps=log * 2)).collect()
+    assert sorted(found) == [(1, 3, 1, 0, 5, True), (2, 1, 0, 4, 4, False), (3, 1, 1, None, None, False)]
+
+
+def test_every_id_gets_the_first_status_that_applies(spark, make_data):
+    images = [{"image_id": number, "split": "odd"} for number in range(4)]
+    labels = [{"image_id": number, "label": label} for number, label in [(0, 9), (0, 9), (1, None), (2, 10), (4, -1)]]
+    assert sorted(image_label_pairing(spark, make_data(digit_images=images, digit_labels=labels)).collect()) == [
+        (0, "odd", 9, "paired"),
+        (1, "odd", None, "bad_label"),
+        (2, "odd", 10, "bad_label"),
+        (3, "odd", None, "no_label"),
+        (4, None, -1, "no_image"),
+    ]
+
+
+@pytest.mark.parametrize("n_jobs", [1, 20_000])
+def test_the_report_on_a_model_that_says_yes_to_pilots(spark, make_data, n_jobs):
+    slots = [{"slot": n, "source_column": "job", "kind": "indicator", "category": f"pilot {n}"} for n in range(n_jobs)]
+    layer = {"model_name": "deposit", "layer": 0, "n_in": n_jobs, "n_out": 2, "activation": "sigmoid"}
+    layer |= {"weights": [-1.0, 1.0] * n_jobs, "bias": [0.0, 0.0]}
+    pilot, yes = {"job": f"pilot {n_jobs - 1}"}, {"deposit": "yes"}
+    contacts = calls(pilot | yes, pilot | yes, pilot, yes, yes, {}, {}, {}, {"deposit": "Yes"}, pilot | {"age": None})
+    report = deposit_model_report(spark, make_data(bank_contacts=contacts, model_inputs=slots, model_layers=[layer]))
+    loss = (2 * math.log(1 + 1 / math.e) + math.log(1 + math.e) + 5 * math.log(2)) / 8
+    assert report.first() == pytest.approx((2, 1, 2, 3, 5 / 8, 2 / 3, 1 / 2, loss))
+
+
+def test_agreement_is_measured_under_the_newest_sound_checkpoint(spark, make_data):
+    saved = [constant_checkpoint(0, 9, 5, 1), constant_checkpoint(50, 0, 1, 3), constant_checkpoint(100, 1, 7)]
+    log = steps({"action": 1}, {"action": 1}, {}, {"action": 2}, {"action": 1, "state": None})
+    found = agent_policy_agreement(spark, make_data(agent_steps=log * 2, agent_checkpoints=saved))
+    assert found.collect() == [(1, 50, 3, 2, 2 / 3, 3.0)]
+
+
+def test_each_checkpoint_is_rated_on_the_steps_logged_under_it(spark, make_data):
+    saved = [constant_checkpoint(0, 1, 2, 20), constant_checkpoint(50, 3, -9, 0), constant_checkpoint(100, 9, 0, 0)]
+    log = steps(*({"logged_at": awkward.at(second), "done": second >= 2} for second in range(4)))
+    rated = checkpoint_bellman_error(spark, make_data(agent_steps=log, agent_checkpoints=saved)).orderBy("episode")
+    # The first errs by 2 - (1 + 0.95 * 20) on an ordinary step and by 2 + 10 on a terminal one.
+    assert [row[2:] for row in rated.collect()] == [(0, 2, (18**2 + 12**2) / 2), (50, 1, 1.0), (100, 0, None)]
