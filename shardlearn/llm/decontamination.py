@@ -25,8 +25,8 @@ def find_overlaps(
 
     It has both ids, the passage's characters from ``start`` up to ``stop`` in the document, counted from
     0, its ``n_words`` and the ``n_substituted`` among them. Clean documents have no row. A benchmark of
-    up to ``broadcast_bytes`` is joined during the scan, without any shuffle. For a larger one the seeds
-    of both sides are shuffled, with the same result.
+    up to ``broadcast_bytes`` is joined during the scan, and only the passages found are shuffled. For a
+    larger one the seeds of both sides are shuffled, with the same result.
 
     Null and empty texts and empty tables overlap with nothing, long texts are read whole, and rows
     without an id are left out. Repeated rows give a passage once. Of two alignments with as many equal

@@ -97,14 +97,14 @@ def token_length_histogram(spark: SparkSession, data_dir: str, tokenizer_dir: st
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and list where each piece went."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of ``pack_documents``, with a checksum ``ids_crc32`` in place of their ids."""
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``pack_documents``, with a checksum ``ids_crc32`` beside their ``ids``."""
     pieces = pack_documents(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,7 @@ import os
 import random
 import re
 import string
-from pathlib import Path
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +55,3 @@ def documents(spark: SparkSession, texts: list) -> DataFrame:
     """Texts, or pairs of id and text, with extra columns whose names clash with the operators' own."""
     rows = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
     return with_clashing_columns(local_table(spark, rows, "doc_id bigint, text string"))
-
-
-def corpus_sql(data_dir: str, table: str, statement: str) -> list[dict]:
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
-        result = connection.execute(statement)
-        columns = [column[0] for column in result.description]
-        return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]

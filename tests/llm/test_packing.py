@@ -76,7 +76,7 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
 
 
 def test_an_empty_table_has_no_pieces(spark):
-    assert jobs.packing_manifest(documents(spark, [])).collect() == []
+    assert jobs.packed_pieces(documents(spark, [])).collect() == []
 
 
 def test_the_job_covers_every_token_without_gaps_and_with_little_padding(spark, small_dir):
