@@ -7,6 +7,7 @@ whatever their names. Every stage reads whole texts and turns an empty table int
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shardlearn.cli import main
 from shardlearn.llm import jobs
 from shardlearn.llm.decontamination import drop_contaminated
 from shardlearn.llm.jaccard_join import drop_near_duplicates
@@ -50,8 +51,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens and list the pieces. A null text is just the end token."""
-    return jobs.packing_manifest(docs)
+    """Pack every row into sequences of 2,048 tokens, and return each piece with its place and its token ids.
+
+    A null or empty text is just the end token. Repeated rows and rows without an id are each packed.
+    """
+    return jobs.packed_pieces(docs)
 
 
 STAGES = [
@@ -69,3 +73,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = publish(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
