@@ -33,8 +33,8 @@ class LanguageModel:
         """Learn from the rows of ``docs`` (``doc_id``, ``text``, ``lang``) that have a language and a letter.
 
         Training sees at most ``sample_size`` documents, shared equally among the languages, and of each
-        an excerpt of 1,024 characters at a random place. Repeated rows count once, and the result does
-        not depend on the order or partitioning of the rows. Without any such row nothing is learned.
+        an excerpt of 1,024 characters at a random place. Rows with the same id count once, and the result
+        does not depend on the order or partitioning of the rows. Without any such row nothing is learned.
         """
         sample = _balanced_sample(docs, sample_size, settings.seed)
         if not len(sample):
@@ -80,9 +80,9 @@ class LanguageModel:
 
 
 def _balanced_sample(docs: DataFrame, size: int, seed: int) -> pa.Table:
-    """``lang`` and ``excerpt`` of the documents with the lowest hashes in each language."""
-    labelled = docs.select("doc_id", F.col("lang").cast("string"), "text").where("lang is not null")
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("ticket", uniform(seed, "language", "text"))
+    """``lang`` and ``excerpt`` of the documents whose ids have the lowest hashes in each language."""
+    ticket = uniform(seed, "language", "doc_id").alias("ticket")
+    labelled = docs.select(ticket, F.col("lang").cast("string"), "text").where("lang is not null")
     counts = labelled.groupBy("lang").agg(F.approx_count_distinct("ticket")).limit(size + 1).collect()
     if len(counts) > size:
         raise ValueError(f"a sample of {size} documents cannot hold every language")
@@ -91,7 +91,8 @@ def _balanced_sample(docs: DataFrame, size: int, seed: int) -> pa.Table:
     likely = labelled.join(F.broadcast(local_table(docs.sparkSession, rates, "lang string, rate double")), "lang")
     places = F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))
     excerpt = F.substring("text", random_below(places, seed, "excerpt", "ticket") + 1, _EXCERPT_CHARACTERS)
-    drawn = likely.where("ticket < rate").select("lang", "ticket", excerpt.alias("excerpt")).distinct()
+    drawn = likely.where(F.when(F.col("ticket") < F.col("rate"), F.col("text")).rlike(r"\p{L}"))
+    excerpts = drawn.groupBy("lang", "ticket").agg(F.min(excerpt).alias("excerpt"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
-    sample = drawn.withColumn("place", place).where(F.col("place") <= quota).toArrow()
+    sample = excerpts.withColumn("place", place).where(F.col("place") <= quota).toArrow()
     return sample.sort_by([("lang", "ascending"), ("place", "ascending")])
