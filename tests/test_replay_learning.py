@@ -130,7 +130,8 @@ def test_the_learning_report_has_a_right_row_for_every_finished_episode(spark, r
     judged = report.selectExpr("* EXCEPT (replay_loss)", "replay_loss BETWEEN 0 AND 1e9 AS has_loss")
     assert_same_rows(judged, sql_rows(data_dir, expected))
 
-    saved = AgentLearners(spark, f"{tmp_path}/progress").checkpoints().where("size(params) = 770").drop("params")
+    saved = AgentLearners(spark, f"{tmp_path}/progress").checkpoints()
+    saved = saved.where("size(params) = 770 AND saved_at IS NOT NULL").select("agent_id", "episode")
     assert_same_rows(saved, report.where("checkpointed").select("agent_id", "episode"))
     steps = read_published(spark, f"{tmp_path}/transitions", "agent_id bigint, seq bigint, intake string")
     refused = f"SELECT agent_id, seq FROM ({sql.STEPS}) WHERE NOT is_transition"
