@@ -4,20 +4,27 @@ Documents with the same set of shingles are one set, named by a hash of it, ``se
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.llm.frames import join_side, settle
 from shardlearn.llm.kernels.partenum import PartEnum
-from shardlearn.llm.kernels.ragged import Ragged, cut_by_weight, from_lists, run_starts, text_chunks
+from shardlearn.llm.kernels.ragged import Ragged, find_sorted, from_lists, run_starts, text_chunks
 from shardlearn.llm.kernels.words import mix, shingle_sets
 from shardlearn.operators.partitioning import shuffle_width
 
-SHINGLES_PER_SHARD = 1 << 21
+# A task holds the signatures of about this many shingles at a time.
+SHINGLES_PER_SHARD, SHINGLES_PER_LOT = 1 << 21, 1 << 19
+
+_TALLY_SCHEMA = (
+    "receiver bigint, sender bigint, "
+    "signatures array<bigint>, n_holders array<bigint>, n_private array<bigint>, leaders array<bigint>"
+)
 
 # The holder that stands in for the several sets of one batch which share a signature.
 _SEVERAL = 0
@@ -80,10 +87,8 @@ def _deal_to_shards(signatures: np.ndarray, holders: np.ndarray, n_shards: int)
     shards = np.concatenate([home[first], home[shared] + salt]) % n_shards
     keys = np.concatenate([signatures[first], signatures[shared]]).astype(np.int32)
     holders = np.concatenate([np.where(shared, _SEVERAL, holders)[first], holders[shared]])
-    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-    starts = np.flatnonzero(run_starts(shards[order]))
-    lists = (Ragged(column[order], np.append(starts, len(order))).to_arrow() for column in (keys, holders))
-    return pa.record_batch([shards[order[starts]], *lists], ["shard", "keys", "holders"])
+    shards, lists = _lists_by(shards, (keys, holders))
+    return pa.record_batch([shards, *lists], ["shard", "keys", "holders"])
 
 
 def _held_by_several(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,40 +119,90 @@ def fetch_shingles(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame
 
 
 def rare_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The buckets: ``set_id`` and ``signature`` for each set's rarest signatures, if others hold them too.
+    """Per set, its ``buckets`` and its ``anchor``; sets that share no signature have no row.
 
-    A set keeps its signatures in order of rarity until no partner could differ in all of them. Two
-    similar sets then meet in one that both keep, while those of common passages drop out. Each
-    bucket comes with ``n_holders`` and a ``leader``, the holder that has the least of its own.
-    """
+    A set keeps its signatures in order of rarity until no partner could differ in all of them, and
+    those that others hold too are its buckets. Two similar sets then meet in a bucket, while the
+    signatures of common passages drop out. A signature's leader is the holder that has the least of
+    its own, and a set's anchor is the leader of most of its signatures.
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in cut_by_weight(shingles_of(batch).sizes, 1 << 18):
-                chunk = batch[rows]
-                signed = scheme.sign(shingles_of(chunk))
-                each, owners = signed.signings, signed.owners[signed.signings]
-                columns = [signed.bands[each], signed.tolerances[each], signed.parts, signed.values.view(np.int64)]
-                yield pa.record_batch([chunk["set_id"].take(owners), chunk["n_private"].take(owners), *columns], names)
-
-    names = ["set_id", "n_private", "band", "tolerance", "part", "signature"]
-    postings = sets.mapInArrow(sign, ", ".join(f"{name} bigint" for name in names))
-    precedence = F.shiftleft("n_private", 24) + F.pmod("set_id", F.lit(1 << 24))
-    holders = postings.groupBy("signature").agg(
-        F.count("*").alias("n_holders"), F.min_by("set_id", precedence).alias("leader")
-    )
-    counted = postings.join(join_side(settle(holders.where("n_holders > 1"))), "signature", "left")
-
-    rarest_first = [F.asc_nulls_first("n_holders"), "signature"]
-    place_in_part = F.row_number().over(Window.partitionBy("set_id", "band", "part").orderBy(*rarest_first))
-    earlier = Window.partitionBy("set_id", "band").orderBy(*rarest_first).rowsBetween(Window.unboundedPreceding, -1)
-    kept = (
-        counted.repartition("set_id")
-        .withColumn("differences", place_in_part.isin(1, scheme.cells).cast("int"))
-        .withColumn("differences", F.zeroifnull(F.sum("differences").over(earlier)))
-        .where("differences <= tolerance and n_holders > 1")
-    )
-    return settle(kept.select("set_id", "signature", "n_holders", "leader"))
+    Sets are cut into lots. Each lot tallies its signatures, shards add up the tallies and send the
+    sums back, so a signature is shuffled once per lot however many sets hold it.
+    """
+    n_shingles = sets.agg(F.zeroifnull(F.sum(F.size("shingles")))).first()[0]
+    n_lots = max(math.ceil(n_shingles / SHINGLES_PER_LOT), shuffle_width(sets))
+
+    def tally(lot: pa.Table) -> pa.Table:
+        signed = scheme.sign(shingles_of(lot))
+        holders = (lot[name].to_numpy()[signed.owners[signed.signings]] for name in ("n_private", "set_id"))
+        own = _Tally(signed.values.view(np.int64), np.ones(len(signed.values), np.int64), *holders).merged()[0]
+        return own.addressed(own.signatures % n_lots, sender=lot["lot"][0].as_py())
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        sums, places = _Tally.received(shard).merged()
+        senders = np.repeat(shard["sender"].to_numpy(), from_lists(shard["signatures"]).sizes)
+        shared = sums.n_holders[places] > 1
+        return _Tally(*(column[places[shared]] for column in sums)).addressed(senders[shared], sender=0)
+
+    def choose(lot: pa.Table, answers: pa.Table) -> pa.Table:
+        signed, shared = scheme.sign(shingles_of(lot)), _Tally.received(answers).merged()[0]
+        signatures, owners = signed.values.view(np.int64), signed.owners[signed.signings]
+        held, places = find_sorted(shared.signatures, signatures)
+        n_holders = np.ones(len(signatures), np.int64)
+        n_holders[held] = shared.n_holders[places]
+        kept = scheme.rarest(signed, n_holders)
+        kept = kept[n_holders[kept] > 1]
+        rows, anchors = _most_common(owners[held], shared.leaders[places])
+        buckets = Ragged(signatures[kept], np.searchsorted(owners[kept], np.append(rows, len(lot))))
+        return pa.table({"set_id": lot["set_id"].take(rows), "anchor": anchors, "buckets": buckets.to_arrow()})
+
+    lots = sets.withColumn("lot", F.pmod("set_id", F.lit(n_lots))).groupBy("lot")
+    sums = lots.applyInArrow(tally, _TALLY_SCHEMA).groupBy("receiver").applyInArrow(add_up, _TALLY_SCHEMA)
+    answered = lots.cogroup(sums.groupBy("receiver"))
+    return settle(answered.applyInArrow(choose, "set_id bigint, anchor bigint, buckets array<bigint>"))
+
+
+class _Tally(NamedTuple):
+    """Signatures, how many sets hold each, and their leaders with those sets' number of private signatures."""
+
+    signatures: np.ndarray
+    n_holders: np.ndarray
+    n_private: np.ndarray
+    leaders: np.ndarray
+
+    @classmethod
+    def received(cls, rows: pa.Table) -> "_Tally":
+        return cls(*(from_lists(rows[name]).values for name in cls._fields))
+
+    def merged(self) -> tuple["_Tally", np.ndarray]:
+        """One entry per signature, in rising order, and where each of the present entries went."""
+        signatures, places = np.unique(self.signatures, return_inverse=True)
+        n_private, leaders = np.full((2, len(signatures)), np.iinfo(np.int64).max)
+        np.minimum.at(n_private, places, self.n_private)
+        leads = self.n_private == n_private[places]
+        np.minimum.at(leaders, places[leads], self.leaders[leads])
+        return _Tally(signatures, np.bincount(places, self.n_holders).astype(np.int64), n_private, leaders), places
+
+    def addressed(self, receivers: np.ndarray, sender: int) -> pa.Table:
+        """The entries as one row of arrays for each receiver."""
+        found, lists = _lists_by(receivers, self)
+        return pa.table([found, np.full(len(found), sender), *lists], ["receiver", "sender", *self._fields])
+
+
+def _lists_by(keys: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, list[pa.Array]]:
+    """The distinct keys, which are small and not negative, and each column cut into a list per key."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(run_starts(keys[order]))
+    return keys[order[starts]], [Ragged(column[order], np.append(starts, len(order))).to_arrow() for column in columns]
+
+
+def _most_common(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct owners and each one's most common value, the smallest on ties."""
+    counted = pa.table({"owner": owners, "value": values}).group_by(["owner", "value"], use_threads=False)
+    owners, values, counts = (column.to_numpy() for column in counted.aggregate([([], "count_all")]).columns)
+    order = np.lexsort((values, -counts, owners))
+    best = order[run_starts(owners[order])]
+    return owners[best], values[best]
 
 
 def shingles_of(rows: pa.RecordBatch | pa.Table, column: str = "shingles") -> Ragged:

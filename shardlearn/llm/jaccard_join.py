@@ -37,7 +37,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
     """
     scheme = PartEnum(Fraction(str(threshold)))
     members, distinct, sets, buckets = _find_candidates(docs, scheme, width)
-    teams = _compare_with_anchors(sets, _anchors(buckets), scheme)
+    teams = _compare_with_anchors(sets, buckets.drop("buckets"), scheme)
     joined = teams.where("joined").select("set_id", F.col("anchor").alias("other_set_id"))
     others = _compare_blocks(sets, buckets, teams, scheme, every_link=False).select("set_id", "other_set_id")
 
@@ -60,7 +60,8 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> Da
     scheme = PartEnum(Fraction(str(threshold)))
     members, distinct, sets, buckets = _find_candidates(docs, scheme, width)
     sizes = distinct.select("set_id", "n_shingles", F.lit(False).alias("joined"))
-    links = _compare_blocks(sets, buckets, settle(_anchors(buckets).join(sizes, "set_id")), scheme, every_link=True)
+    teams = settle(buckets.drop("buckets").join(sizes, "set_id"))
+    links = _compare_blocks(sets, buckets, teams, scheme, every_link=True)
     ends = ["doc_id", "other_id"]
     near = links.select(F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"), "similarity")
     copies = distinct.join(members.select("set_id", F.col("doc_id").alias("other_id")).distinct(), "set_id")
@@ -101,12 +102,6 @@ def _find_candidates(docs: DataFrame, scheme: PartEnum, width: int) -> tuple[Dat
     return members, distinct, sets, candidates.rare_signatures(sets, scheme)
 
 
-def _anchors(buckets: DataFrame) -> DataFrame:
-    """Each set's ``anchor``: the leader of its most widely held bucket."""
-    weight = F.shiftleft("n_holders", 16) + F.pmod("signature", F.lit(1 << 16))
-    return buckets.groupBy("set_id").agg(F.max_by("leader", weight).alias("anchor"))
-
-
 def _compare_with_anchors(sets: DataFrame, anchors: DataFrame, scheme: PartEnum) -> DataFrame:
     """Add each set's ``n_shingles`` and ``joined``, which says that it is similar to its anchor."""
 
@@ -120,7 +115,7 @@ def _compare_with_anchors(sets: DataFrame, anchors: DataFrame, scheme: PartEnum)
             yield pa.record_batch(columns, ["set_id", "anchor", "n_shingles", "joined"])
 
     leaders = sets.select(F.col("set_id").alias("anchor"), F.col("shingles").alias("anchor_shingles"))
-    pairs = sets.select("set_id", "shingles").join(join_side(settle(anchors)), "set_id")
+    pairs = sets.select("set_id", "shingles").join(join_side(anchors), "set_id")
     compared = pairs.join(leaders.hint("merge"), "anchor")
     return settle(compared.mapInArrow(compare, "set_id bigint, anchor bigint, n_shingles bigint, joined boolean"))
 
@@ -144,7 +139,8 @@ def _compare_blocks(
         return pa.table([*ends, similarity], ["set_id", "doc_id", "other_set_id", "other_id", "similarity"])
 
     blocks = join_side(_cut_into_blocks(teams))
-    tiles = _tiles(settle(buckets.join(blocks, "set_id").select("signature", "team", "joined", "block").distinct()))
+    present = buckets.join(blocks, "set_id").select(F.explode("buckets").alias("signature"), "team", "joined", "block")
+    tiles = _tiles(settle(present.distinct()))
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     filled = sets.join(blocks, "set_id").join(sides.hint("merge"), "block")
     on_side = [(F.col("block") == F.col(side)).alias(f"on_{side}") for side in ("left", "right")]
@@ -168,8 +164,9 @@ def _tiles(present: DataFrame) -> DataFrame:
     Blocks are first paired with teams, so the many blocks of a joined team never meet one another.
     """
     teams = present.select("signature", F.col("team").alias("other_team")).distinct()
-    undecided = present.join(teams, "signature").where("team < other_team or (team = other_team and not joined)")
+    met = present.join(teams.hint("merge"), "signature")
+    undecided = met.where("team < other_team or (team = other_team and not joined)")
     others = present.select("signature", F.col("team").alias("other_team"), F.col("block").alias("other_block"))
     ends = ["block", "other_block"]
-    pairs = undecided.join(others, ["signature", "other_team"])
+    pairs = undecided.join(others.hint("merge"), ["signature", "other_team"])
     return pairs.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()

@@ -79,7 +79,21 @@ class PartEnum:
         least_shared = np.maximum(to_change_all - tolerances, 1)
         tolerances = np.where(sparse, 2 * n_parts, tolerances)
         values = mix(subsets[kept] + labels[column])
-        return Signatures(values, part[column], signing[column], owners, bands, tolerances, least_shared)
+        return Signatures(values, column, signing[column], owners, bands, tolerances, least_shared)
+
+    def rarest(self, signed: Signatures, n_holders: np.ndarray) -> np.ndarray:
+        """For each signing in turn, the fewest of its rarest signatures that its tolerance cannot all change."""
+        order = np.argsort(signed.values)
+        order = order[np.lexsort((n_holders[order], signed.signings[order]))]
+        parts, signings, ranks = signed.parts[order], signed.signings[order], np.arange(len(order))
+        n_signatures = np.bincount(parts)
+        first, last = np.full(len(n_signatures), len(order)), np.zeros(len(n_signatures), np.int64)
+        np.minimum.at(first, parts, ranks)
+        np.maximum.at(last, parts, ranks)
+        takes_one_more = (ranks == first[parts]) | ((ranks == last[parts]) & (n_signatures[parts] == self.cells))
+        differences = bounds_of(takes_one_more)
+        to_change_earlier = differences[:-1] - differences[bounds_of(np.bincount(signings))[signings]]
+        return order[to_change_earlier <= signed.tolerances[signings]]
 
     def _signings(self, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Owner, band, tolerance and number of parts. A pair meets in the band of its larger set."""

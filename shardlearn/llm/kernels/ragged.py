@@ -62,6 +62,13 @@ def enumerate_lists(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - bounds_of(sizes)[owners]
 
 
+def find_sorted(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the values are among the sorted, distinct ``known`` ones, and at which places there."""
+    places = np.searchsorted(known, values)
+    found = np.flatnonzero(known.take(places, mode="clip") == values) if len(known) else places[:0]
+    return found, places[found]
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> Ragged:
     return Ragged(pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy()))
 
