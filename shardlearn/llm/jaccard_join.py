@@ -14,6 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from shardlearn.llm.frames import join_side, settle, texts_of, without_documents
 from shardlearn.llm.jaccard_candidates import shingles_of
 from shardlearn.llm.kernels.partenum import PartEnum, overlaps, spanning_forest
 
-# A task compares two blocks, each with about this many sets or this many shingles.
+# A task compares a block with its partners; either side has about this many sets or this many shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
 
 
@@ -127,46 +128,53 @@ def _compare_blocks(
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("set_id")
-        left, right = tile.filter(tile["on_left"]), tile.filter(tile["on_right"])
+        left, right = tile.filter(pc.field("on_left")), tile.filter(~pc.field("on_left"))
         ours, theirs = shingles_of(left), shingles_of(right)
         common = overlaps(ours, theirs)
-        linked = scheme.is_similar(common, ours.sizes[:, None], theirs.sizes)
-        if len(left) == len(tile):
-            linked = np.triu(linked, 1)
+        once = left["set_id"].to_numpy()[:, None] < right["set_id"].to_numpy()
+        once |= right["block"].to_numpy() != right["left"].to_numpy()
+        linked = once & scheme.is_similar(common, ours.sizes[:, None], theirs.sizes)
         row, column = np.nonzero(linked if every_link else spanning_forest(linked))
         similarity = common[row, column] / (ours.sizes[row] + theirs.sizes[column] - common[row, column])
         ends = [side[name].take(at) for side, at in ((left, row), (right, column)) for name in ("set_id", "doc_id")]
         return pa.table([*ends, similarity], ["set_id", "doc_id", "other_set_id", "other_id", "similarity"])
 
     blocks = join_side(_cut_into_blocks(teams))
-    present = buckets.join(blocks, "set_id").select(F.explode("buckets").alias("signature"), "team", "joined", "block")
-    tiles = _tiles(settle(present.distinct()))
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    filled = sets.join(blocks, "set_id").join(sides.hint("merge"), "block")
-    on_side = [(F.col("block") == F.col(side)).alias(f"on_{side}") for side in ("left", "right")]
-    rows = filled.select("left", "right", *on_side, "set_id", "doc_id", "shingles")
+    present = buckets.join(blocks, "set_id").select(F.explode("buckets").alias("signature"), *blocks.columns[1:])
+    tiles = _tiles(_undecided_pairs(settle(present.distinct())))
+    rows = sets.join(blocks.select("set_id", "block"), "set_id").join(tiles.hint("merge"), "block")
     schema = "set_id bigint, doc_id bigint, other_set_id bigint, other_id bigint, similarity double"
-    return rows.groupBy("left", "right").applyInArrow(compare, schema)
+    return rows.groupBy("left", "batch").applyInArrow(compare, schema)
 
 
 def _cut_into_blocks(teams: DataFrame) -> DataFrame:
-    """Each set's ``team``, those with the same anchor and outcome, and its ``block`` within that team."""
-    needed = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)
-    counts = teams.groupBy("anchor", "joined").agg(F.ceil(needed).alias("n_blocks"))
-    sized = teams.join(join_side(settle(counts.where("n_blocks > 1"))), ["anchor", "joined"], "left")
-    team, number = F.xxhash64("anchor", "joined"), F.zeroifnull(F.pmod("set_id", "n_blocks"))
-    return settle(sized.select("set_id", "joined", team.alias("team"), F.xxhash64(team, number).alias("block")))
+    """Each set's ``team``, those with the same anchor and outcome, its ``block`` there and how ``full`` that is."""
+    needed = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES).alias("needed")
+    sized = teams.join(join_side(settle(teams.groupBy("anchor", "joined").agg(needed))), ["anchor", "joined"])
+    team, n_blocks = F.xxhash64("anchor", "joined"), F.ceil("needed")
+    block, full = F.xxhash64(team, F.pmod("set_id", n_blocks)), F.col("needed") / n_blocks
+    return settle(sized.select("set_id", "joined", team.alias("team"), block.alias("block"), full.alias("full")))
 
 
-def _tiles(present: DataFrame) -> DataFrame:
-    """The pairs of blocks, ``left`` and ``right``, that meet in a bucket and are not yet known to be connected.
+def _undecided_pairs(present: DataFrame) -> DataFrame:
+    """The blocks that meet in a bucket and are not known to be connected: the fuller ``left``, and its partner.
 
     Blocks are first paired with teams, so the many blocks of a joined team never meet one another.
     """
+    present = present.withColumn("block", F.struct("full", "block"))
     teams = present.select("signature", F.col("team").alias("other_team")).distinct()
     met = present.join(teams.hint("merge"), "signature")
     undecided = met.where("team < other_team or (team = other_team and not joined)")
-    others = present.select("signature", F.col("team").alias("other_team"), F.col("block").alias("other_block"))
-    ends = ["block", "other_block"]
+    others = present.select("signature", F.col("team").alias("other_team"), F.col("block").alias("other"))
     pairs = undecided.join(others.hint("merge"), ["signature", "other_team"])
-    return pairs.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
+    ordered = pairs.selectExpr("greatest(block, other).block as left", "least(block, other) as partner")
+    return settle(ordered.select("left", "partner.*").distinct())
+
+
+def _tiles(pairs: DataFrame) -> DataFrame:
+    """Which ``block`` goes into which tile. Small partners share a ``batch``, and so one copy of their left block."""
+    counts = pairs.groupBy("left").agg(F.ceil(F.sum(F.col("full").cast("decimal(18, 6)"))).alias("n_batches"))
+    batch = F.pmod("block", F.col("n_batches").cast("bigint")).alias("batch")
+    counted = pairs.join(join_side(settle(counts)), "left")
+    partners = counted.select("left", batch, "block", F.lit(False).alias("on_left"))
+    return partners.union(partners.select("left", "batch", "left", F.lit(True)).distinct())

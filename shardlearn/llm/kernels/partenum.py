@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shardlearn.llm.kernels.ragged import Ragged, bounds_of, enumerate_lists
+from shardlearn.llm.kernels.ragged import Ragged, bounds_of, enumerate_lists, find_sorted, run_starts
 from shardlearn.llm.kernels.words import GOLDEN, mix
 
 # Parts beyond the necessary number make similar sets share many signatures, so that a few shared ones prove nothing.
@@ -114,23 +114,24 @@ class PartEnum:
 
 def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
     """The number of common elements of every left and every right set, by matrix products."""
-    common = np.intersect1d(left.values, right.values)
+    if len(right.values) < len(left.values):
+        return overlaps(right, left).T
+    elements = np.sort(left.values)
+    elements = elements[run_starts(elements)]
     counts = np.zeros((len(left.sizes), len(right.sizes)), np.int64)
-    for ours, theirs in zip(_indicators(left, common), _indicators(right, common), strict=True):
+    for ours, theirs in zip(_indicators(left, elements), _indicators(right, elements), strict=True):
         counts += (ours @ theirs.T).astype(np.int64)
     return counts
 
 
 def _indicators(sets: Ragged, elements: np.ndarray) -> Iterator[np.ndarray]:
     """Which set holds which of the sorted ``elements``, a few thousand columns at a time."""
-    order = np.argsort(sets.values)
-    values, owners = sets.values[order], sets.owners[order]
+    found, columns = find_sorted(elements, sets.values)
+    rows = sets.owners[found]
     for first in range(0, len(elements), _MATRIX_COLUMNS):
-        columns = elements[first : first + _MATRIX_COLUMNS]
-        starts = np.searchsorted(values, columns)
-        column, holder = enumerate_lists(np.searchsorted(values, columns, "right") - starts)
-        matrix = np.zeros((len(sets.sizes), len(columns)), np.float32)
-        matrix[owners[starts[column] + holder], column] = 1
+        matrix = np.zeros((len(sets.sizes), min(len(elements) - first, _MATRIX_COLUMNS)), np.float32)
+        inside = (columns >= first) & (columns < first + _MATRIX_COLUMNS)
+        matrix[rows[inside], columns[inside] - first] = 1
         yield matrix
 
 
