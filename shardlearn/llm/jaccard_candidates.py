@@ -19,7 +19,7 @@ from shardlearn.llm.kernels.words import mix, shingle_sets
 from shardlearn.operators.partitioning import shuffle_width
 
 # A task holds the signatures of about this many shingles at a time.
-SHINGLES_PER_SHARD, SHINGLES_PER_LOT = 1 << 21, 1 << 19
+SHINGLES_PER_SHARD, SHINGLES_PER_LOT = 1 << 20, 1 << 19
 
 _TALLY_SCHEMA = (
     "receiver bigint, sender bigint, "
@@ -65,14 +65,21 @@ def count_shared_signatures(texts: DataFrame, scheme: PartEnum, width: int, n_sh
     def count(shard: pa.Table) -> pa.Table:
         keys, holders = from_lists(shard["keys"]).values, from_lists(shard["holders"]).values
         shared, _ = _held_by_several(keys, holders)
-        return pa.table(np.unique(holders[shared & (holders != _SEVERAL)], return_counts=True), ["set_id", "n_shared"])
+        counted = np.unique(holders[shared & (holders != _SEVERAL)], return_counts=True)
+        shards, lists = _lists_by(counted[0] % n_shards, counted)
+        return pa.table([shards, *lists], ["shard", "holders", "counts"])
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        set_ids, places = np.unique(from_lists(shard["holders"]).values, return_inverse=True)
+        n_shared = np.bincount(places, from_lists(shard["counts"]).values)
+        return pa.table({"set_id": set_ids, "n_shared": n_shared.astype(np.int64)})
 
     # Sorting makes a retried task cut the same batches, and so send each signature the same way.
     dealt = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
         deal, "shard bigint, keys array<int>, holders array<bigint>"
     )
-    counts = dealt.groupBy("shard").applyInArrow(count, "set_id bigint, n_shared bigint")
-    return counts.groupBy("set_id").agg(F.sum("n_shared").alias("n_shared"))
+    counts = dealt.groupBy("shard").applyInArrow(count, "shard bigint, holders array<bigint>, counts array<bigint>")
+    return counts.groupBy("shard").applyInArrow(add_up, "set_id bigint, n_shared bigint")
 
 
 def _deal_to_shards(signatures: np.ndarray, holders: np.ndarray, n_shards: int) -> pa.RecordBatch:
