@@ -5,8 +5,8 @@ holds its distinct runs of ``width`` words; a shorter text is one shingle. No si
 and every link is checked on the whole sets. Shingles and sets are compared as 64-bit hashes.
 
 Both operators read ``doc_id`` and ``text``. A null or blank text has no shingles and links with
-nothing. A row without an id is left out. Rows that repeat an id are each judged by their own text.
-Long texts are read whole, and an empty table gives an empty result.
+nothing. A row without an id is left out. Rows that repeat an id are one document, which has the
+links of all their texts. Long texts are read whole, and an empty table gives an empty result.
 """
 
 from collections.abc import Iterator
@@ -39,17 +39,12 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
     scheme = PartEnum(Fraction(str(threshold)))
     members, distinct, sets, buckets = _find_candidates(docs, scheme, width)
     teams = _compare_with_anchors(sets, buckets.drop("buckets"), scheme)
-    joined = teams.where("joined").select("set_id", F.col("anchor").alias("other_set_id"))
-    others = _compare_blocks(sets, buckets, teams, scheme, every_link=False).select("set_id", "other_set_id")
-
-    roots = connected_components(joined.union(others), "set_id", "other_set_id")
-    nodes = roots.union(roots.select("root", "root").distinct()).withColumnRenamed("node", "set_id")
-    lowest = settle(nodes.join(distinct, "set_id").groupBy("root").agg(F.min("doc_id").alias("linked_id")))
-    linked = nodes.join(lowest, "root").select("set_id", "linked_id")
-    copied = distinct.where("n_copies > 1").select("set_id", F.col("doc_id").alias("linked_id"))
-    names = settle(linked.union(copied).groupBy("set_id").agg(F.min("linked_id").alias("linked_id")))
-    named = members.join(join_side(names), "set_id", "left")
-    return named.select("doc_id", "n_shingles", F.coalesce("linked_id", "doc_id").alias("component_id"))
+    ends = ["doc_id", "other_id"]
+    others = _compare_blocks(sets, buckets, teams, scheme, every_link=False)
+    links = _copies(members, distinct).union(teams.where("joined").select(*ends)).union(others.select(*ends))
+    roots = connected_components(links, *ends).withColumnRenamed("node", "doc_id")
+    named = members.join(join_side(roots), "doc_id", "left")
+    return named.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
 def similar_pairs(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -65,8 +60,8 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> Da
     links = _compare_blocks(sets, buckets, teams, scheme, every_link=True)
     ends = ["doc_id", "other_id"]
     near = links.select(F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"), "similarity")
-    copies = distinct.join(members.select("set_id", F.col("doc_id").alias("other_id")).distinct(), "set_id")
-    return near.union(copies.select(*ends, F.lit(1.0))).where("doc_id < other_id")
+    copies = _copies(members, distinct).distinct().withColumn("similarity", F.lit(1.0))
+    return near.union(copies).where("doc_id < other_id")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -103,8 +98,14 @@ def _find_candidates(docs: DataFrame, scheme: PartEnum, width: int) -> tuple[Dat
     return members, distinct, sets, candidates.rare_signatures(sets, scheme)
 
 
+def _copies(members: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The smallest ``doc_id`` of each set that several rows have, with every ``other_id`` that has it."""
+    repeated = join_side(distinct.where("n_copies > 1").select("set_id", "doc_id"))
+    return members.withColumnRenamed("doc_id", "other_id").join(repeated, "set_id").select("doc_id", "other_id")
+
+
 def _compare_with_anchors(sets: DataFrame, anchors: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Add each set's ``n_shingles`` and ``joined``, which says that it is similar to its anchor."""
+    """Add ``joined``, which says that a set is similar to its anchor, its size and both their documents."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,13 +113,12 @@ def _compare_with_anchors(sets: DataFrame, anchors: DataFrame, scheme: PartEnum)
             pairs = ((own.row(row), other.row(row)) for row in range(len(batch)))
             common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs], np.int64)
             joined = scheme.is_similar(common, own.sizes, other.sizes)
-            columns = [batch["set_id"], batch["anchor"], own.sizes, joined]
-            yield pa.record_batch(columns, ["set_id", "anchor", "n_shingles", "joined"])
+            yield pa.record_batch([*batch.select(ids).columns, own.sizes, joined], [*ids, "n_shingles", "joined"])
 
-    leaders = sets.select(F.col("set_id").alias("anchor"), F.col("shingles").alias("anchor_shingles"))
-    pairs = sets.select("set_id", "shingles").join(join_side(anchors), "set_id")
-    compared = pairs.join(leaders.hint("merge"), "anchor")
-    return settle(compared.mapInArrow(compare, "set_id bigint, anchor bigint, n_shingles bigint, joined boolean"))
+    ids = ["set_id", "anchor", "doc_id", "other_id"]
+    leaders = sets.selectExpr("set_id as anchor", "doc_id as other_id", "shingles as anchor_shingles")
+    pairs = sets.join(join_side(anchors), "set_id").join(leaders.hint("merge"), "anchor")
+    return settle(pairs.mapInArrow(compare, f"{pairs.select(ids).schema.toDDL()}, n_shingles bigint, joined boolean"))
 
 
 def _compare_blocks(
