@@ -74,11 +74,11 @@ class PartEnum:
         sparse = to_change_all <= tolerances
         signing, part = enumerate_lists(n_parts)
         kept = filled | sparse[signing]
-        column = np.nonzero(kept)[1]
-        labels = (part * 64 + bands[signing] + 1).astype(np.uint64) * GOLDEN
+        left_out, column = np.nonzero(kept)
+        labels = ((part * 64 + bands[signing]) * self.cells)[column] + left_out + 1
         least_shared = np.maximum(to_change_all - tolerances, 1)
         tolerances = np.where(sparse, 2 * n_parts, tolerances)
-        values = mix(subsets[kept] + labels[column])
+        values = mix(subsets[kept] + labels.view(np.uint64) * GOLDEN)
         return Signatures(values, column, signing[column], owners, bands, tolerances, least_shared)
 
     def rarest(self, signed: Signatures, n_holders: np.ndarray) -> np.ndarray:
