@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shardlearn.llm.frames import join_side, settle
 from shardlearn.llm.kernels.partenum import PartEnum
@@ -126,13 +127,16 @@ def fetch_shingles(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame
 
 
 def rare_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Per set, its ``buckets`` and its ``anchor``; sets that share no signature have no row.
+    """For each set that can still have a partner: its ``buckets``, its ``anchor`` and whether it is ``distant``.
 
     A set keeps its signatures in order of rarity until no partner could differ in all of them, and
     those that others hold too are its buckets. Two similar sets then meet in a bucket, while the
     signatures of common passages drop out. A signature's leader is the holder that has the least of
     its own, and a set's anchor is the leader of most of its signatures.
 
+    Shingles are tallied along with the signatures. A set is distant if so many of its shingles are its
+    own that it cannot be similar to another distant set. Pages made from one template are like that.
+
     Sets are cut into lots. Each lot tallies its signatures, shards add up the tallies and send the
     sums back, so a signature is shuffled once per lot however many sets hold it.
     """
@@ -140,9 +144,12 @@ def rare_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     n_lots = max(math.ceil(n_shingles / SHINGLES_PER_LOT), shuffle_width(sets))
 
     def tally(lot: pa.Table) -> pa.Table:
-        signed = scheme.sign(shingles_of(lot))
-        holders = (lot[name].to_numpy()[signed.owners[signed.signings]] for name in ("n_private", "set_id"))
-        own = _Tally(signed.values.view(np.int64), np.ones(len(signed.values), np.int64), *holders).merged()[0]
+        shingles = shingles_of(lot)
+        signed = scheme.sign(shingles)
+        values = np.concatenate([signed.values, shingles.values]).view(np.int64)
+        owners = np.concatenate([signed.owners[signed.signings], shingles.owners])
+        holders = (lot[name].to_numpy()[owners] for name in ("n_private", "set_id"))
+        own = _Tally(values, np.ones(len(values), np.int64), *holders).merged()[0]
         return own.addressed(own.signatures % n_lots, sender=lot["lot"][0].as_py())
 
     def add_up(shard: pa.Table) -> pa.Table:
@@ -152,7 +159,8 @@ def rare_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
         return _Tally(*(column[places[shared]] for column in sums)).addressed(senders[shared], sender=0)
 
     def choose(lot: pa.Table, answers: pa.Table) -> pa.Table:
-        signed, shared = scheme.sign(shingles_of(lot)), _Tally.received(answers).merged()[0]
+        shingles, shared = shingles_of(lot), _Tally.received(answers).merged()[0]
+        signed, sizes = scheme.sign(shingles), shingles.sizes
         signatures, owners = signed.values.view(np.int64), signed.owners[signed.signings]
         held, places = find_sorted(shared.signatures, signatures)
         n_holders = np.ones(len(signatures), np.int64)
@@ -161,12 +169,17 @@ def rare_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
         kept = kept[n_holders[kept] > 1]
         rows, anchors = _most_common(owners[held], shared.leaders[places])
         buckets = Ragged(signatures[kept], np.searchsorted(owners[kept], np.append(rows, len(lot))))
-        return pa.table({"set_id": lot["set_id"].take(rows), "anchor": anchors, "buckets": buckets.to_arrow()})
+        held_elsewhere = find_sorted(shared.signatures, shingles.values.view(np.int64))[0]
+        most_common, sizes = np.bincount(shingles.owners[held_elsewhere], minlength=len(lot))[rows], sizes[rows]
+        distant = ~scheme.is_similar(most_common, sizes, sizes)
+        chosen = pa.table([lot["set_id"].take(rows), anchors, distant, buckets.to_arrow()], schema.names)
+        return chosen.filter(scheme.is_similar(most_common, sizes, most_common))
 
+    schema = StructType.fromDDL("set_id bigint, anchor bigint, distant boolean, buckets array<bigint>")
     lots = sets.withColumn("lot", F.pmod("set_id", F.lit(n_lots))).groupBy("lot")
     sums = lots.applyInArrow(tally, _TALLY_SCHEMA).groupBy("receiver").applyInArrow(add_up, _TALLY_SCHEMA)
     answered = lots.cogroup(sums.groupBy("receiver"))
-    return settle(answered.applyInArrow(choose, "set_id bigint, anchor bigint, buckets array<bigint>"))
+    return settle(answered.applyInArrow(choose, schema))
 
 
 class _Tally(NamedTuple):

@@ -34,7 +34,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
     Documents link if their similarity is ``threshold`` or more. Each set is first compared with one
     anchor, the leader of a bucket that it is in. Sets that join the same anchor are connected and
     are never compared with one another, so a large group of near copies costs one comparison per
-    member. Every other pair that shares a bucket is compared in blocks.
+    member. Every other pair that shares a bucket and may be similar is compared in blocks.
     """
     scheme = PartEnum(Fraction(str(threshold)))
     members, distinct, sets, buckets = _find_candidates(docs, scheme, width)
@@ -113,12 +113,12 @@ def _compare_with_anchors(sets: DataFrame, anchors: DataFrame, scheme: PartEnum)
             pairs = ((own.row(row), other.row(row)) for row in range(len(batch)))
             common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs], np.int64)
             joined = scheme.is_similar(common, own.sizes, other.sizes)
-            yield pa.record_batch([*batch.select(ids).columns, own.sizes, joined], [*ids, "n_shingles", "joined"])
+            yield pa.record_batch([*batch.select(kept).columns, own.sizes, joined], [*kept, "n_shingles", "joined"])
 
-    ids = ["set_id", "anchor", "doc_id", "other_id"]
+    kept = ["set_id", "anchor", "distant", "doc_id", "other_id"]
     leaders = sets.selectExpr("set_id as anchor", "doc_id as other_id", "shingles as anchor_shingles")
     pairs = sets.join(join_side(anchors), "set_id").join(leaders.hint("merge"), "anchor")
-    return settle(pairs.mapInArrow(compare, f"{pairs.select(ids).schema.toDDL()}, n_shingles bigint, joined boolean"))
+    return settle(pairs.mapInArrow(compare, f"{pairs.select(kept).schema.toDDL()}, n_shingles bigint, joined boolean"))
 
 
 def _compare_blocks(
@@ -136,34 +136,35 @@ def _compare_blocks(
         linked = once & scheme.is_similar(common, ours.sizes[:, None], theirs.sizes)
         row, column = np.nonzero(linked if every_link else spanning_forest(linked))
         similarity = common[row, column] / (ours.sizes[row] + theirs.sizes[column] - common[row, column])
-        ends = [side[name].take(at) for side, at in ((left, row), (right, column)) for name in ("set_id", "doc_id")]
-        return pa.table([*ends, similarity], ["set_id", "doc_id", "other_set_id", "other_id", "similarity"])
+        ends = {"doc_id": left["doc_id"].take(row), "other_id": right["doc_id"].take(column)}
+        return pa.table(ends | {"similarity": similarity})
 
     blocks = join_side(_cut_into_blocks(teams))
-    present = buckets.join(blocks, "set_id").select(F.explode("buckets").alias("signature"), *blocks.columns[1:])
+    placed = buckets.select("set_id", "buckets").join(blocks, "set_id")
+    present = placed.select(F.explode("buckets").alias("signature"), *blocks.columns[1:])
     tiles = _tiles(_undecided_pairs(settle(present.distinct())))
     rows = sets.join(blocks.select("set_id", "block"), "set_id").join(tiles.hint("merge"), "block")
-    schema = "set_id bigint, doc_id bigint, other_set_id bigint, other_id bigint, similarity double"
-    return rows.groupBy("left", "batch").applyInArrow(compare, schema)
+    return rows.groupBy("left", "batch").applyInArrow(compare, "doc_id bigint, other_id bigint, similarity double")
 
 
 def _cut_into_blocks(teams: DataFrame) -> DataFrame:
     """Each set's ``team``, those with the same anchor and outcome, its ``block`` there and how ``full`` that is."""
     needed = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES).alias("needed")
-    sized = teams.join(join_side(settle(teams.groupBy("anchor", "joined").agg(needed))), ["anchor", "joined"])
-    team, n_blocks = F.xxhash64("anchor", "joined"), F.ceil("needed")
-    block, full = F.xxhash64(team, F.pmod("set_id", n_blocks)), F.col("needed") / n_blocks
-    return settle(sized.select("set_id", "joined", team.alias("team"), block.alias("block"), full.alias("full")))
+    kinds = ["anchor", "joined", "distant"]
+    sized = teams.join(join_side(settle(teams.groupBy(kinds).agg(needed))), kinds)
+    team, n_blocks = F.xxhash64(*kinds), F.ceil("needed")
+    places = {"team": team, "block": F.xxhash64(team, F.pmod("set_id", n_blocks)), "full": F.col("needed") / n_blocks}
+    return settle(sized.withColumns(places).select("set_id", "joined", "distant", *places))
 
 
 def _undecided_pairs(present: DataFrame) -> DataFrame:
     """The blocks that meet in a bucket and are not known to be connected: the fuller ``left``, and its partner.
 
-    Blocks are first paired with teams, so the many blocks of a joined team never meet one another.
+    Blocks are first paired with teams, so the many blocks of a joined or distant team never meet one another.
     """
     present = present.withColumn("block", F.struct("full", "block"))
-    teams = present.select("signature", F.col("team").alias("other_team")).distinct()
-    met = present.join(teams.hint("merge"), "signature")
+    teams = present.selectExpr("signature", "team as other_team", "distant as other_distant").distinct()
+    met = present.join(teams.hint("merge"), "signature").where("not (distant and other_distant)")
     undecided = met.where("team < other_team or (team = other_team and not joined)")
     others = present.select("signature", F.col("team").alias("other_team"), F.col("block").alias("other"))
     pairs = undecided.join(others.hint("merge"), ["signature", "other_team"])
