@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,7 @@ from shardlearn.llm.kernels.partenum import PartEnum
 from shardlearn.llm.kernels.ragged import Ragged, find_sorted, from_lists, run_starts, text_chunks
 from shardlearn.llm.kernels.words import mix, shingle_sets
 from shardlearn.operators.partitioning import shuffle_width
+from shardlearn.operators.shards import MAX_TASKS
 
 # A task holds the signatures of about this many shingles at a time.
 SHINGLES_PER_SHARD, SHINGLES_PER_LOT = 1 << 20, 1 << 19
@@ -79,8 +80,9 @@ def count_shared_signatures(texts: DataFrame, scheme: PartEnum, width: int, n_sh
     dealt = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
         deal, "shard bigint, keys array<int>, holders array<bigint>"
     )
-    counts = dealt.groupBy("shard").applyInArrow(count, "shard bigint, holders array<bigint>, counts array<bigint>")
-    return counts.groupBy("shard").applyInArrow(add_up, "set_id bigint, n_shared bigint")
+    schema = "shard bigint, holders array<bigint>, counts array<bigint>"
+    counts = _one_per_task(dealt, "shard", n_shards).applyInArrow(count, schema)
+    return _one_per_task(counts, "shard", n_shards).applyInArrow(add_up, "set_id bigint, n_shared bigint")
 
 
 def _deal_to_shards(signatures: np.ndarray, holders: np.ndarray, n_shards: int) -> pa.RecordBatch:
@@ -176,12 +178,18 @@ def rare_signatures(sets: DataFrame, scheme: PartEnum) -> DataFrame:
         return chosen.filter(scheme.is_similar(most_common, sizes, most_common))
 
     schema = StructType.fromDDL("set_id bigint, anchor bigint, distant boolean, buckets array<bigint>")
-    lots = sets.withColumn("lot", F.pmod("set_id", F.lit(n_lots))).groupBy("lot")
-    sums = lots.applyInArrow(tally, _TALLY_SCHEMA).groupBy("receiver").applyInArrow(add_up, _TALLY_SCHEMA)
-    answered = lots.cogroup(sums.groupBy("receiver"))
+    lots = _one_per_task(sets.withColumn("lot", F.pmod("set_id", F.lit(n_lots))), "lot", n_lots)
+    tallies = _one_per_task(lots.applyInArrow(tally, _TALLY_SCHEMA), "receiver", n_lots)
+    answered = lots.cogroup(_one_per_task(tallies.applyInArrow(add_up, _TALLY_SCHEMA), "receiver", n_lots))
     return settle(answered.applyInArrow(choose, schema))
 
 
+def _one_per_task(df: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a number below ``count``. Hashing so few keys would give some tasks several and others none."""
+    numbered = df.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(min(count, MAX_TASKS), number).groupBy(number)
+
+
 class _Tally(NamedTuple):
     """Signatures, how many sets hold each, and their leaders with those sets' number of private signatures."""
 
