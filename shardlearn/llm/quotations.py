@@ -19,6 +19,7 @@ _FENCED_CODE = r"^```[\s\S]*?^```"
 _QUOTE_MARKS = r"^[ \t]*>[> \t]*"
 _ATTRIBUTION = r"^.*\b(?:wrote|writes|said):[ \t]*\n+(?=[ \t]*>)"
 _MESSAGE = ["conv_id", "message"]
+_BLOCK_MESSAGES = 128
 
 
 def own_text(text: Column) -> Column:
@@ -119,21 +120,29 @@ def _quoted_parents(numbered: DataFrame) -> DataFrame:
 def _dialogues(links: DataFrame) -> DataFrame:
     """Each message's ``dialogue`` and ``position``.
 
-    Every message points ``position`` steps back along its dialogue, and each pass doubles that distance
-    until it reaches the start. No two unfinished messages point at the same one, so no key is hot.
+    Every message points ``position`` steps back along its dialogue. Within a block of consecutive
+    messages those pointers are followed at once. A pointer that leaves its block then takes over that of
+    its target, which doubles the blocks covered in each pass, until it reaches the start.
     """
     answers = links.where("parent is not null").groupBy("conv_id", "parent")
-    first_answers = answers.agg(F.min("message").alias("message"))
-    starts = F.col("parent").isNull()
-    pointers = links.select(*_MESSAGE).join(first_answers, _MESSAGE, "left")
-    current = settle(
-        pointers.select(
-            *_MESSAGE,
-            F.coalesce("parent", "message").alias("dialogue"),
-            (~starts).cast("bigint").alias("position"),
-            starts.alias("done"),
+    continued = links.select(*_MESSAGE).join(answers.agg(F.min("message").alias("message")), _MESSAGE, "left")
+    first = F.col("message") - F.col("message") % _BLOCK_MESSAGES
+    in_order = F.sort_array(F.collect_list(F.struct("message", "parent")))
+
+    def follow(placed: Column, entry: Column) -> Column:
+        parent = entry["parent"]
+        earlier = F.get(placed, F.greatest(parent - F.col("first"), F.lit(-1)).cast("int"))
+        pointer = F.struct(
+            entry["message"].alias("message"),
+            F.coalesce(earlier["dialogue"], parent, entry["message"]).alias("dialogue"),
+            (F.zeroifnull(earlier["position"]) + parent.isNotNull().cast("int")).alias("position"),
+            F.coalesce(earlier["done"], parent.isNull()).alias("done"),
         )
-    )
+        return F.array_append(placed, pointer)
+
+    none = F.array().cast("array<struct<message: bigint, dialogue: bigint, position: bigint, done: boolean>>")
+    blocks = continued.groupBy("conv_id", first.alias("first")).agg(in_order.alias("entries"))
+    current = settle(blocks.select("conv_id", F.inline(F.aggregate("entries", none, follow))))
     finished = current.where("done")
     while not (unfinished := current.where("not done")).isEmpty():
         targets = finished.union(unfinished).toDF("conv_id", "dialogue", "further", "distance", "arrived")
