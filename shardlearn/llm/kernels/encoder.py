@@ -40,6 +40,8 @@ class Encoder:
         cuts = _safe_cuts(data)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data.values))
         ids = from_lists(self._memo(parts))
+        # Arrow would keep the lookup's hash tables in its pool for the life of the worker.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, data.bounds)])
 
     def _encode_parts(self, parts: pa.Array) -> pa.Array:
