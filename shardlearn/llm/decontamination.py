@@ -1,6 +1,7 @@
 """Finding benchmark passages in training documents, even where some words were replaced.
 
-Words are runs of letters and digits, so case, punctuation and layout do not hide a passage.
+Words are runs of letters and digits of any script, so case, punctuation, symbols, broken bytes and
+layout between them do not hide a passage. In a script without spaces, a whole clause is one word.
 """
 
 from collections.abc import Iterator

@@ -18,6 +18,9 @@ from shardlearn.llm.kernels.words import Spans, find_spans, hash_patterns, hash_
 
 _HITS_AT_ONCE = 1 << 15
 
+# Letters, digits and combining marks, except the variation selectors that follow emoji.
+_WORD_CHARACTER = r"[\p{L}\p{Nd}]|[^\P{M}\x{FE00}-\x{FE0F}]"
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -60,16 +63,22 @@ class OverlapRule:
 def plain_words(texts: pa.Array) -> tuple[Ragged, Ragged, Spans]:
     """Hashed runs of letters and digits in lower case, with the bytes and spans that they come from."""
     data = utf8_bytes(pc.utf8_lower(texts))
-    byte = data.values
-    inside = (byte >= 128) | ((byte >= ord("a")) & (byte <= ord("z"))) | ((byte >= ord("0")) & (byte <= ord("9")))
-    # In UTF-8, C2 starts the Latin-1 signs, and E2 80 the typographic spaces, dashes and quotes.
-    signs, marks = np.flatnonzero(byte == 0xC2), np.flatnonzero(byte == 0xE2)
-    inside[signs[:, None] + np.arange(2)] = False
-    inside[marks[byte[marks + 1] == 0x80, None] + np.arange(3)] = False
-    spans = find_spans(data, inside)
+    spans = find_spans(data, _is_in_word(data.values))
     return hash_spans(data, spans), data, spans
 
 
+def _is_in_word(data: np.ndarray) -> np.ndarray:
+    """Which bytes of valid, lower-case UTF-8 are part of a word. Each distinct wide character is looked up once."""
+    inside = ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
+    wide = np.flatnonzero(data >= 0x80)
+    bounds = np.append(np.flatnonzero(data[wide] >= 0xC0), len(wide))
+    characters = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data[wide]))
+    coded = characters.dictionary_encode()
+    in_word = pc.match_substring_regex(coded.dictionary, _WORD_CHARACTER).take(coded.indices)
+    inside[wide] = np.repeat(in_word.to_numpy(zero_copy_only=False), np.diff(bounds))
+    return inside
+
+
 class SeedTable:
     """The seeds of some benchmark items, ready to be joined with those of documents."""
 

@@ -43,6 +43,17 @@ def test_seeds_find_exactly_the_pairs_that_sliding_finds(seed):
     assert found == {(a, b) for a in range(6) for b in range(6) if overlap_exists(texts[a], items[b])}
 
 
+@pytest.mark.parametrize("sign", ["\u3000", "\u205f", "\ufeff", "\ufffd", "，", "。", "،", "→", "×", "² ", " ✔\ufe0f "])
+def test_no_sign_between_its_words_hides_a_passage(sign):
+    text, table = sign.join(ITEM), SeedTable(pa.array([" ".join(ITEM)]), OverlapRule())
+    assert list(table.overlaps(pa.array([text]))) == [(0, 0, 0, len(text), len(ITEM), 0)]
+
+
+def test_letters_and_marks_of_any_script_stay_within_their_words():
+    texts = pa.array(["naïve nai\u0308ve слово λέξη كلمة किताब 単語 ٤٢"])
+    assert [passage[4:] for passage in SeedTable(texts, OverlapRule()).overlaps(texts)] == [(8, 0)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         OverlapRule(masks=("111111",))
