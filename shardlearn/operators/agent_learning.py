@@ -25,9 +25,12 @@ from shardlearn.settings import CHECKPOINT_EVERY, POLE_BALANCING, AgentSettings
 from shardlearn.sources.incremental import AppendTable
 from shardlearn.sources.storage import materialize, output_folder, publish
 
-# The most episodes that an agent learns from in one job, and so the most that a stop can cost it.
+# The most episodes that an agent learns from in its first job.
 LEG_EPISODES = 5 * CHECKPOINT_EVERY
 
+# Legs double in length this often. By default that makes 256,000 updates, beside which a job's fixed cost is small.
+_DOUBLINGS = 5
+
 # A task gathers whole agents until it has this many rows or agents, and then lets them learn together.
 _GATHER_ROWS = 250_000
 _GATHER_AGENTS = 1_000
@@ -48,7 +51,8 @@ class AgentLearners:
     Learning goes in *legs* of a bounded number of episodes, which by default end at a checkpoint, so
     a task never holds a long log whole and a stop costs one leg at most. A leg commits its losses,
     weights and optimizer states in one write, and episodes that are already stored are skipped: a
-    restart neither loses nor repeats any.
+    restart neither loses nor repeats any. The first leg, which all agents take part in, has
+    ``leg_episodes``. The next few double in length, so that a long log needs few jobs.
     """
 
     def __init__(
@@ -71,7 +75,7 @@ class AgentLearners:
             states = materialize(_last_states(self._progress.read()))
             self._run_legs(materialize(self._in_legs(episodes, states)), transitions, [states], first_batch)
         else:
-            self._run_legs(episodes.withColumn("leg", self._leg_of("episode")), transitions, [], first_batch)
+            self._run_legs(episodes.withColumn("leg", _leg_of(self._block_of("episode"))), transitions, [], first_batch)
 
     def go_on(self, episodes: DataFrame, transitions: DataFrame, pointers: DataFrame, first_batch: int) -> DataFrame:
         """As ``learn``, for a caller that keeps track: ``pointers`` has the ``batch`` of each agent's last state.
@@ -94,15 +98,15 @@ class AgentLearners:
         saved = self._progress.read().where("checkpointed")
         return saved.select("agent_id", "episode", "saved_at", "params", n_replays.alias("n_replays"))
 
-    def _leg_of(self, episode: str) -> Column:
-        """Leg n ends with episode (n + 1) times the length of a leg."""
+    def _block_of(self, episode: str) -> Column:
+        """Block n ends with episode (n + 1) times the length of the first leg."""
         return F.expr(f"greatest({episode} - 1, 0) div {self.leg_episodes:d}")
 
     def _in_legs(self, episodes: DataFrame, states: DataFrame) -> DataFrame:
         """The episodes after each agent's state, with a ``leg`` that counts from 0 again."""
         reached = states.select("agent_id", F.col("episode").alias("reached"))
-        compared = join_by_block(episodes, reached, "agent_id", self._leg_of("episode")).fillna({"reached": -1})
-        leg = self._leg_of("episode") - self._leg_of("reached + 1")
+        compared = join_by_block(episodes, reached, "agent_id", self._block_of("episode")).fillna({"reached": -1})
+        leg = _leg_of(self._block_of("episode") - self._block_of("reached + 1"))
         return compared.where("episode > reached").withColumn("leg", leg)
 
     def _run_legs(self, episodes: DataFrame, transitions: DataFrame, states: list[DataFrame], first_batch: int) -> None:
@@ -127,6 +131,12 @@ class AgentLearners:
         return drawn.unionByName(idle, allowMissingColumns=True)
 
 
+def _leg_of(block: Column) -> Column:
+    """The leg of an agent's n-th pending block. Legs take 1, 2, 4 and more blocks, until they stop doubling."""
+    begun_while_doubling = sum((block + 1 >= 1 << leg).cast("bigint") for leg in range(1, _DOUBLINGS))
+    return begun_while_doubling + F.shiftright(block + 1, _DOUBLINGS)
+
+
 def _states(progress: DataFrame) -> DataFrame:
     """The rows from which learning can go on: every checkpoint, and each agent's last row in a leg."""
     return progress.where(F.col("optimizer").isNotNull()).select("agent_id", "episode", "params", "optimizer")

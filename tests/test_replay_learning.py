@@ -200,6 +200,13 @@ def test_with_default_settings_a_stopped_job_goes_on_from_a_checkpoint(spark, ma
     assert (progress.version == 0).all() and progress.optimizer[progress.episode % 50 == 0].notna().all()
 
 
+def test_legs_double_up_to_a_limit_without_changing_what_is_learned(spark, make_data, tmp_path):
+    data_dir = make_data(agent_steps=awkward.episodes_of(1, [5] * 100) + awkward.episodes_of(2, [20] * 6))
+    assert_same_rows(q_learning_job(spark, data_dir, str(tmp_path), leg_episodes=1), q_learning_job(spark, data_dir))
+    progress = spark.read.parquet(f"{tmp_path}/progress").toPandas()
+    assert progress.groupby("batch").episode.max().tolist() == [1, 3, 7, 15, 31, 63, 95, 99]
+
+
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
 def test_learned_checkpoints_are_rated_on_later_play_and_can_be_started_from(spark, request, data, tmp_path):
     data_dir, out_dir = request.getfixturevalue(data), str(tmp_path)
