@@ -234,6 +234,14 @@ def test_learned_checkpoints_are_rated_on_later_play_and_can_be_started_from(spa
     assert data != "small_dir" or evaluation.where("episode >= 50").toPandas().mean_best_q.mean() > 2
 
 
+def test_every_checkpoint_within_a_long_leg_is_rated(spark, make_data, tmp_path):
+    data_dir = make_data(agent_steps=awkward.episodes_of(1, [1] * 751))
+    evaluation = q_train_load_evaluate_job(spark, data_dir, str(tmp_path))
+    expected = [(episode, max(episode - 31, 0), min(750 - episode, 50)) for episode in range(0, 751, 50)]
+    assert sorted(evaluation.select("episode", "n_replays", "n_transitions").collect()) == expected
+    assert len(list(tmp_path.glob("progress/batch=*"))) == 2
+
+
 def test_a_named_episode_can_be_loaded_in_place_of_the_newest(spark, make_data):
     saves = [(0, 1.0), (50, 2.0), (50, 3.0), (50, awkward.NAN), (100, 4.0)]
     checkpoints = [
