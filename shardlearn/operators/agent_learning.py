@@ -110,15 +110,19 @@ class AgentLearners:
         return compared.where("episode > reached").withColumn("leg", leg)
 
     def _run_legs(self, episodes: DataFrame, transitions: DataFrame, states: list[DataFrame], first_batch: int) -> None:
-        n_legs = episodes.agg(F.zeroifnull(F.max("leg") + 1)).first()[0]
-        work = self._draws_of(episodes, transitions)
+        n_agents = dict(episodes.groupBy("leg").agg(F.count_distinct("agent_id")).collect())
+        n_legs, work = max(n_agents, default=-1) + 1, self._draws_of(episodes, transitions)
         if n_legs > 1:
             work = publish(work.hint("rebalance", "leg"), output_folder(self.spark), ["leg"])
+        width = shuffle_width(work)
         for leg in range(n_legs):
             rows = work.where(F.col("leg") == leg).drop("leg")
             for handed_on in states:
                 rows = rows.unionByName(handed_on, allowMissingColumns=True)
-            learned = _by_agent(rows, ["episode", "draw"], _replay, self.settings, _LEARNED_SCHEMA).withColumns(
+            # Late legs have few agents, and even a task without any is started and reports back.
+            n_tasks = min(width, n_agents.get(leg, 1))
+            learned = _by_agent(rows, n_tasks, ["episode", "draw"], _replay, self.settings, _LEARNED_SCHEMA)
+            learned = learned.withColumns(
                 {"saved_at": F.localtimestamp(), "checkpointed": F.col("episode") % self.settings.checkpoint_every == 0}
             )
             states = [_states(self._progress.write(learned, first_batch + leg))]
@@ -155,11 +159,11 @@ def warm_start(memories: DataFrame, checkpoints: DataFrame, settings: AgentSetti
     rows = memories.select("agent_id", "seq", *EXPERIENCE).unionByName(
         checkpoints.select("agent_id", "episode", "params"), allowMissingColumns=True
     )
-    return _by_agent(rows, ["seq"], _pass_over_memories, settings, WARM_START_SCHEMA)
+    return _by_agent(rows, shuffle_width(rows), ["seq"], _pass_over_memories, settings, WARM_START_SCHEMA)
 
 
 def _by_agent(
-    rows: DataFrame, order: Sequence[str], learn: Callable, settings: AgentSettings, schema: str
+    rows: DataFrame, n_tasks: int, order: Sequence[str], learn: Callable, settings: AgentSettings, schema: str
 ) -> DataFrame:
     """Hand ``learn`` the sorted rows of a few whole agents at a time."""
 
@@ -167,7 +171,7 @@ def _by_agent(
         for agents in whole_groups(batches, "agent_id", _GATHER_ROWS, _GATHER_AGENTS):
             yield from learn(agents, settings)
 
-    arranged = rows.repartition(shuffle_width(rows), "agent_id").sortWithinPartitions("agent_id", *order)
+    arranged = rows.repartition(n_tasks, "agent_id").sortWithinPartitions("agent_id", *order)
     rare = {name: empty_if_null(F.col(name)) for name in ("params", "optimizer") if name in rows.columns}
     return arranged.withColumns(rare).mapInArrow(run, schema)
 

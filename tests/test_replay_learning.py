@@ -20,6 +20,7 @@ from shardlearn.plans.agents.learning import (
 from shardlearn.settings import POLE_BALANCING
 from shardlearn.sources import incremental
 from shardlearn.sources.storage import quarantined, read_published
+from shardlearn.streaming.learning import stream_q_learning
 from tests import awkward, plain
 from tests.support import assert_same_rows, rows_of, sql_rows, write_table
 
@@ -207,6 +208,21 @@ def test_legs_double_up_to_a_limit_without_changing_what_is_learned(spark, make_
     assert progress.groupby("batch").episode.max().tolist() == [1, 3, 7, 15, 31, 63, 95, 99]
 
 
+@pytest.mark.parametrize("job", [q_learning_job, stream_q_learning])
+def test_a_leg_has_no_more_tasks_than_agents(spark, make_data, monkeypatch, job):
+    data_dir = make_data(agent_steps=awkward.episodes_of(1, [1] * 260) + awkward.episodes_of(2, [40]))
+    n_tasks, publish = [], incremental.publish
+
+    def count_tasks(rows, path, *options):
+        if "/progress/" in path:
+            n_tasks.append(rows.rdd.getNumPartitions())
+        return publish(rows, path, *options)
+
+    monkeypatch.setattr(incremental, "publish", count_tasks)
+    assert job(spark, data_dir).count() == 261
+    assert n_tasks == [2, 1]
+
+
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
 def test_learned_checkpoints_are_rated_on_later_play_and_can_be_started_from(spark, request, data, tmp_path):
     data_dir, out_dir = request.getfixturevalue(data), str(tmp_path)
