@@ -20,10 +20,11 @@ from pyspark.sql.types import StructType
 from shardlearn.kernels.arrow import rebatch, run_starts, to_lists, to_matrix
 
 # A task packs this many bytes of records at a time.
-_PACK_BYTES = 24 << 20
+_PACK_BYTES = 8 << 20
 
-# Spark limits some batches only by their number of rows, so one value holds few records.
-_VALUE_BYTES = 8 << 10
+# Spark moves 10,000 values at a time to and from the state's worker, whatever their size, and each such
+# batch is copied several times on its way. This keeps it at 5 MB.
+_VALUE_BYTES = 512
 
 # A directory is the state of a block with this number, which no real block has.
 _DIRECTORY = -(2**63)
@@ -90,7 +91,7 @@ def with_packed_state(
             records[name] = to_matrix(batch[name], *width) if width else batch[name].to_numpy(False)
         columns = [batch[key].to_numpy() for key in keys]
         for start, end in pairwise([*run_starts(*columns), len(records)]):
-            key, own = [column[start] for column in columns], thin(records[start:end])
+            key, own = [column.item(start) for column in columns], thin(records[start:end])
             yield from ((*key, value) for value in _packed(own))
             if directory:
                 yield key[0], _DIRECTORY, np.array((key[1], -1, own[directory.mark].any()), _ENTRY).tobytes()
@@ -149,5 +150,5 @@ def _records(columns: dict[str, np.ndarray], record_type: np.dtype) -> np.ndarra
 
 
 def _packed(records: np.ndarray) -> list[bytes]:
-    step = max(_VALUE_BYTES // records.itemsize, 1)
-    return [records[start : start + step].tobytes() for start in range(0, len(records), step)]
+    content, step = records.tobytes(), max(_VALUE_BYTES // records.itemsize, 1) * records.itemsize
+    return [content[start : start + step] for start in range(0, len(content), step)]

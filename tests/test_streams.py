@@ -9,6 +9,8 @@ from operator import itemgetter
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +22,8 @@ from shardlearn.sources import incremental
 from shardlearn.sources.storage import accepted, quarantined
 from shardlearn.streaming import agents, bank, digits, runs, sql
 from shardlearn.streaming.learning import stream_q_learning
-from shardlearn.streaming.runner import Pace
+from shardlearn.streaming.packed_state import with_packed_state
+from shardlearn.streaming.runner import Pace, run_stream
 from tests import awkward
 from tests.support import assert_same_rows, read_rows, rows_of, sql_rows, write_table
 
@@ -223,3 +226,20 @@ def test_a_stream_leaves_the_session_as_it_found_it(spark, tiny_dir):
     runs.stream_run_metrics(spark, tiny_dir)
     assert spark.conf.getAll == before
     assert not spark.streams.active
+
+
+def test_a_task_holds_a_few_megabytes_of_records_however_many_reach_it(spark, tmp_path):
+    session, held = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.range(500_000).write.parquet(f"{tmp_path}/ids")
+    ids = session.readStream.schema("id bigint").parquet(f"{tmp_path}/ids")
+    rows = ids.selectExpr("id div 5000 AS owner", *(f"id AS value_{n}" for n in range(10)))
+
+    def weigh(state: bytes, arrived: np.ndarray) -> tuple[bytes, dict]:
+        return b"seen", {"n_records": np.array([len(arrived)]), "n_bytes": pa.total_allocated_bytes()}
+
+    emits = "n_records bigint, n_bytes bigint"
+    weighed = with_packed_state(rows, ["owner"], lambda records: records, weigh, emits, "append")
+    run_stream(weighed, "append", lambda batch, _: held.extend(batch.collect()), str(tmp_path), Pace())
+    assert [row.n_records for row in held] == [5000] * 100
+    assert max(row.n_bytes for row in held) < 20 << 20
