@@ -112,6 +112,10 @@ class Network:
             outputs[start : start + step] = self.predict(to_inputs(vectors.slice(start, step), self.sizes[0]))
         return outputs
 
+    def work_arrays(self, n_rows: int) -> list[np.ndarray]:
+        """Per hidden layer, room for the pre-activations, gates and activations of up to ``n_rows``."""
+        return [np.empty((3, n_rows, size), self.params.dtype) for size in self.sizes[1:-1]]
+
     def backpropagate(
         self,
         inputs: np.ndarray,
@@ -121,18 +125,21 @@ class Network:
         penalty: float = 0.0,
         dropout: float = 0.0,
         rng: np.random.Generator | None = None,
+        work: list[np.ndarray] | None = None,
     ) -> tuple[np.ndarray, float]:
         """Fill ``gradient`` with the sum over rows. Returns the outputs and, under a ``penalty``, the activity.
 
         Each output activation is paired with its natural loss, whose slope at the last
         pre-activation is ``emphasis * (outputs - targets)``. ``penalty`` weighs the activity.
+        Batches that share the same ``work_arrays`` are spared taking new memory from the system.
         """
         layer_inputs, hidden = [inputs], []
-        for layer in range(len(self.weights) - 1):
-            before = self._affine(layer_inputs[layer], layer)
-            gate = _relu_gate(before, dropout, rng)
+        for layer, arrays in enumerate(work or self.work_arrays(len(inputs))):
+            before, gate, after = arrays[:, : len(inputs)]
+            self._affine(layer_inputs[layer], layer, before)
+            _relu_gate(before, dropout, rng, gate)
             hidden.append((before, gate))
-            layer_inputs.append(before * gate)
+            layer_inputs.append(np.multiply(before, gate, after))
         outputs = self._activate(self._affine(layer_inputs[-1], -1))
         slope, activity = (outputs - targets) * emphasis, 0.0
         for layer in reversed(range(len(self.weights))):
@@ -140,7 +147,7 @@ class Network:
             np.add.reduce(slope, out=gradient.biases[layer])
             if layer:
                 before, gate = hidden[layer - 1]
-                slope = slope @ self.weights[layer].T
+                slope = np.matmul(slope, self.weights[layer].T, layer_inputs[layer])
                 slope *= gate
                 if penalty:
                     activity += float(np.vdot(before, before))
@@ -148,8 +155,8 @@ class Network:
                     slope += before
         return outputs, activity
 
-    def _affine(self, values: np.ndarray, layer: int) -> np.ndarray:
-        result = values @ self.weights[layer]
+    def _affine(self, values: np.ndarray, layer: int, out: np.ndarray | None = None) -> np.ndarray:
+        result = np.matmul(values, self.weights[layer], out)
         result += self.biases[layer]
         return result
 
@@ -162,17 +169,17 @@ class Network:
         return values
 
 
-def _relu_gate(before: np.ndarray, dropout: float, rng: np.random.Generator | None) -> np.ndarray:
-    """The factor that ReLU and inverted dropout together put on each pre-activation."""
+def _relu_gate(before: np.ndarray, dropout: float, rng: np.random.Generator | None, gate: np.ndarray) -> None:
+    """Fill ``gate`` with the factor that ReLU and inverted dropout together put on each pre-activation."""
     passes = before > 0
     if not dropout:
-        return passes.astype(before.dtype)
+        gate[...] = passes
+        return
     # Sixteen random bits per unit are plenty, and several times cheaper than random floats.
     draws = rng.bit_generator.random_raw(-(-before.size // 4)).view(np.uint16)[: before.size]
     passes &= draws.reshape(before.shape) >= round(dropout * 2**16)
-    gate = passes.astype(before.dtype)
+    gate[...] = passes
     gate *= 1 / (1 - dropout)
-    return gate
 
 
 def seeded_rng(*key: int) -> np.random.Generator:

@@ -150,14 +150,15 @@ def _gradients(
     network: Network, examples: Examples, size: int, spec: TrainingSpec, rng: np.random.Generator | None = None
 ) -> Iterator[tuple[np.ndarray | None, Network, np.ndarray, float]]:
     """Per batch: the slots it uses if it is sparse, the gradient for those, and the outputs and activity."""
-    gradient = None
+    gradient, work = None, network.work_arrays(min(size, len(examples[0])))
     for start in range(0, len(examples[0]), size):
         inputs, *wanted = (part[start : start + size] for part in examples)
         slots, inputs = (None, inputs) if isinstance(inputs, np.ndarray) else inputs.compact()
         used = network if slots is None else network.narrowed(slots)
         if gradient is None or gradient.sizes != used.sizes:
             gradient = used.with_params(np.empty_like(used.params))
-        yield slots, gradient, *used.backpropagate(inputs, *wanted, gradient, spec.activity_penalty, spec.dropout, rng)
+        figures = used.backpropagate(inputs, *wanted, gradient, spec.activity_penalty, spec.dropout, rng, work)
+        yield slots, gradient, *figures
 
 
 def _step(

@@ -47,8 +47,14 @@ def shard_count(n_rows: int, spec: TrainingSpec) -> int:
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
-    """Enough tasks to use every core and to keep each task short."""
-    return max(spark.sparkContext.defaultParallelism, min(math.ceil(n_rows / TASK_ROWS), MAX_TASKS))
+    """Enough tasks to keep each one short, and as many for every core, so that none idles at the end of a pass."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, min(cores * math.ceil(n_rows / (cores * TASK_ROWS)), MAX_TASKS))
+
+
+def even_shares(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal rows evenly to tasks. Files split unevenly, which many costly passes would each pay for."""
+    return rows.repartition(task_count(rows.sparkSession, rows.count()), *key)
 
 
 def random_shards(examples: DataFrame, key: Sequence[str], spec: TrainingSpec) -> DataFrame:

@@ -11,7 +11,7 @@ from shardlearn.operators.classifiers import TabularModel, classifier_for, fit_s
 from shardlearn.operators.features import FeatureEncoderModel, feature_pipeline
 from shardlearn.operators.partitioning import spread
 from shardlearn.operators.sampling import train_test_split
-from shardlearn.operators.shards import unsharded
+from shardlearn.operators.shards import even_shares, unsharded
 from shardlearn.operators.training import ROLES, train
 from shardlearn.plans.bank.records import (
     CONTACT_ROLES,
@@ -97,7 +97,7 @@ def deposit_gradient_descent(
     Writes the final ``network``. Returns the loss and the activity penalty after each update.
     """
     saved = SavedDepositModel.load(spark, data_dir)
-    examples = unsharded(saved.examples(complete_contacts(spark, data_dir)))
+    examples = unsharded(saved.examples(even_shares(complete_contacts(spark, data_dir), CONTACT_ROLES.key)))
     run = train(examples, saved.network, Classification(), spec)
     save_network(spark, run.network, f"{output_folder(spark, out_dir)}/network")
     return run.history.where(F.col("n_train") > 0).selectExpr(

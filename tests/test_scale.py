@@ -19,13 +19,15 @@ from shardlearn.operators.site_training import train_by_site
 from shardlearn.operators.training import Trainer, train
 from shardlearn.plans.agents import experience, learning, policy, sql
 from shardlearn.plans.bank import profile, scoring
+from shardlearn.plans.bank import training as bank_training
+from shardlearn.plans.bank.records import CONTACT_ROLES
 from shardlearn.plans.digits import examples as digit_examples
 from shardlearn.plans.digits import scoring as digit_scoring
 from shardlearn.plans.runs import scores, weights
 from shardlearn.settings import ARRAY_CLASSIFIER, TABULAR_CLASSIFIER, AgentSettings, TrainingSpec
 from shardlearn.sources.local import local_table
 from shardlearn.sources.tables import read_table
-from tests.support import assert_same_rows, final_plan, rows_of, sql_rows
+from tests.support import assert_same_rows, final_plan, rows_of, sql_rows, write_table
 
 SPEC = TrainingSpec(hidden=(8,), output="softmax", epochs=2, batch_size=10, precision="float64", min_shards=3)
 START = Network.random(SPEC.sizes(2, 3), SPEC.output, seeded_rng(0))
@@ -101,6 +103,27 @@ def test_shards_multiply_with_the_data_and_stay_within_their_size_limits():
         assert TABULAR_CLASSIFIER.min_shard_rows < n_rows / shard_count(n_rows, TABULAR_CLASSIFIER) <= TASK_ROWS
 
 
+def test_every_core_gets_as_many_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    counts = [shards.task_count(spark, n_rows) for n_rows in (0, cores * TASK_ROWS, cores * TASK_ROWS + 1)]
+    assert counts == [cores, cores, 2 * cores]
+
+
+def test_gradient_steps_share_records_evenly_however_the_files_divide_them(spark, make_data, monkeypatch):
+    call = dict.fromkeys(CONTACT_ROLES.categorical, "no") | dict.fromkeys(CONTACT_ROLES.numeric, 1) | {"deposit": "no"}
+    data_dir, shares = make_data(bank_contacts=[call | {"id": number} for number in range(1997)]), []
+    for number in range(1997, 2000):
+        write_table(data_dir, "bank_contacts", [call | {"id": number}])
+
+    def count_shares(rows, *options):
+        shares.extend(rows.groupBy(F.spark_partition_id()).count().toPandas()["count"])
+        return train(rows, *options)
+
+    monkeypatch.setattr(bank_training, "train", count_shares)
+    bank_training.deposit_gradient_descent(spark, data_dir, spec=replace(bank_training.FULL_BATCH_DESCENT, epochs=1))
+    assert sum(shares) == 2000 and max(shares) < 1.2 * 2000 / spark.sparkContext.defaultParallelism
+
+
 def test_an_untuned_session_sizes_its_shuffles_from_the_input(spark, small_dir, monkeypatch):
     untuned = spark.newSession()
     untuned.conf.unset(partitioning.SHUFFLE_PARTITIONS)
