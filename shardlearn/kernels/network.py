@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from shardlearn.kernels.arrow import SparseRows, rows_at_once, to_inputs
+from shardlearn.kernels.products import aligned_empty, product
 
 OUTPUT_ACTIVATIONS = ("linear", "sigmoid", "softmax")
 
@@ -114,7 +115,7 @@ class Network:
 
     def work_arrays(self, n_rows: int) -> list[np.ndarray]:
         """Per hidden layer, room for the pre-activations, gates and activations of up to ``n_rows``."""
-        return [np.empty((3, n_rows, size), self.params.dtype) for size in self.sizes[1:-1]]
+        return [aligned_empty((3, n_rows, size), self.params.dtype) for size in self.sizes[1:-1]]
 
     def backpropagate(
         self,
@@ -143,11 +144,11 @@ class Network:
         outputs = self._activate(self._affine(layer_inputs[-1], -1))
         slope, activity = (outputs - targets) * emphasis, 0.0
         for layer in reversed(range(len(self.weights))):
-            np.matmul(layer_inputs[layer].T, slope, gradient.weights[layer])
+            product(layer_inputs[layer].T, slope, gradient.weights[layer])
             np.add.reduce(slope, out=gradient.biases[layer])
             if layer:
                 before, gate = hidden[layer - 1]
-                slope = np.matmul(slope, self.weights[layer].T, layer_inputs[layer])
+                slope = product(slope, self.weights[layer].T, layer_inputs[layer])
                 slope *= gate
                 if penalty:
                     activity += float(np.vdot(before, before))
@@ -156,7 +157,7 @@ class Network:
         return outputs, activity
 
     def _affine(self, values: np.ndarray, layer: int, out: np.ndarray | None = None) -> np.ndarray:
-        result = np.matmul(values, self.weights[layer], out)
+        result = product(values, self.weights[layer], out)
         result += self.biases[layer]
         return result
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 
 from shardlearn.kernels.arrow import SparseRows, rows_at_once, to_inputs, to_matrix
 from shardlearn.kernels.network import Network, adam_schedule, adam_update, seeded_rng
+from shardlearn.kernels.products import aligned_copy, aligned_empty
 from shardlearn.settings import SCORE_MARGIN, TrainingSpec
 
 # Inputs, targets, and the weight of each output in the slope of the loss.
@@ -130,7 +131,7 @@ def learn_epoch(
     """
 
     def attempt(longest: float | None) -> np.ndarray:
-        state, rng = start.copy(), seeded_rng(spec.seed, *draw_key)
+        state, rng = aligned_copy(start), seeded_rng(spec.seed, *draw_key)
         order = rng.permutation(len(rows)) if spec.reshuffle else None
         learner = network.with_params(state[: network.params.size])
         for examples in expand(rows, network, objective, spec.batch_size, order):
@@ -156,7 +157,7 @@ def _gradients(
         slots, inputs = (None, inputs) if isinstance(inputs, np.ndarray) else inputs.compact()
         used = network if slots is None else network.narrowed(slots)
         if gradient is None or gradient.sizes != used.sizes:
-            gradient = used.with_params(np.empty_like(used.params))
+            gradient = used.with_params(aligned_empty(used.params.shape, used.params.dtype))
         figures = used.backpropagate(inputs, *wanted, gradient, spec.activity_penalty, spec.dropout, rng, work)
         yield slots, gradient, *figures
 

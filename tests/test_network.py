@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from shardlearn.kernels.agents import Experience, learn_in_order
 from shardlearn.kernels.arrow import rebatch, runs, to_bytes, to_lists, to_matrix, whole_groups
 from shardlearn.kernels.network import Network, seeded_rng
+from shardlearn.kernels.products import product
 from shardlearn.kernels.training import Classification, QRegression, descend, initial_state, learn_epoch, measure
 from shardlearn.settings import Q_NETWORK, TABULAR_CLASSIFIER, AgentSettings
 from tests import plain
@@ -76,6 +77,31 @@ def test_a_finite_epoch_is_textbook_sgd_over_one_order_of_all_rows(density):
     assert not rescued and (density < 0.5 or longest > SMALL.rescue_gradient_norm)
 
 
+@pytest.mark.parametrize("orders", ["CC", "CF", "FC", "FF"])
+@pytest.mark.parametrize("shape", [(64, 256, 256), (256, 37, 192), (33, 256, 256), (64, 300, 128), (32, 0, 64)])
+def test_a_product_in_tiles_is_the_plain_product(shape, orders):
+    rng = seeded_rng(6)
+    left, right = (rng.integers(-9, 9, shape[n : n + 2]).astype("float32", order) for n, order in enumerate(orders))
+    out = np.full(shape[::2], np.nan, "float32")
+    product(left, right, out)
+    np.testing.assert_array_equal(out, left @ right)
+    np.testing.assert_array_equal(product(left, right), left @ right)
+
+
+def test_wide_layers_learn_the_same_from_small_products_only(monkeypatch):
+    block, sizes, matmul = random_block(128, 5, 2), [], np.matmul
+    network = Network.random(TABULAR_CLASSIFIER.sizes(5, 2), "sigmoid", seeded_rng(7))
+    expected, _ = one_epoch(block, network, replace(TABULAR_CLASSIFIER, precision="float64"))
+
+    def note_size(left, right, out):
+        sizes.append(left.shape[-2] * left.shape[-1] * right.shape[-1])
+        return matmul(left, right, out)
+
+    monkeypatch.setattr(np, "matmul", note_size)
+    np.testing.assert_allclose(one_epoch(block, network, TABULAR_CLASSIFIER)[0], expected, atol=1e-6)
+    assert max(sizes) <= 1_000_000
+
+
 def test_adam_learns_the_same_from_sparse_and_dense_vectors():
     rng, spec = seeded_rng(4), replace(SMALL, optimizer="adam", dropout=0.3)
     x, labels = rng.normal(size=(40, 90)) * (rng.random((40, 90)) < 0.02), rng.integers(2, size=40)
