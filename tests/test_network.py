@@ -88,17 +88,19 @@ def test_a_product_in_tiles_is_the_plain_product(shape, orders):
     np.testing.assert_array_equal(product(left, right), left @ right)
 
 
-def test_wide_layers_learn_the_same_from_small_products_only(monkeypatch):
+@pytest.mark.parametrize("batch_size", [32, 64])
+def test_wide_layers_learn_the_same_from_small_products_only(monkeypatch, batch_size):
+    spec = replace(TABULAR_CLASSIFIER, batch_size=batch_size)
     block, sizes, matmul = random_block(128, 5, 2), [], np.matmul
-    network = Network.random(TABULAR_CLASSIFIER.sizes(5, 2), "sigmoid", seeded_rng(7))
-    expected, _ = one_epoch(block, network, replace(TABULAR_CLASSIFIER, precision="float64"))
+    network = Network.random(spec.sizes(5, 2), "sigmoid", seeded_rng(7))
+    expected, _ = one_epoch(block, network, replace(spec, precision="float64"))
 
     def note_size(left, right, out):
         sizes.append(left.shape[-2] * left.shape[-1] * right.shape[-1])
         return matmul(left, right, out)
 
     monkeypatch.setattr(np, "matmul", note_size)
-    np.testing.assert_allclose(one_epoch(block, network, TABULAR_CLASSIFIER)[0], expected, atol=1e-6)
+    np.testing.assert_allclose(one_epoch(block, network, spec)[0], expected, atol=1e-6)
     assert max(sizes) <= 1_000_000
 
 
