@@ -89,16 +89,21 @@ class Network:
     def forward(self, inputs: np.ndarray | SparseRows) -> tuple[np.ndarray, float]:
         """The outputs without dropout, and the *activity*: the sum of squared hidden pre-activations."""
         outputs, activity = np.empty((len(inputs), self.sizes[-1]), self.params.dtype), 0.0
+        work = self.work_arrays(min(len(inputs), self.chunk_rows))
+        # NumPy compares two arrays several times faster than an array and a number.
+        for _, zeros, _ in work:
+            zeros.fill(0)
         for start in range(0, len(inputs), self.chunk_rows):
             rows = slice(start, start + self.chunk_rows)
             network, values = self, inputs[rows]
             if not isinstance(values, np.ndarray):
                 slots, values = values.compact()
                 network = self.narrowed(slots)
-            for layer in range(len(self.weights) - 1):
-                values = network._affine(values, layer)
+            for layer, arrays in enumerate(work):
+                before, zeros, _ = arrays[:, : len(values)]
+                values = network._affine(values, layer, before if values.dtype == before.dtype else None)
                 activity += float(np.vdot(values, values))
-                np.maximum(values, 0, out=values)
+                np.maximum(values, zeros, out=values)
             outputs[rows] = network._affine(values, -1)
         return self._activate(outputs), activity
 

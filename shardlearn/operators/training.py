@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.kernels.network import Network, parameter_count
+from shardlearn.kernels.products import aligned_copy
 from shardlearn.kernels.training import Objective, add_gradient, descend, expand, initial_state, learn_epoch, measure
 from shardlearn.operators.shards import (
     SUMS_SCHEMA,
@@ -86,7 +87,7 @@ class _Pass:
     def over(self, blocks: Iterable[dict], start: np.ndarray, unpack=unpack_blocks) -> tuple[np.ndarray, np.ndarray]:
         """The blocks' totals, and the sum of their gradients or of their shards' row-weighted states."""
         objective, spec = self.objective, self.spec
-        network = Network(self.sizes, spec.output, start[: parameter_count(self.sizes)])
+        network = Network(self.sizes, spec.output, aligned_copy(start[: parameter_count(self.sizes)]))
         totals, learned = np.zeros(_TOTALS_SHAPE), np.zeros(start.size if self.learns else 0)
         for (shard, held_out), own_blocks in groupby(blocks, itemgetter("shard", "held_out")):
             role, learns = int(held_out), self.learns and not held_out

@@ -124,6 +124,17 @@ def test_an_epoch_that_overflows_is_redone_with_short_steps():
     assert np.isfinite(measure(huge, Classification(), Classification().examples(block, huge))).all()
 
 
+def test_measuring_many_chunks_uses_the_same_memory_for_all(monkeypatch):
+    network, written, matmul = Network.random((5, 256, 2), "linear", seeded_rng(7)), [], np.matmul
+    x = seeded_rng(8).normal(size=(3 * network.chunk_rows + 5, 5))
+    monkeypatch.setattr(np, "matmul", lambda *arrays: written.append(matmul(*arrays)) or written[-1])
+    outputs, activity = network.forward(x)
+    before = x @ network.weights[0]
+    np.testing.assert_allclose(outputs, np.maximum(before, 0) @ network.weights[1], atol=1e-12)
+    assert activity == pytest.approx(np.square(before).sum(), rel=1e-12)
+    assert len(written) == 8 and all(np.shares_memory(hidden, written[0]) for hidden in written[::2])
+
+
 def test_dropout_silences_the_stated_share_and_keeps_the_mean():
     network, inputs = Network((1, 1, 1), "linear", np.array([1.0, 0.0, 1.0, 0.0])), np.ones((100_001, 1))
     outputs, _ = network.backpropagate(inputs, inputs, inputs, Network((1, 1, 1), "linear"), 0, 0.3, seeded_rng(0))
