@@ -40,9 +40,9 @@ class SparseRows:
         return used, matrix
 
 
-def dense_rows(width: int) -> int:
+def dense_rows(width: int, n_elements: int = MAX_DENSE_ELEMENTS) -> int:
     """How many vectors of this width may be expanded at once."""
-    return max(MAX_DENSE_ELEMENTS // max(width, 1), 1)
+    return max(n_elements // max(width, 1), 1)
 
 
 def _require_width(lengths: pa.Array, width: int) -> None:
@@ -82,9 +82,9 @@ def to_inputs(column: pa.Array, width: int, dtype: np.dtype | str = "float64") -
     return SparseRows(bounds, indices.flatten().to_numpy(), values.astype(dtype))
 
 
-def rows_at_once(column: pa.Array, width: int) -> int:
+def rows_at_once(column: pa.Array, width: int, n_elements: int = MAX_DENSE_ELEMENTS) -> int:
     """How many of a column's vectors may go through ``to_inputs`` together."""
-    return len(column) if _stays_sparse(column, width) else dense_rows(width)
+    return len(column) if _stays_sparse(column, width) else dense_rows(width, n_elements)
 
 
 def _stays_sparse(column: pa.Array, width: int) -> bool:

@@ -17,6 +17,9 @@ MAX_PARAMETERS = 16_000_000
 
 _CACHED_ACTIVATIONS = 32_768
 
+# A column is scored in pieces of about this many inputs: 4 MB in double precision.
+_SCORED_ELEMENTS = 1 << 19
+
 # Adam's two decay rates and the term that guards its division (Kingma and Ba 2015).
 ADAM_DECAYS = (0.9, 0.999)
 ADAM_GUARD = 1e-8
@@ -113,7 +116,10 @@ class Network:
 
     def predict_column(self, vectors: pa.Array) -> np.ndarray:
         """The outputs for an Arrow column without nulls, which is never expanded whole."""
-        outputs, step = np.empty((len(vectors), self.sizes[-1])), rows_at_once(vectors, self.sizes[0])
+        outputs = np.empty((len(vectors), self.sizes[-1]))
+        step = rows_at_once(vectors, self.sizes[0], _SCORED_ELEMENTS)
+        if self.chunk_rows < step < len(vectors):
+            step -= step % self.chunk_rows
         for start in range(0, len(vectors), step):
             outputs[start : start + step] = self.predict(to_inputs(vectors.slice(start, step), self.sizes[0]))
         return outputs

@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.functions.vectors import flatten_tensor
-from shardlearn.kernels.arrow import BYTE_MAX, to_bytes, to_lists, to_matrix
+from shardlearn.kernels.arrow import BYTE_MAX, dense_rows, to_bytes, to_lists, to_matrix
+
+# Packing copies its pixels several times, so it takes only this many at once.
+_PACKED_PIXELS = 1 << 19
 
 
 def flatten_images(images: DataFrame, shape: Sequence[int], pixels: str = "pixels") -> DataFrame:
@@ -34,12 +37,15 @@ def pack_images(images: DataFrame, shape: Sequence[int], pixels: str = "pixels")
     """
     width = math.prod(shape)
 
+    def pack_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
+        packed = to_bytes(_unless_present(piece[pixels], piece["reason"]), width)
+        raw = _unless_present(piece[pixels], packed)
+        return piece.set_column(piece.schema.get_field_index(pixels), pixels, packed).append_column("raw_pixels", raw)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = to_bytes(_unless_present(batch[pixels], batch["reason"]), width)
-            raw = _unless_present(batch[pixels], packed)
-            batch = batch.set_column(batch.schema.get_field_index(pixels), pixels, packed)
-            yield batch.append_column("raw_pixels", raw)
+        step = dense_rows(width, _PACKED_PIXELS)
+        for batch in filter(len, batches):
+            yield pa.concat_batches([pack_piece(batch.slice(start, step)) for start in range(0, len(batch), step)])
 
     schema = images.withColumn("raw_pixels", F.col(pixels)).withColumn(pixels, F.lit(None).cast("binary")).schema
     reason = F.coalesce("reason", F.when(F.col(pixels).isNull(), "bad_value"))

@@ -1,5 +1,6 @@
 """The arithmetic that runs inside tasks, checked without Spark."""
 
+import tracemalloc
 from dataclasses import replace
 from itertools import batched
 
@@ -149,6 +150,17 @@ def test_extreme_inputs_give_scores_without_overflow(output):
         np.testing.assert_array_equal(network.predict(np.array([[1e6], [-1e6]])), [[1, 0], [0, 1]])
 
 
+def test_scoring_many_images_expands_only_a_few_at_a_time():
+    pixels = seeded_rng(8).integers(256, size=(10_000, 784), dtype=np.uint8)
+    network, images = Network.random((784, 128, 10), "softmax", seeded_rng(9)), pa.array(map(bytes, pixels))
+    tracemalloc.start()
+    scores = network.predict_column(images)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(scores, network.predict(pixels / 255), atol=1e-12)
+    assert peak < 10 << 20
+
+
 def test_a_network_too_large_to_broadcast_is_refused():
     with pytest.raises(ValueError, match="the limit is"):
         Network((1_000_000, 256, 2), "sigmoid")

@@ -6,13 +6,16 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shardlearn.kernels.arrow import to_bytes
 from shardlearn.kernels.network import Network, seeded_rng
 from shardlearn.kernels.training import Classification, initial_state
 from shardlearn.operators import episodes, partitioning, replay, shards
 from shardlearn.operators.episodes import step_words
+from shardlearn.operators.images import pack_images
 from shardlearn.operators.ordering import sorted_slices, with_preceding, with_rank
 from shardlearn.operators.shards import SUMS_SCHEMA, TASK_ROWS, random_shards, shard_count, sum_vectors, unsharded
 from shardlearn.operators.site_training import train_by_site
@@ -203,6 +206,25 @@ def test_a_shard_is_reshuffled_whole_however_many_blocks_hold_it(spark, monkeypa
     assert not np.allclose(trained(replace(SPEC, reshuffle=False)), in_one_block)
 
 
+def test_a_large_batch_of_images_is_packed_in_small_pieces(spark, monkeypatch):
+    images, tasks = local_table(spark, [], "pixels array<array<int>>, reason string"), []
+    monkeypatch.setattr(images, "mapInArrow", lambda task, schema: tasks.append(task) or images)
+    pack_images(images, (28, 28))
+    shades = [number % 257 for number in range(1500)]
+    batch = pa.record_batch({"pixels": [[[shade] * 28] * 28 for shade in shades], "reason": pa.nulls(1500, "string")})
+    sizes = []
+
+    def note_size(tensors, width):
+        sizes.append(len(tensors))
+        return to_bytes(tensors, width)
+
+    monkeypatch.setattr("shardlearn.operators.images.to_bytes", note_size)
+    packed = pa.concat_batches(tasks[0](iter([batch]))).to_pydict()
+    assert max(sizes) < 1000
+    assert packed["pixels"] == [bytes([shade] * 784) if shade < 256 else None for shade in shades]
+    assert packed["raw_pixels"] == [None if shade < 256 else [[shade] * 28] * 28 for shade in shades]
+
+
 def exchanges_above(plan: str, needle: str) -> int:
     """How many shuffles lie between the first node of a plan that matches ``needle`` and the result."""
     nodes = [(re.search("[A-Z*]", line).start(), line) for line in plan.splitlines() if re.search("[A-Z]", line)]
