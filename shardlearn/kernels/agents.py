@@ -4,6 +4,9 @@ An agent's updates depend on one another, but those of different agents do not.
 agents' networks turns one tiny update each into a few array operations for all of them.
 """
 
+import math
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -11,17 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shardlearn.kernels.arrow import to_matrix
-from shardlearn.kernels.network import ADAM_DECAYS, adam_schedule, adam_update, layer_views
+from shardlearn.kernels.network import ADAM_DECAYS, adam_schedule, layer_views
+from shardlearn.kernels.products import aligned_copy, aligned_empty
 from shardlearn.settings import AgentSettings
 
 # How many agents are stacked, and how many of their updates are prepared, at a time.
 _STACK_SIZE = 48
 _STRETCH = 128
 
-# NumPy takes constants faster as arrays than as Python floats.
-_ZERO = np.array(0.0)
-_DECAYS = tuple(map(np.array, ADAM_DECAYS))
-
 
 class Experience:
     """Transitions as arrays. ``states`` has the state and the next as two columns, over a 1 for the bias."""
@@ -59,19 +59,17 @@ def learn_in_order(
     states, counts = states.copy(), ends - starts
     longest_first = np.argsort(-counts, kind="stable")
     for agents in np.split(longest_first, range(_STACK_SIZE, len(counts), _STACK_SIZE)):
-        params, mean, square = (part.copy() for part in np.split(states[agents, :-1], 3, axis=1))
-        lengths, updates_before = counts[agents], states[agents, -1]
         # The stack shrinks whenever an agent runs out of transitions.
-        for first, last in pairwise(np.union1d(lengths, np.arange(0, lengths.max(initial=0), _STRETCH))):
-            turns, n_active = np.arange(first, last)[:, None], np.count_nonzero(lengths >= last)
-            rows, numbers = starts[agents] + turns, updates_before + turns + 1
-            if n_active > 1:
-                stack = _Stack(params[:n_active], mean[:n_active], square[:n_active], settings)
-                stack.learn(experience, rows[:, :n_active], numbers[:, :n_active, None])
-            else:
-                # A lone agent drops the stacking axis, which lets NumPy take its fastest paths.
-                _Stack(params[0], mean[0], square[0], settings).learn(experience, rows[:, 0], numbers[:, 0])
-        states[agents] = np.column_stack([params, mean, square, updates_before + lengths])
+        for first, last in pairwise(np.union1d(0, counts[agents])):
+            # A lone agent drops the stacking axis, which lets NumPy take its fastest paths.
+            active = agents[counts[agents] >= last].squeeze()
+            stack = _Stack(states[active, :-1], settings)
+            for start in range(first, last, _STRETCH):
+                turns = np.arange(start, min(start + _STRETCH, last))
+                rows, numbers = np.add.outer(turns, starts[active]), np.add.outer(turns + 1, states[active, -1])
+                stack.learn(experience, rows, numbers)
+            states[active, :-1] = np.concatenate([stack.params, *stack.moments], axis=-1)
+    states[:, -1] += counts
     return states
 
 
@@ -93,60 +91,78 @@ def learn_with_pauses(
 
 
 class _Stack:
-    """The networks of some agents, updated in place and in step with one another.
+    """The networks of some agents, updated in step with one another.
 
-    An update costs what its NumPy calls cost, so every buffer and view is made beforehand. As in
-    ``Experience``, a layer's values have a column for the state and one for the next state.
+    An update costs what its NumPy calls cost, so every call is bound to its arrays beforehand, and
+    arrays that are treated alike lie side by side and share a call. As in ``Experience``, a layer's
+    values have a column for the state and one for the next state.
     """
 
-    def __init__(self, params: np.ndarray, mean: np.ndarray, square: np.ndarray, settings: AgentSettings):
-        agents, n_actions = params.shape[:-1], settings.n_actions
-        gradient = np.empty_like(params)
-        layers, gradients = layer_views(params, settings.sizes), layer_views(gradient, settings.sizes)
-        self.settings = settings
-        self.adam_arrays = (params, mean, square, gradient)
-        self.product = np.matmul if agents else np.ndarray.dot
-
-        self.forward, self.backward = [], []
-        for layer, size in enumerate(settings.hidden):
-            values, slopes = np.ones((*agents, size + 1, 2)), np.empty((*agents, size, 2))
-            units = values[..., :-1, :]
-            self.forward.append((layers[layer].mT, units, values))
-            self.backward.insert(0, (values, gradients[layer + 1], layers[layer + 1][..., :-1, :], units, slopes))
-        self.output_layer, self.first_gradient = layers[-1].mT, gradients[0]
+    def __init__(self, states: np.ndarray, settings: AgentSettings):
+        agents, n_actions = states.shape[:-1], settings.n_actions
+        params, *moments = np.split(states, 3, axis=-1)
+        self.settings, self.params, self.moments = settings, aligned_copy(params), aligned_copy(np.stack(moments))
+        # What the two moments gain in an update: the gradient and its square.
+        self.gains = aligned_empty(self.moments.shape, self.moments.dtype)
+        # Broadcasting spares a stack memory traffic, but costs a lone agent more than the arithmetic.
+        decays = np.reshape(ADAM_DECAYS, (2, 1))
+        self.decays = decays[..., None] if agents else aligned_copy(np.broadcast_to(decays, self.moments.shape))
+        self.product = product = np.matmul if agents else np.ndarray.dot
+        layers, gradients = layer_views(self.params, settings.sizes), layer_views(self.gains[0], settings.sizes)
 
         # The vector that a slope map takes, and views of its parts.
         self.terms = np.ones((*agents, 2 * n_actions + 2, 1))
-        self.q = self.terms[..., :-2, :].reshape(*agents, n_actions, 2)
-        self.best_next = self.terms[..., -2, :]
-        self.next_values = [self.q[..., action, 1:] for action in range(n_actions)]
+        q, best_next = self.terms[..., :-2, :].reshape(*agents, n_actions, 2), self.terms[..., -2, :]
+        next_values = [q[..., action, 1:] for action in range(n_actions)]
+
+        # The values of all hidden layers, each with a row for the bias, and their signs, which gate the slopes.
+        bounds = np.cumsum([0, *(math.prod((*agents, size + 1, 2)) for size in settings.hidden)])
+        hidden = np.ones((2, bounds[-1]))
+        by_layer = [hidden[:, start:end].reshape(2, *agents, -1, 2) for start, end in pairwise(bounds)]
+        units = [*(values[..., :-1, :] for values, _ in by_layer), q]
+        slopes = [np.empty(each.shape) for each in units]
+        self.first_layer = (layers[0].mT, units[0], slopes[0].mT, gradients[0])
+        self.output_slope = slopes[-1].reshape(*agents, 2 * n_actions, 1)
+
+        self.forward: list[Callable] = []
+        self.backward: list[Callable] = []
+        for layer, (values, signs) in enumerate(by_layer, 1):
+            self.forward += [
+                partial(np.maximum, values, np.zeros_like(values), out=values),
+                partial(product, layers[layer].mT, values, units[layer]),
+            ]
+            self.backward[:0] = [
+                partial(product, values, slopes[layer].mT, gradients[layer]),
+                partial(product, layers[layer][..., :-1, :], slopes[layer], slopes[layer - 1]),
+                partial(np.multiply, slopes[layer - 1], signs[..., :-1, :], slopes[layer - 1]),
+            ]
+        self.forward.append(partial(np.sign, *hidden))
+        self.forward.append(partial(np.maximum, next_values[0], next_values[-1], out=best_next))
+        self.forward += [partial(np.maximum, best_next, value, out=best_next) for value in next_values[1:-1]]
 
     def learn(self, experience: Experience, rows: np.ndarray, numbers: np.ndarray) -> None:
         """Apply the transitions ``rows[turn]`` as the agents' updates ``numbers[turn]``, turn by turn."""
-        n_actions = self.settings.n_actions
+        n_actions, product, terms, slope = self.settings.n_actions, self.product, self.terms, self.output_slope
+        first_weights, first_units, first_slope, first_gradient = self.first_layer
+        params, moments, gains, decays = self.params, self.moments, self.gains, self.decays
+        (mean, square), (gradient, step) = moments, gains
+        add, subtract, multiply, divide, sqrt = np.add, np.subtract, np.multiply, np.divide, np.sqrt
         maps, slopes = experience.slope_maps(rows, n_actions), np.empty((*rows.shape, 2 * n_actions, 1))
-        step_sizes, guards = adam_schedule(self.settings.rate, numbers)
+        step_sizes, guards = adam_schedule(self.settings.rate, numbers[..., None] if rows.ndim > 1 else numbers)
         for turn, inputs in enumerate(experience.states[rows]):
-            self._evaluate(inputs)
-            self._backpropagate(inputs, self.product(maps[turn], self.terms, slopes[turn]).reshape(self.q.shape))
-            adam_update(*self.adam_arrays, step_sizes[turn, ...], guards[turn, ...], _DECAYS)
+            product(first_weights, inputs, first_units)
+            for call in self.forward:
+                call()
+            slopes[turn] = product(maps[turn], terms, slope)
+            for call in self.backward:
+                call()
+            product(inputs, first_slope, first_gradient)
+            # The rule of ``adam_update``, for both moments at once.
+            multiply(gradient, gradient, step)
+            add(multiply(moments, decays, moments), gains, moments)
+            add(sqrt(square, step), guards[turn, ...], step)
+            multiply(divide(mean, step, step), step_sizes[turn, ...], step)
+            subtract(params, step, params)
         # The moments of dead units decay into subnormal numbers, which are slow and move no weight.
-        for moment in self.adam_arrays[1:3]:
-            moment[np.abs(moment) < 1e-200] = 0
+        moments[np.abs(moments) < 1e-200] = 0
         experience.losses[rows] = np.square(slopes).sum(axis=(-2, -1)) * n_actions / 4
-
-    def _evaluate(self, values: np.ndarray) -> None:
-        for weights, units, with_bias in self.forward:
-            self.product(weights, values, units)
-            values = np.maximum(with_bias, _ZERO, out=with_bias)
-        self.product(self.output_layer, values, self.q)
-        np.maximum(self.next_values[0], self.next_values[-1], out=self.best_next)
-        for value in self.next_values[1:-1]:
-            np.maximum(self.best_next, value, out=self.best_next)
-
-    def _backpropagate(self, inputs: np.ndarray, slope: np.ndarray) -> None:
-        for values, gradient, weights, units, slopes in self.backward:
-            self.product(values, slope.mT, gradient)
-            slope = self.product(weights, slope, slopes)
-            slope *= np.sign(units)
-        self.product(inputs, slope.mT, self.first_gradient)

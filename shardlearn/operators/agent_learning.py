@@ -19,7 +19,7 @@ from shardlearn.kernels.training import QRegression, initial_state, measure
 from shardlearn.operators.episodes import epsilon_after
 from shardlearn.operators.ordering import newest
 from shardlearn.operators.partitioning import join_by_block, join_expanded, shuffle_width
-from shardlearn.operators.replay import episode_draws
+from shardlearn.operators.replay import BROADCAST_AGENTS, episode_draws
 from shardlearn.operators.transitions import EXPERIENCE
 from shardlearn.settings import CHECKPOINT_EVERY, POLE_BALANCING, AgentSettings
 from shardlearn.sources.incremental import AppendTable
@@ -111,11 +111,23 @@ class AgentLearners:
 
     def _run_legs(self, episodes: DataFrame, transitions: DataFrame, states: list[DataFrame], first_batch: int) -> None:
         n_agents = dict(episodes.groupBy("leg").agg(F.count_distinct("agent_id")).collect())
-        n_legs, work = max(n_agents, default=-1) + 1, self._draws_of(episodes, transitions)
-        if n_legs > 1:
-            work = publish(work.hint("rebalance", "leg"), output_folder(self.spark), ["leg"])
-        width = shuffle_width(work)
+        n_legs, width = max(n_agents, default=-1) + 1, shuffle_width(transitions)
+
+        def taking_part(rows: DataFrame, leg: int) -> DataFrame:
+            """Drop the rows of the agents that finish before ``leg``, unless too many go on to broadcast them."""
+            if n_agents.get(leg, 0) > BROADCAST_AGENTS:
+                return rows
+            agents = episodes.where(F.col("leg") >= leg).select("agent_id").distinct()
+            return rows.join(F.broadcast(agents), "agent_id", "left_semi")
+
+        # The first leg, which has every agent's draws, uses them at once. Only the others are stored for their turn.
+        work = self._draws_of(episodes.where("leg = 0"), transitions)
         for leg in range(n_legs):
+            if leg == 1:
+                later = self._draws_of(episodes.where("leg > 0"), taking_part(transitions, leg))
+                work = publish(later.hint("rebalance", "leg"), output_folder(self.spark), ["leg"])
+            if n_agents.get(leg, 0) < n_agents.get(leg - 1, 0):
+                states = [taking_part(handed_on, leg) for handed_on in states]
             rows = work.where(F.col("leg") == leg).drop("leg")
             for handed_on in states:
                 rows = rows.unionByName(handed_on, allowMissingColumns=True)

@@ -51,15 +51,25 @@ def q_under_own_network(
     return _score_timeline(timeline, settings.sizes, [*STEP_KEY, "action"], {"q": "state"})
 
 
-def q_as_of(transitions: DataFrame, checkpoints: DataFrame, settings: AgentSettings = POLE_BALANCING) -> DataFrame:
+def q_as_of(
+    transitions: DataFrame,
+    checkpoints: DataFrame,
+    settings: AgentSettings = POLE_BALANCING,
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
     """Replace both states with ``q`` and ``next_q`` under the checkpoint in force at ``logged_at``.
 
     That is the agent's last one saved at or before that time; its ``episode`` and ``saved_at`` are
     added, and transitions without one are left out. The timeline is cut into slices of even size,
     so neither a busy agent nor a burst in time makes a hot task. Each slice starts with the last
     network of the slices before it.
+
+    Every column is sorted, stored and sent through Python. ``keep`` limits them to ``agent_id`` and those named.
     """
-    steps = transitions.withColumn("next_state", F.coalesce("next_state", "state"))
+    wanted = transitions.columns if keep is None else ["agent_id", *keep]
+    keep = [column for column in dict.fromkeys(wanted) if column not in ("state", "next_state")]
+    next_state = F.coalesce("next_state", "state").alias("next_state")
+    steps = transitions.select(*dict.fromkeys([*keep, "logged_at", "seq"]), "state", next_state)
     networks = _as_networks(checkpoints).withColumn("logged_at", F.col("network.saved_at"))
     # A network has no seq and nulls sort first, so it precedes the steps logged at the same time.
     slices = sorted_slices(
@@ -78,7 +88,6 @@ def q_as_of(transitions: DataFrame, checkpoints: DataFrame, settings: AgentSetti
     timeline = slices.join(F.broadcast(carried), "_slice").withColumn(
         "network", F.coalesce("network", F.when(is_first, F.col("carried")))
     )
-    keep = [column for column in transitions.columns if column not in ("state", "next_state")]
     return _score_timeline(timeline, settings.sizes, keep, {"q": "state", "next_q": "next_state"})
 
 

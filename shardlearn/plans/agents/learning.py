@@ -77,10 +77,10 @@ def q_train_load_evaluate_job(
     out_dir, name = output_folder(spark, out_dir), ["agent_id", "episode"]
     _, episodes, transitions = _learn(spark, data_dir, out_dir, settings, LEG_EPISODES)
     loaded = _checkpoints(spark, data_dir, out_dir).select(*name, "n_replays", F.col("params").cast("array<float>"))
-    checkpoints = sound_weights(loaded, settings.sizes)
+    checkpoints = materialize(sound_weights(loaded, settings.sizes))
     # The step counter is the clock here: a checkpoint is in force from the step after its episode.
     timed = checkpoints.join(episodes, name).withColumn("saved_at", F.try_add("last_seq", F.lit(1))).dropna()
-    valued = q_as_of(transitions.withColumn("logged_at", F.col("seq")), timed, settings)
+    valued = q_as_of(transitions.withColumn("logged_at", F.col("seq")), timed, settings, ["action", "reward", "done"])
     figures = valued.groupBy(*name).agg(
         F.count("*").alias("n_transitions"),
         F.avg(bellman_error(settings) ** 2).alias("mean_squared_error"),

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from shardlearn.kernels.network import Network, seeded_rng
+from shardlearn.operators import agent_learning, agent_networks
 from shardlearn.operators.agent_learning import AgentLearners
 from shardlearn.plans.agents import experience, policy, sql
 from shardlearn.plans.agents.learning import (
@@ -258,6 +259,25 @@ def test_every_checkpoint_within_a_long_leg_is_rated(spark, make_data, tmp_path)
     assert len(list(tmp_path.glob("progress/batch=*"))) == 2
 
 
+def test_later_legs_and_the_rating_move_only_what_they_need(spark, make_data, monkeypatch):
+    short_logs = [row for agent in (2, 3, 4) for row in awkward.episodes_of(agent, [40, 3])]
+    data_dir, given = make_data(agent_steps=awkward.episodes_of(1, [1] * 260) + short_logs), defaultdict(list)
+
+    def note_rows(module, name):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda rows, *rest: given[name].append(rows) or step(rows, *rest))
+
+    note_rows(agent_learning, "_by_agent")
+    note_rows(agent_learning, "publish")
+    note_rows(agent_networks, "_score_timeline")
+    evaluation = q_train_load_evaluate_job(spark, data_dir)
+    assert dict(evaluation.groupBy("agent_id").sum("n_transitions").collect()) == {1: 259, 2: 3, 3: 3, 4: 3}
+    (_, second_leg), [stored_draws], [timeline] = given["_by_agent"], given["publish"], given["_score_timeline"]
+    assert Counter(row.agent_id for row in second_leg.collect()) == {1: 9 * 32 + 6}
+    assert Counter(row.agent_id for row in stored_draws.collect()) == {1: 9 * 32}
+    assert "ordinal" not in timeline.columns
+
+
 def test_a_named_episode_can_be_loaded_in_place_of_the_newest(spark, make_data):
     saves = [(0, 1.0), (50, 2.0), (50, 3.0), (50, awkward.NAN), (100, 4.0)]
     checkpoints = [
