@@ -24,6 +24,9 @@ _SCORED_ELEMENTS = 1 << 19
 ADAM_DECAYS = (0.9, 0.999)
 ADAM_GUARD = 1e-8
 
+# For dropout, sixteen random bits per unit are plenty, and several times cheaper than random floats.
+DRAWS_PER_WORD = 4
+
 
 def parameter_count(sizes: Sequence):
     """Weights and biases of a network with these layer widths, which may be ints or Columns."""
@@ -108,7 +111,7 @@ class Network:
                 activity += float(np.vdot(values, values))
                 np.maximum(values, zeros, out=values)
             outputs[rows] = network._affine(values, -1)
-        return self._activate(outputs), activity
+        return self.activate(outputs), activity
 
     def predict(self, inputs: np.ndarray | SparseRows) -> np.ndarray:
         """The outputs without dropout."""
@@ -152,7 +155,7 @@ class Network:
             _relu_gate(before, dropout, rng, gate)
             hidden.append((before, gate))
             layer_inputs.append(np.multiply(before, gate, after))
-        outputs = self._activate(self._affine(layer_inputs[-1], -1))
+        outputs = self.activate(self._affine(layer_inputs[-1], -1))
         slope, activity = (outputs - targets) * emphasis, 0.0
         for layer in reversed(range(len(self.weights))):
             product(layer_inputs[layer].T, slope, gradient.weights[layer])
@@ -172,7 +175,8 @@ class Network:
         result += self.biases[layer]
         return result
 
-    def _activate(self, values: np.ndarray) -> np.ndarray:
+    def activate(self, values: np.ndarray) -> np.ndarray:
+        """The outputs for these pre-activations of the last layer."""
         if self.output == "sigmoid":
             return np.exp(-np.logaddexp(0, -values))
         if self.output == "softmax":
@@ -187,13 +191,17 @@ def _relu_gate(before: np.ndarray, dropout: float, rng: np.random.Generator | No
     if not dropout:
         gate[...] = passes
         return
-    # Sixteen random bits per unit are plenty, and several times cheaper than random floats.
-    draws = rng.bit_generator.random_raw(-(-before.size // 4)).view(np.uint16)[: before.size]
-    passes &= draws.reshape(before.shape) >= round(dropout * 2**16)
+    passes &= kept_units(before.size, dropout, rng).reshape(before.shape)
     gate[...] = passes
     gate *= 1 / (1 - dropout)
 
 
+def kept_units(n_units: int, dropout: float, rng: np.random.Generator, out: np.ndarray | None = None) -> np.ndarray:
+    """Draw which units dropout spares. What is left of the last random word is lost."""
+    draws = rng.bit_generator.random_raw(-(-n_units // DRAWS_PER_WORD)).view(np.uint16)[:n_units]
+    return np.greater_equal(draws, round(dropout * 2**16), out)
+
+
 def seeded_rng(*key: int) -> np.random.Generator:
     """A generator that depends only on the integers given, which may be negative."""
     return np.random.default_rng([int(part) % 2**64 for part in key])

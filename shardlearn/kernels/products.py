@@ -6,6 +6,8 @@ taken as a stack of tiles. Every element is still one sum over the whole inner d
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
@@ -33,15 +35,30 @@ def aligned_copy(values: np.ndarray) -> np.ndarray:
 
 def product(left: np.ndarray, right: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """``left @ right``, written to ``out`` if that is given. Only single precision gains from tiles."""
-    (n_rows, depth), n_columns = left.shape, right.shape[1]
-    is_tiled = depth <= _MAX_DEPTH and not (n_rows % _TILE_ROWS or n_columns % _TILE_COLUMNS)
-    if not (is_tiled and left.size * n_columns > _SMALL_PRODUCT and left.dtype == right.dtype == np.float32):
+    if not _is_tiled(left, right):
         return np.matmul(left, right, out)
     if out is None:
-        out = aligned_empty((n_rows, n_columns), right.dtype)
+        out = aligned_empty((len(left), right.shape[1]), right.dtype)
+    for call in product_calls(left, right, out):
+        call()
+    return out
+
+
+def product_calls(left: np.ndarray, right: np.ndarray, out: np.ndarray) -> list[Callable]:
+    """The calls that ``product`` makes, bound to these arrays, so that they can be repeated on new contents."""
+    if not _is_tiled(left, right):
+        return [partial(np.matmul, left, right, out)]
+    (depth, n_columns), calls = right.shape, []
     if not right.flags.c_contiguous:
         # Against a transposed matrix, only another transposed one counts as small.
-        left = aligned_copy(left.T).T
+        transposed = aligned_empty(left.T.shape, left.dtype)
+        calls, left = [partial(np.copyto, transposed, left.T)], transposed.T
+    rows, columns = left.reshape(-1, 1, _TILE_ROWS, depth), right.reshape(depth, -1, _TILE_COLUMNS).swapaxes(0, 1)
     tiles = out.reshape(-1, _TILE_ROWS, n_columns // _TILE_COLUMNS, _TILE_COLUMNS).swapaxes(1, 2)
-    np.matmul(left.reshape(-1, 1, _TILE_ROWS, depth), right.reshape(depth, -1, _TILE_COLUMNS).swapaxes(0, 1), tiles)
-    return out
+    return [*calls, partial(np.matmul, rows, columns, tiles)]
+
+
+def _is_tiled(left: np.ndarray, right: np.ndarray) -> bool:
+    (n_rows, depth), n_columns = left.shape, right.shape[1]
+    fits = depth <= _MAX_DEPTH and not (n_rows % _TILE_ROWS or n_columns % _TILE_COLUMNS)
+    return fits and left.size * n_columns > _SMALL_PRODUCT and left.dtype == right.dtype == np.float32

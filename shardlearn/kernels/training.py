@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from shardlearn.kernels.arrow import SparseRows, rows_at_once, to_inputs, to_matrix
+from shardlearn.kernels.dense_steps import DenseSteps
 from shardlearn.kernels.network import Network, adam_schedule, adam_update, seeded_rng
 from shardlearn.kernels.products import aligned_copy, aligned_empty
 from shardlearn.settings import SCORE_MARGIN, TrainingSpec
@@ -135,6 +136,8 @@ def learn_epoch(
         order = rng.permutation(len(rows)) if spec.reshuffle else None
         learner = network.with_params(state[: network.params.size])
         for examples in expand(rows, network, objective, spec.batch_size, order):
+            if spec.optimizer == "sgd" and not longest and isinstance(examples[0], np.ndarray):
+                examples = _after_whole_batches(learner, examples, spec, rng)
             for slots, gradient, outputs, _ in _gradients(learner, examples, spec.batch_size, spec, rng):
                 length = float(np.linalg.norm(gradient.params.astype(np.float64))) if longest else 0.0
                 if np.isfinite(length):
@@ -147,6 +150,16 @@ def learn_epoch(
         return (attempt(spec.rescue_gradient_norm) if rescued else state), rescued
 
 
+def _after_whole_batches(
+    network: Network, examples: Examples, spec: TrainingSpec, rng: np.random.Generator
+) -> Examples:
+    """Take a plain SGD step for each whole batch of dense examples; returns the examples that are left."""
+    if len(examples[0]) < spec.batch_size:
+        return examples
+    n_learned = DenseSteps(network, spec).learn(*examples, rng)
+    return tuple(part[n_learned:] for part in examples)
+
+
 def _gradients(
     network: Network, examples: Examples, size: int, spec: TrainingSpec, rng: np.random.Generator | None = None
 ) -> Iterator[tuple[np.ndarray | None, Network, np.ndarray, float]]:

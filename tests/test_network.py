@@ -105,6 +105,35 @@ def test_wide_layers_learn_the_same_from_small_products_only(monkeypatch, batch_
     assert max(sizes) <= 1_000_000
 
 
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"batch_size": 32},
+        {"batch_size": 64},
+        {"batch_size": 7, "hidden": (5, 131, 5, 5), "precision": "float64"},
+        {"batch_size": 9, "hidden": (127,), "output": "softmax", "dropout": 0.0, "activity_penalty": 0.0},
+        {"batch_size": 3, "hidden": ()},
+    ],
+)
+def test_whole_dense_batches_take_the_usual_steps_without_a_gradient_of_the_whole_network(monkeypatch, changes):
+    spec, block = replace(TABULAR_CLASSIFIER, reshuffle=False, **changes), random_block(200, 5, 2)
+    network = Network.random(spec.sizes(5, 2), spec.output, seeded_rng(7))
+    expected, gradient = (network.with_params(network.params.astype(spec.precision)) for _ in range(2))
+    rng, backpropagate, sizes = seeded_rng(spec.seed, 7), Network.backpropagate, []
+    for start in range(0, len(block), spec.batch_size):
+        examples = Classification().examples(block.slice(start, spec.batch_size), expected)
+        expected.backpropagate(*examples, gradient, spec.activity_penalty, spec.dropout, rng)
+        descend(expected.params, gradient.params, len(examples[0]), spec)
+
+    def note_size(self, inputs, *others):
+        sizes.append(len(inputs))
+        return backpropagate(self, inputs, *others)
+
+    monkeypatch.setattr(Network, "backpropagate", note_size)
+    np.testing.assert_allclose(one_epoch(block, network, spec)[0], expected.params, atol=1e-7)
+    assert sizes == [len(block) % spec.batch_size]
+
+
 def test_adam_learns_the_same_from_sparse_and_dense_vectors():
     rng, spec = seeded_rng(4), replace(SMALL, optimizer="adam", dropout=0.3)
     x, labels = rng.normal(size=(40, 90)) * (rng.random((40, 90)) < 0.02), rng.integers(2, size=40)
