Shuffle the step log once in checkpoint_bellman_error

Symptom: checkpoint_bellman_error wrote 264 MB and read 402 MB of shuffle for 44 MB of input.
Evidence: Every step crossed two shuffles with both of its states, 130 MB to be paired and 126 MB to be sorted by time, and sampling the sort's ranges read the first one again.
Fix: Shuffle steps once, in blocks of 2,048, pair them there and copy to each block only the checkpoints in force during it. Heavy repeats are still merged before the shuffle, a log whose times stray far from its step order is still sorted by time, and steps without an agent are left out wherever they land.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 613 -> 640 s, shuffle 2.77 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.70 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 2493 -> 1479 s, shuffle 16.69 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 4.18 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 660 -> 559 s, shuffle 2.77 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.70 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from shardlearn.functions.vectors import empty_if_null
 from shardlearn.kernels.arrow import run_starts, to_lists, to_matrix
 from shardlearn.kernels.network import Network, parameter_count
-from shardlearn.operators.ordering import sorted_slices
+from shardlearn.operators.ordering import sorted_slices, with_preceding
 from shardlearn.operators.partitioning import per_block
+from shardlearn.operators.step_blocks import BLOCK_KEY, StepBlocks
 from shardlearn.operators.transitions import STEP_KEY, distinct_states
 from shardlearn.settings import POLE_BALANCING, AgentSettings
+from shardlearn.sources.storage import materialize
 
 # The columns that name a checkpoint among those of its agent.
 _NAME = ("episode", "saved_at")
@@ -27,9 +29,18 @@ _NAME = ("episode", "saved_at")
 # An agent's network is copied once for each block of 262,144 consecutive steps.
 _BLOCK_SHIFT = 18
 
+# Blocks in which steps are paired have 2,048 of them, few enough for a window to hold in memory.
+_TIMED_BLOCK_SHIFT = 11
+
 # One network per slice is broadcast; the slices are limited to keep that under this size.
 _MAX_CARRY_BYTES = 64 << 20
 
+# The most parameters that are copied to one block, in all its networks together: 4 MB in single precision.
+_MAX_BLOCK_PARAMETERS = 1 << 20
+
+# A network has no seq and nulls sort first, so it precedes the steps logged at the same time.
+_TIME_ORDER = ("agent_id", "logged_at", "seq")
+
 
 def q_under_own_network(
     steps: DataFrame, checkpoints: DataFrame, settings: AgentSettings = POLE_BALANCING
@@ -51,30 +62,97 @@ def q_under_own_network(
     return _score_timeline(timeline, settings.sizes, [*STEP_KEY, "action"], {"q": "state"})
 
 
+def timed_blocks(log: DataFrame) -> StepBlocks:
+    """The blocks of a log, each with the ``period`` from its earliest to its latest step. A null time is earliest."""
+    earliest = F.when(F.every(F.col("logged_at").isNotNull()), F.min("logged_at"))
+    return StepBlocks(log, _TIMED_BLOCK_SHIFT, F.array(earliest, F.max("logged_at")).alias("period"))
+
+
 def q_as_of(
     transitions: DataFrame,
     checkpoints: DataFrame,
     settings: AgentSettings = POLE_BALANCING,
     keep: Sequence[str] | None = None,
+    blocks: StepBlocks | None = None,
 ) -> DataFrame:
     """Replace both states with ``q`` and ``next_q`` under the checkpoint in force at ``logged_at``.
 
     That is the agent's last one saved at or before that time; its ``episode`` and ``saved_at`` are
-    added, and transitions without one are left out. The timeline is cut into slices of even size,
-    so neither a busy agent nor a burst in time makes a hot task. Each slice starts with the last
-    network of the slices before it.
+    added, and transitions without one are left out. Given the ``timed_blocks`` by which the
+    transitions are gathered, the networks go to those blocks, which saves a shuffle of the transitions.
 
-    Every column is sorted, stored and sent through Python. ``keep`` limits them to ``agent_id`` and those named.
+    Every column is sorted and sent through Python. ``keep`` limits them to ``agent_id`` and those named.
     """
     wanted = transitions.columns if keep is None else ["agent_id", *keep]
-    keep = [column for column in dict.fromkeys(wanted) if column not in ("state", "next_state")]
+    keep = [column for column in dict.fromkeys(wanted) if column not in ("state", "next_state", "_block")]
     next_state = F.coalesce("next_state", "state").alias("next_state")
-    steps = transitions.select(*dict.fromkeys([*keep, "logged_at", "seq"]), "state", next_state)
+    columns = [*dict.fromkeys([*keep, *_TIME_ORDER]), "state", next_state]
     networks = _as_networks(checkpoints).withColumn("logged_at", F.col("network.saved_at"))
-    # A network has no seq and nulls sort first, so it precedes the steps logged at the same time.
+    if blocks is None:
+        timeline = _timeline_in_slices(transitions.select(*columns), networks, settings)
+    else:
+        timeline = _timeline_in_blocks(transitions.select(*columns, "_block"), networks, settings, blocks)
+    return _score_timeline(timeline, settings.sizes, keep, {"q": "state", "next_q": "next_state"})
+
+
+def _timeline_in_blocks(
+    steps: DataFrame, networks: DataFrame, settings: AgentSettings, blocks: StepBlocks
+) -> DataFrame:
+    """Leave the steps in their blocks and copy to each block the networks in force during its period.
+
+    Where times stray far from the order of ``seq``, periods overlap and the copies multiply. The
+    timeline is then cut into slices instead.
+    """
+    name = F.struct("agent_id", *(F.col("network")[column] for column in _NAME))
+    networks = networks.withColumn("_name", name).dropDuplicates(["_name"])
+    numbers, ranges = _number_networks(networks, blocks)
+    if not _copying_pays(ranges, settings):
+        return _timeline_in_slices(steps.drop("_block"), networks.drop("_name"), settings)
+    needed = ranges.select(*BLOCK_KEY, F.explode(F.sequence("first", "last")).alias("number"))
+    # Both sides of these joins grow with the input, so neither may be broadcast.
+    named = needed.join(numbers.hint("merge"), ["agent_id", "number"]).select("_name", "_block")
+    copies = blocks.gather(named.join(networks.hint("merge"), "_name").drop("_name"))
+    return blocks.gather(steps.unionByName(copies, allowMissingColumns=True)).sortWithinPartitions(*_TIME_ORDER)
+
+
+def _number_networks(networks: DataFrame, blocks: StepBlocks) -> tuple[DataFrame, DataFrame]:
+    """Each network's ``number`` among its agent's, and the ``first`` and ``last`` number in force in each block."""
+    saves = networks.select("agent_id", "logged_at", "_name")
+    ends = blocks.summary.select(*BLOCK_KEY, "n_steps", F.explode("period").alias("logged_at"))
+    is_save = F.col("_name").isNotNull()
+    slices = sorted_slices(saves.unionByName(ends, allowMissingColumns=True), ["agent_id", "logged_at", ~is_save])
+    earlier_saves = {"number": is_save.cast("int")}
+    # The counts that are carried between slices have a row per agent, so they must not be broadcast.
+    counted = materialize(with_preceding(slices.hint("merge"), ["agent_id"], ["_slice"], ["_offset"], earlier_saves))
+    ranges = (
+        counted.where(~is_save)
+        .groupBy(*BLOCK_KEY, "n_steps")
+        .agg(F.greatest(F.min("number") - 1, F.lit(0)).alias("first"), (F.max("number") - 1).alias("last"))
+    )
+    return counted.where(is_save).select("agent_id", "number", "_name"), ranges.where(F.col("last") >= 0)
+
+
+def _copying_pays(ranges: DataFrame, settings: AgentSettings) -> bool:
+    """Whether no block needs too many networks, and the extra copies are smaller than the transitions' states."""
+    n_copies = F.col("last") - F.col("first") + 1
+    agents = ranges.groupBy("agent_id").agg(
+        F.max(n_copies).alias("most"),
+        (F.sum(n_copies) - (F.max("last") + 1)).alias("n_extra"),
+        F.sum("n_steps").alias("n_steps"),
+    )
+    most, n_extra, n_steps = agents.agg(F.max("most"), F.sum("n_extra"), F.sum("n_steps")).fillna(0).first()
+    n_parameters = parameter_count(settings.sizes)
+    return most * n_parameters <= _MAX_BLOCK_PARAMETERS and n_extra * n_parameters <= n_steps * 2 * settings.state_width
+
+
+def _timeline_in_slices(steps: DataFrame, networks: DataFrame, settings: AgentSettings) -> DataFrame:
+    """Sort all rows into slices of even size, so that neither a busy agent nor a burst in time makes a hot task.
+
+    Each slice starts with the last network of the slices before it.
+    """
     slices = sorted_slices(
         steps.unionByName(networks, allowMissingColumns=True),
-        ["agent_id", "logged_at", "seq"],
+        _TIME_ORDER,
         at_most=max(_MAX_CARRY_BYTES // (8 * parameter_count(settings.sizes)), 1),
     )
     is_first, has_network = F.col("_offset") == 0, F.col("network").isNotNull()
@@ -85,10 +163,9 @@ def q_as_of(
         .agg(F.max_by("network", "_offset").alias("last"))
         .select("_slice", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
     )
-    timeline = slices.join(F.broadcast(carried), "_slice").withColumn(
+    return slices.join(F.broadcast(carried), "_slice").withColumn(
         "network", F.coalesce("network", F.when(is_first, F.col("carried")))
     )
-    return _score_timeline(timeline, settings.sizes, keep, {"q": "state", "next_q": "next_state"})
 
 
 def _as_networks(checkpoints: DataFrame) -> DataFrame:
@@ -122,6 +199,7 @@ def _score_timeline(
             carried = [networks[-1:]]
             yield pa.record_batch(result)
 
-    flat = timeline.select(*keep, *outputs.values(), "network.*").withColumn("params", empty_if_null(F.col("params")))
+    owned = timeline.where(F.col("agent_id").isNotNull())
+    flat = owned.select(*keep, *outputs.values(), "network.*").withColumn("params", empty_if_null(F.col("params")))
     new_columns = (F.lit(None).cast("array<double>").alias(name) for name in outputs)
     return flat.mapInArrow(score, flat.select(*keep, *_NAME, *new_columns).schema)

@@ -4,12 +4,13 @@ A step is a *transition* if it has a valid state, a known action and a finite re
 ends its episode or is followed, at ``seq + 1``, by a valid state. A null ``done`` is false.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardlearn.functions.vectors import is_finite, is_valid_vector
+from shardlearn.operators.step_blocks import BLOCK_KEY, StepBlocks
 from shardlearn.settings import POLE_BALANCING, AgentSettings
 
 STEP_KEY = ["agent_id", "seq"]
@@ -37,25 +38,55 @@ def is_sound_step(settings: AgentSettings) -> Column:
     return has_valid_state(settings) & has_known_action(settings) & is_finite(F.col("reward"))
 
 
-def _any_state(column: str, width: int, where: Column) -> Column:
+def _any_state(column: str, width: int, where: Column, greatest: Callable[[Column], Column] = F.max) -> Column:
     """An aggregate that gives the state of the rows that meet ``where``, all of them copies.
 
     Taken element by element it has a buffer of fixed size, which keeps Spark in hash aggregation.
     """
-    elements = [F.max(F.when(where, F.get(column, position))) for position in range(width)]
+    elements = [greatest(F.when(where, F.get(column, position))) for position in range(width)]
     return F.when(elements[0].isNotNull(), F.array(*elements))
 
 
-def pair_steps(steps: DataFrame, settings: AgentSettings = POLE_BALANCING, keep: Sequence[str] = ()) -> DataFrame:
-    """Every distinct step with its ``next_state`` and, if it is no transition, the ``reason``.
+def _distinct_in_blocks(rows: DataFrame, settings: AgentSettings, keep: Sequence[str], blocks: StepBlocks) -> DataFrame:
+    """Gather rows, whose states are valid or null, by their ``_block`` and merge each step's repeats there.
 
-    Each step is keyed once by its own ``seq`` and once by that of its predecessor, so a single
-    aggregation both drops repeats and pairs neighbours. No key holds more than one step, and a join on
-    the step's key needs no further shuffle. An invalid state becomes null; see ``with_invalid_states``.
+    The repeats in crowded blocks are also merged beforehand, so that they never meet in one task.
     """
+
+    def merged(greatest: Callable[[Column], Column]) -> list[Column]:
+        state = _any_state("state", settings.state_width, F.lit(True), greatest)
+        return [state.alias("state"), *(greatest(F.col(column)).alias(column) for column in keep)]
+
+    key = [*BLOCK_KEY, "seq"]
+    crowded, others = blocks.split(rows.select(*key, "state", *keep))
+    gathered = blocks.gather(others.unionByName(crowded.groupBy(*key).agg(*merged(F.max))))
+    step = Window.partitionBy(*key).orderBy("seq")
+    repeats = step.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = [*key, *merged(lambda value: F.max(value).over(repeats)), F.row_number().over(step).alias("_copy")]
+    return gathered.select(*columns).where(F.col("_copy") == 1).drop("_copy")
+
+
+def _pair_in_blocks(steps: DataFrame, settings: AgentSettings, keep: Sequence[str], blocks: StepBlocks) -> DataFrame:
+    seq, state = F.col("seq"), F.col("state")
+    block, previous = blocks.block_of(seq), blocks.block_of(F.try_subtract(seq, F.lit(1)))
+    # The first step of a block also visits the block before it, whose last step it follows.
+    visited = F.when(previous != block, F.array(block, previous)).otherwise(F.array(block))
+    visits = steps.withColumns({"state": F.when(has_valid_state(settings), state), "_block": F.explode(visited)})
+    in_order = Window.partitionBy(*BLOCK_KEY).orderBy("seq")
+    is_followed = F.lead(seq).over(in_order) - 1 == seq
+    # A null seq is its own successor, as it is when steps are paired by key.
+    next_state = F.when(is_followed, F.lead(state).over(in_order)).when(seq.isNull(), state)
+    return (
+        _distinct_in_blocks(visits, settings, ["action", "reward", "done", *keep], blocks)
+        .withColumns({"action": F.col("action").cast("bigint"), "next_state": next_state, "done": is_terminal()})
+        .where(F.col("_block").eqNullSafe(block))
+    )
+
+
+def _pair_by_key(steps: DataFrame, settings: AgentSettings, keep: Sequence[str]) -> DataFrame:
     own, valid, width = F.col("_back") == 0, F.col("_valid"), settings.state_width
     offers = steps.withColumn("_valid", has_valid_state(settings)).withColumn("_back", F.explode(F.lit([0, 1])))
-    paired = offers.withColumn("seq", F.try_subtract("seq", "_back")).groupBy(*STEP_KEY).agg(
+    return offers.withColumn("seq", F.try_subtract("seq", "_back")).groupBy(*STEP_KEY).agg(
         _any_state("state", width, valid & own).alias("state"),
         F.max(F.when(own, F.col("action"))).cast("bigint").alias("action"),
         F.max(F.when(own, F.col("reward"))).alias("reward"),
@@ -63,6 +94,23 @@ def pair_steps(steps: DataFrame, settings: AgentSettings = POLE_BALANCING, keep:
         F.max(F.when(own, is_terminal())).alias("done"),
         *(F.max(F.when(own, F.col(column))).alias(column) for column in keep),
     )
+
+
+def pair_steps(
+    steps: DataFrame,
+    settings: AgentSettings = POLE_BALANCING,
+    keep: Sequence[str] = (),
+    blocks: StepBlocks | None = None,
+) -> DataFrame:
+    """Every distinct step with its ``next_state`` and, if it is no transition, the ``reason``.
+
+    Each step is keyed once by its own ``seq`` and once by that of its predecessor, so a single
+    aggregation both drops repeats and pairs neighbours. No key holds more than one step, and a join on
+    the step's key needs no further shuffle. An invalid state becomes null; see ``with_invalid_states``.
+
+    Given the log's ``blocks``, steps are paired within those instead, and stay gathered by ``_block``.
+    """
+    paired = _pair_by_key(steps, settings, keep) if blocks is None else _pair_in_blocks(steps, settings, keep, blocks)
     done, next_state = F.col("done"), F.col("next_state")
     reason = (
         F.when(F.col("state").isNull(), "bad_state")
@@ -82,10 +130,13 @@ def with_invalid_states(paired: DataFrame, steps: DataFrame, settings: AgentSett
 
 
 def transitions_of(
-    steps: DataFrame, settings: AgentSettings = POLE_BALANCING, keep: Sequence[str] = ()
+    steps: DataFrame,
+    settings: AgentSettings = POLE_BALANCING,
+    keep: Sequence[str] = (),
+    blocks: StepBlocks | None = None,
 ) -> DataFrame:
-    """The transitions among the steps, each once."""
-    return pair_steps(steps, settings, keep).where(F.col("reason").isNull()).drop("reason")
+    """The transitions among the steps, each once; gathered by ``_block`` if the log's ``blocks`` are given."""
+    return pair_steps(steps, settings, keep, blocks).where(F.col("reason").isNull()).drop("reason")
 
 
 def distinct_states(

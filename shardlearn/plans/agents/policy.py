@@ -7,7 +7,7 @@ from shardlearn.catalog import job
 from shardlearn.functions.vectors import argmax
 from shardlearn.kernels.network import Network
 from shardlearn.operators import qvalues
-from shardlearn.operators.agent_networks import q_as_of, q_under_own_network
+from shardlearn.operators.agent_networks import q_as_of, q_under_own_network, timed_blocks
 from shardlearn.operators.episodes import step_epsilons
 from shardlearn.operators.partitioning import join_expanded
 from shardlearn.operators.transitions import (
@@ -82,10 +82,12 @@ def agent_policy_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpoint_bellman_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each sound checkpoint by its error on the transitions logged until the agent's next one."""
     name = ["agent_id", "saved_at", "episode"]
-    transitions = transitions_of(read_table(spark, data_dir, "agent_steps"), keep=["logged_at"])
+    log = read_table(spark, data_dir, "agent_steps")
+    blocks = timed_blocks(log)
+    transitions = transitions_of(log, keep=["logged_at"], blocks=blocks)
     checkpoints = sound_weights(read_table(spark, data_dir, "agent_checkpoints"), POLE_BALANCING.sizes)
     error = qvalues.bellman_error(POLE_BALANCING)
-    errors = q_as_of(transitions, checkpoints.dropDuplicates(name)).select(*name, (error * error).alias("squared"))
+    errors = q_as_of(transitions, checkpoints, blocks=blocks).select(*name, (error * error).alias("squared"))
     return (
         errors.unionByName(checkpoints.select(*name), allowMissingColumns=True)
         .groupBy(*name)
