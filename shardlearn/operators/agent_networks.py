Shuffle the step log once in agent_policy_agreement

Symptom: agent_policy_agreement wrote and read 139 MB of shuffle for 44 MB of input.
Evidence: Every step crossed two shuffles, 66 MB to drop its repeats and 68 MB to meet its agent's network.
Fix: Send steps and networks to their blocks in one shuffle and merge repeats in the sort that puts each network ahead of its steps. Heavy repeats are still merged before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 394 -> 421 s, shuffle 1.47 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 1387 -> 1236 s, shuffle 8.87 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 377 -> 498 s, shuffle 1.47 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -50,15 +50,11 @@ def q_under_own_network(
     Also gives the step's ``action`` and that checkpoint's ``episode`` and ``saved_at``. Agents
     without a checkpoint are left out.
     """
-    block = F.shiftright("seq", _BLOCK_SHIFT)
-    networks = per_block(steps, _as_networks(checkpoints), "agent_id", block)
-    timeline = (
-        distinct_states(steps, settings, keep=["action"])
-        .withColumn("_block", block)
-        .unionByName(networks, allowMissingColumns=True)
-        .repartition("agent_id", "_block")
-        .sortWithinPartitions("agent_id", F.col("network").isNull())
-    )
+    blocks = StepBlocks(steps, _BLOCK_SHIFT)
+    networks = per_block(blocks.summary, _as_networks(checkpoints), "agent_id", F.col("_block"))
+    rows = distinct_states(steps, settings, keep=["action"], blocks=blocks, headers=networks)
+    # A network has no seq, so it leads its block. Repeats were merged in this order, so Spark sorts only once.
+    timeline = rows.sortWithinPartitions(*BLOCK_KEY, "seq")
     return _score_timeline(timeline, settings.sizes, [*STEP_KEY, "action"], {"q": "state"})
 
 

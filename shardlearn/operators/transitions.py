@@ -47,23 +47,28 @@ def _any_state(column: str, width: int, where: Column, greatest: Callable[[Colum
     return F.when(elements[0].isNotNull(), F.array(*elements))
 
 
-def _distinct_in_blocks(rows: DataFrame, settings: AgentSettings, keep: Sequence[str], blocks: StepBlocks) -> DataFrame:
+def _distinct_in_blocks(
+    rows: DataFrame, settings: AgentSettings, keep: Sequence[str], blocks: StepBlocks, headers: DataFrame | None = None
+) -> DataFrame:
     """Gather rows, whose states are valid or null, by their ``_block`` and merge each step's repeats there.
 
     The repeats in crowded blocks are also merged beforehand, so that they never meet in one task.
     """
+    key = [*BLOCK_KEY, "seq"]
 
-    def merged(greatest: Callable[[Column], Column]) -> list[Column]:
+    def merged(table: DataFrame, greatest: Callable[[Column], Column]) -> list[Column]:
         state = _any_state("state", settings.state_width, F.lit(True), greatest)
-        return [state.alias("state"), *(greatest(F.col(column)).alias(column) for column in keep)]
+        further = (column for column in table.columns if column not in (*key, "state"))
+        return [state.alias("state"), *(greatest(F.col(column)).alias(column) for column in further)]
 
-    key = [*BLOCK_KEY, "seq"]
     crowded, others = blocks.split(rows.select(*key, "state", *keep))
-    gathered = blocks.gather(others.unionByName(crowded.groupBy(*key).agg(*merged(F.max))))
+    rows = others.unionByName(crowded.groupBy(*key).agg(*merged(crowded, F.max)))
+    if headers is not None:
+        rows = rows.unionByName(headers, allowMissingColumns=True)
     step = Window.partitionBy(*key).orderBy("seq")
     repeats = step.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    columns = [*key, *merged(lambda value: F.max(value).over(repeats)), F.row_number().over(step).alias("_copy")]
-    return gathered.select(*columns).where(F.col("_copy") == 1).drop("_copy")
+    columns = [*key, *merged(rows, lambda value: F.max(value).over(repeats)), F.row_number().over(step).alias("_copy")]
+    return blocks.gather(rows).select(*columns).where(F.col("_copy") == 1).drop("_copy")
 
 
 def _pair_in_blocks(steps: DataFrame, settings: AgentSettings, keep: Sequence[str], blocks: StepBlocks) -> DataFrame:
@@ -140,16 +145,23 @@ def transitions_of(
 
 
 def distinct_states(
-    steps: DataFrame, settings: AgentSettings = POLE_BALANCING, keep: Sequence[str] = ()
+    steps: DataFrame,
+    settings: AgentSettings = POLE_BALANCING,
+    keep: Sequence[str] = (),
+    blocks: StepBlocks | None = None,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
-    """The steps that have a valid state, each once."""
-    return (
-        steps.where(has_valid_state(settings))
-        .groupBy(*STEP_KEY)
-        .agg(
-            _any_state("state", settings.state_width, F.lit(True)).alias("state"),
-            *(F.max(column).alias(column) for column in keep),
-        )
+    """The steps that have a valid state, each once.
+
+    Given the log's ``blocks``, they come gathered by ``_block``. A table of ``headers``, with at most
+    one row per block, can share that shuffle and its sort; its rows come among the steps, without a ``seq``.
+    """
+    valid = steps.where(has_valid_state(settings))
+    if blocks is not None:
+        return _distinct_in_blocks(valid.withColumn("_block", blocks.block_of("seq")), settings, keep, blocks, headers)
+    return valid.groupBy(*STEP_KEY).agg(
+        _any_state("state", settings.state_width, F.lit(True)).alias("state"),
+        *(F.max(column).alias(column) for column in keep),
     )
 
 

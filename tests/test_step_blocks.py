@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from shardlearn.operators import agent_networks, step_blocks
 from shardlearn.operators.step_blocks import StepBlocks
-from shardlearn.operators.transitions import pair_steps
+from shardlearn.operators.transitions import distinct_states, pair_steps
 from shardlearn.plans.agents import sql
-from shardlearn.plans.agents.policy import checkpoint_bellman_error
+from shardlearn.plans.agents.policy import agent_policy_agreement, checkpoint_bellman_error
 from shardlearn.sources.tables import read_table
 from tests import awkward
 from tests.support import assert_same_rows, final_plan, sql_rows
 from tests.test_scale import exchanges_above
 from tests.test_worked_examples import constant_checkpoint, steps
 
-STATEMENTS = {checkpoint_bellman_error: sql.CHECKPOINT_BELLMAN_ERROR}
+STATEMENTS = {
+    checkpoint_bellman_error: sql.CHECKPOINT_BELLMAN_ERROR,
+    agent_policy_agreement: sql.AGENT_POLICY_AGREEMENT,
+}
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 # Null keys and times, an empty row, and repeats that disagree, none of which the tables should hold.
@@ -57,11 +60,12 @@ def test_states_cross_one_shuffle_on_their_way_to_a_network(spark, small_dir, jo
 
 
 @pytest.mark.parametrize("shift", [0, 3, 11])
-def test_steps_are_paired_alike_in_blocks_of_any_size(spark, awkward_dir, make_data, shift):
+@pytest.mark.parametrize("operator", [pair_steps, distinct_states])
+def test_steps_come_out_alike_in_blocks_of_any_size(spark, awkward_dir, make_data, operator, shift):
     for data_dir in (awkward_dir, make_data(agent_steps=ODD_STEPS + steps({"agent_id": None}, {"agent_id": None}))):
         log = read_table(spark, data_dir, "agent_steps")
-        by_key = pair_steps(log, keep=["logged_at"])
-        in_blocks = pair_steps(log, keep=["logged_at"], blocks=StepBlocks(log, shift))
+        by_key = operator(log, keep=["logged_at"])
+        in_blocks = operator(log, keep=["logged_at"], blocks=StepBlocks(log, shift))
         assert in_blocks.count() == by_key.count()
         assert in_blocks.select(*by_key.columns).exceptAll(by_key).isEmpty()
 
@@ -129,3 +133,9 @@ def test_checkpoints_are_rated_despite_null_keys_and_repeats_that_disagree(spark
     # The second errs by 4 - (1 + 0.95 * 4) on two ordinary steps and by 0 + 10 on the merged terminal one.
     expected = [(0, 1, 18**2), (None, 3, pytest.approx((2 * 0.8**2 + 10**2) / 3))]
     assert [row[2:] for row in rated.orderBy("saved_at").collect()] == expected
+
+
+def test_agreement_is_measured_despite_null_keys_and_repeats_that_disagree(spark, make_data):
+    saved = [constant_checkpoint(None, 3, 4, 0), constant_checkpoint(0, 0, 2, 20) | {"saved_at": None}]
+    found = agent_policy_agreement(spark, make_data(agent_steps=ODD_STEPS, agent_checkpoints=saved * 2))
+    assert found.collect() == [(1, 0, 4, 1, 1 / 4, 20.0)]
